@@ -20,7 +20,8 @@ _MARK = "~"
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 _END = "end"
 _TERMINATOR = f'{{"{_END}":1}}'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ERROR = "error"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 _INTEGER = r"\A-?[0-9]+\z"
 
 
@@ -29,13 +30,15 @@ def _parse_one(
 ) -> Column:
     """`result` of the parsed value, or null unless `text` is exactly one JSON value of `data_type`."""
     marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
-    parsed = F.from_json(F.concat(F.lit("["), marked, F.lit(f",{_TERMINATOR}]")), ArrayType(data_type), _STRICT)
+    wrapped = F.concat(F.lit('{"pair":['), marked, F.lit(f",{_TERMINATOR}]}}"))
+    schema = StructType([StructField("pair", ArrayType(data_type)), StructField(_ERROR, StringType())])
 
-    def unwrap(pair: Column) -> Column:
-        return F.when(is_terminator(F.get(pair, 1)), result(F.get(pair, 0)))
+    def unwrap(parsed: Column) -> Column:
+        is_whole = parsed[_ERROR].isNull() & is_terminator(F.get(parsed["pair"], 1))
+        return F.when(is_whole, result(F.get(parsed["pair"], 0)))
 
     # Binding the parse to a lambda argument makes Spark run it once, however often the result refers to it.
-    return F.transform(F.array(parsed), unwrap)[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), unwrap)[0]
 
 
 def _unmarked(marked: Column) -> Column:

@@ -27,7 +27,9 @@ def parse_time(text: Column) -> Column:
 
 
 def is_time(text: Column) -> Column:
-    return parse_time(text).isNotNull()
+    """Whether `parse_time` can read the text, found at less cost than by parsing it."""
+    text = text.cast("string")
+    return text.rlike(_ISO_TIME) & F.substring(text, 1, 10).try_cast("date").isNotNull()
 
 
 def format_time(time: Column) -> Column:
@@ -81,7 +83,7 @@ ALL_DAYS = DateRange()
 def on_days(day: Column, days: Days) -> Column:
     """Whether `day` is one of `days`, in a form that prunes partitions. A null day never is."""
     if not isinstance(days, DateRange):
-        return day.isin([calendar_day(one) for one in days])
+        return day.isNotNull() & day.isin([calendar_day(one) for one in days])
     inside = day.isNotNull()
     if days.first > date.min:
         inside &= day >= calendar_day(days.first)

@@ -13,7 +13,7 @@ from faultlake.functions.times import wall_clock
 from faultlake.operators.cleaning import first_arrivals, typed_runs
 from faultlake.operators.dedup import keep_first
 from faultlake.operators.enrichment import with_names
-from faultlake.operators.joins import lookup
+from faultlake.operators.joins import lookup, narrowed
 from faultlake.operators.quality import Quality, quality_counters
 from faultlake.operators.validation import unloadable_reason, unstorable_reason, valid_records, with_source_fields
 from faultlake.schemas import RECORD_FIELDS, SOURCE_FIELDS
@@ -56,9 +56,11 @@ def load_records(
         if received.invalid:
             insert_absent(lake.quarantine, tagged.where(rejected))
 
-        runs = first_arrivals(typed_runs(tagged.where(~rejected)))
-        offered = runs.select(*SOURCE_FIELDS, wall_clock(loaded_at).alias("created_at"))
-        with cached(_placed(offered, lake.bronze)) as placed:
+        loadable = typed_runs(tagged.where(~rejected))
+        offered = first_arrivals(loadable).select(*SOURCE_FIELDS, wall_clock(loaded_at).alias("created_at"))
+        # An id can come again with any other time, so the ids of all of bronze are searched.
+        stored = narrowed(lake.bronze.scan(), loadable.select("test_id"))
+        with cached(_placed(offered, stored)) as placed:
             days = placed.agg(F.collect_set("load_day"), F.collect_set("start_day")).first()
             new = placed.where("is_new")
             if refuse_unknown_ids:
@@ -77,12 +79,9 @@ def load_records(
     return report
 
 
-def _placed(offered: DataFrame, bronze: Table) -> DataFrame:
-    """Mark the runs that are new, and give each the days under which bronze holds it or will hold it.
-
-    An id can come again with any other time, so the ids of all of bronze are searched.
-    """
-    stored = bronze.scan().select("test_id", F.col("load_date").alias("load_day"), start_date().alias("start_day"))
+def _placed(offered: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Mark the runs that are new, and give each the days under which bronze holds it or will hold it."""
+    stored = bronze.select("test_id", F.col("load_date").alias("load_day"), start_date().alias("start_day"))
     is_new = F.col("start_day").isNull()
     return offered.join(stored, "test_id", "left").select(
         *offered.columns,

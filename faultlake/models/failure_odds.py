@@ -26,7 +26,7 @@ from faultlake.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SCHEMA = "factor_kind string, factor_id bigint, total_tests bigint, failed_tests bigint, odds_factor double"
-# Curvature between scenarios is tracked for the busiest ones only. That affects the speed and not the optimum.
+# Beyond this many, the quietest scenarios share one row of the curvature. That affects the speed, not the optimum.
 _COUPLED_SCENARIOS = 256
 _TOLERANCE = 1e-4
 _MAX_PASSES = 200
@@ -67,18 +67,23 @@ def adjusted_failure_odds(runs: DataFrame) -> DataFrame:
 
 
 def _newton_step(apps: DataFrame, scenario_ids: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    count, coupled = len(levels), min(len(levels), _COUPLED_SCENARIOS)
-    terms = apps.mapInArrow(partial(_derivatives, scenario_ids, levels, coupled), "position bigint, term double")
-    sums = np.zeros(2 * count + coupled**2)
-    for position, total in terms.groupBy("position").agg(F.sum("term")).collect():
-        sums[position] = total
+    count, pools = len(levels), min(len(levels), _COUPLED_SCENARIOS)
+    pool = np.minimum(np.arange(count), pools - 1)
+    terms = apps.mapInArrow(partial(_derivatives, scenario_ids, levels, pool), "position bigint, term double")
+    sums = np.array([total for _, total in sorted(terms.groupBy("position").agg(F.sum("term")).collect())])
+    slope, curvature, absorbed = np.split(sums, [count, 2 * count])
 
-    slope = sums[:count] + levels - levels.mean()
-    curvature = sums[count : 2 * count] + 1
-    coupling = sums[2 * count :].reshape(coupled, coupled) + 1 / count
-    step = slope / curvature
-    step[:coupled] = np.linalg.solve(np.diag(curvature[:coupled]) - coupling, slope[:coupled])
-    return step
+    # The Hessian is a diagonal minus `basis @ coupling @ basis.T`, so Woodbury's identity inverts it at the pools' size.
+    # The last column stands for the baseline, which absorbs the penalty on a shift of all levels.
+    basis = np.zeros((count, pools + 1))
+    basis[np.arange(count), pool] = curvature / np.bincount(pool, curvature)[pool]
+    basis[:, -1] = 1
+    coupling = np.pad(absorbed.reshape(pools, pools), (0, 1))
+    coupling[-1, -1] = 1 / count
+
+    diagonal = curvature + 1
+    step, scaled = (slope + levels - levels.mean()) / diagonal, basis / diagonal[:, None]
+    return step + scaled @ np.linalg.solve(np.eye(pools + 1) - coupling @ (basis.T @ scaled), coupling @ (basis.T @ step))
 
 
 class _FittedApplications:
@@ -105,20 +110,19 @@ class _FittedApplications:
 
 
 def _derivatives(
-    scenario_ids: np.ndarray, levels: np.ndarray, coupled: int, batches: Iterator[pa.RecordBatch]
+    scenario_ids: np.ndarray, levels: np.ndarray, pool: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One task's share of each level's slope and curvature, and of what the applications absorb of that curvature."""
-    count = len(levels)
-    slope, curvature, coupling = np.zeros(count), np.zeros(count), np.zeros((coupled, coupled))
+    count, pools = len(levels), pool.max() + 1
+    slope, curvature, absorbed = np.zeros(count), np.zeros(count), np.zeros((pools, pools))
     for batch in batches:
         fit = _FittedApplications(batch, scenario_ids, levels)
         slope += np.bincount(fit.scenario, fit.residual, count)
         curvature += np.bincount(fit.scenario, fit.weight, count)
-        busy = fit.scenario < coupled
-        weights = np.zeros((len(batch), coupled))
-        weights[fit.app[busy], fit.scenario[busy]] = fit.weight[busy]
-        coupling += weights.T @ (weights / (fit.per_app(fit.weight) + 1)[:, None])
-    terms = np.concatenate([slope, curvature, coupling.ravel()])
+        weights = np.zeros((len(batch), pools))
+        np.add.at(weights, (fit.app, pool[fit.scenario]), fit.weight)
+        absorbed += weights.T @ (weights / (fit.per_app(fit.weight) + 1)[:, None])
+    terms = np.concatenate([slope, curvature, absorbed.ravel()])
     yield pa.record_batch({"position": np.arange(len(terms)), "term": terms})
 
 

@@ -40,7 +40,7 @@ def error_message_groups(runs: DataFrame, max_groups: int = 100) -> DataFrame:
     if patterns.isEmpty():
         grouped = patterns.withColumn("group_id", F.lit(1))
     else:
-        clustered = materialize(KMeans(k=max_groups, seed=0, initSteps=3).fit(patterns).transform(patterns))
+        clustered = materialize(KMeans(k=max_groups, seed=0, initSteps=3, solver="row").fit(patterns).transform(patterns))
         group_of = _merge_clusters(*(_bin_totals(clustered, name, max_groups) for name in ("scenarios", "words")))
         grouped = clustered.withColumn("group_id", F.get(F.lit(group_of), F.col("prediction")))
 

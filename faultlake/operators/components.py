@@ -5,13 +5,13 @@ vanish. The graph never grows, and a constant share of its nodes is expected to
 takes only a logarithmic number of steps.
 """
 
-from itertools import count
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.operators.joins import lookup
-from faultlake.scratch import materialize
+from faultlake.operators.joins import fits_broadcast, salted_join
+from faultlake.scratch import rewritten
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,38 +21,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _simplified(edges)
     renamings = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        renamings.append(_lowest_neighbours(edges, step))
-        for end, other in (("source", "target"), ("target", "source")):
-            edges = _renamed(edges, end, renamings[-1], spread_by=other)
-        edges = _simplified(edges)
-
-    if not renamings:
-        return edges.toDF("node", "component")
-    components = renamings.pop()
-    while renamings:
-        components = materialize(_renamed(renamings.pop(), "component", components, spread_by="node"))
+    while not edges.isEmpty():
+        renamings.append(_lowest_neighbours(edges, seed=len(renamings)))
+        edges = _simplified(_renamed(edges, ["source", "target"], renamings[-1]))
+
+    components = renamings.pop() if renamings else edges.toDF("node", "component")
+    for earlier in reversed(renamings):
+        components = rewritten(_renamed(earlier, ["component"], components))
     return components
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    return materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
+    return rewritten(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    source_rank, target_rank = (F.xxhash64(F.lit(step), end) for end in ("source", "target"))
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    source_rank, target_rank = (F.xxhash64(F.lit(seed), end) for end in ("source", "target"))
     offers = edges.select(
         F.explode(F.array("source", "target")).alias("node"),
         F.when(source_rank <= target_rank, F.col("source")).otherwise(F.col("target")).alias("component"),
         F.least(source_rank, target_rank).alias("rank"),
     )
-    return materialize(offers.groupBy("node").agg(F.min_by("component", "rank").alias("component")))
-
-
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame, spread_by: str) -> DataFrame:
-    new_names = renaming.select(F.col("node").alias(column), F.col("component").alias("_new_name"))
-    joined = lookup(rows, new_names, [column], spread_by=spread_by)
-    return joined.withColumn(column, F.coalesce("_new_name", column)).select(*rows.columns)
+    return rewritten(offers.groupBy("node").agg(F.min_by("component", "rank").alias("component")))
+
+
+def _renamed(pairs: DataFrame, columns: Sequence[str], renaming: DataFrame) -> DataFrame:
+    """Apply a renaming to one or both columns of a table of node pairs."""
+    is_small = fits_broadcast(renaming)
+    both = pairs.columns
+    for column in columns:
+        (other,) = set(both) - {column}
+        names = renaming.select(F.col("node").alias(column), F.col("component").alias("new_name"))
+        if is_small:
+            pairs = pairs.join(F.broadcast(names), column, "left")
+        else:
+            pairs = salted_join(pairs, names, [column], "left", spread_by=other)
+        pairs = pairs.withColumn(column, F.coalesce("new_name", column)).select(*both)
+    return pairs

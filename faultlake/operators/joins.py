@@ -24,6 +24,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted_join(rows, table, keys, how, spread_by=spread_by)
 
 
+def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Prepare a large table for a join with a batch that has the given `keys`.
+
+    If the keys are few enough to broadcast, the rows without a partner are dropped during the scan and never shuffled.
+    """
+    return join_null_safe(stored, F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else stored
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of plain columns, measured uncompressed, is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = _broadcast_threshold(table.sparkSession)

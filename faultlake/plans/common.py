@@ -14,6 +14,7 @@ from faultlake.tables.lakehouse import Lakehouse
 TODAY = date(2025, 3, 17)
 WEEK_AGO = TODAY - timedelta(days=7)
 TOMORROW = TODAY + timedelta(days=1)
+AFTER_LAST_DELIVERY = date(2025, 4, 15)
 
 
 def midnight(day: date) -> datetime:
@@ -42,9 +43,14 @@ def new_namespace(spark: SparkSession) -> Namespace:
     return Namespace(spark, new_folder(spark, "tables"))
 
 
-def new_lakehouse(spark: SparkSession, data_dir: str) -> Lakehouse:
+def new_lakehouse(spark: SparkSession, data_dir: str, expected_runs: int = 0) -> Lakehouse:
     """A lakehouse with the dataset's dimensions and no runs."""
-    lake = Lakehouse(spark, new_folder(spark, "lakehouse"))
+    lake = Lakehouse(spark, new_folder(spark, "lakehouse"), expected_runs=expected_runs)
     for dimension in (lake.applications, lake.scenarios):
         dimension.append(read_table(spark, data_dir, dimension.spec.name))
     return lake
+
+
+def gold_metrics(lake: Lakehouse) -> DataFrame:
+    """Stored gold without the two columns that depend on how the runs were split into loads."""
+    return lake.gold.read().drop("metric_id", "created_at")

@@ -1,17 +1,27 @@
-"""Exchanging runs with other systems: JSON-lines folders, a relational database and ad-hoc SQL."""
+"""Ways in and out: JSON-lines folders, a relational database, ad-hoc SQL and generated load."""
 
 import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultlake.jobs.daily import run_daily_load
 from faultlake.plans import sql_parts as sql
-from faultlake.plans.common import stored_runs
+from faultlake.plans.common import (
+    AFTER_LAST_DELIVERY,
+    TODAY,
+    gold_metrics,
+    midnight,
+    new_lakehouse,
+    read_dimensions,
+    stored_runs,
+)
 from faultlake.schemas import INTEGER_FIELDS, SOURCE_FIELDS
 from faultlake.scratch import new_folder
 from faultlake.sources import jdbc, json_lines
 from faultlake.sources.dataset import read_table
 from faultlake.sources.sql import run_query
+from faultlake.sources.synthetic import synthetic_records
 
 DATABASE_URL_SETTING = "spark.faultlake.database.url"
 
@@ -47,6 +57,20 @@ FROM {sql.PARSED_LINES}
 """
 
 
+def load_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the daily job has loaded the dataset's lines from their landing folders."""
+    folder, lake = new_folder(spark, "landing"), new_lakehouse(spark, data_dir)
+    json_lines.write_landing_folders(read_table(spark, data_dir, "run_lines"), folder)
+    run_daily_load(json_lines.read_landed_records(spark, folder), lake, midnight(AFTER_LAST_DELIVERY))
+    return gold_metrics(lake)
+
+
+LANDED_GOLD_SQL = f"""
+WITH run_records AS (SELECT line_id AS arrival_seq, {_LINE_FIELDS} FROM {sql.PARSED_LINES})
+{sql.gold_of(sql.LOADABLE_RUNS)}
+"""
+
+
 def export_runs_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored runs as another system reads them from a daily JSON-lines export."""
     folder = new_folder(spark, "export")
@@ -70,7 +94,7 @@ def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     name = f"runs_{uuid.uuid4().hex}"
     url = spark.conf.get(DATABASE_URL_SETTING, None)
-    database = jdbc.Database(url) if url else jdbc.Database.embedded(spark, name)
+    database = jdbc.Database(url) if url else jdbc.Database.embedded(spark)
     runs = stored_runs(spark, data_dir)
     jdbc.write_table(runs, database, name, _RUN_COLUMN_TYPES)
     return jdbc.read_table(spark, database, name, runs.schema)
@@ -94,3 +118,9 @@ FROM bronze_runs LEFT JOIN scenarios USING (scenario_id)
 WHERE status = 'failed' AND start_time::DATE BETWEEN '2025-02-03' AND '2025-03-16'
 GROUP BY scenario_id, scenario_name
 """
+
+
+def synthetic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A week of made-up records for a load test, ten a day for every application of the dataset on average."""
+    applications, scenarios = read_dimensions(spark, data_dir)
+    return synthetic_records(applications, scenarios, last_day=TODAY, days=7, runs_per_day=10 * applications.count())

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from faultlake.functions.runs import PAIR, load_date
 from faultlake.plans import sql_parts as sql
-from faultlake.plans.common import new_lakehouse, new_namespace, new_records, read_dimensions, stored_runs
+from faultlake.plans.common import gold_metrics, new_lakehouse, new_namespace, new_records, read_dimensions, stored_runs
 from faultlake.schemas import INTEGER_FIELDS, REQUIRED_FIELDS
 from faultlake.scratch import new_folder
 from faultlake.sources.dataset import read_table
@@ -41,7 +41,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold of a lakehouse that is kept current from a landing folder of new records."""
     lake = new_lakehouse(spark, data_dir)
     replay(spark, _record_deliveries(spark, data_dir), lambda records: ingest.load_incrementally(records, lake))
-    return lake.gold.read().drop("metric_id", "created_at")
+    return gold_metrics(lake)
 
 
 INCREMENTAL_GOLD_SQL = sql.gold_of(sql.LOADABLE_RUNS)

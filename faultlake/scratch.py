@@ -14,16 +14,21 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach."""
+    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
+
+    Only a session on a single machine may leave the setting out.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(SHARED_FOLDER_SETTING, None) or _single_machine_folder(context.master))
+        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+        if not configured and not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write")
+        context.setCheckpointDir(configured or process_folder())
     return context.getCheckpointDir()
 
 
-def _single_machine_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write.")
+def process_folder() -> str:
+    """A new folder on this machine that lasts as long as this process. Of no use on a cluster."""
     folder = tempfile.mkdtemp(prefix="faultlake-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
@@ -40,6 +45,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def rewritten(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but through a Parquet table, so that Spark learns the real size.
+
+    Loops need this. A checkpoint inherits its plan's size estimate, and estimates multiply in every join until
+    computing them takes longer than the work itself.
+    """
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached for the actions of one block. Lineage stays, so lost blocks are computed again."""

@@ -7,28 +7,51 @@ from faultlake.functions.json_values import integer_value, object_fields, string
 from faultlake.functions.logic import any_of, first_true
 from faultlake.functions.runs import start_date
 from faultlake.functions.text import is_blank
-from faultlake.functions.times import format_time
+from faultlake.functions.times import ALL_DAYS, Days, format_time, on_days
+from faultlake.operators.ordering import numbered
 from faultlake.operators.validation import invalid_reason
-from faultlake.schemas import INTEGER_FIELDS, REQUIRED_FIELDS, SOURCE_FIELDS, TIME_FIELDS, ddl
+from faultlake.schemas import INTEGER_FIELDS, RECORD_FIELDS, REQUIRED_FIELDS, SOURCE_FIELDS, TIME_FIELDS, ddl
 
 VALID = "valid"
 EXPORT_FIELDS = {"test_id": "string", "test_date": "date", **SOURCE_FIELDS, "duration_ms": "int"}
 
 
 def write_landing_folders(lines: DataFrame, folder: str) -> None:
-    """Add each `line_text` to a file in the folder of its `landing_date`."""
-    arranged = lines.select("line_text", "landing_date").hint("rebalance", "landing_date")
+    """Add each `line_text` to a file in the folder of its `landing_date`, in the order of `line_id`."""
+    arranged = lines.orderBy("landing_date", "line_id").select("line_text", "landing_date")
     arranged.write.mode("append").partitionBy("landing_date").text(folder)
 
 
-def read_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all `landing_date=YYYY-MM-DD` folders."""
-    return spark.read.schema("line_text string, landing_date date").text(folder)
+def _landing_lines(spark: SparkSession, folder: str, days: Days) -> DataFrame:
+    lines = spark.read.schema("line_text string").text(folder)
+    # The column exists only once the first day has landed.
+    day = F.col("landing_date") if "landing_date" in lines.columns else F.lit(None)
+    return lines.withColumn("landing_date", day.cast("date")).where(on_days(F.col("landing_date"), days))
 
 
-def read_landing_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all landing folders, neither validated nor de-duplicated."""
-    return parse_lines(read_landing_lines(spark, folder)).select("landing_date", *SOURCE_FIELDS, "corrupt_line")
+def read_landing_folders(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFrame:
+    """The records in the `landing_date=YYYY-MM-DD` folders, neither validated nor de-duplicated."""
+    return parse_lines(_landing_lines(spark, folder, days)).select("landing_date", *SOURCE_FIELDS, "corrupt_line")
+
+
+def read_landed_records(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFrame:
+    """The landing folders as input for a load. Each day is one upload, and lines arrive by file name and position.
+
+    A corrupt line becomes a record with nothing but its text, in `error_message`, so the quarantine keeps it.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = numbered(_landing_lines(spark, folder, days).withColumn("place", place), ["landing_date", "place"], "arrival_seq")
+    return (
+        parse_lines(lines)
+        .withColumns(
+            {
+                "batch_id": F.unix_date("landing_date").cast("bigint"),
+                "received_at": F.col("landing_date").cast("timestamp_ntz"),
+                "error_message": F.coalesce("error_message", "corrupt_line"),
+            }
+        )
+        .select(*RECORD_FIELDS)
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

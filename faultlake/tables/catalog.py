@@ -3,58 +3,18 @@
 import hashlib
 import re
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faultlake.schemas import ddl
+from faultlake.session import session_settings
+from faultlake.tables import folders
 from faultlake.tables.spec import TableSpec
 
-
-class Namespace:
-    """A catalog database whose tables live in folders under `location`. It is created if it is missing."""
-
-    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
-        self.spark = spark
-        self.location = _make_folder(spark, location)
-        self.name = name or f"faultlake_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.name):
-            raise ValueError(f"{self.name!r} is not a plain identifier")
-        self._tables: dict[str, Table] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION :path", {"path": f"{self.location}/_catalog"})
-
-    def table(self, spec: TableSpec) -> "Table":
-        """Open a table, creating it if it is missing. Rows that are stored already are kept."""
-        if spec.name not in self._tables:
-            self._tables[spec.name] = self._register(spec)
-        return self._tables[spec.name]
-
-    def _register(self, spec: TableSpec) -> "Table":
-        name = f"{self.name}.{spec.name}"
-        comment = "COMMENT :comment" if spec.comment else ""
-        # The option limits every overwrite to the partitions that it writes, whatever the session's settings are.
-        self.spark.sql(
-            f"""
-            CREATE TABLE IF NOT EXISTS {name} ({ddl(spec.stored_types)})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({spec.partitioning.column}) {comment}
-            """,
-            {"comment": spec.comment},
-        )
-        # Spark truncates only managed tables, and creates none over existing files. Setting the location afterwards
-        # lets a new catalog take over the files of an earlier one.
-        folder = _make_folder(self.spark, f"{self.location}/{spec.name}")
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": folder})
-        self.spark.catalog.recoverPartitions(name)
-        return Table(self.spark, name, spec)
-
-
-def _make_folder(spark: SparkSession, location: str) -> str:
-    """Create a folder on any file system that Spark can reach, and return its full address."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    file_system.mkdirs(path)
-    return file_system.makeQualified(path).toString()
+# A small write spends its time opening files, so it should be spread over all cores however few bytes it has.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
 
 class Table:
@@ -70,14 +30,21 @@ class Table:
         return self.scan().select(*self.spec.columns)
 
     def scan(self, partitions: Collection | None = None) -> DataFrame:
-        """All stored columns, of the given partitions or of all."""
+        """All stored columns, of the given partitions or of all. Scan again to see a later write."""
         rows = self.spark.table(self.name)
+        if not self.has_partitions():
+            # Spark would take the table for a huge one and shuffle whatever is joined to it.
+            return rows.limit(0)
         if partitions is None:
             return rows
-        partitioning = self.spec.partitioning
-        column = F.col(partitioning.column)
-        values = [F.lit(str(value)).cast(partitioning.data_type) for value in partitions if value is not None]
-        return rows.where(column.isin(values) | column.isNull() if None in partitions else column.isin(values))
+        column, data_type = self.spec.partitioning.column, self.spec.partitioning.data_type
+        values = ", ".join(f"CAST('{value}' AS {data_type})" for value in partitions if value is not None)
+        or_null = f"OR {column} IS NULL" if None in partitions else ""
+        return rows.where(f"{column} IN ({values or 'NULL'}) {or_null}")
+
+    def has_partitions(self) -> bool:
+        """False for a table that was never written to. The catalog knows this without running a job."""
+        return bool(self.spark.sql(f"SHOW PARTITIONS {self.name}").take(1))
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions in which `rows` belong."""
@@ -96,25 +63,84 @@ class Table:
         column = self.spec.partitioning.column
         written = self._write(rows, {"partitions": F.collect_set(column)}, overwrite=True)["partitions"]
         for emptied in set(partitions) - {*written, None}:
-            partition = f"PARTITION ({column} = '{emptied}')"
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = '{emptied}')")
 
     def truncate(self) -> None:
         self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
     def _write(self, rows: DataFrame, aggregates: dict[str, Column], overwrite: bool) -> dict:
+        # Observed after the last shuffle, each row counts once even if tasks are retried.
         observation = Observation()
         measured = self._arranged(rows).observe(observation, *(value.alias(name) for name, value in aggregates.items()))
         ordered = measured.sortWithinPartitions(self.spec.partitioning.column, *self.spec.sort_by)
-        ordered.write.insertInto(self.name, overwrite=overwrite)
+        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+            ordered.write.insertInto(self.name, overwrite=overwrite)
         # A stream writes through a session of its own, which leaves this session's file listing stale.
         self.spark.catalog.refreshTable(self.name)
         return observation.get
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The stored columns, shuffled so that small partitions get one file and large ones get many writers."""
-        partitioning = self.spec.partitioning
+        """The stored columns, shuffled so that small partitions get few files and large ones get many writers."""
+        spec, partitioning = self.spec, self.spec.partitioning
         typed = rows.withColumn(partitioning.column, partitioning.value()).selectExpr(
-            *(f"CAST(`{name}` AS {data_type})" for name, data_type in self.spec.stored_types.items())
+            *(f"CAST(`{name}` AS {data_type})" for name, data_type in spec.stored_types.items())
         )
-        return typed.hint("rebalance", *([partitioning.column] if partitioning.sources else self.spec.key))
+        if spec.buckets:
+            return typed.repartition(spec.buckets, *spec.bucket_columns)
+        return typed.hint("rebalance", *([partitioning.column] if partitioning.sources else spec.key))
+
+
+class Namespace:
+    """A catalog database whose tables live in folders under `location`. It is created if it is missing."""
+
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
+        self.spark = spark
+        self.location = folders.create(spark, location)
+        self.name = name or f"faultlake_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
+        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.name):
+            raise ValueError(f"{self.name!r} is not a plain identifier")
+        self._tables: dict[str, Table] = {}
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {self.name} COMMENT :location LOCATION :path",
+            {"location": self.location, "path": f"{self.location}/_catalog"},
+        )
+        if spark.catalog.getDatabase(self.name).description != self.location:
+            raise ValueError(f"The namespace {self.name} exists already, and not for {self.location}")
+
+    def table(self, spec: TableSpec) -> Table:
+        """Open a table, creating it if it is missing. Rows that are stored already are kept."""
+        if spec.name not in self._tables:
+            self._tables[spec.name] = self._open(spec)
+        return self._tables[spec.name]
+
+    def _open(self, spec: TableSpec) -> Table:
+        name, folder = f"{self.name}.{spec.name}", f"{self.location}/{spec.name}"
+        spec = replace(spec, buckets=self._settled_buckets(folder, spec.buckets))
+        self.spark.sql(_create_statement(name, spec), {"comment": spec.comment})
+        # Spark truncates only managed tables, and creates none over existing files. Setting the location afterwards
+        # lets a new catalog take over the files of an earlier one.
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": folder})
+        self.spark.catalog.recoverPartitions(name)
+        return Table(self.spark, name, spec)
+
+    def _settled_buckets(self, folder: str, wanted: int) -> int:
+        """The bucket count that the table was first made with. It is kept with the files, which outlive catalogs."""
+        if recorded := folders.entries(self.spark, f"{folder}/_buckets"):
+            return int(recorded[0])
+        folders.create(self.spark, f"{folder}/_buckets/{wanted}")
+        return wanted
+
+
+def _create_statement(name: str, spec: TableSpec) -> str:
+    # The option limits every overwrite to the partitions that it writes, whatever the session's settings are.
+    clauses = [
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(spec.stored_types)})",
+        "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')",
+        f"PARTITIONED BY ({spec.partitioning.column})",
+    ]
+    if spec.buckets:
+        sorted_by = f"SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
+        clauses.append(f"CLUSTERED BY ({', '.join(spec.bucket_columns)}) {sorted_by} INTO {spec.buckets} BUCKETS")
+    if spec.comment:
+        clauses.append("COMMENT :comment")
+    return "\n".join(clauses)

@@ -1,5 +1,7 @@
 """The tables of the lakehouse: two dimensions, three fact layers and a quarantine."""
 
+from dataclasses import replace
+
 from faultlake.functions.json_values import is_json
 from faultlake.functions.numbers import fits_int32
 from faultlake.functions.runs import STATUSES
@@ -107,3 +109,13 @@ QUARANTINE = TableSpec(
     partitioning=by_day("received_at", "received_date"),
     comment="Records that were turned away, whole and with the first rule they broke",
 )
+
+_RUNS_PER_BUCKET = 20_000_000
+# With fewer buckets, a join on them would use too few tasks. Spark allows no more than the upper limit.
+_MIN_BUCKETS, _MAX_BUCKETS = 64, 100_000
+
+
+def bronze_for(expected_runs: int) -> TableSpec:
+    """The bronze table, bucketed by id if it is going to be large enough for that to pay."""
+    buckets = min(expected_runs // _RUNS_PER_BUCKET, _MAX_BUCKETS)
+    return replace(BRONZE, buckets=buckets if buckets >= _MIN_BUCKETS else 0)

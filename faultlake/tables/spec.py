@@ -66,13 +66,18 @@ WHOLE_TABLE = Partitioning("shard", "int", (), lambda: F.lit(0))
 
 @dataclass(frozen=True)
 class TableSpec:
-    """`sort_by` orders the rows within each file, so that filters on those columns skip row groups."""
+    """A table.
+
+    `sort_by` orders the rows within each file, so that filters on those columns skip row groups. With `buckets`, every
+    partition is split that many ways by the hash of the key, so that joins on the key need not shuffle the table.
+    """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     partitioning: Partitioning = WHOLE_TABLE
     sort_by: tuple[str, ...] = ()
+    buckets: int = 0
     comment: str | None = None
 
     @property
@@ -90,3 +95,7 @@ class TableSpec:
     @property
     def layout_columns(self) -> list[str]:
         return [name for name in self.stored_types if name not in self.columns]
+
+    @property
+    def bucket_columns(self) -> list[str]:
+        return [name for name in self.key if name != self.partitioning.column]

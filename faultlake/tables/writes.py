@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.times import wall_clock
-from faultlake.operators.joins import join_null_safe
+from faultlake.operators.joins import join_null_safe, narrowed
 from faultlake.operators.ordering import numbered
 from faultlake.scratch import cached
 from faultlake.tables import constraints
@@ -106,6 +106,8 @@ def upsert(
         batch = _checked_batch(table, rows, keys)
         if not batch.size:
             return UpsertCounts(inserted=0, updated=0)
+        if not table.has_partitions():
+            return UpsertCounts(inserted=table.append(_with_defaults(table, rows, loaded_at, id_order)), updated=0)
         changes = rows.select(*keys, F.struct(*update_columns).alias("_change"))
         change = F.col("_change")
         updated = join_null_safe(batch.stored, changes, keys, "left").withColumns(
@@ -150,7 +152,8 @@ def _checked_batch(table: Table, rows: DataFrame, keys: Sequence[str]) -> _Batch
         },
     )
     partitions = [part["_partition"] for part in found]
-    return _Batch(sum(part.size for part in found), partitions, table.scan(partitions if key_fixes_partition else None))
+    stored = table.scan(partitions) if key_fixes_partition else narrowed(table.scan(), rows.select(*keys))
+    return _Batch(sum(part.size for part in found), partitions, stored)
 
 
 def _with_defaults(table: Table, rows: DataFrame, loaded_at: datetime | None, id_order: Sequence[str]) -> DataFrame:
