@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from faultlake.functions.json_values import json_type, object_entries
 from faultlake.functions.logic import names_of_true
 from faultlake.functions.runs import (
+    PAIR,
     expected_end,
     is_compliant,
     is_on_time,
@@ -25,7 +26,7 @@ from faultlake.scratch import materialize
 
 def unmapped_audit(runs: DataFrame, applications: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Per load day, how many runs name an application or a scenario that its dimension lacks."""
-    counted = runs.where(load_date().isNotNull()).groupBy(load_date().alias("load_date"), "app_id", "scenario_id").count()
+    counted = runs.where(load_date().isNotNull()).groupBy(load_date().alias("load_date"), *PAIR).count()
     known_scenarios = scenarios.select("scenario_id", F.lit(True).alias("scenario_known"))
     known_apps = applications.select("app_id", F.lit(True).alias("app_known"))
     count = F.col("count")

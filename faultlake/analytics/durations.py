@@ -51,5 +51,6 @@ def duration_outliers(runs: DataFrame, threshold: float = 5) -> DataFrame:
     return (
         lookup(runs, norms, group, "inner", spread_by="test_id")
         .where(excess > threshold * spread)
-        .select("test_id", "app_id", *group, "duration_ms", "median_ms", spread, (excess / spread).alias("outlier_score"))
+        .select("test_id", "app_id", *group, "duration_ms", "median_ms", "mad_ms")
+        .withColumn("outlier_score", excess / spread)
     )

@@ -47,7 +47,11 @@ def rto_breaches(runs: DataFrame, applications: DataFrame) -> DataFrame:
     by_minute = (
         runs.where(is_failed())
         .groupBy("app_id", F.ceil(duration_minutes()).alias("minute"))
-        .agg(F.count("*").alias("failures"), F.max("duration_ms").alias("duration_ms"), F.max("start_time").alias("last"))
+        .agg(
+            F.count("*").alias("failures"),
+            F.max("duration_ms").alias("duration_ms"),
+            F.max("start_time").alias("last"),
+        )
     )
     described = ["app_id", "app_name", "rto_requirement_minutes"]
     breached = objective_overrun_ms() > 0
@@ -131,14 +135,15 @@ def frequent_errors(runs: DataFrame, min_share: float = 0.01) -> DataFrame:
     A first pass keeps a fixed number of counters and can only err by naming too many candidates. A second counts those
     exactly. Neither shuffles the many rare messages.
     """
-    messages = runs.where(is_failed() & F.col("error_message").isNotNull()).withColumn("key", F.xxhash64("error_message"))
+    message = F.col("error_message")
+    messages = runs.where(is_failed() & message.isNotNull()).withColumn("key", F.xxhash64(message))
     candidates = messages.freqItems(["key"], support=min_share / 2).first()[0]
     is_candidate = F.expr(f"key IN ({', '.join(f'{key}L' for key in candidates) or 'NULL'})")
-    counts = messages.groupBy(F.when(is_candidate, F.col("error_message")).alias("error_message")).count()
+    counts = messages.groupBy(F.when(is_candidate, message).alias("error_message")).count()
     summary = counts.agg(
         F.collect_list(F.struct("error_message", F.col("count").alias("estimated_count"))).alias("candidates"),
         F.sum("count").alias("total_messages"),
     )
     return summary.select(F.inline("candidates"), "total_messages").where(
-        F.col("error_message").isNotNull() & (F.col("estimated_count") / F.col("total_messages") >= min_share)
+        message.isNotNull() & (F.col("estimated_count") / F.col("total_messages") >= min_share)
     )

@@ -1,4 +1,9 @@
-"""Failures correlated into incidents that spread across applications."""
+"""Failures correlated into incidents that spread across applications.
+
+Two failures are linked if they start close together and share the application or a non-empty error message; an incident
+is everything that links connect. Pairs of failures are never formed. Each failure lies in one chain of its application
+and at most one chain of its message, and the message chains tie the application chains together.
+"""
 
 from datetime import timedelta
 
@@ -14,12 +19,26 @@ from faultlake.scratch import materialize
 
 
 def failure_incidents(runs: DataFrame, gap: timedelta = timedelta(minutes=5)) -> DataFrame:
-    """Each failure with its incident, which is named after its smallest `test_id`.
+    """Each failure with its incident, which is named after its smallest `test_id`. Links span at most `gap`."""
+    failures = _chained_failures(runs, gap)
+    components = connected_components(_ties(failures)).withColumnRenamed("node", "app_chain")
+    placed = lookup(failures, components, ["app_chain"], spread_by="test_id").withColumn(
+        "component", F.coalesce("component", "app_chain")
+    )
+    incidents = materialize(
+        placed.groupBy("component").agg(
+            F.min("test_id").alias("incident_id"),
+            F.count("*").alias("incident_runs"),
+            F.count_distinct("app_id").alias("incident_apps"),
+            F.min("start_time").alias("incident_start"),
+        )
+    )
+    members = lookup(placed.select("test_id", "component"), incidents, ["component"], "inner", spread_by="test_id")
+    return members.drop("component")
+
 
-    Two failures are linked if they start within `gap` and share the application or a non-empty error message; an
-    incident is everything that links connect. Pairs of failures are never formed. Each failure lies in one chain of its
-    application and at most one chain of its message, and message chains tie application chains together.
-    """
+def _chained_failures(runs: DataFrame, gap: timedelta) -> DataFrame:
+    """The failures with their `app_chain` and `message_chain`. A message travels as the digest of its whole text."""
     message = F.col("error_message")
     failures = materialize(
         runs.where(is_failed()).select(
@@ -30,38 +49,27 @@ def failure_incidents(runs: DataFrame, gap: timedelta = timedelta(minutes=5)) ->
             F.when(message != "", F.unhex(F.sha2(message, 256))).alias("message"),
         )
     )
-    chained = materialize(
-        _with_chain(_with_chain(failures, failures, "app_id", "app_chain", gap), failures, "message", "message_chain", gap)
-        .select("test_id", "app_id", "start_time", "app_chain", "message_chain")
-    )
+    chained = failures
+    for key, name in (("app_id", "app_chain"), ("message", "message_chain")):
+        chains = _chain_numbers(failures, key, gap).withColumnRenamed("chain", name)
+        chained = lookup(chained, chains, [key, "slot"], spread_by="test_id")
+    return materialize(chained.drop("slot", "message"))
 
-    ties = chained.where(F.col("message_chain").isNotNull()).select("message_chain", F.col("app_chain").alias("source"))
-    shared_messages = materialize(
-        ties.groupBy("message_chain")
-        .agg(F.min("source").alias("target"), F.max("source").alias("last"))
-        .where(F.col("target") != F.col("last"))
-        .drop("last")
-    )
-    components = connected_components(lookup(ties, shared_messages, ["message_chain"], "inner", spread_by="source"))
 
-    placed = lookup(chained, components.withColumnRenamed("node", "app_chain"), ["app_chain"], spread_by="test_id")
-    placed = placed.withColumn("component", F.coalesce("component", "app_chain"))
-    incidents = materialize(
-        placed.groupBy("component").agg(
-            F.min("test_id").alias("incident_id"),
-            F.count("*").alias("incident_runs"),
-            F.count_distinct("app_id").alias("incident_apps"),
-            F.min("start_time").alias("incident_start"),
-        )
-    )
-    members = lookup(placed.select("test_id", "component"), incidents, ["component"], "inner", spread_by="test_id")
-    return members.drop("component")
+def _chain_numbers(failures: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """The chain of each key and slot. The numbers are arbitrary, so they are fixed before anything relies on them."""
+    slots = with_chain_start(time_slots(failures.where(F.col(key).isNotNull()), [key], gap), [key], gap)
+    chain = F.min("slot_id").over(Window.partitionBy(key, "chain_start")).alias("chain")
+    return materialize(slots.withColumn("slot_id", F.monotonically_increasing_id()).select(key, "slot", chain))
 
 
-def _with_chain(rows: DataFrame, failures: DataFrame, key: str, name: str, gap: timedelta) -> DataFrame:
-    """Add to `rows` a number for the chain of `failures` with the same `key` that each lies in; null for a null key."""
-    slots = with_chain_start(time_slots(failures.where(F.col(key).isNotNull()), [key], gap), [key], gap)
-    # The numbers are arbitrary, so they are checkpointed before anything relies on them.
-    number = F.min("slot_id").over(Window.partitionBy(key, "chain_start"))
-    chains = materialize(slots.withColumn("slot_id", F.monotonically_increasing_id()).select(key, "slot", number.alias(name)))
-    return lookup(rows, chains, [key, "slot"], spread_by="test_id")
+def _ties(failures: DataFrame) -> DataFrame:
+    """Edges from every application chain in a message chain to the lowest one in it."""
+    members = failures.dropna(subset="message_chain").select("message_chain", F.col("app_chain").alias("source"))
+    hubs = materialize(
+        members.groupBy("message_chain")
+        .agg(F.min("source").alias("target"), F.max("source").alias("highest"))
+        .where(F.col("target") < F.col("highest"))
+        .drop("highest")
+    )
+    return lookup(members.distinct(), hubs, ["message_chain"], "inner", spread_by="source")

@@ -17,12 +17,13 @@ def clock_downtime(runs: DataFrame) -> DataFrame:
     begins = F.greatest("start_time", "down_until")
     dates = F.explode(F.sequence(begins.cast("date"), recovered.cast("date")))
     midnight, next_midnight = (F.date_add("down_date", days).cast("timestamp_ntz") for days in (0, 1))
+    on_this_date = micros_between(F.greatest(begins, midnight), F.least(recovered, next_midnight))
     down = F.col("down_micros")
     return (
         sequence.where(begins < recovered)
         .withColumn("down_date", dates)
         .groupBy("app_id", "down_date")
-        .agg(F.sum(micros_between(F.greatest(begins, midnight), F.least(recovered, next_midnight))).alias("down_micros"))
+        .agg(F.sum(on_this_date).alias("down_micros"))
         .where(down > 0)
         .withColumn("availability_percentage", 100 * (MICROS_PER_DAY - down) / MICROS_PER_DAY)
     )

@@ -60,7 +60,7 @@ def noncompliance_streaks(gold: DataFrame) -> DataFrame:
 
 
 def weekly_regressions(gold: DataFrame) -> DataFrame:
-    """Each application's weekly uptime against the week directly before, with the week's drops ranked from the worst."""
+    """Each application's weekly uptime against the week directly before, with each week's drops ranked."""
     weeks = gold.groupBy("app_id", week_start(F.col("metric_date")).alias("week_start")).agg(
         F.sum("total_tests").alias("total_tests"),
         percent_half_up(F.sum("passed_tests"), F.sum("total_tests")).alias("uptime_percentage"),

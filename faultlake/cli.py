@@ -50,8 +50,8 @@ def _seed(lake: Lakehouse, options: argparse.Namespace) -> None:
 
 def _generate(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Write made-up records for the lakehouse's applications and scenarios to a Parquet landing folder."""
-    dimensions = lake.applications.read(), lake.scenarios.read()
-    records = synthetic_records(*dimensions, options.now.date(), options.days, options.runs_per_day, options.seed)
+    today = options.now.date()
+    records = synthetic_records(*lake.dimensions(), today, options.days, options.runs_per_day, options.seed)
     records.write.mode("append").parquet(options.folder)
 
 

@@ -12,10 +12,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def first_true(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that holds, or null if none does."""
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))

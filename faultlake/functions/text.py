@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_UUID = r"\A[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+_UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 
 
 def is_uuid(text: Column) -> Column:
@@ -31,3 +31,8 @@ def message_pattern(message: Column) -> Column:
 def distinct_words(text: Column) -> Column:
     """The different runs of letters in the whole text, in lower case and in any script."""
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0))
+
+
+def wording(message: Column) -> Column:
+    """A message reduced to its distinct words, so that its numbers, punctuation and repeated lines no longer count."""
+    return F.array_join(distinct_words(message), " ")

@@ -1,21 +1,27 @@
 """Loading records into bronze, either record by record or upload by upload."""
 
 import logging
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.logic import any_of
-from faultlake.functions.runs import load_date, start_date
+from faultlake.functions.runs import PAIR, start_date
 from faultlake.functions.times import wall_clock
 from faultlake.operators.cleaning import first_arrivals, typed_runs
 from faultlake.operators.dedup import keep_first
 from faultlake.operators.enrichment import with_names
-from faultlake.operators.joins import lookup, narrowed
-from faultlake.operators.quality import Quality, quality_counters
-from faultlake.operators.validation import unloadable_reason, unstorable_reason, valid_records, with_source_fields
+from faultlake.operators.joins import lookup, matching
+from faultlake.operators.quality import Quality, quality_of
+from faultlake.operators.validation import (
+    loadable_records,
+    unloadable_records,
+    unstorable_reason,
+    valid_records,
+    with_source_fields,
+)
 from faultlake.schemas import RECORD_FIELDS, SOURCE_FIELDS
 from faultlake.scratch import cached, materialize
 from faultlake.tables.catalog import Table
@@ -30,7 +36,7 @@ log = logging.getLogger(__name__)
 class BronzeReport:
     """Every record is invalid, a duplicate of another record or of a stored run, or inserted.
 
-    `load_days` and `start_dates` say where bronze holds the input's runs, whether this load or an earlier one wrote them.
+    `load_days` and `start_dates` say where bronze holds the input's runs, whichever load wrote them.
     """
 
     quality: Quality
@@ -49,51 +55,50 @@ def load_records(
     Runs of unknown applications or scenarios are kept, unless `refuse_unknown_ids` makes them fail the whole load
     before bronze is written.
     """
-    tagged = with_source_fields(records).select(*RECORD_FIELDS, unloadable_reason().alias("reject_reason"))
-    rejected = F.col("reject_reason").isNotNull()
-    with cached(tagged):
-        received = tagged.agg(*quality_counters(), F.count_if(rejected).alias("invalid")).first()
-        if received.invalid:
-            insert_absent(lake.quarantine, tagged.where(rejected))
-
-        loadable = typed_runs(tagged.where(~rejected))
-        offered = first_arrivals(loadable).select(*SOURCE_FIELDS, wall_clock(loaded_at).alias("created_at"))
-        # An id can come again with any other time, so the ids of all of bronze are searched.
-        stored = narrowed(lake.bronze.scan(), loadable.select("test_id"))
-        with cached(_placed(offered, stored)) as placed:
-            days = placed.agg(F.collect_set("load_day"), F.collect_set("start_day")).first()
-            new = placed.where("is_new")
-            if refuse_unknown_ids:
-                _refuse_unknown_ids(lake, new)
-            inserted = lake.bronze.append(new)
+    records = with_source_fields(records).select(*RECORD_FIELDS)
+    quality = quality_of(records)
+    invalid = quarantine(lake.quarantine, unloadable_records(records))
+
+    with cached(_stored_already(lake.bronze, records)) as known:
+        known_days = known.agg(F.collect_set("load_date"), F.collect_set("start_date")).first()
+        offered = first_arrivals(typed_runs(loadable_records(records)))
+        new = offered.join(known, "test_id", "left_anti").withColumn("created_at", wall_clock(loaded_at))
+        if refuse_unknown_ids:
+            _refuse_unknown_ids(lake, new)
+        written = lake.bronze.append_and_measure(
+            new, runs=F.count("*"), load_days=F.collect_set("load_date"), start_dates=F.collect_set(start_date())
+        )
 
     report = BronzeReport(
-        quality=Quality(**{counter.name: received[counter.name] for counter in fields(Quality)}),
-        invalid_rows=received.invalid,
-        duplicate_rows=received.row_count - received.invalid - inserted,
-        inserted_rows=inserted,
-        load_days=frozenset(days[0]),
-        start_dates=frozenset(days[1]),
+        quality=quality,
+        invalid_rows=invalid,
+        duplicate_rows=quality.row_count - invalid - written["runs"],
+        inserted_rows=written["runs"],
+        load_days=frozenset(known_days[0] + written["load_days"]),
+        start_dates=frozenset(known_days[1] + written["start_dates"]),
     )
-    log.log(logging.INFO if report.quality.verdict == "passed" else logging.WARNING, "%s", report)
+    log.log(logging.INFO if quality.verdict == "passed" else logging.WARNING, "%s", report)
     return report
 
 
-def _placed(offered: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Mark the runs that are new, and give each the days under which bronze holds it or will hold it."""
-    stored = bronze.select("test_id", F.col("load_date").alias("load_day"), start_date().alias("start_day"))
-    is_new = F.col("start_day").isNull()
-    return offered.join(stored, "test_id", "left").select(
-        *offered.columns,
-        is_new.alias("is_new"),
-        F.when(is_new, load_date()).otherwise(F.col("load_day")).alias("load_day"),
-        F.coalesce("start_day", start_date()).alias("start_day"),
-    )
+def quarantine(table: Table, rejected: DataFrame) -> int:
+    """Keep rejected records, each once however often it is offered, and return how many were offered."""
+    with cached(rejected):
+        insert_absent(table, rejected)
+        return rejected.count()
+
+
+def _stored_already(bronze: Table, records: DataFrame) -> DataFrame:
+    """The records' ids that bronze has. An id can come again with any other time, so all days are searched."""
+    ids = records.select(F.lower("test_id").alias("test_id"))
+    return matching(bronze.scan(), ids).select("test_id", "load_date", start_date().alias("start_date"))
 
 
 def _refuse_unknown_ids(lake: Lakehouse, runs: DataFrame) -> None:
-    dimensions = {"app_id": lake.applications, "scenario_id": lake.scenarios}
-    unknown = {f"unknown {key}": orphans(runs, table.read(), key, "test_id").count() for key, table in dimensions.items()}
+    unknown = {
+        f"unknown {key}": orphans(runs, dimension, key, "test_id").count()
+        for key, dimension in zip(PAIR, lake.dimensions())
+    }
     refuse_if_any(lake.bronze, unknown)
 
 

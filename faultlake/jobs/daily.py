@@ -64,15 +64,20 @@ def catch_up_silver(
     load_day = F.col("load_date")
     bronze = lake.bronze.scan().where(on_days(load_day, load_days) & on_days(start_date(), start_dates))
     silver = lake.silver.scan().where(on_days(load_day, load_days) & on_days(F.col("test_date"), start_dates))
-    behind = _days_that_differ(_tally(bronze, "load_date"), _tally(silver, "load_date"))
-    return _stage(lake, bronze.where(on_days(load_day, behind)), loaded_at) if behind else SilverReport()
+    behind = _days_behind(_tally(bronze, "load_date"), _tally(silver, "load_date"))
+    if not behind:
+        return SilverReport()
+    # After an ordinary daily load silver has nothing of the day yet, and then its ids need not be searched at all.
+    begun = [day for day, staged_runs in behind.items() if staged_runs]
+    runs, staged = bronze.where(on_days(load_day, behind)), silver.where(on_days(load_day, begun))
+    return stage_runs(lake.silver, runs, *lake.dimensions(), loaded_at, staged)
 
 
 def catch_up_gold(lake: Lakehouse, loaded_at: datetime, start_dates: Days = ALL_DAYS) -> GoldReport:
     """Refresh the dates on which gold accounts for fewer runs than silver has, looking only at the given dates."""
     silver = lake.silver.scan().where(on_days(F.col("test_date"), start_dates))
     gold = lake.gold.scan().where(on_days(F.col("metric_date"), start_dates))
-    stale = _days_that_differ(_tally(silver, "test_date"), _tally(gold, "metric_date", F.col("total_tests")))
+    stale = _days_behind(_tally(silver, "test_date"), _tally(gold, "metric_date", F.col("total_tests")))
     return refresh_dates(lake.gold, lake.silver.scan(), stale, loaded_at) if stale else GoldReport()
 
 
@@ -80,14 +85,11 @@ def _tally(rows: DataFrame, day: str, runs_per_row: Column | int = 1) -> DataFra
     return rows.select(F.col(day).alias("day"), F.lit(runs_per_row).alias("runs"))
 
 
-def _days_that_differ(source: DataFrame, target: DataFrame) -> list[date]:
-    """Layers only ever gain runs, so equal counts mean equal runs."""
-    balance = source.unionByName(target.withColumn("runs", -F.col("runs"))).groupBy("day").agg(F.sum("runs").alias("runs"))
-    return [row.day for row in balance.where(F.col("runs") != 0).collect()]
-
-
-def _stage(lake: Lakehouse, runs: DataFrame, loaded_at: datetime) -> SilverReport:
-    return stage_runs(lake.silver, runs, lake.applications.read(), lake.scenarios.read(), loaded_at)
+def _days_behind(source: DataFrame, target: DataFrame) -> dict[date, int]:
+    """The days on which two tallies differ, with the target's count. Layers only gain runs, so counts are enough."""
+    both = source.withColumn("arrived", F.lit(0)).union(target.select("day", F.lit(0), "runs"))
+    days = both.groupBy("day").agg(F.sum("runs"), F.sum("arrived")).collect()
+    return {day: arrived for day, expected, arrived in days if arrived != expected}
 
 
 def import_history(lake: Lakehouse, runs: DataFrame, loaded_at: datetime) -> LoadReport:
@@ -96,11 +98,8 @@ def import_history(lake: Lakehouse, runs: DataFrame, loaded_at: datetime) -> Loa
     return backfill(lake, ALL_DAYS, loaded_at)
 
 
-def backfill(lake: Lakehouse, start_dates: Days, loaded_at: datetime, bronze: DataFrame | None = None) -> LoadReport:
-    """Stage every missing run of `start_dates` and compute their gold rows afresh; other dates stay as they are.
-
-    The runs come from the lakehouse's own bronze table, unless another is given.
-    """
-    runs = (lake.bronze.scan() if bronze is None else bronze).where(on_days(start_date(), start_dates))
-    silver = _stage(lake, runs, loaded_at)
+def backfill(lake: Lakehouse, start_dates: Days, loaded_at: datetime) -> LoadReport:
+    """Stage every missing run of `start_dates` and compute their gold rows afresh; other dates stay as they are."""
+    runs = lake.bronze.scan().where(on_days(start_date(), start_dates))
+    silver = stage_runs(lake.silver, runs, *lake.dimensions(), loaded_at)
     return LoadReport(silver=silver, gold=refresh_dates(lake.gold, lake.silver.scan(), start_dates, loaded_at))

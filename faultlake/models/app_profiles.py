@@ -33,5 +33,7 @@ def application_clusters(runs: DataFrame, clusters: int = 4, attempts: int = 3)
         for name, (mean, spread) in zip(_FEATURES, scales)
     ]
     points = apps.withColumn("features", array_to_vector(F.array(*standardised)))
-    fits = [KMeans(k=clusters, seed=seed, maxIter=50, solver="row", predictionCol="cluster_id").fit(points) for seed in range(attempts)]
+    # Only the row solver copes with fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, maxIter=50, solver="row", predictionCol="cluster_id")
+    fits = [k_means.fit(points, {k_means.seed: seed}) for seed in range(attempts)]
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

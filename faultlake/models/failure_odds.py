@@ -73,7 +73,7 @@ def _newton_step(apps: DataFrame, scenario_ids: np.ndarray, levels: np.ndarray)
     sums = np.array([total for _, total in sorted(terms.groupBy("position").agg(F.sum("term")).collect())])
     slope, curvature, absorbed = np.split(sums, [count, 2 * count])
 
-    # The Hessian is a diagonal minus `basis @ coupling @ basis.T`, so Woodbury's identity inverts it at the pools' size.
+    # The Hessian is a diagonal minus `basis @ coupling @ basis.T`, which Woodbury's identity inverts cheaply.
     # The last column stands for the baseline, which absorbs the penalty on a shift of all levels.
     basis = np.zeros((count, pools + 1))
     basis[np.arange(count), pool] = curvature / np.bincount(pool, curvature)[pool]
@@ -83,7 +83,8 @@ def _newton_step(apps: DataFrame, scenario_ids: np.ndarray, levels: np.ndarray)
 
     diagonal = curvature + 1
     step, scaled = (slope + levels - levels.mean()) / diagonal, basis / diagonal[:, None]
-    return step + scaled @ np.linalg.solve(np.eye(pools + 1) - coupling @ (basis.T @ scaled), coupling @ (basis.T @ step))
+    inner = np.eye(pools + 1) - coupling @ (basis.T @ scaled)
+    return step + scaled @ np.linalg.solve(inner, coupling @ (basis.T @ step))
 
 
 class _FittedApplications:
@@ -135,7 +136,9 @@ def _application_rows(
         yield _factor_rows("application", app_ids, fit.per_app(fit.runs), fit.per_app(fit.failures), fit.effects)
 
 
-def _factor_rows(kind: str, ids: ArrayLike, runs: ArrayLike, failures: ArrayLike, log_odds: ArrayLike) -> pa.RecordBatch:
+def _factor_rows(
+    kind: str, ids: ArrayLike, runs: ArrayLike, failures: ArrayLike, log_odds: ArrayLike
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "factor_kind": [kind] * len(ids),

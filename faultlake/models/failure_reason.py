@@ -51,7 +51,8 @@ class ReasonModel:
         """Add `predicted_reason`, always one of the learnt reasons, even for a failure without a message."""
         if self.stages is None:
             return failures.withColumn("predicted_reason", F.lit(None).cast("string"))
-        return self.stages.transform(failures.withColumn("terms", _terms())).select(*failures.columns, "predicted_reason")
+        predicted = self.stages.transform(failures.withColumn("terms", _terms()))
+        return predicted.select(*failures.columns, "predicted_reason")
 
 
 def _terms() -> Column:
@@ -66,6 +67,6 @@ class ReasonQuality:
 
 
 def reason_quality(predicted: DataFrame) -> ReasonQuality:
-    """Judge `predicted_reason` on the failures that have a `recorded_reason`."""
+    """Measure `predicted_reason` on the failures that have a `recorded_reason`."""
     correct = (F.col("predicted_reason") == F.col("recorded_reason")).cast("int")
     return ReasonQuality(*predicted.agg(F.count("recorded_reason"), F.avg(correct)).first())

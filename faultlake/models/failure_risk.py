@@ -22,9 +22,8 @@ class RiskModel:
 
     @classmethod
     def fit(cls, runs: DataFrame) -> "RiskModel":
-        cells = materialize(
-            _with_hour(runs).groupBy(*_FACTORS).agg(F.count("*").alias("runs"), F.count_if(is_failed()).alias("failures"))
-        )
+        counters = F.count("*").alias("runs"), F.count_if(is_failed()).alias("failures")
+        cells = materialize(_with_hour(runs).groupBy(*_FACTORS).agg(*counters))
         total, failures = F.sum("runs"), F.sum("failures")
         all_runs, all_failures = (count or 0 for count in cells.agg(total, failures).first())
         baseline = math.log((all_failures + 0.5) / (all_runs - all_failures + 0.5))
@@ -59,7 +58,7 @@ class RiskQuality:
 
 
 def risk_quality(scored: DataFrame) -> RiskQuality:
-    """Judge `failure_probability` against `is_failed`, from a histogram of the probabilities to three places."""
+    """Compare `failure_probability` with `is_failed`, from a histogram of the probabilities to three places."""
     steps = (
         scored.groupBy(F.floor(F.col("failure_probability") * _PROBABILITY_STEPS))
         .agg(F.count_if("is_failed"), F.count_if(~F.col("is_failed")), F.sum("failure_probability"))
@@ -71,4 +70,5 @@ def risk_quality(scored: DataFrame) -> RiskQuality:
         failures += failed_here
         passes += passed_here
         expected += probability
-    return RiskQuality(failures + passes, failures, expected, wins / (failures * passes) if failures and passes else None)
+    auc = wins / (failures * passes) if failures and passes else None
+    return RiskQuality(failures + passes, failures, expected, auc)

@@ -1,8 +1,8 @@
 """Grouping error messages by the fault they describe, without labels.
 
 Two wordings of one fault may share no word, least of all across languages. What they do share is the scenarios that
-provoke them. Each message pattern is therefore described both by its words and by how its failures spread over the
-scenarios. K-means reduces any number of patterns to a fixed number of tight clusters, and clusters are then merged for
+provoke them. Each wording is therefore described both by its words and by how its failures spread over the
+scenarios. K-means reduces any number of wordings to a fixed number of tight clusters, and clusters are then merged for
 as long as the evidence says that they have one source, which also settles how many groups there are.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.runs import is_failed
-from faultlake.functions.text import distinct_words, is_blank, message_pattern
+from faultlake.functions.text import is_blank, wording
 from faultlake.scratch import materialize
 
 _SCENARIO_BINS = 64
@@ -32,57 +32,60 @@ _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
 def error_message_groups(runs: DataFrame, max_groups: int = 100) -> DataFrame:
-    """One row per message pattern with its group. Groups are numbered from 1, largest first.
+    """One row per `wording` of the failures' messages, with its group. Groups are numbered from 1, largest first.
 
-    A group is labelled with its most frequent pattern. A late `group_first_seen` marks a new kind of failure.
+    A group is labelled with its most frequent wording. A late `group_first_seen` marks a new kind of failure.
     """
-    patterns = materialize(_patterns(runs))
-    if patterns.isEmpty():
-        grouped = patterns.withColumn("group_id", F.lit(1))
+    wordings = materialize(_with_features(_wordings(runs)))
+    if wordings.isEmpty():
+        grouped = wordings.withColumn("group_id", F.lit(1))
     else:
-        clustered = materialize(KMeans(k=max_groups, seed=0, initSteps=3, solver="row").fit(patterns).transform(patterns))
+        k_means = KMeans(k=max_groups, weightCol="failure_count", initSteps=3, solver="row", seed=0)
+        clustered = materialize(k_means.fit(wordings).transform(wordings))
         group_of = _merge_clusters(*(_bin_totals(clustered, name, max_groups) for name in ("scenarios", "words")))
         grouped = clustered.withColumn("group_id", F.get(F.lit(group_of), F.col("prediction")))
 
-    most_frequent = F.min(F.struct(-F.col("failure_count"), "error_pattern"))["error_pattern"]
     groups = grouped.groupBy("group_id").agg(
-        most_frequent.alias("group_label"),
+        F.min(F.struct(-F.col("failure_count"), "wording"))["wording"].alias("group_label"),
         F.sum("failure_count").alias("group_failures"),
         F.min("first_seen").alias("group_first_seen"),
     )
     # There are at most `max_groups` groups.
     return grouped.join(F.broadcast(groups), "group_id").select(
-        "error_pattern", "example_message", "failure_count", "first_seen", *groups.columns
+        "wording", "example_message", "failure_count", "first_seen", *groups.columns
     )
 
 
-def _patterns(runs: DataFrame) -> DataFrame:
+def _wordings(runs: DataFrame) -> DataFrame:
     message = F.col("error_message")
-    by_scenario = (
+    return (
         runs.where(is_failed() & ~is_blank(message))
-        .groupBy(message_pattern(message).alias("error_pattern"), F.pmod("scenario_id", _SCENARIO_BINS).alias("bin"))
+        .groupBy(wording(message).alias("wording"), F.pmod("scenario_id", _SCENARIO_BINS).alias("bin"))
         .agg(F.count("*").alias("failures"), F.min("start_time").alias("first_seen"), F.min(message).alias("example"))
+        .groupBy("wording")
+        .agg(
+            F.min("example").alias("example_message"),
+            F.sum("failures").alias("failure_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.map_from_entries(F.collect_list(F.struct("bin", "failures"))).alias("failures_by_bin"),
+        )
     )
-    words = F.transform(distinct_words(F.col("error_pattern")), lambda word: F.pmod(F.hash(word), _WORD_BINS))
-    patterns = by_scenario.groupBy("error_pattern").agg(
-        F.min("example").alias("example_message"),
-        F.sum("failures").alias("failure_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.map_from_entries(F.collect_list(F.struct("bin", "failures"))).alias("scenarios"),
-        words.alias("words"),
-    )
-    binned = patterns.withColumns(
-        {
-            "scenarios": F.transform(_bins(_SCENARIO_BINS), lambda at: F.coalesce(F.col("scenarios")[at], F.lit(0))),
-            "words": F.transform(_bins(_WORD_BINS), lambda at: F.array_contains("words", at).cast("bigint")),
-        }
-    )
-    sized = binned.withColumn("word_count", F.greatest(F.size(F.array_remove("words", 0)), F.lit(1)))
+
+
+def _with_features(wordings: DataFrame) -> DataFrame:
+    """Add counts per scenario bin and per word bin, and one vector of their square-rooted shares."""
+    word_bins = F.array_distinct(F.transform(F.split("wording", " "), lambda word: F.pmod(F.hash(word), _WORD_BINS)))
+    failures = F.col("failures_by_bin")
+    counts = {
+        "scenarios": F.transform(_bins(_SCENARIO_BINS), lambda at: F.coalesce(failures[at], F.lit(0))),
+        "words": F.transform(_bins(_WORD_BINS), lambda at: F.array_contains("word_bins", at).cast("bigint")),
+    }
     features = F.concat(
         F.transform("scenarios", lambda count: F.sqrt(count / F.col("failure_count"))),
-        F.transform("words", lambda count: F.sqrt(count / F.col("word_count")) * _WORD_WEIGHT),
+        F.transform("words", lambda count: F.sqrt(count / F.size("word_bins")) * _WORD_WEIGHT),
     )
-    return sized.withColumn("features", array_to_vector(features))
+    binned = wordings.withColumn("word_bins", word_bins).withColumns(counts)
+    return binned.withColumn("features", array_to_vector(features))
 
 
 def _bins(count: int) -> Column:
@@ -123,8 +126,8 @@ def _support(cluster: int, scenarios: np.ndarray, words: np.ndarray) -> np.ndarr
         capped = scenarios * (_EVIDENCE_CAP / np.maximum(sizes, _EVIDENCE_CAP))[:, None]
         own, theirs = capped[[cluster]], capped[others]
         evidence = _log_evidence(own + theirs) - _log_evidence(own) - _log_evidence(theirs)
-        wording = words / np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1)
-        support[others] = np.where(wording[others] @ wording[cluster] >= _SAME_WORDING, np.inf, evidence)
+        direction = words / np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1)
+        support[others] = np.where(direction[others] @ direction[cluster] >= _SAME_WORDING, np.inf, evidence)
     return support
 
 

@@ -46,7 +46,7 @@ class RecoveryModel:
         return self.log_duration.with_score(planned).select(*planned.columns, F.exp("score").alias("predicted_ms"))
 
     def quality(self, predicted: DataFrame) -> RecoveryQuality:
-        """Judge `predicted_ms` against the true `duration_ms`."""
+        """Compare `predicted_ms` with the true `duration_ms`."""
         actual = F.log("duration_ms")
         errors = (F.avg(F.abs(guess - actual)) for guess in (F.log("predicted_ms"), F.lit(self.log_duration.baseline)))
         return RecoveryQuality(*predicted.agg(F.count("*"), *errors).first())

@@ -24,12 +24,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted_join(rows, table, keys, how, spread_by=spread_by)
 
 
-def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Prepare a large table for a join with a batch that has the given `keys`.
+def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table whose key is among `keys`, which may repeat.
 
-    If the keys are few enough to broadcast, the rows without a partner are dropped during the scan and never shuffled.
+    If the keys are few enough to broadcast, the other rows are dropped during the scan and never shuffled.
     """
-    return join_null_safe(stored, F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else stored
+    distinct = keys.distinct()
+    return stored.join(F.broadcast(distinct) if fits_broadcast(keys) else distinct, keys.columns, "left_semi")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

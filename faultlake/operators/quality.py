@@ -19,7 +19,7 @@ class Quality:
     verdict: str
 
 
-def quality_counters() -> list[Column]:
+def _counters() -> list[Column]:
     """Aggregates for the fields of `Quality`. A null status counts twice, and a null duration not at all."""
     status = F.col("status")
     counters = {
@@ -34,7 +34,11 @@ def quality_counters() -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def quality_of(records: DataFrame) -> Quality:
+    return Quality(**records.agg(*_counters()).first().asDict())
+
+
 def quality_by_batch(records: DataFrame) -> DataFrame:
     """The counters of every upload, and always one row with a null `batch_id` for the whole input."""
-    counters = quality_counters()
+    counters = _counters()
     return records.groupBy("batch_id").agg(*counters).unionByName(records.agg(*counters), allowMissingColumns=True)

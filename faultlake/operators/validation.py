@@ -55,5 +55,17 @@ def valid_records(records: DataFrame) -> DataFrame:
 
 def invalid_records(records: DataFrame) -> DataFrame:
     """The records that are not valid, unchanged and with their `reject_reason`."""
-    tagged = with_source_fields(records).withColumn("reject_reason", invalid_reason())
-    return tagged.where(F.col("reject_reason").isNotNull())
+    return _rejected(records, invalid_reason())
+
+
+def loadable_records(records: DataFrame) -> DataFrame:
+    return with_source_fields(records).where(unloadable_reason().isNull())
+
+
+def unloadable_records(records: DataFrame) -> DataFrame:
+    """The records that are not valid or cannot be stored, unchanged and with their `reject_reason`."""
+    return _rejected(records, unloadable_reason())
+
+
+def _rejected(records: DataFrame, reason: Column) -> DataFrame:
+    return with_source_fields(records).withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())

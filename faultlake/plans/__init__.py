@@ -1,4 +1,4 @@
-"""Ready-made queries: each takes a session and a dataset folder, runs a job or report end to end, and returns its result.
+"""Ready-made queries: each takes a session and a dataset folder, and runs a job or report end to end.
 
 A plan only chooses inputs and parameters; the work is done by the rest of the library. Plans that write tables do so in
 a new folder under `spark.checkpoint.dir`. Where SQL can state a plan's result, a `*_SQL` constant follows the plan. It

@@ -50,7 +50,8 @@ def seed_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
             rto_requirement_minutes, is_critical, owner_team, NULL AS component_tested, created_at
         FROM applications
         UNION ALL
-        SELECT 'scenario', scenario_id, scenario_name, scenario_description, NULL, NULL, NULL, component_tested, created_at
+        SELECT 'scenario', scenario_id, scenario_name, scenario_description,
+            NULL, NULL, NULL, component_tested, created_at
         FROM scenarios
         """
     )
@@ -104,11 +105,12 @@ def upsert_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERTED_APPLICATIONS_SQL = f"""
 WITH latest AS (
-    SELECT * FROM ({_ACCEPTED_APPLICATIONS}) QUALIFY row_number() OVER (PARTITION BY app_name ORDER BY feed_seq DESC) = 1
+    SELECT * FROM ({_ACCEPTED_APPLICATIONS})
+    QUALIFY row_number() OVER (PARTITION BY app_name ORDER BY feed_seq DESC) = 1
 )
 SELECT app_id, app_name, coalesce(f.rto_requirement_minutes, a.rto_requirement_minutes) AS rto_requirement_minutes,
-    a.is_critical, if(feed_seq IS NULL, a.owner_team, f.owner_team) AS owner_team, a.description, created_at, updated_at,
-    if(feed_seq IS NULL, 'untouched', 'updated') AS action
+    a.is_critical, if(feed_seq IS NULL, a.owner_team, f.owner_team) AS owner_team, a.description,
+    created_at, updated_at, if(feed_seq IS NULL, 'untouched', 'updated') AS action
 FROM applications a LEFT JOIN latest f USING (app_name)
 UNION ALL
 SELECT (SELECT coalesce(max(app_id), 0) FROM applications) + row_number() OVER (ORDER BY feed_seq), app_name,

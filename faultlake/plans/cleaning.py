@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faultlake.jobs.bronze import quarantine
 from faultlake.operators import metrics
 from faultlake.operators.cleaning import clean_runs, cleaning_counts, cleaning_counts_by_day
 from faultlake.operators.enrichment import with_derived_columns
@@ -76,9 +77,9 @@ GROUP BY received_date
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the invalid records, and list them from the quarantine table with the first rule each breaks."""
-    quarantine = new_namespace(spark).table(QUARANTINE)
-    quarantine.append(invalid_records(new_records(spark, data_dir)))
-    return quarantine.read().select("arrival_seq", "batch_id", "reject_reason", *REQUIRED_FIELDS)
+    table = new_namespace(spark).table(QUARANTINE)
+    quarantine(table, invalid_records(new_records(spark, data_dir)))
+    return table.read().select("arrival_seq", "batch_id", "reject_reason", *REQUIRED_FIELDS)
 
 
 REJECTED_RECORDS_SQL = f"""

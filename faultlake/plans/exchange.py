@@ -47,7 +47,7 @@ def ingest_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _LINE_FIELDS = ", ".join(
-    f"{sql.json_integer('document', name)} AS {name}" if name in INTEGER_FIELDS else f"document ->> '$.{name}' AS {name}"
+    (sql.json_integer("document", name) if name in INTEGER_FIELDS else f"document ->> '$.{name}'") + f" AS {name}"
     for name in SOURCE_FIELDS
 )
 
@@ -105,7 +105,12 @@ STORED_RUNS_SQL = "SELECT * FROM bronze_runs"
 
 def parameter_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scenario, the failures of six weeks and how many of their messages contain a search text."""
-    values = {"status": "failed", "first_date": date(2025, 2, 3), "last_date": date(2025, 3, 16), "search_text": "isn't"}
+    values = {
+        "status": "failed",
+        "first_date": date(2025, 2, 3),
+        "last_date": date(2025, 3, 16),
+        "search_text": "isn't",
+    }
     tables = {name: read_table(spark, data_dir, name) for name in ("bronze_runs", "scenarios")}
     return run_query(spark, _MESSAGE_SEARCH, values, tables)
 

@@ -32,8 +32,8 @@ def failure_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 FAILURE_METADATA_SQL = f"""
 SELECT test_id, if(status = 'failed', {_REASON}, NULL) AS failure_reason,
     if(status = 'failed', {_RETRIES}, NULL) AS retry_count,
-    CASE WHEN status = 'failed'
-        THEN json_merge_patch('{{}}', json_object('failure_reason', failure_reason, 'retry_count', retry_count))::VARCHAR
+    CASE WHEN status = 'failed' THEN
+        json_merge_patch('{{}}', json_object('failure_reason', failure_reason, 'retry_count', retry_count))::VARCHAR
     END AS packed_json
 FROM bronze_runs
 """
@@ -154,7 +154,8 @@ WITH RECURSIVE failures AS (
 ), reached(test_id, origin) AS (
     SELECT test_id, test_id FROM failures
     UNION
-    SELECT destination, reached.origin FROM reached JOIN links ON links.origin = test_id WHERE reached.origin < destination
+    SELECT destination, reached.origin FROM reached JOIN links ON links.origin = test_id
+    WHERE reached.origin < destination
 )
 SELECT test_id, incident_id, count(*) OVER incident AS incident_runs,
     count(DISTINCT app_id) OVER incident AS incident_apps, min(start_time) OVER incident AS incident_start

@@ -34,7 +34,8 @@ def recovery_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each of the latest failures was expected to last, next to how long it did."""
     failures = stored_runs(spark, data_dir).where(is_failed())
     model = RecoveryModel.fit(failures.where(_before_cutoff()))
-    scored = materialize(model.predict(failures.where(~_before_cutoff())).select("test_id", "predicted_ms", "duration_ms"))
+    predicted = model.predict(failures.where(~_before_cutoff()))
+    scored = materialize(predicted.select("test_id", "predicted_ms", "duration_ms"))
     log.info("%s", model.quality(scored))
     return scored
 
@@ -60,5 +61,5 @@ def application_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def error_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patterns of all error messages, grouped by the fault they describe."""
+    """The wordings of all error messages, grouped by the fault they describe."""
     return message_groups.error_message_groups(stored_runs(spark, data_dir))

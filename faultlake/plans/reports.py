@@ -59,7 +59,8 @@ def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKLY_TREND_SQL = f"""
 SELECT start_time::DATE AS metric_date, count(*) AS total_tests_per_day, {sql.PASSES} AS total_passed_per_day,
-    {sql.FAILURES} AS total_failed_per_day, {sql.half_up(f"100 * {sql.PASSES}", "count(*)")} AS overall_uptime_percentage
+    {sql.FAILURES} AS total_failed_per_day,
+    {sql.half_up(f"100 * {sql.PASSES}", "count(*)")} AS overall_uptime_percentage
 FROM bronze_runs
 WHERE start_time >= '{WEEK_AGO}'
 GROUP BY 1

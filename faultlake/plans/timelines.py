@@ -87,7 +87,10 @@ FLAKY_TESTS_SQL = f"""
 SELECT app_id, scenario_id, count(*) AS total_tests, {sql.FAILURES} AS failed_tests,
     count(*) FILTER (status <> earlier) AS flip_count, flip_count / (total_tests - 1) AS flip_rate,
     last(status ORDER BY start_time, test_id) AS last_status
-FROM (SELECT *, lag(status) OVER (PARTITION BY app_id, scenario_id ORDER BY start_time, test_id) AS earlier FROM bronze_runs)
+FROM (
+    SELECT *, lag(status) OVER (PARTITION BY app_id, scenario_id ORDER BY start_time, test_id) AS earlier
+    FROM bronze_runs
+)
 GROUP BY app_id, scenario_id
 HAVING total_tests > 1
 """
@@ -102,10 +105,10 @@ TIME_BETWEEN_FAILURES_SQL = """
 SELECT app_id, count(*) AS failed_tests, avg(gap) AS mean_gap_minutes, median(gap) AS median_gap_minutes,
     max(gap) AS max_gap_minutes
 FROM (
-    SELECT app_id,
-        (epoch_us(start_time) - lag(epoch_us(start_time)) OVER (PARTITION BY app_id ORDER BY start_time)) / 60000000 AS gap
+    SELECT app_id, (epoch_us(start_time) - lag(epoch_us(start_time)) OVER in_time) / 60000000 AS gap
     FROM bronze_runs
     WHERE status = 'failed'
+    WINDOW in_time AS (PARTITION BY app_id ORDER BY start_time)
 )
 GROUP BY app_id
 """
@@ -151,7 +154,8 @@ SELECT app_id, instant::DATE AS test_date, count(*) AS total_tests, count(*) FIL
 FROM (
     SELECT *, sum(change) OVER (PARTITION BY app_id ORDER BY instant) AS active
     FROM (
-        SELECT app_id, unnest([start_time, start_time + to_milliseconds(duration_ms)]) AS instant, unnest([1, -1]) AS change
+        SELECT app_id, unnest([start_time, start_time + to_milliseconds(duration_ms)]) AS instant,
+            unnest([1, -1]) AS change
         FROM bronze_runs
     )
 )

@@ -40,9 +40,9 @@ def read_landed_records(spark: SparkSession, folder: str, days: Days = ALL_DAYS)
     A corrupt line becomes a record with nothing but its text, in `error_message`, so the quarantine keeps it.
     """
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = numbered(_landing_lines(spark, folder, days).withColumn("place", place), ["landing_date", "place"], "arrival_seq")
+    lines = _landing_lines(spark, folder, days).withColumn("place", place)
     return (
-        parse_lines(lines)
+        parse_lines(numbered(lines, ["landing_date", "place"], "arrival_seq"))
         .withColumns(
             {
                 "batch_id": F.unix_date("landing_date").cast("bigint"),
@@ -67,7 +67,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Like `parse_lines`, but with each line's `outcome`: the first rule that it breaks, or `valid`."""
     required = {name: F.col("_fields")[name] for name in REQUIRED_FIELDS}
-    typed = [integer_value(value) if name in INTEGER_FIELDS else string_value(value) for name, value in required.items()]
+    typed = [(integer_value if name in INTEGER_FIELDS else string_value)(value) for name, value in required.items()]
     json_defect = first_true(
         {
             "corrupt": F.col("_fields").isNull(),
@@ -85,8 +85,8 @@ def _with_json_fields(lines: DataFrame) -> DataFrame:
 
 
 def _source_fields() -> list[Column]:
-    fields = F.col("_fields")
-    return [(integer_value if name in INTEGER_FIELDS else text_value)(fields[name]).alias(name) for name in SOURCE_FIELDS]
+    readers = {name: integer_value if name in INTEGER_FIELDS else text_value for name in SOURCE_FIELDS}
+    return [read(F.col("_fields")[name]).alias(name) for name, read in readers.items()]
 
 
 def export_runs(runs: DataFrame, folder: str) -> None:

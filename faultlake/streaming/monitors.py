@@ -52,6 +52,7 @@ FAILURE_RATES = TableSpec(
     ),
     key=("component_tested", "window_start"),
     partitioning=by_day("window_start", "window_date"),
+    null_keys_match=True,
     comment="Each component's failure rate over a sliding window",
 )
 
@@ -107,7 +108,8 @@ def publish_failure_rates(
 def raise_rto_alerts(runs: DataFrame, applications: DataFrame, scenarios: DataFrame, folder: str) -> DataStreamWriter:
     """Append an alert whenever a critical application's recovery outlasts its objective.
 
-    The job has no state, and the file sink's own log makes every alert appear exactly once.
+    The file sink's own log makes every alert appear exactly once. The job has no state, so it runs adaptively: Spark
+    broadcasts a dimension that is small enough, and otherwise splits the partitions of a hot application.
     """
     critical = applications.where("is_critical").select("app_id", "app_name", "owner_team", "rto_requirement_minutes")
     alerts = (

@@ -1,8 +1,8 @@
 """Failures that nobody tested again in time.
 
 A stream-to-stream join would need a watermark, and so would drop late runs. Instead the job remembers, for slots as
-long as the deadline, when each pair's first and last run started. Every run but a slot's last has a retest in that slot,
-and the last one has a retest if the pair's next slot begins soon enough.
+long as the deadline, when each pair's first and last run started. Every run but a slot's last has a retest in that
+slot, and the last one has a retest if the pair's next slot begins soon enough.
 """
 
 import math
@@ -51,7 +51,9 @@ MISSED_RETESTS = TableSpec(
 )
 
 
-def track_missed_retests(runs: DataFrame, store: Namespace, deadline: timedelta = timedelta(hours=2)) -> DataStreamWriter:
+def track_missed_retests(
+    runs: DataFrame, store: Namespace, deadline: timedelta = timedelta(hours=2)
+) -> DataStreamWriter:
     """A retest is any run of the same application and scenario that starts later, by at most `deadline`."""
     slots, missed = store.table(TESTED_SLOTS), store.table(MISSED_RETESTS)
     reach = math.ceil(deadline / timedelta(days=1))

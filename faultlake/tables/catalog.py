@@ -75,8 +75,9 @@ class Table:
         ordered = measured.sortWithinPartitions(self.spec.partitioning.column, *self.spec.sort_by)
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             ordered.write.insertInto(self.name, overwrite=overwrite)
-        # A stream writes through a session of its own, which leaves this session's file listing stale.
-        self.spark.catalog.refreshTable(self.name)
+        if rows.sparkSession is not self.spark:
+            # A stream writes through a session of its own, which leaves this session's file listing stale.
+            self.spark.catalog.refreshTable(self.name)
         return observation.get
 
     def _arranged(self, rows: DataFrame) -> DataFrame:

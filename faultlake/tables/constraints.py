@@ -1,6 +1,6 @@
 """Constraint checks. Parquet enforces none, so each is a query that finds the offending rows.
 
-The column checks follow a table's definition and judge only the columns that the rows have. As in SQL, a null breaks
+The column checks follow a table's definition and check only the columns that the rows have. As in SQL, a null breaks
 nothing but a `required` column.
 """
 

@@ -68,14 +68,16 @@ WHOLE_TABLE = Partitioning("shard", "int", (), lambda: F.lit(0))
 class TableSpec:
     """A table.
 
-    `sort_by` orders the rows within each file, so that filters on those columns skip row groups. With `buckets`, every
-    partition is split that many ways by the hash of the key, so that joins on the key need not shuffle the table.
+    As in SQL, a key with a null in it matches no stored key, unless `null_keys_match`. `sort_by` orders the rows within
+    each file, so that filters on those columns skip row groups. With `buckets`, every partition is split that many ways
+    by the hash of the key, so that joins on the key need not shuffle the table.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...]
     partitioning: Partitioning = WHOLE_TABLE
+    null_keys_match: bool = False
     sort_by: tuple[str, ...] = ()
     buckets: int = 0
     comment: str | None = None

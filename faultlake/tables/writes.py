@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.times import wall_clock
-from faultlake.operators.joins import join_null_safe, narrowed
+from faultlake.operators.joins import join_null_safe, matching
 from faultlake.operators.ordering import numbered
 from faultlake.scratch import cached
 from faultlake.tables import constraints
@@ -56,7 +56,7 @@ def insert(
     key = table.spec.key
     with cached(rows):
         batch = _checked_batch(table, rows, key)
-        problems = {"stored keys": constraints.unique_violations(rows, batch.stored, key).count()}
+        problems = {"stored keys": batch.size - batch.new.count()}
         for field in table.spec.fields:
             if field.refers_to in (dimensions or {}):
                 unknown = constraints.orphans(rows, dimensions[field.refers_to], field.name, row_id=key[-1])
@@ -74,10 +74,7 @@ def insert_absent(
     """
     with cached(rows):
         batch = _checked_batch(table, rows, table.spec.key)
-        if not batch.size:
-            return 0
-        new = join_null_safe(rows, batch.stored.select(*table.spec.key), table.spec.key, "left_anti")
-        return table.append(_with_defaults(table, new, loaded_at, id_order))
+        return table.append(_with_defaults(table, batch.new, loaded_at, id_order)) if batch.size else 0
 
 
 def upsert(
@@ -110,25 +107,23 @@ def upsert(
             return UpsertCounts(inserted=table.append(_with_defaults(table, rows, loaded_at, id_order)), updated=0)
         changes = rows.select(*keys, F.struct(*update_columns).alias("_change"))
         change = F.col("_change")
-        updated = join_null_safe(batch.stored, changes, keys, "left").withColumns(
+        updated = _join(table, batch.stored, changes, keys, "left").withColumns(
             {name: F.when(change.isNotNull(), change[name]).otherwise(F.col(name)) for name in update_columns}
         )
-        with cached(join_null_safe(rows, batch.stored.select(*keys), keys, "left_anti")) as new:
-            inserted = new.count()
-            merged = updated.select(*names)
-            if inserted:
-                merged = merged.unionByName(_with_defaults(table, new, loaded_at, id_order).select(*names))
-            table.replace(merged, batch.partitions)
+        new = _with_defaults(table, batch.new, loaded_at, id_order)
+        inserted = new.count()
+        table.replace(updated.select(*names).unionByName(new.select(*names)), batch.partitions)
     return UpsertCounts(inserted=inserted, updated=batch.size - inserted)
 
 
 @dataclass(frozen=True)
 class _Batch:
-    """`stored` is the part of the table in which the batch's keys can occur."""
+    """`stored` is the part of the table in which the batch's keys can occur, and `new` has the rows not found there."""
 
     size: int
     partitions: list
     stored: DataFrame
+    new: DataFrame
 
 
 def _checked_batch(table: Table, rows: DataFrame, keys: Sequence[str]) -> _Batch:
@@ -152,8 +147,15 @@ def _checked_batch(table: Table, rows: DataFrame, keys: Sequence[str]) -> _Batch
         },
     )
     partitions = [part["_partition"] for part in found]
-    stored = table.scan(partitions) if key_fixes_partition else narrowed(table.scan(), rows.select(*keys))
-    return _Batch(sum(part.size for part in found), partitions, stored)
+    stored = table.scan(partitions if key_fixes_partition else None)
+    if not key_fixes_partition and not table.spec.null_keys_match:
+        stored = matching(stored, rows.select(*keys))
+    new = _join(table, rows, stored.select(*keys), keys, "left_anti")
+    return _Batch(sum(part.size for part in found), partitions, stored, new)
+
+
+def _join(table: Table, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return join_null_safe(left, right, keys, how) if table.spec.null_keys_match else left.join(right, list(keys), how)
 
 
 def _with_defaults(table: Table, rows: DataFrame, loaded_at: datetime | None, id_order: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """A made-up dataset that is small but dense in hard cases.
 
-Times tie, cross midnight and fall into the hour that daylight saving skips. One application, one message and one re-sent
-id each hold a large share of their table. The broken records and lines are corrupted on purpose.
+Times tie, cross midnight and fall into the hour that daylight saving skips. One application, one message and one
+re-sent id each hold a large share of their table. The broken records and lines are corrupted on purpose.
 """
 
 import json
@@ -16,7 +16,8 @@ _SCENARIO_IDS = [1, 1, 1, 2, 4, -1, 77]
 _HOURS = ["2025-02-09 23", "2025-02-10 00", "2025-03-02 23", "2025-03-09 01", "2025-03-09 02", "2025-03-09 04"]
 _HOURS += ["2025-03-09 23", "2025-03-10 00", "2025-03-16 22", "2025-03-19 10"]
 _DURATIONS = [1, 999, 1000, 7500, 32_700, 120_000, 120_001, 300_000, 300_001, 3_600_000, 90_000_000, 2**31 - 1]
-_MESSAGES = ["disk 7 is full"] * 5 + [None, "", " \t", "DISK 12  is full\n", "it isn't 100%_ok", 'é "π" \\ 🔥', "x\n" * 5000]
+_MESSAGES = ["disk 7 is full"] * 5 + [None, "", " \t", "DISK 12  is full\n"]
+_MESSAGES += ["it isn't 100%_ok", 'é "π" \\ 🔥', "x\n" * 5000]
 _METADATA = [
     None,
     "[]",

@@ -93,9 +93,8 @@ def applications(spark: SparkSession) -> DataFrame:
 
 
 def scenarios(spark: SparkSession) -> DataFrame:
-    return table(
-        spark, "scenarios", [(1, "disk full", None, "storage"), (2, "slow disk", None, "storage"), (3, "no dns", None, "net")]
-    )
+    rows = [(1, "disk full", None, "storage"), (2, "slow disk", None, "storage"), (3, "no dns", None, "net")]
+    return table(spark, "scenarios", rows)
 
 
 def write_dataset(folder: Path, tables: Mapping[str, list[dict]]) -> str:
@@ -115,7 +114,7 @@ def values(rows: DataFrame, *columns: str) -> list:
 def evaluate(spark: SparkSession, expression, inputs: Iterable, data_type: str = "string") -> list:
     """Apply a function from column to column to each input, keeping their order."""
     given = frame(spark, enumerate(inputs), position="int", value=data_type).repartition(1)
-    return [row[1] for row in sorted(given.select("position", expression(given["value"])).collect(), key=lambda r: r[0])]
+    return [result for _, result in sorted(given.select("position", expression(given["value"])).collect())]
 
 
 def data_files(folder: Path) -> set[Path]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faultlake.operators import cleaning, validation
 from faultlake.operators.enrichment import with_derived_columns
-from faultlake.operators.quality import Quality, quality_counters
+from faultlake.operators.quality import Quality, quality_of
 from tests.builders import record, records, uuid, values
 
 
@@ -51,7 +51,8 @@ def test_an_invalid_first_arrival_does_not_block_its_correction(spark):
 
 
 def test_unknown_columns_pass_through(spark):
-    assert values(cleaning.clean_runs(records(spark, record(1)).withColumn("zone", F.lit("north"))), "zone") == ["north"]
+    given = records(spark, record(1)).withColumn("zone", F.lit("north"))
+    assert values(cleaning.clean_runs(given), "zone") == ["north"]
 
 
 def test_without_a_valid_record_the_result_is_empty_but_typed(spark):
@@ -87,4 +88,4 @@ def test_only_failures_of_more_than_five_minutes_are_critical(spark):
     ],
 )
 def test_quality_verdict(spark, rows, expected):
-    assert Quality(**records(spark, *rows).agg(*quality_counters()).first().asDict()) == expected
+    assert quality_of(records(spark, *rows)) == expected

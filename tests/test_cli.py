@@ -34,7 +34,8 @@ def test_repeated_jobs_add_no_runs(loaded, capsys):
     call(loaded, "load", loaded / "landing")
     call(loaded, "backfill", "2025-03-16", "2025-03-17")
     call(loaded, "catch-up")
-    call(loaded, "sql", "SELECT sum(total_tests) FROM gold_metrics WHERE metric_date < :day", "--bind", "day", "2025-03-17")
+    question = "SELECT sum(total_tests) FROM gold_metrics WHERE metric_date < :day"
+    call(loaded, "sql", question, "--bind", "day", "2025-03-17")
     assert " 100|" in capsys.readouterr().out
 
 

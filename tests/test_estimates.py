@@ -38,7 +38,9 @@ def test_duration_percentiles_are_close_in_rank(spark, data_dir):
 
 
 def test_duration_percentiles_stay_close_when_many_summaries_merge(spark):
-    given = spark.range(200_000, numPartitions=64).selectExpr("1L AS app_id", "'passed' AS status", "int(id) AS duration_ms")
+    given = spark.range(200_000, numPartitions=64).selectExpr(
+        "1L AS app_id", "'passed' AS status", "int(id) AS duration_ms"
+    )
     assert_within_half_a_percent_in_rank(durations.approx_duration_percentiles(given), given)
 
 
@@ -56,7 +58,9 @@ def test_distinct_coverage_is_within_five_percent(spark, data_dir):
 
 def test_daily_sketches_stay_small_and_combine_for_any_days(spark):
     given = spark.range(300_000).selectExpr(
-        "id % 100000 AS app_id", "id % 3 AS scenario_id", "make_timestamp_ntz(2025, 3, int(id % 3) + 1, 0, 0, 0) AS start_time"
+        "id % 100000 AS app_id",
+        "id % 3 AS scenario_id",
+        "make_timestamp_ntz(2025, 3, int(id % 3) + 1, 0, 0, 0) AS start_time",
     )
     sketches = coverage.daily_coverage_sketches(given)
     assert sketches.agg(F.max(F.length("pairs"))).first()[0] < 20_000
@@ -72,5 +76,6 @@ def test_frequent_errors_are_found_among_many_rare_ones(spark):
         .when(number >= 70_000, "late and common")
         .otherwise(number.cast("string"))
     )
-    given = spark.range(100_000, numPartitions=16).select(F.lit("failed").alias("status"), message.alias("error_message"))
-    assert sorted(failures.frequent_errors(given).collect()) == [("", 1000, 100_000), ("late and common", 29_700, 100_000)]
+    given = spark.range(100_000, numPartitions=16).withColumns({"status": F.lit("failed"), "error_message": message})
+    found = sorted(failures.frequent_errors(given).collect())
+    assert found == [("", 1000, 100_000), ("late and common", 29_700, 100_000)]

@@ -10,7 +10,8 @@ from tests.builders import frame, values
 def skewed(spark):
     """A third of the rows have key 0 and another third a null key."""
     number = F.col("id")
-    return spark.range(60_000).select(number, F.when(number % 3 == 0, 0).when(number % 3 == 1, number % 500).alias("key"))
+    key = F.when(number % 3 == 0, 0).when(number % 3 == 1, number % 500)
+    return spark.range(60_000).withColumn("key", key)
 
 
 @pytest.fixture
@@ -41,11 +42,11 @@ def test_broadcast_size_is_measured_in_uncompressed_bytes(spark, threshold, fits
         assert joins.fits_broadcast(table) is fits
 
 
-def test_narrowing_drops_rows_only_when_the_keys_are_few(spark, names):
-    keys = frame(spark, [(3,), (3,), (999,)], key="int")
-    assert values(joins.narrowed(names, keys), "key") == [3]
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert joins.narrowed(names, keys) is names
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_matching_keeps_each_row_with_a_wanted_key_once(spark, names, threshold):
+    keys = frame(spark, [(3,), (3,), (None,), (999,)], key="int")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert joins.matching(names, keys).collect() == [(3, "name 3")]
 
 
 def test_null_safe_join_matches_null_with_null(spark):

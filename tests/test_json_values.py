@@ -59,7 +59,8 @@ def documents():
     for _ in range(6000):
         text = chance.choice(_SEEDS)
         for _ in range(chance.randint(1, 2)):
-            at, new = chance.randint(0, len(text)), chance.choice(['"', "\\", "{", "}", "[", "]", ",", ":", "\t", "1", ""])
+            at = chance.randint(0, len(text))
+            new = chance.choice(['"', "\\", "{", "}", "[", "]", ",", ":", "\t", "1", ""])
             text = text[:at] + new + chance.choice([text[at:], text[at:], text[at + 1 :], ""])
         variants.add(text)
     return sorted(variants)
@@ -106,8 +107,8 @@ def test_fields_are_typed_and_the_last_of_a_name_counts(spark, documents):
 
 def test_entries_list_every_top_level_name_with_its_type(spark, documents):
     def read(text):
-        entries = json_values.object_entries(text)
-        return F.map_from_entries(F.transform(entries, lambda e: F.struct(e["name"], json_values.json_type(e["value"]))))
+        fields = F.map_from_entries(json_values.object_entries(text))
+        return F.transform_values(fields, lambda _, value: json_values.json_type(value))
 
     expected = [
         {name: _TYPE_NAMES[type(value)] for name, value in document.items()} if isinstance(document, dict) else None
@@ -123,9 +124,9 @@ def test_other_values_than_strings_give_their_json_text(spark):
 
 
 def test_very_long_strings_are_read_whole(spark):
+    def read(text):
+        return json_values.string_value(json_values.object_fields(text, ["a"])["a"])
+
     trace = 'line "7"\n\\' * 100_000
     document = json.dumps({"a": trace})
-    texts = evaluate(
-        spark, lambda text: json_values.string_value(json_values.object_fields(text, ["a"])["a"]), [document, document[:-5]]
-    )
-    assert texts == [trace, None]
+    assert evaluate(spark, read, [document, document[:-5]]) == [trace, None]

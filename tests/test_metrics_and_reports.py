@@ -40,7 +40,8 @@ def day_of(spark, passed: int, total: int):
 
 def test_one_pass_and_one_failure(spark):
     given = records(spark, record(1), record(2, status="failed", duration_ms=60_000))
-    assert daily_metrics(clean_runs(given)).collect() == [(date(2025, 3, 1), 1, 2, 1, 1, 32_500.0, 60_000, 1.0, 50.0, False)]
+    metrics = daily_metrics(clean_runs(given))
+    assert metrics.collect() == [(date(2025, 3, 1), 1, 2, 1, 1, 32_500.0, 60_000, 1.0, 50.0, False)]
 
 
 def test_the_longest_durations_do_not_overflow(spark):
@@ -124,5 +125,5 @@ def test_fleet_uptime_weighs_every_application_alike(gold):
 
 def test_top_reports_keep_the_newest_rows(spark, bronze, gold):
     latest = reports.recent_failures(bronze, scenarios(spark), count=2)
-    assert values(latest, "list_position", "test_id", "scenario_name") == [(1, uuid(7), "no dns"), (2, uuid(6), "no dns")]
+    assert [row[:4] for row in latest.collect()] == [(1, uuid(7), 2, "no dns"), (2, uuid(6), 1, "no dns")]
     assert values(reports.latest_metrics(gold, count=4), "list_position", "app_id") == [(1, 2), (2, 2), (3, 1), (4, 1)]

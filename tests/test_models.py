@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from faultlake.functions.text import message_pattern
+from faultlake.functions.text import wording
 from faultlake.models import app_profiles, failure_odds, message_groups
 from faultlake.models.failure_reason import ReasonModel, failures_with_reasons
 from faultlake.models.failure_risk import RiskModel, risk_quality
@@ -52,7 +52,8 @@ def test_most_reasons_are_named_correctly(spark, medium_dir):
     ],
 )
 def test_outcomes_of_scored_runs_do_not_leak_into_predictions(spark, awkward_dir, tmp_path, plan, prediction, changes):
-    altered = [{**row, **changes} if row["start_time"] >= CUTOFF else row for row in awkward_data.tables()["bronze_runs"]]
+    original = awkward_data.tables()["bronze_runs"]
+    altered = [{**row, **changes} if row["start_time"] >= CUTOFF else row for row in original]
     predictions = values(plan(spark, awkward_dir), "test_id", prediction)
     assert predictions and all(value is not None for _, value in predictions)
     altered_dir = write_dataset(tmp_path, {"bronze_runs": altered})
@@ -131,8 +132,8 @@ def test_identical_applications_share_one_cluster(spark):
 
 def test_message_groups_agree_with_the_recorded_reasons_they_never_saw(spark, medium_dir):
     labelled = failures_with_reasons(stored_runs(spark, medium_dir)).dropna(subset="recorded_reason")
-    grouped = labelled.withColumn("error_pattern", message_pattern(F.col("error_message"))).join(
-        models.error_message_groups(spark, medium_dir), "error_pattern"
+    grouped = labelled.withColumn("wording", wording(F.col("error_message"))).join(
+        models.error_message_groups(spark, medium_dir), "wording"
     )
     reasons = defaultdict(Counter)
     for group, reason in values(grouped, "group_id", "recorded_reason"):
@@ -143,7 +144,7 @@ def test_message_groups_agree_with_the_recorded_reasons_they_never_saw(spark, me
 
 
 def test_wordings_without_a_common_word_are_grouped_by_their_scenarios(spark):
-    # The messages are made up for the test. The variants make more patterns than there may be groups.
+    # The messages are made up for the test. The variants make more wordings than there may be groups.
     wordings = {1: ["disk is full", "Platte voll", "容量不足"], 2: ["no route to host", "hôte injoignable"]}
     messages = [
         (scenario, f"{text} {letter} {number}")
@@ -154,7 +155,7 @@ def test_wordings_without_a_common_word_are_grouped_by_their_scenarios(spark):
     ]
     given = runs(spark, *(failure(n, scenario_id=s, error_message=text) for n, (s, text) in enumerate(messages)))
     groups = message_groups.error_message_groups(given, max_groups=8)
-    assert {(row.error_pattern.split()[0], row.group_id) for row in groups.collect()} == {
+    assert {(row.wording.split()[0], row.group_id) for row in groups.collect()} == {
         ("disk", 1),
         ("platte", 1),
         ("容量不足", 1),

@@ -28,6 +28,7 @@ def test_only_the_outermost_block_releases_a_cache(spark):
 
 
 def test_settings_are_restored_after_an_error(spark):
-    with pytest.raises(ZeroDivisionError), session_settings(spark, {"spark.sql.shuffle.partitions": "3", "trial": "on"}):
+    settings = {"spark.sql.shuffle.partitions": "3", "trial": "on"}
+    with pytest.raises(ZeroDivisionError), session_settings(spark, settings):
         raise ZeroDivisionError
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("trial", None)) == ("8", None)

@@ -23,7 +23,8 @@ def land(folder, day, name, *lines):
 
 def test_a_mistyped_number_spoils_only_its_field_and_a_corrupt_line_stays_visible(spark, tmp_path):
     # The lines are corrupted on purpose.
-    land(tmp_path, DAY, "a.json", '{"app_id": "7", "scenario_id": 7, "status": 5}', " ", '[{"app_id": 1}]', '{"app_id": 1} x')
+    lines = ['{"app_id": "7", "scenario_id": 7, "status": 5}', " ", '[{"app_id": 1}]', '{"app_id": 1} x']
+    land(tmp_path, DAY, "a.json", *lines)
     read = json_lines.read_landing_folders(spark, str(tmp_path))
     assert values(read, "corrupt_line", "app_id", "scenario_id", "status", "landing_date") == [
         (None, None, 7, "5", DAY),
@@ -112,7 +113,8 @@ def generated(spark):
 def test_generated_records_are_all_loadable_and_distinct(generated):
     assert generated.where(unloadable_reason().isNotNull()).isEmpty()
     cleaned = clean_runs(generated)
-    assert dict(cleaned.groupBy(F.to_date("start_time")).count().collect()) == {DAY - timedelta(n): 1000 for n in range(3)}
+    per_day = dict(cleaned.groupBy(F.to_date("start_time")).count().collect())
+    assert per_day == {DAY - timedelta(n): 1000 for n in range(3)}
     assert values(cleaned.select("app_id", "scenario_id").distinct(), "app_id") == [1, 1, 1, 2, 2, 2]
 
 

@@ -72,7 +72,9 @@ def shuffled_deliveries(spark, data_dir):
     ],
     ids=["uptime", "bursts", "open failures", "missed retests"],
 )
-def test_runs_in_any_order_and_crashes_change_nothing(spark, awkward_dir, store, deliver_with_crashes, job, output, statement):
+def test_runs_in_any_order_and_crashes_change_nothing(
+    spark, awkward_dir, store, deliver_with_crashes, job, output, statement
+):
     deliver_with_crashes(lambda stream: job(stream, store), shuffled_deliveries(spark, awkward_dir))
     assert_matches_sql(store.table(output).read(), statement, awkward_dir)
 

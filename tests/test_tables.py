@@ -54,9 +54,12 @@ def test_upsert_updates_only_the_chosen_columns(spark, filled, columns, expected
     assert content(filled)[0] == ("a", FIRST, *expected)
 
 
-def test_upserting_a_null_key_twice_keeps_one_row(spark, filled):
-    upsert(filled, readings(spark, (None, FIRST, 1, 1)))
-    assert upsert(filled, readings(spark, (None, FIRST, 2, 2))) == UpsertCounts(inserted=0, updated=1)
+@pytest.mark.parametrize("null_keys_match, rows", [(False, 2), (True, 1)])
+def test_a_null_key_matches_only_if_the_table_says_so(spark, store, null_keys_match, rows):
+    table = store.table(replace(READINGS, null_keys_match=null_keys_match))
+    for _ in range(2):
+        upsert(table, readings(spark, (None, FIRST, 1, 1)))
+    assert table.read().count() == rows
 
 
 def test_upsert_refuses_keys_that_could_move_a_row_between_partitions(spark, filled):
