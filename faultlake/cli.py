@@ -15,6 +15,7 @@ from faultlake.operators.metrics import fleet_summary
 from faultlake.schemas import RECORD_FIELDS, ddl
 from faultlake.session import build_session
 from faultlake.sources import json_lines
+from faultlake.sources.records import read_records, read_upload
 from faultlake.sources.synthetic import starter_feeds, synthetic_records
 from faultlake.streaming.ingest import load_incrementally
 from faultlake.streaming.runner import drain, landing_stream
@@ -56,8 +57,11 @@ def _generate(lake: Lakehouse, options: argparse.Namespace) -> None:
 
 
 def _load(lake: Lakehouse, options: argparse.Namespace) -> None:
-    """Run the daily load on Parquet records."""
-    records = lake.spark.read.schema(ddl(RECORD_FIELDS)).parquet(options.records)
+    """Run the daily load on Parquet records; without arrival fields, their order in the files counts."""
+    if "arrival_seq" in lake.spark.read.parquet(options.records).columns:
+        records = read_records(lake.spark, options.records)
+    else:
+        records = read_upload(lake.spark, options.records, received_at=options.now)
     daily.run_daily_load(records, lake, options.now, refuse_unknown_ids=options.refuse_unknown_ids)
 
 

@@ -13,7 +13,7 @@ from faultlake.functions.times import wall_clock
 from faultlake.operators.cleaning import first_arrivals, typed_runs
 from faultlake.operators.dedup import keep_first
 from faultlake.operators.enrichment import with_names
-from faultlake.operators.joins import lookup, matching
+from faultlake.operators.joins import lookup
 from faultlake.operators.quality import Quality, quality_of
 from faultlake.operators.validation import (
     loadable_records,
@@ -84,14 +84,14 @@ def load_records(
 def quarantine(table: Table, rejected: DataFrame) -> int:
     """Keep rejected records, each once however often it is offered, and return how many were offered."""
     with cached(rejected):
-        insert_absent(table, rejected)
+        insert_absent(table, rejected.distinct())
         return rejected.count()
 
 
 def _stored_already(bronze: Table, records: DataFrame) -> DataFrame:
     """The records' ids that bronze has. An id can come again with any other time, so all days are searched."""
     ids = records.select(F.lower("test_id").alias("test_id"))
-    return matching(bronze.scan(), ids).select("test_id", "load_date", start_date().alias("start_date"))
+    return bronze.matching(ids).select("test_id", "load_date", start_date().alias("start_date"))
 
 
 def _refuse_unknown_ids(lake: Lakehouse, runs: DataFrame) -> None:
@@ -118,7 +118,7 @@ def append_whole_batches(bronze: Table, records: DataFrame, applications: DataFr
     )
     with cached(kept):
         first_offers = kept.groupBy("test_id").agg(F.min("batch_id").alias("batch_id"))
-        new_ids = first_offers.join(bronze.scan().select("test_id"), "test_id", "left_anti")
+        new_ids = first_offers.join(_stored_already(bronze, records), "test_id", "left_anti")
         outcomes = materialize(_batch_outcomes(records, kept, new_ids))
         accepted = outcomes.where(F.col("outcome") == "appended").select("batch_id")
         inserted = bronze.append(lookup(kept, accepted, ["batch_id"], "left_semi", spread_by="test_id"))

@@ -1,21 +1,23 @@
-"""Naming a failure's reason from its error message and scenario, with naive Bayes."""
+"""Naming a failure's reason from its error message and scenario, with a decision list (Yarowsky, ACL 1994).
+
+Every word and every scenario is a clue that points to the reason it most often came with. A failure gets the reason of
+its most reliable clue, so a telling word beats the scenario and the scenario beats a message that says nothing. The
+list is a table, and can have any number of clues and reasons.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.runs import is_failed
 from faultlake.functions.text import distinct_words
 from faultlake.operators.enrichment import with_failure_details
+from faultlake.operators.joins import lookup
 from faultlake.scratch import materialize
 
-_HASHED_TERMS = 2**14
-# The words of a message mostly repeat one piece of evidence, so the scenario counts several times to hold its own.
-_SCENARIO_WEIGHT = 3
+# Each clue starts out with this many misses, so that one seen only once is not taken for certain.
+_PRIOR_MISSES = 2
 
 
 def failures_with_reasons(runs: DataFrame) -> DataFrame:
@@ -27,37 +29,33 @@ def failures_with_reasons(runs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReasonModel:
-    """`stages` is None if there was nothing to learn from."""
+    """`rules` has one row per `clue`, with its `predicted_reason` and `reliability`."""
 
-    stages: PipelineModel | None
+    rules: DataFrame
 
     @classmethod
     def fit(cls, failures: DataFrame) -> "ReasonModel":
         """Learn from the failures that have a `recorded_reason`."""
-        counted = materialize(failures.groupBy("recorded_reason", _terms().alias("terms")).count())
-        examples = counted.where(F.col("recorded_reason").isNotNull())
-        if examples.isEmpty():
-            return cls(None)
-        steps = [
-            StringIndexer(inputCol="recorded_reason", outputCol="label", stringOrderType="alphabetAsc"),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS),
-            NaiveBayes(weightCol="count", smoothing=0.1, probabilityCol="", rawPredictionCol=""),
-        ]
-        indexer, hashing, classifier = Pipeline(stages=steps).fit(examples).stages
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=indexer.labels)
-        return cls(PipelineModel([hashing, classifier, naming]))
+        seen = _with_clues(failures.dropna(subset="recorded_reason")).groupBy("clue", "recorded_reason").count()
+        rules = seen.groupBy("clue").agg(
+            F.max(F.struct("count", "recorded_reason"))["recorded_reason"].alias("predicted_reason"),
+            (F.max("count") / (F.sum("count") + _PRIOR_MISSES)).alias("reliability"),
+        )
+        return cls(materialize(rules))
 
     def predict(self, failures: DataFrame) -> DataFrame:
-        """Add `predicted_reason`, always one of the learnt reasons, even for a failure without a message."""
-        if self.stages is None:
-            return failures.withColumn("predicted_reason", F.lit(None).cast("string"))
-        predicted = self.stages.transform(failures.withColumn("terms", _terms()))
-        return predicted.select(*failures.columns, "predicted_reason")
-
-
-def _terms() -> Column:
-    scenario = F.concat(F.lit("scenario "), F.col("scenario_id").cast("string"))
-    return F.concat(distinct_words(F.coalesce("error_message", F.lit(""))), F.array_repeat(scenario, _SCENARIO_WEIGHT))
+        """Add `predicted_reason`, which is null only if there was nothing to learn from."""
+        matched = lookup(_with_clues(failures), self.rules, ["clue"], spread_by="test_id")
+        carried = [F.any_value(name).alias(name) for name in failures.columns if name != "test_id"]
+        best = F.max(F.struct("reliability", "predicted_reason"))["predicted_reason"]
+        return matched.groupBy("test_id").agg(*carried, best.alias("predicted_reason"))
+
+
+def _with_clues(failures: DataFrame) -> DataFrame:
+    """Each failure once per clue. The last clue is one that all failures have, so some rule always applies."""
+    words = distinct_words(F.coalesce("error_message", F.lit("")))
+    context = F.array(F.concat(F.lit("scenario "), F.col("scenario_id").cast("string")), F.lit("any failure"))
+    return failures.withColumn("clue", F.explode(F.concat(words, context)))
 
 
 @dataclass(frozen=True)

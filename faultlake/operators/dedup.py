@@ -21,6 +21,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
 
 
 def _keep(rows: DataFrame, keys: Sequence[str], order_by: str, pick: Callable[[str, str], Column]) -> DataFrame:
+    ordered = rows.withColumn(order_by, F.coalesce(order_by, F.raise_error(f"A row has no {order_by}")))
     # One aggregate per column, rather than one over a struct, lets Spark prune the columns nobody reads.
     picked = [pick(name, order_by).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+    return ordered.groupBy(*keys).agg(*picked).select(*rows.columns)

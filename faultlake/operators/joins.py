@@ -24,15 +24,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return salted_join(rows, table, keys, how, spread_by=spread_by)
 
 
-def matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table whose key is among `keys`, which may repeat.
-
-    If the keys are few enough to broadcast, the other rows are dropped during the scan and never shuffled.
-    """
-    distinct = keys.distinct()
-    return stored.join(F.broadcast(distinct) if fits_broadcast(keys) else distinct, keys.columns, "left_semi")
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of plain columns, measured uncompressed, is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = _broadcast_threshold(table.sparkSession)

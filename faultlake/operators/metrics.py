@@ -1,6 +1,6 @@
 """Daily uptime, mean time to recovery (MTTR) and compliance per application."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -15,6 +15,14 @@ from faultlake.functions.runs import (
 )
 from faultlake.functions.times import MILLIS_PER_MINUTE
 
+_COUNTS = ("total_tests", "passed_tests", "failed_tests")
+
+
+def outcome_counts() -> list[Column]:
+    """The aggregates `total_tests`, `passed_tests` and `failed_tests`."""
+    counts = F.count("*"), F.count_if(is_passed()), F.count_if(is_failed())
+    return [count.alias(name) for name, count in zip(_COUNTS, counts)]
+
 
 def daily_metrics(runs: DataFrame, target_uptime: float = COMPLIANT_UPTIME) -> DataFrame:
     """One row per start date and application with runs. MTTR is the mean length of the failures, 0 without any.
@@ -25,28 +33,28 @@ def daily_metrics(runs: DataFrame, target_uptime: float = COMPLIANT_UPTIME) -> D
     if isinstance(runs.schema["duration_ms"].dataType, LongType):
         # Unchecked 64-bit durations could overflow a 64-bit sum.
         duration = duration.cast("decimal(20,0)")
-    total, passed, failed = F.count("*"), F.count_if(is_passed()), F.count_if(is_failed())
-    recovery_ms = F.try_divide(F.sum(F.when(is_failed(), duration)).cast("double"), failed)
+    recovery_ms = F.try_divide(F.sum(F.when(is_failed(), duration)).cast("double"), F.count_if(is_failed()))
     metrics = runs.groupBy(start_date().alias("test_date"), "app_id").agg(
-        total.alias("total_tests"),
-        passed.alias("passed_tests"),
-        failed.alias("failed_tests"),
-        (F.sum(duration).cast("double") / total).alias("avg_duration_ms"),
+        *outcome_counts(),
+        (F.sum(duration).cast("double") / F.count("*")).alias("avg_duration_ms"),
         F.max("duration_ms").alias("max_duration_ms"),
         F.coalesce(round_half_even(recovery_ms / MILLIS_PER_MINUTE), F.lit(0.0)).alias("mttr_minutes"),
-        uptime_percentage(passed, total).alias("uptime_percentage"),
     )
-    return metrics.withColumn("rto_compliant", is_compliant(F.col("uptime_percentage"), target_uptime))
+    return with_uptime(metrics, target_uptime)
+
+
+def with_uptime(counts: DataFrame, target_uptime: float = COMPLIANT_UPTIME) -> DataFrame:
+    """Add `uptime_percentage` and `rto_compliant` to rows of `outcome_counts`."""
+    uptime = uptime_percentage(F.col("passed_tests"), F.col("total_tests"))
+    return counts.withColumns({"uptime_percentage": uptime, "rto_compliant": is_compliant(uptime, target_uptime)})
 
 
 def gold_rows(runs: DataFrame, target_uptime: float = COMPLIANT_UPTIME) -> DataFrame:
-    """The daily metrics as gold stores them: the mean duration is truncated and the maximum is left out."""
+    """The daily metrics in the shape of gold: the mean duration is truncated and the maximum is left out."""
     return daily_metrics(runs, target_uptime).select(
         "app_id",
         F.col("test_date").alias("metric_date"),
-        F.col("total_tests").cast("int"),
-        F.col("passed_tests").cast("int"),
-        F.col("failed_tests").cast("int"),
+        *_COUNTS,
         F.col("uptime_percentage").cast("decimal(5,2)"),
         F.col("avg_duration_ms").cast("int"),
         F.col("mttr_minutes").cast("decimal(10,2)"),
@@ -54,6 +62,16 @@ def gold_rows(runs: DataFrame, target_uptime: float = COMPLIANT_UPTIME) -> DataF
     )
 
 
+def with_stored_counts(gold: DataFrame) -> DataFrame:
+    """Narrow the counts to the 32 bits that the gold table has for them."""
+    return gold.withColumns({name: F.col(name).cast("int") for name in _COUNTS})
+
+
+def fleet_counts(runs: DataFrame) -> DataFrame:
+    """Each day's counts over all applications, for when there is no gold to add up."""
+    return runs.groupBy(start_date().alias("metric_date")).agg(*outcome_counts())
+
+
 def fleet_summary(gold: DataFrame) -> DataFrame:
     """Per day: the mean uptime, in which every application weighs the same, and how many applications complied."""
     return gold.groupBy("metric_date").agg(

@@ -11,7 +11,8 @@ from faultlake.sources.dataset import read_table
 
 def app_uptime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's daily uptime and compliance with its name, newest day first."""
-    return reports.app_uptime_report(gold_of_stored_runs(spark, data_dir), read_table(spark, data_dir, "applications"))
+    gold = metrics.with_stored_counts(gold_of_stored_runs(spark, data_dir))
+    return reports.app_uptime_report(gold, read_table(spark, data_dir, "applications"))
 
 
 APP_UPTIME_REPORT_SQL = f"""
@@ -54,7 +55,7 @@ GROUP BY 1, 2
 
 def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled uptime over all applications for each recent day."""
-    return reports.weekly_trend(gold_of_stored_runs(spark, data_dir), TODAY)
+    return reports.weekly_trend(metrics.fleet_counts(stored_runs(spark, data_dir)), TODAY)
 
 
 WEEKLY_TREND_SQL = f"""
@@ -116,7 +117,7 @@ QUALIFY list_position <= 50
 
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 latest gold rows."""
-    return reports.latest_metrics(gold_of_stored_runs(spark, data_dir))
+    return metrics.with_stored_counts(reports.latest_metrics(gold_of_stored_runs(spark, data_dir)))
 
 
 LATEST_METRICS_SQL = f"""

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from faultlake.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -62,7 +64,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.storageLevel != StorageLevel.NONE:
         yield rows
         return
-    rows.persist()
+    # Otherwise Spark neither merges the small partitions of a cached result nor splits the skewed ones.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

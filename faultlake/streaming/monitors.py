@@ -4,15 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultlake.functions.runs import (
-    is_compliant,
-    is_critical_failure,
-    is_failed,
-    is_passed,
-    objective_overrun_ms,
-    start_date,
-    uptime_percentage,
-)
+from faultlake.functions.runs import is_critical_failure, is_failed, objective_overrun_ms, start_date
+from faultlake.operators.metrics import outcome_counts, with_uptime
 from faultlake.schemas import ddl
 from faultlake.streaming.runner import each_batch
 from faultlake.tables.catalog import Namespace
@@ -70,18 +63,11 @@ ALERT_FIELDS = {
 
 def publish_daily_uptime(runs: DataFrame, store: Namespace) -> DataStreamWriter:
     """Keep a few counters per application and day, and publish the days that each micro-batch changes."""
-    total, passed = F.count("*"), F.count_if(is_passed())
-    uptime = uptime_percentage(passed, total)
     days = runs.groupBy("app_id", start_date().alias("metric_date")).agg(
-        total.alias("total_tests"),
-        passed.alias("passed_tests"),
-        F.count_if(is_failed()).alias("failed_tests"),
-        F.count_if(is_critical_failure()).alias("critical_failures"),
-        uptime.cast("decimal(5,2)").alias("uptime_percentage"),
-        is_compliant(uptime).alias("rto_compliant"),
+        *outcome_counts(), F.count_if(is_critical_failure()).alias("critical_failures")
     )
     table = store.table(LIVE_UPTIME)
-    return each_batch(days, lambda changed: upsert(table, changed))
+    return each_batch(with_uptime(days), lambda changed: upsert(table, changed))
 
 
 def publish_failure_rates(

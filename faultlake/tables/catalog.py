@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from faultlake.operators.joins import fits_broadcast
 from faultlake.schemas import ddl
 from faultlake.session import session_settings
 from faultlake.tables import folders
@@ -42,6 +43,18 @@ class Table:
         or_null = f"OR {column} IS NULL" if None in partitions else ""
         return rows.where(f"{column} IN ({values or 'NULL'}) {or_null}")
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows whose key is among `keys`, which may repeat.
+
+        The table is not shuffled if it is bucketed, or if the keys are few enough to broadcast.
+        """
+        wanted = keys.distinct()
+        if fits_broadcast(keys):
+            wanted = F.broadcast(wanted)
+        elif self.spec.buckets:
+            wanted = wanted.repartition(self.spec.buckets, *self.spec.bucket_columns)
+        return self.scan().join(wanted, keys.columns, "left_semi")
+
     def has_partitions(self) -> bool:
         """False for a table that was never written to. The catalog knows this without running a job."""
         return bool(self.spark.sql(f"SHOW PARTITIONS {self.name}").take(1))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.times import wall_clock
-from faultlake.operators.joins import join_null_safe, matching
+from faultlake.operators.joins import join_null_safe
 from faultlake.operators.ordering import numbered
 from faultlake.scratch import cached
 from faultlake.tables import constraints
@@ -147,9 +147,10 @@ def _checked_batch(table: Table, rows: DataFrame, keys: Sequence[str]) -> _Batch
         },
     )
     partitions = [part["_partition"] for part in found]
-    stored = table.scan(partitions if key_fixes_partition else None)
-    if not key_fixes_partition and not table.spec.null_keys_match:
-        stored = matching(stored, rows.select(*keys))
+    if key_fixes_partition:
+        stored = table.scan(partitions)
+    else:
+        stored = table.scan() if table.spec.null_keys_match else table.matching(rows.select(*keys))
     new = _join(table, rows, stored.select(*keys), keys, "left_anti")
     return _Batch(sum(part.size for part in found), partitions, stored, new)
 

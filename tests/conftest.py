@@ -15,15 +15,14 @@ _ZONE = "America/New_York"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    os.environ["JAVA_TOOL_OPTIONS"] = f"-Duser.timezone={_ZONE} -Dderby.stream.error.file={scratch}/derby.log"
     session = build_session(
         "faultlake-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone={_ZONE} -Dderby.stream.error.file={scratch}/derby.log",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": _ZONE,
-            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

@@ -1,6 +1,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from faultlake.operators import cleaning, validation
@@ -50,6 +51,11 @@ def test_an_invalid_first_arrival_does_not_block_its_correction(spark):
     assert cleaning.cleaning_counts(given) == cleaning.CleaningCounts(kept_rows=1, invalid_rows=1, duplicate_rows=1)
 
 
+def test_a_record_without_an_order_of_arrival_is_an_error(spark):
+    with pytest.raises(PySparkException, match="no arrival_seq"):
+        cleaning.clean_runs(records(spark, {**record(1), "arrival_seq": None})).collect()
+
+
 def test_unknown_columns_pass_through(spark):
     given = records(spark, record(1)).withColumn("zone", F.lit("north"))
     assert values(cleaning.clean_runs(given), "zone") == ["north"]

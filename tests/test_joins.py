@@ -42,13 +42,6 @@ def test_broadcast_size_is_measured_in_uncompressed_bytes(spark, threshold, fits
         assert joins.fits_broadcast(table) is fits
 
 
-@pytest.mark.parametrize("threshold", ["10MB", "-1"])
-def test_matching_keeps_each_row_with_a_wanted_key_once(spark, names, threshold):
-    keys = frame(spark, [(3,), (3,), (None,), (999,)], key="int")
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        assert joins.matching(names, keys).collect() == [(3, "name 3")]
-
-
 def test_null_safe_join_matches_null_with_null(spark):
     left = frame(spark, [(None, "a"), (1, "b")], key="int", left="string")
     right = frame(spark, [(None, "c"), (2, "d")], key="int", right="string")

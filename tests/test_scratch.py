@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -6,16 +7,25 @@ from faultlake import scratch
 from faultlake.session import session_settings
 
 
-def test_working_space_lies_in_the_configured_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir")
-    assert configured in scratch.new_folder(spark, "trial")
-    assert all(configured in file for file in scratch.rewritten(spark.range(3)).inputFiles())
+def session_stub(master: str, settings: dict) -> SimpleNamespace:
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_the_session_names_the_shared_folder():
+    assert scratch.shared_folder(session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
+
+
+def test_only_a_single_machine_may_leave_the_shared_folder_out():
+    assert Path(scratch.shared_folder(session_stub("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_folder(session_stub("yarn", {}))
+
+
+def test_working_tables_lie_in_the_shared_folder(spark):
+    files = scratch.rewritten(spark.range(3)).inputFiles()
+    assert files and all(Path(scratch.shared_folder(spark)) in Path(file).parents for file in files)
 
 
 def test_only_the_outermost_block_releases_a_cache(spark):

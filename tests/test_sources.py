@@ -8,10 +8,12 @@ from faultlake.operators.cleaning import clean_runs
 from faultlake.operators.enrichment import with_failure_details
 from faultlake.operators.validation import unloadable_reason
 from faultlake.plans.exchange import synthetic_runs
+from faultlake.schemas import SOURCE_FIELDS
 from faultlake.sources import jdbc, json_lines
+from faultlake.sources.records import read_records, read_upload
 from faultlake.sources.sql import run_query
 from faultlake.sources.synthetic import STARTER_SCENARIOS, synthetic_records
-from tests.builders import NOON, applications, failure, run, runs, scenarios, uuid, values
+from tests.builders import NOON, applications, failure, record, records, run, runs, scenarios, uuid, values
 
 DAY = date(2025, 3, 17)
 
@@ -48,6 +50,21 @@ def test_landed_lines_arrive_by_day_file_and_position(spark, tmp_path):
     assert json_lines.read_landed_records(spark, str(tmp_path), [DAY]).count() == 4
 
 
+def test_deliveries_are_concatenated_with_their_repeats(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("monday", "tuesday")]
+    for path in paths:
+        records(spark, record(1)).write.parquet(path)
+    assert values(read_records(spark, *paths), "test_id") == [uuid(1), uuid(1)]
+
+
+def test_files_without_arrival_fields_arrive_by_name_and_position(spark, tmp_path):
+    for name, numbers in (("b", [1, 7]), ("a", [9, 3])):
+        rows = records(spark, *map(record, numbers)).select(*SOURCE_FIELDS)
+        rows.coalesce(1).write.parquet(str(tmp_path / name))
+    upload = read_upload(spark, str(tmp_path / "b"), str(tmp_path / "a"), received_at=NOON)
+    assert values(upload, "arrival_seq", "test_id") == [(1, uuid(9)), (2, uuid(3)), (3, uuid(1)), (4, uuid(7))]
+
+
 def test_an_export_is_plain_json_lines_and_exporting_again_doubles_nothing(spark, tmp_path):
     first = runs(spark, failure(1, "2025-03-09 02:30:00", error_message="", metadata_json='{"a": 1}'))
     json_lines.export_runs(first.unionByName(runs(spark, run(2))), str(tmp_path))

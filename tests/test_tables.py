@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from faultlake.operators.metrics import gold_rows
+from faultlake.session import session_settings
 from faultlake.tables import constraints
 from faultlake.tables.catalog import Namespace
 from faultlake.tables.definitions import APPLICATIONS, BRONZE, bronze_for
@@ -162,13 +164,15 @@ def test_awkward_folder_names_are_plain_data(spark, tmp_path):
     assert data_files(Path(location))
 
 
-def test_a_bucketed_table_keeps_its_layout_and_joins_without_a_shuffle(spark, store, as_if_large, capsys):
-    store.table(replace(BRONZE, buckets=8)).append(runs(spark, *(run(number) for number in range(50))))
-    bronze = Namespace(spark, store.location, f"{store.name}_again").table(BRONZE)
-    new = runs(spark, run(49), run(50)).join(bronze.scan(), "test_id", "left_anti")
-    new.explain()
-    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
-    assert new.count() == 1
+@pytest.mark.parametrize("buckets, threshold, shuffled", [(0, "-1", True), (0, "10MB", False), (4, "-1", False)])
+def test_a_search_by_key_shuffles_the_table_only_if_it_must(spark, store, capsys, buckets, threshold, shuffled):
+    store.table(replace(BRONZE, buckets=buckets)).append(runs(spark, *(run(number) for number in range(50))))
+    reopened = Namespace(spark, store.location, f"{store.name}_again").table(BRONZE)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        found = reopened.matching(runs(spark, run(49), run(49), run(50)).select("test_id"))
+        found.explain("formatted")
+        assert values(found, "test_id") == [run(49)["test_id"]]
+    assert bool(re.search(r" Exchange\nInput.*status", capsys.readouterr().out)) is shuffled
 
 
 @pytest.mark.parametrize("expected_runs, buckets", [(0, 0), (10**9, 0), (10**10, 500), (10**14, 100_000)])
