@@ -23,6 +23,8 @@ from faultlake.operators.validation import valid_records
 from faultlake.schemas import SOURCE_FIELDS
 from faultlake.scratch import materialize
 
+_COMPARED_FIELDS = [name for name in SOURCE_FIELDS if name != "test_id"]
+
 
 def unmapped_audit(runs: DataFrame, applications: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Per load day, how many runs name an application or a scenario that its dimension lacks."""
@@ -73,33 +75,15 @@ def json_field_drift(lines: DataFrame) -> DataFrame:
 
 def resend_conflicts(records: DataFrame, stored_runs: DataFrame) -> DataFrame:
     """Every valid record that loses to an earlier version of its run, with the fields in which the two disagree."""
-    compared = [name for name in SOURCE_FIELDS if name != "test_id"]
-    version = F.struct(*compared)
-    incoming = typed_runs(valid_records(records))
-    stored = stored_runs.withColumn("duration_ms", F.col("duration_ms").cast("bigint"))
-
+    incoming = typed_runs(valid_records(records)).select("arrival_seq", *SOURCE_FIELDS)
     # Most ids come once and are new. Ids alone are enough to find the few others, and only those are then compared.
-    contested = materialize(
-        incoming.groupBy("test_id")
-        .agg(F.min("arrival_seq").alias("first_seq"), F.count("*").alias("arrivals"))
-        .join(stored.select("test_id", version.alias("stored")), "test_id", "left")
-        .where((F.col("arrivals") > 1) | F.col("stored").isNotNull())
-    )
-    versions = materialize(
-        lookup(incoming, contested.select("test_id"), ["test_id"], "left_semi", spread_by="arrival_seq").select(
-            "test_id", "arrival_seq", *compared
-        )
-    )
-    firsts = versions.select(F.col("arrival_seq").alias("first_seq"), version.alias("first"))
-    winner = F.coalesce("stored", "first")
-    winners = contested.join(firsts, "first_seq").select(
-        "test_id",
-        F.when(F.col("stored").isNull(), F.col("first_seq")).alias("winner_seq"),
-        *(winner[name].alias(f"winner_{name}") for name in compared),
-    )
-    differences = {name: ~F.col(name).eqNullSafe(F.col(f"winner_{name}")) for name in compared}
+    contested = materialize(_contested_ids(incoming, stored_runs))
+    ids = contested.select("test_id")
+    versions = materialize(lookup(incoming, ids, ["test_id"], "left_semi", spread_by="arrival_seq"))
+
+    differences = {name: ~F.col(name).eqNullSafe(F.col(f"winner_{name}")) for name in _COMPARED_FIELDS}
     return (
-        lookup(versions, winners, ["test_id"], "inner", spread_by="arrival_seq")
+        lookup(versions, _winners(contested, versions), ["test_id"], "inner", spread_by="arrival_seq")
         .where(~F.col("arrival_seq").eqNullSafe(F.col("winner_seq")))
         .select(
             "arrival_seq",
@@ -110,6 +94,28 @@ def resend_conflicts(records: DataFrame, stored_runs: DataFrame) -> DataFrame:
     )
 
 
+def _contested_ids(incoming: DataFrame, stored_runs: DataFrame) -> DataFrame:
+    """The ids that come more than once or are stored, with their first arrival and their `stored` version, if any."""
+    widened = stored_runs.withColumn("duration_ms", F.col("duration_ms").cast("bigint"))
+    return (
+        incoming.groupBy("test_id")
+        .agg(F.min("arrival_seq").alias("first_seq"), F.count("*").alias("arrivals"))
+        .join(widened.select("test_id", F.struct(*_COMPARED_FIELDS).alias("stored")), "test_id", "left")
+        .where((F.col("arrivals") > 1) | F.col("stored").isNotNull())
+    )
+
+
+def _winners(contested: DataFrame, versions: DataFrame) -> DataFrame:
+    """The fields of the version that is kept; `winner_seq` is null if that is the stored one."""
+    firsts = versions.select(F.col("arrival_seq").alias("first_seq"), F.struct(*_COMPARED_FIELDS).alias("first"))
+    winner = F.coalesce("stored", "first")
+    return contested.join(firsts, "first_seq").select(
+        "test_id",
+        F.when(F.col("stored").isNull(), F.col("first_seq")).alias("winner_seq"),
+        *(winner[name].alias(f"winner_{name}") for name in _COMPARED_FIELDS),
+    )
+
+
 def late_arrivals(runs: DataFrame) -> DataFrame:
     """Per load day, how late its runs came and how many past application-days they reopen."""
     lag, count = F.col("lag"), F.col("count")

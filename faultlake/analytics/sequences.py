@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.functions.runs import FAILED, PAIR, PASSED, RUN_ORDER, is_failed, is_passed
+from faultlake.functions.runs import PAIR, RUN_ORDER, is_failed, is_passed, status_of
 from faultlake.functions.times import MICROS_PER_MINUTE, micros_between
 from faultlake.operators.ordering import PLACE, look_back, previous, sum_before
 from faultlake.operators.quantiles import medians, value_counts
@@ -22,7 +22,7 @@ def flaky_tests(runs: DataFrame) -> DataFrame:
             F.count_if(failed).alias("failed_tests"),
             flips.alias("flip_count"),
             F.try_divide(flips, total - 1).alias("flip_rate"),
-            F.when(F.max_by(failed, PLACE), FAILED).otherwise(PASSED).alias("last_status"),
+            status_of(F.max_by(failed, PLACE)).alias("last_status"),
         )
         .where(F.col("total_tests") > 1)
     )

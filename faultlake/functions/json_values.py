@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 _MARK = "~"
-_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _END = "end"
 _TERMINATOR = f'{{"{_END}":1}}'
 _ERROR = "error"

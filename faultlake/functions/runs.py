@@ -26,6 +26,10 @@ def is_failed() -> Column:
     return F.col("status") == FAILED
 
 
+def status_of(failed: Column) -> Column:
+    return F.when(failed, FAILED).otherwise(PASSED)
+
+
 def is_critical_failure(minutes: float = CRITICAL_FAILURE_MINUTES) -> Column:
     """A failure that took strictly longer than `minutes` to recover from."""
     return is_failed() & (F.col("duration_ms") > minutes * MILLIS_PER_MINUTE)

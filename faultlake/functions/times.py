@@ -92,6 +92,11 @@ def on_days(day: Column, days: Days) -> Column:
     return inside
 
 
+def shifted(day: date, days: int) -> date:
+    """`day` moved by `days`, stopping at the ends of the calendar, which some sources send for "no date"."""
+    return date.fromordinal(min(max(day.toordinal() + days, 1), date.max.toordinal()))
+
+
 def recent_days(today: date, days_back: int = 7) -> DateRange:
     """From `days_back` days before `today` onward, so today and any later date are included."""
-    return DateRange(first=today - timedelta(days=days_back))
+    return DateRange(first=shifted(today, -days_back))

@@ -60,22 +60,20 @@ def load_records(
     invalid = quarantine(lake.quarantine, unloadable_records(records))
 
     with cached(_stored_already(lake.bronze, records)) as known:
-        known_days = known.agg(F.collect_set("load_date"), F.collect_set("start_date")).first()
+        known_days = known.agg(*(days.alias(name) for name, days in _days_of_runs().items())).first()
         offered = first_arrivals(typed_runs(loadable_records(records)))
         new = offered.join(known, "test_id", "left_anti").withColumn("created_at", wall_clock(loaded_at))
         if refuse_unknown_ids:
             _refuse_unknown_ids(lake, new)
-        written = lake.bronze.append_and_measure(
-            new, runs=F.count("*"), load_days=F.collect_set("load_date"), start_dates=F.collect_set(start_date())
-        )
+        written = lake.bronze.append_and_measure(new, runs=F.count("*"), **_days_of_runs())
 
     report = BronzeReport(
         quality=quality,
         invalid_rows=invalid,
         duplicate_rows=quality.row_count - invalid - written["runs"],
         inserted_rows=written["runs"],
-        load_days=frozenset(known_days[0] + written["load_days"]),
-        start_dates=frozenset(known_days[1] + written["start_dates"]),
+        load_days=frozenset(map(date.fromisoformat, known_days["loaded"] + written["loaded"])),
+        start_dates=frozenset(map(date.fromisoformat, known_days["started"] + written["started"])),
     )
     log.log(logging.INFO if quality.verdict == "passed" else logging.WARNING, "%s", report)
     return report
@@ -91,7 +89,12 @@ def quarantine(table: Table, rejected: DataFrame) -> int:
 def _stored_already(bronze: Table, records: DataFrame) -> DataFrame:
     """The records' ids that bronze has. An id can come again with any other time, so all days are searched."""
     ids = records.select(F.lower("test_id").alias("test_id"))
-    return bronze.matching(ids).select("test_id", "load_date", start_date().alias("start_date"))
+    return bronze.matching(ids).select("test_id", "load_date", "start_time")
+
+
+def _days_of_runs() -> dict[str, Column]:
+    days = {"loaded": F.col("load_date"), "started": start_date()}
+    return {name: F.collect_set(day.cast("string")) for name, day in days.items()}
 
 
 def _refuse_unknown_ids(lake: Lakehouse, runs: DataFrame) -> None:

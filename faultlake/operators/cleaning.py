@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faultlake.functions.runs import is_failed, status_of
 from faultlake.functions.times import parse_time
 from faultlake.operators.dedup import keep_first
 from faultlake.operators.validation import invalid_reason, valid_records, with_source_fields
@@ -18,8 +19,10 @@ def typed_runs(records: DataFrame) -> DataFrame:
 
 
 def first_arrivals(runs: DataFrame) -> DataFrame:
-    """Of the versions of each run, the one that arrived first, whatever their start times."""
-    return keep_first(runs, ["test_id"], "arrival_seq")
+    """Of the valid versions of each run, the one that arrived first, whatever their start times."""
+    # Carrying text makes Spark sort the rows. With the status as a flag, readers that need no messages are spared that.
+    first = keep_first(runs.withColumn("status", is_failed()), ["test_id"], "arrival_seq")
+    return first.withColumn("status", status_of(F.col("status")))
 
 
 def clean_runs(records: DataFrame) -> DataFrame:

@@ -18,7 +18,10 @@ EXPORT_FIELDS = {"test_id": "string", "test_date": "date", **SOURCE_FIELDS, "dur
 
 def write_landing_folders(lines: DataFrame, folder: str) -> None:
     """Add each `line_text` to a file in the folder of its `landing_date`, in the order of `line_id`."""
-    arranged = lines.orderBy("landing_date", "line_id").select("line_text", "landing_date")
+    # Readers drop a byte order mark at the start of a file. A blank line before it keeps it part of its own line.
+    text = F.col("line_text")
+    guarded = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit("\n"), text)).otherwise(text)
+    arranged = lines.orderBy("landing_date", "line_id").select(guarded.alias("line_text"), "landing_date")
     arranged.write.mode("append").partitionBy("landing_date").text(folder)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultlake.functions.runs import PAIR, is_failed, start_date
-from faultlake.functions.times import DateRange, on_days
+from faultlake.functions.times import DateRange, on_days, shifted
 from faultlake.operators.sessions import time_slots, with_chain_start
 from faultlake.scratch import cached
 from faultlake.streaming.runner import each_batch
@@ -65,7 +65,8 @@ def _chain_again(changed: DataFrame, slots: Table, bursts: Table, gap: timedelta
     earliest = changed.agg(F.min("first_start")).first()[0]
     if earliest is None:
         return
-    recent = bursts.scan().where(on_days(F.col("last_date"), DateRange(first=(earliest - gap).date())))
+    within_reach = DateRange(first=shifted(earliest.date(), -gap.days - 1))
+    recent = bursts.scan().where(on_days(F.col("last_date"), within_reach))
     first_start, since = F.col("first_start"), F.col("since")
     reachable = F.col("last_start") >= since - F.lit(gap)
     redo = (

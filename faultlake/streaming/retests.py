@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultlake.functions.runs import PAIR, is_failed, start_date
+from faultlake.functions.times import shifted
 from faultlake.operators.sessions import time_slots
 from faultlake.streaming.runner import each_batch
 from faultlake.tables.catalog import Namespace
@@ -76,7 +77,7 @@ def track_missed_retests(
 
 
 def _widened(days: list[date], earliest: int, latest: int) -> set[date]:
-    return {day + timedelta(days=shift) for day in days for shift in range(earliest, latest + 1)}
+    return {shifted(day, shift) for day in days for shift in range(earliest, latest + 1)}
 
 
 def _unfollowed_starts(slots: DataFrame, deadline: timedelta) -> DataFrame:

@@ -68,14 +68,17 @@ class Table:
         return self.append_and_measure(rows, written=F.count("*"))["written"]
 
     def append_and_measure(self, rows: DataFrame, **aggregates: Column) -> dict:
-        """Add rows and return the `aggregates` over them, taken during the write."""
+        """Add rows and return the `aggregates` over them, taken during the write.
+
+        Measure dates as text: observed dates pass through Java's old calendar, which moves some early ones.
+        """
         return self._write(rows, aggregates, overwrite=False)
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Make `rows` the whole content of `partitions`. They may be computed from the table itself."""
         column = self.spec.partitioning.column
-        written = self._write(rows, {"partitions": F.collect_set(column)}, overwrite=True)["partitions"]
-        for emptied in set(partitions) - {*written, None}:
+        written = self._write(rows, {"names": F.collect_set(F.col(column).cast("string"))}, overwrite=True)["names"]
+        for emptied in {str(value) for value in partitions if value is not None} - set(written):
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = '{emptied}')")
 
     def truncate(self) -> None:

@@ -134,7 +134,7 @@ def _checked_batch(table: Table, rows: DataFrame, keys: Sequence[str]) -> _Batch
         F.count("*").alias("_rows"), F.count_if(constraints.breaks_column_constraint(rows, table.spec)).alias("_broken")
     )
     found = (
-        per_key.withColumn("_partition", partitioning.value() if key_fixes_partition else F.lit(None))
+        per_key.withColumn("_partition", partitioning.value().cast("string") if key_fixes_partition else F.lit(None))
         .groupBy("_partition")
         .agg(F.sum("_rows").alias("size"), F.count("*").alias("keys"), F.sum("_broken").alias("broken"))
         .collect()

@@ -13,7 +13,7 @@ from faultlake.sources import jdbc, json_lines
 from faultlake.sources.records import read_records, read_upload
 from faultlake.sources.sql import run_query
 from faultlake.sources.synthetic import STARTER_SCENARIOS, synthetic_records
-from tests.builders import NOON, applications, failure, record, records, run, runs, scenarios, uuid, values
+from tests.builders import NOON, applications, failure, record, records, run, runs, scenarios, table, uuid, values
 
 DAY = date(2025, 3, 17)
 
@@ -35,6 +35,13 @@ def test_a_mistyped_number_spoils_only_its_field_and_a_corrupt_line_stays_visibl
     ]
 
 
+def test_a_byte_order_mark_belongs_to_a_file_and_not_to_a_line(spark, tmp_path):
+    marked = "\N{BYTE ORDER MARK}{}"
+    land(tmp_path, DAY, "a.json", marked)
+    json_lines.write_landing_folders(table(spark, "run_lines", [(1, DAY, marked)]), str(tmp_path))
+    assert values(json_lines.read_landing_folders(spark, str(tmp_path)), "corrupt_line") == [None, marked]
+
+
 def test_landed_lines_arrive_by_day_file_and_position(spark, tmp_path):
     land(tmp_path, DAY + timedelta(days=1), "a.json", '{"test_id": "4"}')
     land(tmp_path, DAY, "b.json", '{"test_id": "2"}', "runner restarted", '{"test_id": "3"}')

@@ -118,6 +118,15 @@ def test_a_first_arrival_is_never_revised(spark, store, deliver_with_crashes):
     assert values(store.table(ingest.FIRST_ARRIVALS).read(), "arrival_seq") == [2, 5]
 
 
+@pytest.mark.parametrize(
+    "job, output",
+    [(bursts.track_failure_bursts, bursts.FAILURE_BURSTS), (retests.track_missed_retests, retests.MISSED_RETESTS)],
+)
+def test_the_earliest_possible_time_does_not_stop_a_stream(spark, store, deliver, job, output):
+    deliver(lambda stream: job(stream, store), runs(spark, failure(1, datetime.min)))
+    assert store.table(output).read().count() == 1
+
+
 def test_a_late_failure_merges_bursts_across_midnight(spark, store, deliver):
     def bursts_after(*rows):
         deliver(lambda stream: bursts.track_failure_bursts(stream, store), runs(spark, *rows))
