@@ -42,7 +42,8 @@ def duration_outliers(runs: DataFrame, threshold: float = 5) -> DataFrame:
     """
     group = ["scenario_id", "status"]
     durations = materialize(value_counts(runs, group, F.col("duration_ms")))
-    centred = durations.join(medians(durations, group, "median_ms"), group)
+    centres = materialize(medians(durations, group, "median_ms"))
+    centred = lookup(durations, centres, group, "inner", spread_by="value")
     described = [*group, "median_ms"]
     deviations = value_counts(centred, described, F.abs(F.col("value") - F.col("median_ms")), F.col("weight"))
     spread = F.col("mad_ms")

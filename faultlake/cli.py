@@ -73,7 +73,7 @@ def _load_json(lake: Lakehouse, options: argparse.Namespace) -> None:
 
 def _load_new(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Load the Parquet files that have landed since the last call."""
-    records = landing_stream(lake.spark, options.folder, ddl(RECORD_FIELDS))
+    records = landing_stream(lake.spark, options.folder, ddl(RECORD_FIELDS), options.batch_bytes)
     drain(load_incrementally(records, lake, clock=lambda: options.now), options.checkpoint)
 
 
@@ -140,7 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     load_json.add_argument("--day", type=date.fromisoformat, action="append", help="landing day (default: all)")
     for sub in (load, load_json):
         sub.add_argument("--refuse-unknown-ids", action="store_true", help="fail on an unknown application or scenario")
-    command(_load_new, "folder", "checkpoint")
+    load_new = command(_load_new, "folder", "checkpoint")
+    load_new.add_argument("--batch-bytes", type=int, help="work off a backlog in pieces of about this size")
 
     backfill = command(_backfill)
     for end in ("first", "last"):

@@ -63,4 +63,4 @@ def empty_fact_tables(lake: Lakehouse) -> DataFrame:
     # Derived layers go first: if this stops half-way, no layer holds a run that its source has lost.
     for table in (lake.gold, lake.silver, lake.bronze):
         table.truncate()
-    return before.join(sizes("rows_after"), "table_role")
+    return materialize(before.join(sizes("rows_after"), "table_role"))

@@ -1,13 +1,13 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from faultlake.scratch import materialize
+from faultlake.session import broadcast_threshold, shuffle_partitions
 
 _BYTES_PER_FIELD = 16
 _HOT_KEY_SAMPLE = 0.01
@@ -26,7 +26,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table of plain columns, measured uncompressed, is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = _broadcast_threshold(table.sparkSession)
+    limit = broadcast_threshold(table.sparkSession)
     if limit <= 0:
         return False
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
@@ -36,21 +36,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, *, spread_by: str) -> DataFrame:
     """A shuffle join that gives each key a number of tasks in proportion to its rows.
 
-    Only the table rows of hot keys are copied. A sample finds those keys; it affects the balance, never the result.
+    Only the table rows of hot keys are copied. A sample finds those keys; it affects the balance, never the result. A
+    stream cannot be sampled, so all its keys count as hot; join a stream to a large table batch by batch instead.
     """
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    hot_keys = None if rows.isStreaming else F.broadcast(_hot_keys(rows, keys))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key_hash", _key_hash(keys)).join(hot_keys, "_key_hash", "left")
+        if hot_keys is None:
+            marked = side.withColumn("_ways", F.lit(shuffle_partitions(side.sparkSession)))
+        else:
+            marked = side.withColumn("_key_hash", _key_hash(keys)).join(hot_keys, "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     ways = F.coalesce("_ways", F.lit(1))
@@ -66,7 +64,7 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would fill over a quarter of a shuffle partition, so at most four for each partition."""
-    shares = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = 4 * shuffle_partitions(rows.sparkSession)
     sample = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0)
     sizes = materialize(sample.groupBy(_key_hash(keys).alias("_key_hash")).count())
     ways = F.ceil(F.col("count") * shares / sizes.agg(F.sum("count")).scalar())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from faultlake.operators.joins import join_null_safe
 from faultlake.scratch import materialize
+from faultlake.session import shuffle_partitions
 
 # Rises with the sort order, with gaps.
 PLACE = "_place"
@@ -114,6 +115,8 @@ def look_back(
         spec.combine(spec.over_earlier(name, within), F.col(f"_carried_{name}")).alias(name)
         for name, spec in wanted.items()
     ]
+    # A window insists on a shuffle. Handing each slice to a task of its own keeps that one even and sequential.
+    by_slice = ordered.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
     # Only one group can run on into a slice from the slice before, so `carried` has fewer rows than there are slices.
-    joined = join_null_safe(ordered, F.broadcast(carried), [*group, _SLICE], "left")
+    joined = join_null_safe(by_slice, F.broadcast(carried), [*group, _SLICE], "left")
     return joined.select(*group, *keep, PLACE, *results)

@@ -10,7 +10,6 @@ from faultlake.functions.runs import PAIR, load_date
 from faultlake.plans import sql_parts as sql
 from faultlake.plans.common import gold_metrics, new_lakehouse, new_namespace, new_records, read_dimensions, stored_runs
 from faultlake.schemas import INTEGER_FIELDS, REQUIRED_FIELDS
-from faultlake.scratch import new_folder
 from faultlake.sources.dataset import read_table
 from faultlake.streaming import bursts, ingest, monitors, open_failures, retests
 from faultlake.streaming.runner import replay, split_in_order
@@ -30,10 +29,11 @@ def _run_deliveries(spark: SparkSession, data_dir: str, *columns: str) -> list[D
 
 
 def _replayed(
-    spark: SparkSession, deliveries: list[DataFrame], job: Callable[[DataFrame, Namespace], DataStreamWriter]
+    spark: SparkSession, deliveries: list[DataFrame], job: Callable[..., DataStreamWriter], *dimensions: DataFrame
 ) -> Namespace:
+    """The tables that `job` has written once it has worked off all deliveries."""
     store = new_namespace(spark)
-    replay(spark, deliveries, lambda stream: job(stream, store))
+    replay(spark, deliveries, lambda stream: job(stream, store, *dimensions))
     return store
 
 
@@ -104,10 +104,9 @@ GROUP BY 1, 2
 
 def stream_rto_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised for critical applications whose recovery outlasted their objective."""
-    folder, dimensions = new_folder(spark, "alerts"), read_dimensions(spark, data_dir)
     deliveries = _run_deliveries(spark, data_dir, "test_id", "duration_ms")
-    replay(spark, deliveries, lambda runs: monitors.raise_rto_alerts(runs, *dimensions, folder))
-    return monitors.read_alerts(spark, folder)
+    store = _replayed(spark, deliveries, monitors.raise_rto_alerts, *read_dimensions(spark, data_dir))
+    return store.table(monitors.RTO_ALERTS).read()
 
 
 RTO_ALERTS_SQL = """
@@ -120,8 +119,8 @@ WHERE status = 'failed' AND is_critical AND overrun_ms > 0
 
 def stream_failure_rate_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each component's failure rate over a sliding hour."""
-    store, scenarios = new_namespace(spark), read_table(spark, data_dir, "scenarios")
-    replay(spark, _run_deliveries(spark, data_dir), lambda runs: monitors.publish_failure_rates(runs, scenarios, store))
+    scenarios = read_table(spark, data_dir, "scenarios")
+    store = _replayed(spark, _run_deliveries(spark, data_dir), monitors.publish_failure_rates, scenarios)
     return store.table(monitors.FAILURE_RATES).read()
 
 

@@ -1,16 +1,17 @@
 """Live views of a stream of stored runs: daily uptime, sliding failure rates and alerts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from faultlake.functions.runs import is_critical_failure, is_failed, objective_overrun_ms, start_date
+from faultlake.functions.runs import PAIR, is_critical_failure, is_failed, objective_overrun_ms, start_date
+from faultlake.operators.enrichment import with_application, with_scenario
+from faultlake.operators.joins import lookup
 from faultlake.operators.metrics import outcome_counts, with_uptime
-from faultlake.schemas import ddl
 from faultlake.streaming.runner import each_batch
 from faultlake.tables.catalog import Namespace
 from faultlake.tables.spec import TableSpec, by_day, plain_fields
-from faultlake.tables.writes import upsert
+from faultlake.tables.writes import insert_absent, upsert
 
 LIVE_UPTIME = TableSpec(
     name="live_uptime",
@@ -49,16 +50,24 @@ FAILURE_RATES = TableSpec(
     comment="Each component's failure rate over a sliding window",
 )
 
-ALERT_FIELDS = {
-    "test_id": "string",
-    "app_id": "bigint",
-    "app_name": "string",
-    "owner_team": "string",
-    "scenario_name": "string",
-    "start_time": "timestamp_ntz",
-    "rto_requirement_minutes": "int",
-    "overrun_ms": "bigint",
-}
+RTO_ALERTS = TableSpec(
+    name="rto_alerts",
+    fields=plain_fields(
+        {
+            "test_id": "string",
+            "app_id": "bigint",
+            "app_name": "string",
+            "owner_team": "string",
+            "scenario_name": "string",
+            "start_time": "timestamp_ntz",
+            "rto_requirement_minutes": "int",
+            "overrun_ms": "bigint",
+        }
+    ),
+    key=("start_time", "test_id"),
+    partitioning=by_day("start_time", "test_date"),
+    comment="Failures of critical applications that outlasted the recovery time objective",
+)
 
 
 def publish_daily_uptime(runs: DataFrame, store: Namespace) -> DataStreamWriter:
@@ -71,11 +80,11 @@ def publish_daily_uptime(runs: DataFrame, store: Namespace) -> DataStreamWriter:
 
 
 def publish_failure_rates(
-    runs: DataFrame, scenarios: DataFrame, store: Namespace, length: str = "1 hour", slide: str = "15 minutes"
+    runs: DataFrame, store: Namespace, scenarios: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
 ) -> DataStreamWriter:
     """Publish each component's failure rate over sliding windows. Unknown scenarios share the null component."""
     windows = (
-        runs.join(scenarios.select("scenario_id", "component_tested"), "scenario_id", "left")
+        lookup(runs, scenarios.select("scenario_id", "component_tested"), ["scenario_id"], spread_by="start_time")
         .groupBy("component_tested", F.window("start_time", length, slide))
         .agg(F.count("*").alias("total_tests"), F.count_if(is_failed()).alias("failed_tests"))
         .select(
@@ -91,22 +100,16 @@ def publish_failure_rates(
     return each_batch(windows, lambda changed: upsert(table, changed))
 
 
-def raise_rto_alerts(runs: DataFrame, applications: DataFrame, scenarios: DataFrame, folder: str) -> DataStreamWriter:
-    """Append an alert whenever a critical application's recovery outlasts its objective.
-
-    The file sink's own log makes every alert appear exactly once. The job has no state, so it runs adaptively: Spark
-    broadcasts a dimension that is small enough, and otherwise splits the partitions of a hot application.
-    """
-    critical = applications.where("is_critical").select("app_id", "app_name", "owner_team", "rto_requirement_minutes")
-    alerts = (
-        runs.where(is_failed())
-        .join(critical, "app_id")
-        .withColumn("overrun_ms", objective_overrun_ms())
-        .where(F.col("overrun_ms") > 0)
-        .join(scenarios.select("scenario_id", "scenario_name"), "scenario_id", "left")
-    )
-    return alerts.select(*ALERT_FIELDS).writeStream.format("parquet").option("path", folder)
+def raise_rto_alerts(
+    runs: DataFrame, store: Namespace, applications: DataFrame, scenarios: DataFrame
+) -> DataStreamWriter:
+    """Append an alert, once, whenever a critical application's recovery outlasts its objective."""
+    critical = applications.where("is_critical")
+    table = store.table(RTO_ALERTS)
 
+    def alert(failures: DataFrame) -> None:
+        judged = with_application(failures, critical, "app_name", "owner_team", "rto_requirement_minutes")
+        overruns = judged.withColumn("overrun_ms", objective_overrun_ms()).where(F.col("overrun_ms") > 0)
+        insert_absent(table, with_scenario(overruns, scenarios, "scenario_name").select(*RTO_ALERTS.columns))
 
-def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(ddl(ALERT_FIELDS)).parquet(folder)
+    return each_batch(runs.where(is_failed()).select("test_id", *PAIR, "start_time", "duration_ms"), alert)

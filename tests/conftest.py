@@ -26,8 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         },
     )
     yield session

@@ -10,7 +10,7 @@ from faultlake.plans import streams
 from faultlake.plans.common import gold_metrics, new_lakehouse, new_records, read_dimensions, stored_runs
 from faultlake.sources.dataset import read_table
 from faultlake.streaming import bursts, ingest, monitors, open_failures, retests
-from faultlake.streaming.runner import drain, landing_stream, split_in_order
+from faultlake.streaming.runner import drain, each_batch, landing_stream, split_in_order
 from faultlake.tables.catalog import Table
 from tests.builders import NOON, failure, record, records, run, runs, uuid, values
 from tests.comparison import assert_matches_sql
@@ -82,15 +82,15 @@ def test_runs_in_any_order_and_crashes_change_nothing(
 def test_failure_rates_survive_any_order_and_crashes(spark, awkward_dir, store, deliver_with_crashes):
     scenarios = read_table(spark, awkward_dir, "scenarios")
     deliveries = shuffled_deliveries(spark, awkward_dir)
-    deliver_with_crashes(lambda stream: monitors.publish_failure_rates(stream, scenarios, store), deliveries)
+    deliver_with_crashes(lambda stream: monitors.publish_failure_rates(stream, store, scenarios), deliveries)
     assert_matches_sql(store.table(monitors.FAILURE_RATES).read(), streams.FAILURE_RATES_SQL, awkward_dir)
 
 
-def test_each_alert_is_raised_once_across_restarts(spark, awkward_dir, deliver, tmp_path):
-    folder, dimensions = str(tmp_path / "alerts"), read_dimensions(spark, awkward_dir)
-    for rows in shuffled_deliveries(spark, awkward_dir):
-        deliver(lambda stream: monitors.raise_rto_alerts(stream, *dimensions, folder), rows)
-    assert_matches_sql(monitors.read_alerts(spark, folder), streams.RTO_ALERTS_SQL, awkward_dir)
+def test_each_alert_is_raised_once_despite_crashes(spark, awkward_dir, store, deliver_with_crashes):
+    dimensions = read_dimensions(spark, awkward_dir)
+    deliveries = shuffled_deliveries(spark, awkward_dir)
+    deliver_with_crashes(lambda stream: monitors.raise_rto_alerts(stream, store, *dimensions), deliveries)
+    assert_matches_sql(store.table(monitors.RTO_ALERTS).read(), streams.RTO_ALERTS_SQL, awkward_dir)
 
 
 def test_the_incremental_load_survives_a_crash_after_every_layer(spark, awkward_dir, deliver_with_crashes):
@@ -111,6 +111,14 @@ def test_lines_that_are_delivered_again_are_routed_once(spark, awkward_dir, stor
     assert store.table(ingest.VALID_LINES).read().where("start_time IS NULL OR app_id IS NULL").isEmpty()
 
 
+def test_a_backlog_can_be_worked_off_in_pieces(spark, tmp_path):
+    landing, sizes = str(tmp_path / "landing"), []
+    spark.range(6, numPartitions=3).write.parquet(landing)
+    stream = landing_stream(spark, landing, "id bigint", max_bytes_per_batch=1)
+    drain(each_batch(stream, lambda batch: sizes.append(batch.count())), str(tmp_path / "checkpoint"))
+    assert sizes == [2, 2, 2]
+
+
 def test_a_first_arrival_is_never_revised(spark, store, deliver_with_crashes):
     together = records(spark, record(3, test_id=uuid(1)), record(2, test_id=uuid(1)), record(1, status="?"))
     much_later = records(spark, record(4, test_id=uuid(1).upper(), received_at=datetime(2031, 1, 1)), record(5))
