@@ -34,8 +34,13 @@ _MAX_PASSES = 200
 
 def adjusted_failure_odds(runs: DataFrame) -> DataFrame:
     """The odds factor of every application and scenario, and the baseline odds; empty unless both outcomes occur."""
-    spark = runs.sparkSession
-    cells = runs.groupBy(*PAIR).agg(F.count("*").alias("runs"), F.count_if(is_failed()).alias("failures"))
+    counts = F.count("*").alias("runs"), F.count_if(is_failed()).alias("failures")
+    return odds_from_counts(runs.groupBy(*PAIR).agg(*counts))
+
+
+def odds_from_counts(cells: DataFrame) -> DataFrame:
+    """The same from the number of `runs` and `failures` of each application and scenario."""
+    spark = cells.sparkSession
     apps = materialize(
         cells.groupBy("app_id").agg(F.collect_list(F.struct("scenario_id", "runs", "failures")).alias("cells"))
     )
@@ -45,33 +50,33 @@ def adjusted_failure_odds(runs: DataFrame) -> DataFrame:
     if not 0 < failures.sum() < totals.sum():
         return spark.createDataFrame([], _SCHEMA)
 
-    levels = np.log((failures + 0.5) / (totals - failures + 0.5))
-    for _ in range(_MAX_PASSES):
-        step = _newton_step(apps, scenario_ids, levels)
-        levels = levels - step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < _TOLERANCE:
-            break
-    else:
-        raise RuntimeError(f"The failure odds did not converge in {_MAX_PASSES} passes")
-
+    levels = _optimal_levels(apps, scenario_ids, start=np.log((failures + 0.5) / (totals - failures + 0.5)))
     # The baseline is not penalised, so at the optimum it is the mean level.
     baseline = levels.mean()
-    shared = pa.Table.from_batches(
-        [
-            _factor_rows("baseline", [0], [totals.sum()], [failures.sum()], [baseline]),
-            _factor_rows("scenario", scenario_ids, totals, failures, levels - baseline),
-        ]
-    )
+    shared = [
+        _factor_rows("baseline", [0], [totals.sum()], [failures.sum()], [baseline]),
+        _factor_rows("scenario", scenario_ids, totals, failures, levels - baseline),
+    ]
     per_app = apps.mapInArrow(partial(_application_rows, scenario_ids, levels), _SCHEMA)
-    return per_app.unionByName(spark.createDataFrame(shared, _SCHEMA))
+    return per_app.unionByName(spark.createDataFrame(pa.Table.from_batches(shared), _SCHEMA))
 
 
-def _newton_step(apps: DataFrame, scenario_ids: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    count, pools = len(levels), min(len(levels), _COUPLED_SCENARIOS)
-    pool = np.minimum(np.arange(count), pools - 1)
-    terms = apps.mapInArrow(partial(_derivatives, scenario_ids, levels, pool), "position bigint, term double")
-    sums = np.array([total for _, total in sorted(terms.groupBy("position").agg(F.sum("term")).collect())])
-    slope, curvature, absorbed = np.split(sums, [count, 2 * count])
+def _optimal_levels(apps: DataFrame, scenario_ids: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Newton's method, with one pass over the applications for each step and no step longer than 1."""
+    levels, pool = start, np.minimum(np.arange(len(start)), _COUPLED_SCENARIOS - 1)
+    for _ in range(_MAX_PASSES):
+        terms = apps.mapInArrow(partial(_derivatives, scenario_ids, levels, pool), "position bigint, term double")
+        sums = np.array([total for _, total in sorted(terms.groupBy("position").agg(F.sum("term")).collect())])
+        step = _newton_step(levels, pool, sums)
+        levels = levels - step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < _TOLERANCE:
+            return levels
+    raise RuntimeError(f"The failure odds did not converge in {_MAX_PASSES} passes")
+
+
+def _newton_step(levels: np.ndarray, pool: np.ndarray, derivatives: np.ndarray) -> np.ndarray:
+    count, pools = len(levels), pool.max() + 1
+    slope, curvature, absorbed = np.split(derivatives, [count, 2 * count])
 
     # The Hessian is a diagonal minus `basis @ coupling @ basis.T`, which Woodbury's identity inverts cheaply.
     # The last column stands for the baseline, which absorbs the penalty on a shift of all levels.

@@ -15,7 +15,7 @@ from faultlake.models.recovery_time import RecoveryModel
 from faultlake.plans import models
 from faultlake.plans.common import stored_runs
 from tests import awkward_data
-from tests.builders import failure, run, runs, values, write_dataset
+from tests.builders import failure, frame, run, runs, values, write_dataset
 from tests.comparison import assert_same_rows
 
 CUTOFF = datetime(2025, 3, 10)
@@ -109,6 +109,15 @@ def test_failure_odds_are_the_optimum_beyond_the_coupled_scenarios(spark, awkwar
     assert_optimal_odds(stored_runs(spark, awkward_dir))
 
 
+def test_failure_odds_recover_known_factors_from_trillions_of_runs(spark):
+    fragility, difficulty, size = {1: 0.5, 2: 2.0}, {1: 0.25, 2: 1.0, 3: 4.0}, 10**12
+    odds = {(app, scenario): 0.2 * a * s for app, a in fragility.items() for scenario, s in difficulty.items()}
+    rows = [(*pair, size, round(size * value / (1 + value))) for pair, value in odds.items()]
+    cells = frame(spark, rows, app_id="bigint", scenario_id="bigint", runs="bigint", failures="bigint")
+    factors = [row.odds_factor for row in sorted(failure_odds.odds_from_counts(cells).collect())]
+    assert factors == pytest.approx([*fragility.values(), 0.2, *difficulty.values()], rel=1e-3)
+
+
 def test_there_are_no_failure_odds_without_both_outcomes(spark):
     assert failure_odds.adjusted_failure_odds(runs(spark, run(1), run(2, app_id=2))).collect() == []
 
