@@ -1,4 +1,4 @@
-"""Ways to combine several conditions."""
+"""Ways to combine conditions and to share the values they test."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -20,3 +20,8 @@ def first_true(conditions: Mapping[str, Column]) -> Column:
 def names_of_true(conditions: Mapping[str, Column]) -> Column:
     """The names of all conditions that hold, as an array in the given order."""
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+
+
+def computed_once(value: Column) -> Column:
+    """`value` as a column that later filters read, where Spark would otherwise repeat its expression in each test."""
+    return F.explode(F.array(value))

@@ -45,6 +45,7 @@ def start_date() -> Column:
 
 
 def load_date() -> Column:
+    """The day on which a run was stored; null if that is not known."""
     return F.col("created_at").cast("date")
 
 
@@ -59,6 +60,7 @@ def is_on_time() -> Column:
 
 
 def expected_end() -> Column:
+    """The start plus the duration, which the reported `end_time` need not equal."""
     return plus_millis(F.col("start_time"), F.col("duration_ms"))
 
 

@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DaySummary:
+    """How the fleet did on one refreshed date."""
+
     metric_date: date
     avg_uptime: float
     compliant_apps: int
@@ -27,6 +29,8 @@ class DaySummary:
 
 @dataclass(frozen=True)
 class GoldReport:
+    """A row counts as updated if it existed, even if none of its values changed."""
+
     inserted_rows: int = 0
     updated_rows: int = 0
     days: tuple[DaySummary, ...] = field(default=(), repr=False)

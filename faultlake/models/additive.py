@@ -16,6 +16,8 @@ from faultlake.scratch import materialize
 
 @dataclass(frozen=True)
 class AdditiveModel:
+    """`effects` pairs each factor's column name with its table of levels and their `effect`."""
+
     baseline: float
     effects: tuple[tuple[str, DataFrame], ...]
 

@@ -22,6 +22,7 @@ class RiskModel:
 
     @classmethod
     def fit(cls, runs: DataFrame) -> "RiskModel":
+        """Move each level's log odds from the failure rate that is expected of it to the one that it showed."""
         counters = F.count("*").alias("runs"), F.count_if(is_failed()).alias("failures")
         cells = materialize(_with_hour(runs).groupBy(*_FACTORS).agg(*counters))
         total, failures = F.sum("runs"), F.sum("failures")

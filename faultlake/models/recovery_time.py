@@ -33,6 +33,7 @@ class RecoveryModel:
 
     @classmethod
     def fit(cls, failures: DataFrame) -> "RecoveryModel":
+        """Learn from failed runs, whose duration is their time to recovery."""
         cells = materialize(
             failures.groupBy(*PAIR).agg(F.count("*").alias("failures"), F.sum(F.log("duration_ms")).alias("log_total"))
         )

@@ -32,6 +32,8 @@ def clean_runs(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CleaningCounts:
+    """The three add up to the input; an invalid record is never a duplicate."""
+
     kept_rows: int
     invalid_rows: int
     duplicate_rows: int

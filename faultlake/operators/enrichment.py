@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.json_values import integer_value, object_fields, string_value
+from faultlake.functions.logic import computed_once
 from faultlake.functions.runs import (
     CRITICAL_FAILURE_MINUTES,
     duration_minutes,
@@ -15,6 +16,7 @@ from faultlake.operators.joins import lookup
 
 
 def with_derived_columns(runs: DataFrame, critical_minutes: float = CRITICAL_FAILURE_MINUTES) -> DataFrame:
+    """Add the hour and date of each run's start, its length in minutes, and whether it was a critical failure."""
     return runs.withColumns(
         {
             "test_hour": F.hour("start_time"),
@@ -36,13 +38,14 @@ def with_scenario(runs: DataFrame, scenarios: DataFrame, *columns: str) -> DataF
 
 
 def with_names(runs: DataFrame, applications: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Add `app_name` and `scenario_name`, as silver has them."""
     return with_application(with_scenario(runs, scenarios, "scenario_name"), applications, "app_name")
 
 
 def with_failure_details(runs: DataFrame) -> DataFrame:
     """Add `failure_reason` and `retry_count` from a failed run's metadata; a value of another JSON type gives null."""
     details = object_fields(F.when(is_failed(), F.col("metadata_json")), ["failure_reason", "retry_count"])
-    return runs.withColumn("_details", details).select(
+    return runs.withColumn("_details", computed_once(details)).select(
         *runs.columns,
         string_value(F.col("_details.failure_reason")).alias("failure_reason"),
         integer_value(F.col("_details.retry_count"), "int").alias("retry_count"),

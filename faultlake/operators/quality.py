@@ -10,6 +10,8 @@ from faultlake.functions.runs import STATUSES
 
 @dataclass(frozen=True)
 class Quality:
+    """The verdict is `failed` for an empty input, `warning` if any counter is positive, and otherwise `passed`."""
+
     row_count: int
     null_app_ids: int
     null_status: int

@@ -46,6 +46,7 @@ def unstorable_reason() -> Column:
 
 
 def unloadable_reason() -> Column:
+    """The first reason why a record is invalid or cannot be stored, or null if it can be loaded."""
     return F.coalesce(invalid_reason(), unstorable_reason())
 
 

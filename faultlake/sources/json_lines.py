@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlake.functions.json_values import integer_value, object_fields, string_value, text_value
-from faultlake.functions.logic import any_of, first_true
+from faultlake.functions.logic import any_of, computed_once, first_true
 from faultlake.functions.runs import start_date
 from faultlake.functions.text import is_blank
 from faultlake.functions.times import ALL_DAYS, Days, format_time, on_days
+from faultlake.operators.joins import lookup
 from faultlake.operators.ordering import numbered
 from faultlake.operators.validation import invalid_reason
 from faultlake.schemas import INTEGER_FIELDS, RECORD_FIELDS, REQUIRED_FIELDS, SOURCE_FIELDS, TIME_FIELDS, ddl
 
 VALID = "valid"
 EXPORT_FIELDS = {"test_id": "string", "test_date": "date", **SOURCE_FIELDS, "duration_ms": "int"}
+_NUMBERS_PER_DAY = 10**12
 
 
 def write_landing_folders(lines: DataFrame, folder: str) -> None:
@@ -40,19 +42,22 @@ def read_landing_folders(spark: SparkSession, folder: str, days: Days = ALL_DAYS
 def read_landed_records(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFrame:
     """The landing folders as input for a load. Each day is one upload, and lines arrive by file name and position.
 
-    A corrupt line becomes a record with nothing but its text, in `error_message`, so the quarantine keeps it.
+    A line gets the same `arrival_seq` whichever other days are read with it. A corrupt line becomes a record with
+    nothing but its text, in `error_message`, so the quarantine keeps it.
     """
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = _landing_lines(spark, folder, days).withColumn("place", place)
+    records = parse_lines(_landing_lines(spark, folder, days).withColumn("place", place)).withColumns(
+        {
+            "batch_id": F.unix_date("landing_date").cast("bigint"),
+            "received_at": F.col("landing_date").cast("timestamp_ntz"),
+            "error_message": F.coalesce("error_message", "corrupt_line"),
+        }
+    )
+    ordered = numbered(records.drop("line_text", "corrupt_line"), ["batch_id", "place"], "number")
+    first_numbers = ordered.groupBy("batch_id").agg(F.min("number").alias("first"))
     return (
-        parse_lines(numbered(lines, ["landing_date", "place"], "arrival_seq"))
-        .withColumns(
-            {
-                "batch_id": F.unix_date("landing_date").cast("bigint"),
-                "received_at": F.col("landing_date").cast("timestamp_ntz"),
-                "error_message": F.coalesce("error_message", "corrupt_line"),
-            }
-        )
+        lookup(ordered, first_numbers, ["batch_id"], spread_by="number")
+        .withColumn("arrival_seq", F.col("batch_id") * _NUMBERS_PER_DAY + F.col("number") - F.col("first"))
         .select(*RECORD_FIELDS)
     )
 
@@ -84,7 +89,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def _with_json_fields(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
-    return lines.where(~is_blank(text)).withColumn("_fields", object_fields(text, list(SOURCE_FIELDS)))
+    return lines.where(~is_blank(text)).withColumn("_fields", computed_once(object_fields(text, list(SOURCE_FIELDS))))
 
 
 def _source_fields() -> list[Column]:

@@ -82,6 +82,7 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = '{emptied}')")
 
     def truncate(self) -> None:
+        """Remove all rows. The table keeps its definition and stays readable."""
         self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
     def _write(self, rows: DataFrame, aggregates: dict[str, Column], overwrite: bool) -> dict:

@@ -40,6 +40,7 @@ def disallowed(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
 
 
 def breaks_column_constraint(rows: DataFrame, spec: TableSpec) -> Column:
+    """Whether any of the three column checks objects to a row; never null."""
     return any_of(broken for check in (nulls, misfits, disallowed) for broken in check(rows, spec).values())
 
 

@@ -105,8 +105,10 @@ GOLD = TableSpec(
 QUARANTINE = TableSpec(
     name="quarantined_records",
     fields=plain_fields({**RECORD_FIELDS, "reject_reason": "string"}),
-    key=("received_at", "arrival_seq"),
+    # No field of a rejected record can be trusted to identify it, so only an exact copy counts as the same record.
+    key=tuple(RECORD_FIELDS),
     partitioning=by_day("received_at", "received_date"),
+    null_keys_match=True,
     comment="Records that were turned away, whole and with the first rule they broke",
 )
 

@@ -96,6 +96,7 @@ class TableSpec:
 
     @property
     def layout_columns(self) -> list[str]:
+        """The stored columns that readers do not see."""
         return [name for name in self.stored_types if name not in self.columns]
 
     @property

@@ -30,6 +30,7 @@ class ConstraintViolation(ValueError):
 
 
 def refuse_if_any(table: Table, counts: Mapping[str, int]) -> None:
+    """Raise `ConstraintViolation` if any of the named problems occurs."""
     problems = {problem: count for problem, count in counts.items() if count}
     if problems:
         raise ConstraintViolation(table, problems)

@@ -67,8 +67,8 @@ def test_top_reports_do_not_sort_everything(spark, small_dir, explained, query):
 
 
 @pytest.mark.parametrize("query", [exchange.ingest_json_files, failures.failure_metadata, audits.json_field_drift])
-def test_json_is_parsed_once_and_in_the_jvm(spark, small_dir, explained, query):
-    plan = explained(query(spark, small_dir))
+def test_json_is_parsed_in_the_jvm_and_once_even_under_a_filter(spark, small_dir, explained, query):
+    plan = explained(query(spark, small_dir).dropna(how="all"))
     assert plan.count("from_json(") == 1
     assert "Python" not in plan
 
