@@ -5,14 +5,15 @@ it. Bursts are chained from the slots. A late failure can lengthen or merge burs
 application's slots again from the earliest burst that it can reach.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultlake.functions.runs import PAIR, is_failed, start_date
-from faultlake.functions.times import DateRange, on_days, shifted
+from faultlake.functions.times import DateRange, calendar_day, on_days, shifted
+from faultlake.operators.joins import lookup
 from faultlake.operators.sessions import time_slots, with_chain_start
 from faultlake.scratch import cached
 from faultlake.streaming.runner import each_batch
@@ -62,26 +63,41 @@ def track_failure_bursts(runs: DataFrame, store: Namespace, gap: timedelta = tim
 
 
 def _chain_again(changed: DataFrame, slots: Table, bursts: Table, gap: timedelta) -> None:
-    earliest = changed.agg(F.min("first_start")).first()[0]
+    earliest = changed.agg(F.min("test_date")).first()[0]
     if earliest is None:
         return
-    within_reach = DateRange(first=shifted(earliest.date(), -gap.days - 1))
-    recent = bursts.scan().where(on_days(F.col("last_date"), within_reach))
+    horizon = shifted(earliest, -gap.days - 1)
+    recent = bursts.scan().where(on_days(F.col("last_date"), DateRange(first=horizon)))
+    is_redone = F.coalesce(F.col("first_start") >= F.col("since"), F.lit(False))
+    with cached(_redo_since(changed, recent, gap)) as redo:
+        fresh = _bursts(_slots_of(redo, slots, horizon).where(is_redone), gap)
+        untouched = recent.join(redo, "app_id", "left").where(~is_redone)
+        bursts.replace(fresh.unionByName(untouched.select(*fresh.columns)), bursts.partitions_of(recent))
+
+
+def _redo_since(changed: DataFrame, bursts: DataFrame, gap: timedelta) -> DataFrame:
+    """For each changed application, the start of its first changed slot or of the burst that this slot can join."""
     first_start, since = F.col("first_start"), F.col("since")
     reachable = F.col("last_start") >= since - F.lit(gap)
-    redo = (
+    return (
         changed.groupBy("app_id")
         .agg(F.min(first_start).alias("since"))
-        .join(recent, "app_id", "left")
+        .join(bursts, "app_id", "left")
         .groupBy("app_id")
         .agg(F.min(F.least(since, F.when(reachable, first_start))).alias("since"))
     )
-    with cached(redo):
-        days = DateRange(first=redo.agg(F.min(since)).first()[0].date())
-        stored_slots = slots.scan().where(on_days(F.col("test_date"), days))
-        fresh = _bursts(stored_slots.join(redo, "app_id").where(first_start >= since), gap)
-        untouched = recent.join(redo, "app_id", "left").where(since.isNull() | (first_start < since))
-        bursts.replace(fresh.unionByName(untouched.select(*fresh.columns)), bursts.partitions_of(recent))
+
+
+def _slots_of(redo: DataFrame, slots: Table, horizon: date) -> DataFrame:
+    """The changed applications' slots. Days before the horizon are searched only for the few bursts that began then."""
+    day = F.col("test_date")
+    recent = slots.scan().where(on_days(day, DateRange(first=horizon))).join(redo, "app_id")
+    long_running = redo.where(F.to_date("since") < calendar_day(horizon))
+    oldest = long_running.agg(F.min("since")).first()[0]
+    if oldest is None:
+        return recent
+    older = slots.scan().where(on_days(day, DateRange(oldest.date(), shifted(horizon, -1))))
+    return recent.unionByName(lookup(older, long_running, ["app_id"], "inner", spread_by="slot"))
 
 
 def _bursts(slots: DataFrame, gap: timedelta) -> DataFrame:

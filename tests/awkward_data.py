@@ -43,8 +43,8 @@ _BROKEN_LINES = ["", "  \t", "[1, 2]", "null", "restarting", '{"test_id": "a', "
 _MISTYPED = [{"app_id": "7"}, {"app_id": 7.0}, {"scenario_id": True}, {"status": 5}, {"tags": ["a"]}, {"Status": {}}]
 
 
-def tables() -> dict[str, list[dict]]:
-    chance = random.Random(7)
+def tables(seed: int = 7) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
     incoming = _records(chance)
     return {
         "bronze_runs": [_run(chance, number) for number in chance.sample(range(700), 700)],

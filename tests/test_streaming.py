@@ -146,6 +146,13 @@ def test_a_late_failure_merges_bursts_across_midnight(spark, store, deliver):
     assert bursts_after(failure(6, "2025-03-02 01:00:00.000001")) == [(1, 1), (4, 2)]
 
 
+def test_a_burst_that_has_lasted_for_days_goes_on(spark, store, deliver):
+    steady = [failure(step, NOON + step * timedelta(minutes=30)) for step in range(200)]
+    for delivery in ([failure(999, NOON - timedelta(hours=1)), *steady[:-1]], steady[-1:]):
+        deliver(lambda stream: bursts.track_failure_bursts(stream, store), runs(spark, *delivery))
+    assert values(store.table(bursts.FAILURE_BURSTS).read(), "failed_runs") == [1, 200]
+
+
 def test_a_late_pass_clears_only_the_failures_before_it(spark, store, deliver):
     def board_after(*rows):
         deliver(lambda stream: open_failures.track_open_failures(stream, store), runs(spark, *rows))
