@@ -7,11 +7,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlake.analytics import reports
 from faultlake.functions.times import ALL_DAYS, DateRange
 from faultlake.jobs import daily, maintenance
-from faultlake.jobs.dimensions import add_new_members
-from faultlake.operators.metrics import fleet_summary
+from faultlake.jobs.dimensions import add_new_members, update_members
+from faultlake.named_reports import REPORTS
 from faultlake.schemas import RECORD_FIELDS, ddl
 from faultlake.session import build_session
 from faultlake.sources import json_lines
@@ -21,21 +20,6 @@ from faultlake.streaming.ingest import load_incrementally
 from faultlake.streaming.runner import drain, landing_stream
 from faultlake.tables.lakehouse import Lakehouse
 
-REPORTS: dict[str, Callable[[Lakehouse, date], DataFrame]] = {
-    "app-uptime": lambda lake, _: reports.app_uptime_report(lake.gold.read(), lake.applications.read()),
-    "rto-compliance": lambda lake, _: reports.rto_compliance_summary(lake.gold.read(), lake.applications.read()),
-    "scenarios": lambda lake, _: reports.scenario_report(lake.bronze.read(), lake.scenarios.read()),
-    "weekly-trend": lambda lake, today: reports.weekly_trend(lake.gold.read(), today),
-    "uptime-series": lambda lake, _: reports.uptime_series(lake.gold.read()),
-    "recent-compliance": lambda lake, today: reports.recent_compliance(lake.gold.read(), today),
-    "mttr": lambda lake, _: reports.mttr_by_app(lake.gold.read()),
-    "recent-failures": lambda lake, _: reports.recent_failures(lake.silver.read()),
-    "latest-metrics": lambda lake, _: reports.latest_metrics(lake.gold.read()),
-    "fleet": lambda lake, _: fleet_summary(lake.gold.read()),
-    "tables": lambda lake, _: maintenance.describe_tables(lake),
-    "layer-balance": lambda lake, _: maintenance.layer_balance(lake),
-}
-
 
 def _init(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Create the tables that are missing."""
@@ -45,8 +29,12 @@ def _init(lake: Lakehouse, options: argparse.Namespace) -> None:
 
 
 def _seed(lake: Lakehouse, options: argparse.Namespace) -> None:
-    """Add the new names of a Parquet feed to a dimension."""
-    add_new_members(lake.roles[options.dimension], lake.spark.read.parquet(options.feed), options.now)
+    """Add the new names of a Parquet feed to a dimension, and optionally update columns of the known ones."""
+    dimension, feed = lake.roles[options.dimension], lake.spark.read.parquet(options.feed)
+    if options.update:
+        update_members(dimension, feed, dimension.spec.key, options.update, options.now)
+    else:
+        add_new_members(dimension, feed, options.now)
 
 
 def _generate(lake: Lakehouse, options: argparse.Namespace) -> None:
@@ -88,7 +76,7 @@ def _catch_up(lake: Lakehouse, options: argparse.Namespace) -> None:
 
 
 def _report(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
-    """Show a standard report."""
+    """Show a report."""
     return REPORTS[options.name](lake, options.now.date())
 
 
@@ -130,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     seed = command(_seed)
     seed.add_argument("dimension", choices=["applications", "scenarios"])
     seed.add_argument("feed")
+    seed.add_argument("--update", nargs="+", metavar="COLUMN", help="upsert these columns and ignore the others")
 
     generate = command(_generate, "folder")
     generate.add_argument("--days", type=int, default=1)

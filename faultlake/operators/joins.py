@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from faultlake.scratch import materialize
 from faultlake.session import broadcast_threshold, shuffle_partitions
@@ -25,9 +25,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table of plain columns, measured uncompressed, is within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether a table, measured uncompressed, is within `spark.sql.autoBroadcastJoinThreshold`.
+
+    Nested columns are not measured, so a table that has one never is.
+    """
     limit = broadcast_threshold(table.sparkSession)
-    if limit <= 0:
+    if limit <= 0 or not all(isinstance(field.dataType, AtomicType) for field in table.schema):
         return False
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns))
     for field in table.schema:

@@ -3,7 +3,8 @@ import json
 import pytest
 
 from faultlake import cli
-from tests.builders import record, table
+from faultlake.schemas import SOURCE_FIELDS
+from tests.builders import record, records, table
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,13 @@ def test_repeated_jobs_add_no_runs(loaded, capsys):
     assert " 100|" in capsys.readouterr().out
 
 
+def test_files_with_only_the_source_fields_can_be_loaded(spark, tmp_path, capsys):
+    records(spark, record(1), record(2)).select(*SOURCE_FIELDS).write.parquet(str(tmp_path / "upload"))
+    call(tmp_path, "load", tmp_path / "upload")
+    call(tmp_path, "sql", "SELECT total_tests FROM gold_metrics")
+    assert " 2|" in capsys.readouterr().out
+
+
 def test_json_files_are_loaded_exported_and_reset(spark, tmp_path, capsys):
     table(spark, "application_feed", [(1, "checkout", 5)]).write.parquet(str(tmp_path / "feed"))
     day = tmp_path / "json/landing_date=2025-03-02"
@@ -46,6 +54,11 @@ def test_json_files_are_loaded_exported_and_reset(spark, tmp_path, capsys):
     (day / "runs.json").write_text(json.dumps(record(1), default=str))
 
     call(tmp_path, "seed", "applications", tmp_path / "feed")
+    table(spark, "application_feed", [(2, "checkout", 77)]).write.parquet(str(tmp_path / "changes"))
+    call(tmp_path, "seed", "applications", tmp_path / "changes", "--update", "rto_requirement_minutes")
+    call(tmp_path, "sql", "SELECT rto_requirement_minutes FROM applications")
+    assert " 77|" in capsys.readouterr().out
+
     call(tmp_path, "load-json", tmp_path / "json", "--day", "2025-03-02")
     call(tmp_path, "sql", "SELECT app_name FROM silver_runs")
     assert "checkout" in capsys.readouterr().out

@@ -42,6 +42,10 @@ def test_broadcast_size_is_measured_in_uncompressed_bytes(spark, threshold, fits
         assert joins.fits_broadcast(table) is fits
 
 
+def test_a_table_with_a_nested_column_is_not_broadcast(spark):
+    assert not joins.fits_broadcast(spark.range(1).select(F.array("id")))
+
+
 def test_null_safe_join_matches_null_with_null(spark):
     left = frame(spark, [(None, "a"), (1, "b")], key="int", left="string")
     right = frame(spark, [(None, "c"), (2, "d")], key="int", right="string")

@@ -12,7 +12,7 @@ from faultlake.sources.dataset import read_table
 from faultlake.streaming import bursts, ingest, monitors, open_failures, retests
 from faultlake.streaming.runner import drain, each_batch, landing_stream, split_in_order
 from faultlake.tables.catalog import Table
-from tests.builders import NOON, failure, record, records, run, runs, uuid, values
+from tests.builders import LATER_LOAD_TIME, NOON, failure, record, records, run, runs, uuid, values
 from tests.comparison import assert_matches_sql
 
 
@@ -111,6 +111,14 @@ def test_lines_that_are_delivered_again_are_routed_once(spark, awkward_dir, stor
     assert store.table(ingest.VALID_LINES).read().where("start_time IS NULL OR app_id IS NULL").isEmpty()
 
 
+def test_a_monitor_can_follow_the_bronze_table(spark, lake, tmp_path):
+    for rows, expected in (([failure(1)], [1]), ([run(2, created_at=LATER_LOAD_TIME)], [])):
+        lake.bronze.append(runs(spark, *rows))
+        stream = spark.readStream.table(lake.bronze.name)
+        drain(open_failures.track_open_failures(stream, lake), str(tmp_path / "checkpoint"))
+        assert values(lake.table(open_failures.OPEN_FAILURES).read(), "open_failures") == expected
+
+
 def test_a_backlog_can_be_worked_off_in_pieces(spark, tmp_path):
     landing, sizes = str(tmp_path / "landing"), []
     spark.range(6, numPartitions=3).write.parquet(landing)
