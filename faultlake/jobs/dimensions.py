@@ -46,12 +46,17 @@ def latest_submissions(dimension: Table, feed: DataFrame, keys: Sequence[str], c
     return keep_last(_accepted(dimension, feed.select("feed_seq", *keys, *columns)), keys, "feed_seq")
 
 
+def refused_rows(dimension: Table, feed: DataFrame) -> DataFrame:
+    """The feed rows that the dimension cannot take, each once, to hand back to whoever submitted them."""
+    return feed.where(breaks_column_constraint(feed, dimension.spec)).distinct()
+
+
 def _accepted(dimension: Table, feed: DataFrame) -> DataFrame:
     return feed.where(~breaks_column_constraint(feed, dimension.spec))
 
 
 def _report(dimension: Table, feed: DataFrame, inserted: int, updated: int) -> FeedReport:
-    refused = feed.where(breaks_column_constraint(feed, dimension.spec)).select("feed_seq").distinct().count()
+    refused = refused_rows(dimension, feed).count()
     report = FeedReport(dimension.spec.name, inserted, updated, refused)
     log.log(logging.WARNING if refused else logging.INFO, "%s", report)
     return report

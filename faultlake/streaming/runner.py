@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from faultlake.scratch import new_folder
-from faultlake.session import session_settings
+from faultlake.session import STATE_ON_DISK, session_settings
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
@@ -56,4 +56,5 @@ def replay(spark: SparkSession, deliveries: Iterable[DataFrame], job: StreamJob)
     folder = new_folder(spark, "replay")
     for delivery in deliveries:
         delivery.write.mode("append").parquet(f"{folder}/landing")
-        drain(job(landing_stream(spark, f"{folder}/landing", delivery.schema)), f"{folder}/checkpoint")
+        with session_settings(spark, STATE_ON_DISK):
+            drain(job(landing_stream(spark, f"{folder}/landing", delivery.schema)), f"{folder}/checkpoint")

@@ -14,16 +14,15 @@ _ZONE = "America/New_York"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "faultlake-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone={_ZONE} -Dderby.stream.error.file={scratch}/derby.log",
+            "spark.driver.extraJavaOptions": f"-Duser.timezone={_ZONE}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": _ZONE,
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
