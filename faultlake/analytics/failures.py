@@ -138,8 +138,7 @@ def frequent_errors(runs: DataFrame, min_share: float = 0.01) -> DataFrame:
     message = F.col("error_message")
     messages = runs.where(is_failed() & message.isNotNull()).withColumn("key", F.xxhash64(message))
     candidates = messages.freqItems(["key"], support=min_share / 2).first()[0]
-    is_candidate = F.expr(f"key IN ({', '.join(f'{key}L' for key in candidates) or 'NULL'})")
-    counts = messages.groupBy(F.when(is_candidate, message).alias("error_message")).count()
+    counts = messages.groupBy(F.when(F.col("key").isin(candidates), message).alias("error_message")).count()
     # One row per candidate and one for all other messages, so at most 2 / min_share + 1.
     summary = counts.agg(
         F.collect_list(F.struct("error_message", F.col("count").alias("estimated_count"))).alias("candidates"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UUID = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
+_WORD = r"(?<![\p{L}\p{M}\d])[\p{L}\p{M}]++(?!\d)"
 
 
 def is_uuid(text: Column) -> Column:
@@ -29,8 +30,8 @@ def message_pattern(message: Column) -> Column:
 
 
 def distinct_words(text: Column) -> Column:
-    """The different runs of letters in the whole text, in lower case and in any script."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0))
+    """The different words of the whole text, in lower case and in any script. Anything with a digit is no word."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0))
 
 
 def wording(message: Column) -> Column:

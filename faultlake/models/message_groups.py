@@ -20,7 +20,8 @@ from faultlake.scratch import materialize
 
 _SCENARIO_BINS = 64
 _WORD_BINS = 192
-_WORD_WEIGHT = 0.5
+# The scenarios of a rare wording are mostly chance. They count half as much as its words at this many failures.
+_HALF_TRUST = 20
 # With enough failures any two real messages differ measurably, so a cluster counts as at most this many.
 _EVIDENCE_CAP = 200
 # Dirichlet prior per scenario bin; a value below 1 expects each fault to come from a few scenarios.
@@ -80,9 +81,10 @@ def _with_features(wordings: DataFrame) -> DataFrame:
         "scenarios": F.transform(_bins(_SCENARIO_BINS), lambda at: F.coalesce(failures[at], F.lit(0))),
         "words": F.transform(_bins(_WORD_BINS), lambda at: F.array_contains("word_bins", at).cast("bigint")),
     }
+    total = F.col("failure_count")
     features = F.concat(
-        F.transform("scenarios", lambda count: F.sqrt(count / F.col("failure_count"))),
-        F.transform("words", lambda count: F.sqrt(count / F.size("word_bins")) * _WORD_WEIGHT),
+        F.transform("scenarios", lambda count: F.sqrt(count / total) * total / (total + _HALF_TRUST)),
+        F.transform("words", lambda count: F.sqrt(count / F.size("word_bins"))),
     )
     binned = wordings.withColumn("word_bins", word_bins).withColumns(counts)
     return binned.withColumn("features", array_to_vector(features))

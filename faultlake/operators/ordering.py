@@ -33,6 +33,7 @@ def numbered(rows: DataFrame, order: Sequence[str | Column], name: str, start: i
     for index, first_place, size in slices:
         shifts[index] = start - first_place
         start += size
+    # As text, thousands of slices make one literal and not one each.
     shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), F.col(_SLICE))
     return ordered.select((F.col(PLACE) + shift).alias(name), *rows.columns)
 

@@ -139,10 +139,16 @@ def test_identical_applications_share_one_cluster(spark):
     assert values(app_profiles.application_clusters(given), "cluster_id") == [0, 0, 0]
 
 
-def test_message_groups_agree_with_the_recorded_reasons_they_never_saw(spark, medium_dir):
-    labelled = failures_with_reasons(stored_runs(spark, medium_dir)).dropna(subset="recorded_reason")
+@pytest.mark.parametrize(
+    "suffix",
+    ["''", "' request ' || md5(test_id)", "' ' || translate(md5(test_id), '0123456789', 'ghijklmnop')"],
+    ids=["as sent", "with a request id", "with a word of its own"],
+)
+def test_message_groups_agree_with_the_recorded_reasons_they_never_saw(spark, medium_dir, suffix):
+    given = stored_runs(spark, medium_dir).withColumn("error_message", F.concat("error_message", F.expr(suffix)))
+    labelled = failures_with_reasons(given).dropna(subset="recorded_reason")
     grouped = labelled.withColumn("wording", wording(F.col("error_message"))).join(
-        models.error_message_groups(spark, medium_dir), "wording"
+        message_groups.error_message_groups(given.drop("metadata_json")), "wording"
     )
     reasons = defaultdict(Counter)
     for group, reason in values(grouped, "group_id", "recorded_reason"):

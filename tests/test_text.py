@@ -21,5 +21,5 @@ def test_patterns_fold_numbers_case_and_spacing_but_keep_accents(spark):
     assert evaluate(spark, text.message_pattern, messages) == ["réplique #.# late", "a" * 30_000 + " #"]
 
 
-def test_words_come_from_any_script(spark):
-    assert evaluate(spark, text.distinct_words, ["Für für_9 応答なし: ⚠", ""]) == [["für", "応答なし"], []]
+def test_words_come_from_any_script_and_ids_are_none(spark):
+    assert evaluate(spark, text.distinct_words, ["Für für_9 ab12ef 応答なし: ⚠", ""]) == [["für", "応答なし"], []]
