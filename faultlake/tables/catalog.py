@@ -12,7 +12,7 @@ from faultlake.operators.joins import fits_broadcast
 from faultlake.schemas import ddl
 from faultlake.session import session_settings
 from faultlake.tables import folders
-from faultlake.tables.spec import TableSpec
+from faultlake.tables.spec import WHOLE_TABLE, TableSpec
 
 # A small write spends its time opening files, so it should be spread over all cores however few bytes it has.
 _WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
@@ -57,7 +57,7 @@ class Table:
 
     def has_partitions(self) -> bool:
         """False for a table that was never written to. The catalog knows this without running a job."""
-        return bool(self.spark.sql(f"SHOW PARTITIONS {self.name}").take(1))
+        return bool(self._partition_names())
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions in which `rows` belong."""
@@ -72,19 +72,28 @@ class Table:
 
         Measure dates as text: observed dates pass through Java's old calendar, which moves some early ones.
         """
-        return self._write(rows, aggregates, overwrite=False)
+        return self._write(self._placed(rows), aggregates, overwrite=False)
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
         """Make `rows` the whole content of `partitions`. They may be computed from the table itself."""
-        column = self.spec.partitioning.column
-        written = self._write(rows, {"names": F.collect_set(F.col(column).cast("string"))}, overwrite=True)["names"]
-        for emptied in {str(value) for value in partitions if value is not None} - set(written):
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = '{emptied}')")
+        self._swap(self._placed(rows), partitions)
 
     def truncate(self) -> None:
         """Remove all rows. The table keeps its definition and stays readable."""
         self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
+    def _partition_names(self) -> list[str]:
+        return [row.partition.split("=")[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.spec.partitioning.column, self.spec.partitioning.value())
+
+    def _swap(self, rows: DataFrame, partitions: Collection) -> None:
+        column = self.spec.partitioning.column
+        written = self._write(rows, {"names": F.collect_set(F.col(column).cast("string"))}, overwrite=True)["names"]
+        for emptied in {str(value) for value in partitions if value is not None} - set(written):
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = '{emptied}')")
+
     def _write(self, rows: DataFrame, aggregates: dict[str, Column], overwrite: bool) -> dict:
         # Observed after the last shuffle, each row counts once even if tasks are retried.
         observation = Observation()
@@ -100,14 +109,33 @@ class Table:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The stored columns, shuffled so that small partitions get few files and large ones get many writers."""
         spec, partitioning = self.spec, self.spec.partitioning
-        typed = rows.withColumn(partitioning.column, partitioning.value()).selectExpr(
-            *(f"CAST(`{name}` AS {data_type})" for name, data_type in spec.stored_types.items())
-        )
+        typed = rows.selectExpr(*(f"CAST(`{name}` AS {data_type})" for name, data_type in spec.stored_types.items()))
         if spec.buckets:
             return typed.repartition(spec.buckets, *spec.bucket_columns)
         return typed.hint("rebalance", *([partitioning.column] if partitioning.sources else spec.key))
 
 
+class VersionedTable(Table):
+    """A table without a natural partitioning, which is replaced as a whole.
+
+    A replacement is written as the next version, a partition that appears by a single rename, and only then is the
+    earlier version dropped. Readers take the newest, so a write that dies at any point leaves a whole table.
+    """
+
+    def scan(self, partitions: Collection | None = None) -> DataFrame:
+        # Later versions are let in so that a DataFrame which outlives this one does not quietly become empty.
+        return super().scan().where(F.col(WHOLE_TABLE.column) >= self._version())
+
+    def replace(self, rows: DataFrame, partitions: Collection = ()) -> None:
+        self._swap(rows.withColumn(WHOLE_TABLE.column, F.lit(self._version() + 1)), self._partition_names())
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(WHOLE_TABLE.column, F.lit(self._version()))
+
+    def _version(self) -> int:
+        return max(map(int, self._partition_names()), default=0)
+
+
 class Namespace:
     """A catalog database whose tables live in folders under `location`. It is created if it is missing."""
 
@@ -139,7 +167,7 @@ class Namespace:
         # lets a new catalog take over the files of an earlier one.
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": folder})
         self.spark.catalog.recoverPartitions(name)
-        return Table(self.spark, name, spec)
+        return (VersionedTable if spec.partitioning is WHOLE_TABLE else Table)(self.spark, name, spec)
 
     def _settled_buckets(self, folder: str, wanted: int) -> int:
         """The bucket count that the table was first made with. It is kept with the files, which outlive catalogs."""

@@ -59,9 +59,8 @@ def by_hash(sources: tuple[str, ...], shards: int) -> Partitioning:
     return Partitioning("shard", "int", sources, lambda: F.pmod(F.xxhash64(*sources), F.lit(shards)).cast("int"))
 
 
-# A single partition of any number of files. Unlike an unpartitioned table, it is replaced only after the new files are
-# complete, so a write that fails leaves the earlier rows readable.
-WHOLE_TABLE = Partitioning("shard", "int", (), lambda: F.lit(0))
+# All rows in one partition of any number of files. The table itself numbers its versions.
+WHOLE_TABLE = Partitioning("version", "int", (), lambda: F.lit(0))
 
 
 @dataclass(frozen=True)

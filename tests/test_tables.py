@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from faultlake.operators.metrics import gold_rows
 from faultlake.session import session_settings
 from faultlake.tables import constraints
-from faultlake.tables.catalog import Namespace
+from faultlake.tables.catalog import Namespace, Table
 from faultlake.tables.definitions import APPLICATIONS, BRONZE, bronze_for
 from faultlake.tables.lakehouse import Lakehouse
 from faultlake.tables.spec import TableSpec, by_day, plain_fields
@@ -133,10 +133,35 @@ def test_a_write_that_fails_leaves_the_earlier_table_readable(lake):
     before = sorted(lake.applications.read().collect())
     failing = F.when(F.col("app_id") == 2, F.raise_error("the disk is gone")).otherwise("changed")
     with pytest.raises((PySparkException, Py4JJavaError), match="the disk is gone"):
-        lake.applications.replace(lake.applications.read().withColumn("owner_team", failing), [0])
+        lake.applications.replace(lake.applications.read().withColumn("owner_team", failing))
     assert sorted(lake.applications.read().collect()) == before
 
 
+def test_a_replacement_that_dies_before_it_tidies_up_shows_one_whole_version(spark, lake, tmp_path, monkeypatch):
+    earlier_files, write = data_files(tmp_path), Table._write
+
+    def write_then_crash(*arguments, **options):
+        write(*arguments, **options)
+        raise RuntimeError("the process is killed")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(Table, "_write", write_then_crash)
+        upsert(lake.applications, members(spark, ("search", 1)))
+    assert earlier_files < data_files(tmp_path)
+
+    applications = Lakehouse(spark, lake.location, f"{lake.name}_again").applications
+    assert values(applications.read(), "app_id", "rto_requirement_minutes") == [(1, 2), (2, 1)]
+    insert(applications, members(spark, ("mail", 3)))
+    upsert(applications, members(spark, ("mail", 4)))
+    assert values(spark.table(applications.name), "app_id", "rto_requirement_minutes") == [(1, 2), (2, 1), (3, 4)]
+
+
+def test_a_dimension_that_was_read_before_an_update_stays_usable(spark, lake):
+    held = lake.applications.read()
+    upsert(lake.applications, members(spark, ("search", 1)))
+    assert values(held, "app_id", "rto_requirement_minutes") == [(1, 2), (2, 1)]
+
+
 def test_a_query_result_can_be_written_to_a_table(spark, lake):
     lake.bronze.append(runs(spark, run(1), run(2, app_id=2)))
     chosen = lake.sql("SELECT * FROM bronze_runs WHERE app_id = :app", {"app": 2})
