@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import secrets
 from collections.abc import Collection
 from dataclasses import replace
 
@@ -14,8 +15,14 @@ from faultlake.session import session_settings
 from faultlake.tables import folders
 from faultlake.tables.spec import WHOLE_TABLE, TableSpec
 
-# A small write spends its time opening files, so it should be spread over all cores however few bytes it has.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+
+def _write_settings() -> dict[str, str]:
+    return {
+        # A small write spends its time opening files, so it should be spread over all cores however few bytes it has.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+        # By default all writes stage their files in one folder, and each commits whatever a killed one left there.
+        "mapreduce.job.application.attempt.id": str(secrets.randbits(31)),
+    }
 
 
 class Table:
@@ -99,7 +106,7 @@ class Table:
         observation = Observation()
         measured = self._arranged(rows).observe(observation, *(value.alias(name) for name, value in aggregates.items()))
         ordered = measured.sortWithinPartitions(self.spec.partitioning.column, *self.spec.sort_by)
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with session_settings(rows.sparkSession, _write_settings()):
             ordered.write.insertInto(self.name, overwrite=overwrite)
         if rows.sparkSession is not self.spark:
             # A stream writes through a session of its own, which leaves this session's file listing stale.

@@ -1,4 +1,5 @@
 import re
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -137,6 +138,15 @@ def test_a_write_that_fails_leaves_the_earlier_table_readable(lake):
     assert sorted(lake.applications.read().collect()) == before
 
 
+def test_files_that_a_killed_write_left_behind_never_join_the_table(spark, filled, tmp_path):
+    # This is where a task's output waits until its whole job commits.
+    folder = tmp_path / "store/readings"
+    waiting = folder / "_temporary/0/task_202503020100_0001_m_000000"
+    shutil.copytree(folder / f"day={FIRST}", waiting / f"day={SECOND}")
+    filled.append(readings(spark, ("z", SECOND, 0, 0)))
+    assert values(filled.read(), "name") == ["a", "a", "b", "z"]
+
+
 def test_a_replacement_that_dies_before_it_tidies_up_shows_one_whole_version(spark, lake, tmp_path, monkeypatch):
     earlier_files, write = data_files(tmp_path), Table._write
 
