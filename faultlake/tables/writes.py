@@ -161,18 +161,25 @@ def _join(table: Table, left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def _with_defaults(table: Table, rows: DataFrame, loaded_at: datetime | None, id_order: Sequence[str]) -> DataFrame:
-    load_time = wall_clock(loaded_at or datetime.now())
     defaults = {}
     for field in table.spec.fields:
-        if field.name in rows.columns:
-            continue
         if field.default is Generated.NEXT_ID:
-            highest = table.scan().agg(F.max(field.name)).first()[0] or 0
-            rows = numbered(rows, id_order or table.spec.key, field.name, start=highest + 1)
+            rows = _with_ids(table, rows, field.name, id_order or table.spec.key)
+        elif field.name in rows.columns:
+            continue
         elif field.default is Generated.LOAD_TIME:
-            defaults[field.name] = load_time
+            defaults[field.name] = wall_clock(loaded_at or datetime.now())
         elif field.required:
             raise ValueError(f"New rows of {table.spec.name} need the column {field.name}")
         else:
             defaults[field.name] = F.lit(field.default).cast(field.data_type)
     return rows.withColumns(defaults)
+
+
+def _with_ids(table: Table, rows: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
+    """Number new rows on from the highest stored id. Ids that they bring themselves must be free."""
+    if column in rows.columns:
+        refuse_if_any(table, {f"taken {column}": constraints.unique_violations(rows, table.scan(), [column]).count()})
+        return rows
+    highest = table.scan().agg(F.max(column)).first()[0] or 0
+    return numbered(rows, order, column, start=highest + 1)

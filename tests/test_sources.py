@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from faultlake.jobs.daily import import_history
 from faultlake.operators.cleaning import clean_runs
 from faultlake.operators.enrichment import with_failure_details
 from faultlake.operators.validation import unloadable_reason
@@ -13,6 +14,7 @@ from faultlake.sources import jdbc, json_lines
 from faultlake.sources.records import read_records, read_upload
 from faultlake.sources.sql import run_query
 from faultlake.sources.synthetic import STARTER_SCENARIOS, synthetic_records
+from faultlake.tables.writes import insert
 from tests.builders import NOON, applications, failure, record, records, run, runs, scenarios, table, uuid, values
 
 DAY = date(2025, 3, 17)
@@ -97,6 +99,20 @@ def test_a_database_table_is_replaced_and_read_in_parallel(spark):
     assert read.select(F.spark_partition_id()).distinct().count() == database.connections
 
 
+def test_history_can_be_moved_in_from_a_database(spark, lake):
+    database = jdbc.Database.embedded(spark)
+    history = runs(spark, run(1), run(2, "2020-01-01 00:00:00"), failure(3, "2025-03-02 23:59:59.999999", app_id=7))
+    native_times = {name: F.col(name).cast("timestamp") for name in ("start_time", "end_time", "created_at")}
+    history.withColumns(native_times).write.jdbc(database.url, "my_runs")
+    table(spark, "applications", [(7, "mail", 5)]).write.jdbc(database.url, "my_applications")
+
+    insert(lake.applications, jdbc.read_query(spark, database, "SELECT * FROM my_applications"))
+    in_parallel = jdbc.read_in_ranges(spark, database, "my_runs", "start_time", datetime(2025, 3, 1), datetime.now())
+    import_history(lake, in_parallel, NOON)
+    assert sorted(lake.bronze.read().collect()) == sorted(history.collect())
+    assert values(lake.silver.read(), "app_name") == ["checkout", "checkout", "mail"]
+
+
 def test_a_database_write_is_repeated_if_the_table_holds_too_many_rows(spark, monkeypatch):
     counts = iter([2, 1])
     monkeypatch.setattr(jdbc, "_count", lambda *_: next(counts))

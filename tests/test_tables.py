@@ -114,6 +114,11 @@ def test_a_strict_insert_is_all_or_nothing(spark, lake, changes, problem):
     assert lake.bronze.read().count() == 1
 
 
+def test_gold_refuses_a_count_that_it_cannot_hold(spark, lake):
+    with pytest.raises(ConstraintViolation, match="column constraint"):
+        upsert(lake.gold, gold_rows(runs(spark, run(1))).withColumn("total_tests", F.lit(2**31)))
+
+
 def test_omitted_columns_get_defaults_and_supplied_nulls_stay(spark, store):
     table = store.table(APPLICATIONS)
     insert(table, members(spark, ("b", 1), ("a", 1)), loaded_at=LOAD_TIME)
@@ -125,6 +130,12 @@ def test_omitted_columns_get_defaults_and_supplied_nulls_stay(spark, store):
     ]
 
 
+@pytest.mark.parametrize("write", [insert, insert_absent, upsert])
+def test_a_new_row_cannot_bring_an_id_that_is_taken(spark, lake, write):
+    with pytest.raises(ConstraintViolation, match="taken app_id: 1"):
+        write(lake.applications, members(spark, ("mail", 1)).withColumn("app_id", F.lit(2)))
+
+
 def test_a_required_column_without_a_default_cannot_be_omitted(spark, store):
     with pytest.raises(ValueError, match="rto_requirement_minutes"):
         insert(store.table(APPLICATIONS), members(spark, ("a", 1)).select("app_name"))
