@@ -11,6 +11,8 @@ from faultlake.session import broadcast_threshold, shuffle_partitions
 
 _BYTES_PER_FIELD = 16
 _HOT_KEY_SAMPLE = 0.01
+# Pieces land in partitions at random, so it takes many small ones to fill the partitions evenly.
+_PIECES_PER_PARTITION = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, spread_by: str) -> DataFrame:
@@ -66,11 +68,11 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would fill over a quarter of a shuffle partition, so at most four for each partition."""
-    shares = 4 * shuffle_partitions(rows.sparkSession)
-    sample = rows.select(*keys).sample(_HOT_KEY_SAMPLE, seed=0)
+    """The keys with more rows than one piece holds. There are fewer of them than pieces, whatever the data."""
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sample = rows.select(*keys).sample(fraction=_HOT_KEY_SAMPLE, seed=1)
     sizes = materialize(sample.groupBy(_key_hash(keys).alias("_key_hash")).count())
-    ways = F.ceil(F.col("count") * shares / sizes.agg(F.sum("count")).scalar())
+    ways = F.ceil(F.col("count") * pieces / sizes.agg(F.sum("count")).scalar())
     return sizes.select("_key_hash", ways.alias("_ways")).where(F.col("_ways") > 1)
 
 
