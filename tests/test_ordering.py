@@ -54,7 +54,7 @@ def test_look_back_equals_a_plain_window(rows, as_if_large):
 
 def test_look_back_shares_one_group_among_tasks(rows, as_if_large):
     one_group = rows.withColumn("group", F.lit(0))
-    result = ordering.look_back(one_group, ["group"], ["id"], [], n=ordering.sum_before(F.lit(1)))
+    result = ordering.look_back(one_group, ["group"], ["amount", "id"], [], n=ordering.sum_before(F.lit(1)))
     tasks = result.groupBy(F.spark_partition_id()).agg(F.max("n")).collect()
     assert len(tasks) >= 4
 
