@@ -1,8 +1,5 @@
 """Intermediate results that survive the loss of an executor."""
 
-import atexit
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,26 +13,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
+    """This application's folder under `spark.checkpoint.dir`, or under the warehouse if that is not set.
 
-    Only a session on a single machine may leave the setting out.
+    Every executor can reach either.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can read and write")
-        context.setCheckpointDir(configured or process_folder())
+        context.setCheckpointDir(configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/faultlake-scratch")
     return context.getCheckpointDir()
 
 
-def process_folder() -> str:
-    """A new folder on this machine that lasts as long as this process. Of no use on a cluster."""
-    folder = tempfile.mkdtemp(prefix="faultlake-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

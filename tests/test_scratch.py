@@ -17,10 +17,10 @@ def test_the_session_names_the_shared_folder():
     assert scratch.shared_folder(session_stub("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
 
 
-def test_only_a_single_machine_may_leave_the_shared_folder_out():
-    assert Path(scratch.shared_folder(session_stub("local[2]", {}))).is_dir()
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(session_stub("yarn", {}))
+@pytest.mark.parametrize("master", ["local[2]", "yarn"])
+def test_without_the_setting_the_shared_folder_lies_in_the_warehouse(master):
+    session = session_stub(master, {"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    assert scratch.shared_folder(session) == "hdfs:///warehouse/faultlake-scratch"
 
 
 def test_working_tables_lie_in_the_shared_folder(spark):
