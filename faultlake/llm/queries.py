@@ -1,17 +1,82 @@
-"""Each corpus operator applied to a folder of Parquet tables, as a function of `(spark, data_dir)`."""
+"""Each corpus operator applied to a folder of Parquet tables, as a function of `(spark, data_dir)`.
 
-from pyspark.sql import DataFrame, SparkSession
+Bulky outputs, such as token ids, are returned as counts and digests, by which runs can be compared and audited.
+"""
 
+import hashlib
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
+
+from faultlake.llm import bpe, chat
+from faultlake.llm.batches import list_buffer
 from faultlake.llm.bottom_k import Similarity
+from faultlake.llm.compression_classifier import train_classifier
 from faultlake.llm.decontamination import contamination_report
+from faultlake.llm.library_tokenizer import library_encoder
+from faultlake.llm.license_scan import scan_licenses
+from faultlake.llm.main_text import extract_main_text, train_extractor
 from faultlake.llm.near_duplicates import near_duplicate_groups
 from faultlake.llm.quality_rules import assess_quality
+from faultlake.llm.secret_scan import scan_secrets
+from faultlake.llm.token_records import read_token_records, write_token_records
+from faultlake.llm.vocabularies import read_vocabulary
+from faultlake.scratch import new_folder
+
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+BASE_SECRET_KINDS = ("assign", "access", "hex")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _as_uint32_bytes(token_ids: pa.Array) -> Iterator[bytes]:
+    ids, offsets = list_buffer(token_ids)
+    return (ids[first:end].astype("<u4").tobytes() for first, end in zip(offsets.tolist(), offsets[1:].tolist()))
+
+
+@F.arrow_udf(StringType())
+def _ids_sha256(token_ids: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(data).hexdigest() for data in _as_uint32_bytes(token_ids)], pa.string())
+
+
+@F.arrow_udf(LongType())
+def _ids_crc32(token_ids: pa.Array) -> pa.Array:
+    return pa.array(map(zlib.crc32, _as_uint32_bytes(token_ids)), pa.int64())
+
+
+def _count(values: str | Column) -> Column:
+    return F.size(values).cast("bigint")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, and read each one's turns and the text under its loss mask back from the result."""
+    return chat.read_back(chat.training_samples(chat.format_turns(turns)))
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document and decode it again; `decoded_sha256` must be that of its text."""
+    ranks = read_vocabulary(RANK_FILE, tokenizer_dir)
+    return bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks, with_offsets=False).select(
+        "doc_id",
+        _count("token_ids").alias("n_tokens"),
+        _ids_sha256("token_ids").alias("ids_sha256"),
+        F.sha2(bpe.decoded("token_ids", ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def page_texts(pages: DataFrame, labelled_pages: DataFrame) -> DataFrame:
+    """Each page's main text and its length, by a model trained on `labelled_pages`."""
+    extracted = extract_main_text(pages, train_extractor(labelled_pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 80 percent similarity of four-word shingles."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
@@ -21,7 +86,54 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the base rules and the fences of its language and source keep it."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = assess_quality(read_table(spark, data_dir, "documents"))
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", "outliers")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
+
+
+def token_record_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token records that end in id 0, and report what the files then hold."""
+    folder = new_folder(spark, "token-records")
+    encode = library_encoder(read_vocabulary(TOKENIZER_FILE, tokenizer_dir))
+    write_token_records(read_table(spark, data_dir, "documents"), folder, encode, end_id=0)
+    return read_token_records(spark, folder).select(
+        "doc_id", "start", _count("token_ids").alias("n_tokens"), _ids_crc32("token_ids").alias("ids_crc32")
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those of the three generic kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda found: found["kind"].isin(*kinds))
+
+    def listed(findings: str | Column) -> Column:
+        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(_count(of_kinds(kind)).alias(f"n_{kind}") for kind in BASE_SECRET_KINDS),
+        F.sha2(listed(of_kinds(*BASE_SECRET_KINDS)), 256).alias("base_sha256"),
+        listed("findings").alias("spans"),
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, how restrictive the strictest is, and where they stand in the text."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        "category",
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("coverage"),
+        F.to_json("matches").alias("matches"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. A third of the ids are held out, and their labels are never read."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents")
+    classifier = train_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return classifier.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,12 +79,15 @@ def window_fingerprints(rows: DataFrame, words: str, shapes: Sequence[int]) -> D
         for step in range(max(lengths))
     }
     totals = [reduce(operator.add, (_tile_lane(F.col(part), lane) for part in parts)) for lane in _LANES]
-    return windows.withColumns(parts).select(
+    fingerprints = windows.withColumns(parts).select(
         *rows.columns,
         "shape",
         (first * F.col("stride")).alias("place"),
         _majority(totals, tiles * F.col("stride")).alias("fingerprint"),
     )
+    # A generator over all columns starts a new method in Spark's generated code. With the caller's steps in the same
+    # method, it would outgrow the 8,000 bytes that the JVM compiles, and run fifty times slower.
+    return fingerprints.select(F.inline(F.array(F.struct(*fingerprints.columns))))
 
 
 def _with_tiles(rows: DataFrame, words: str, width: int, widest: int) -> DataFrame:
