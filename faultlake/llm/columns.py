@@ -15,12 +15,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def starts(values: Column, length: int | Column, step: int = 1) -> Column:
+    """Every `step`-th index of an array at which `length` elements begin."""
+    last = F.size(values) - length
+    return F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step))).otherwise(F.array())
+
+
 def pairwise(values: Column, distance: int, combine: Callable[[Column, Column], Column]) -> Column:
     """`combine` of each element of an array and the one `distance` places on, as far as there is one."""
 
     def combined(array: Column) -> Column:
-        count = F.greatest(F.size(array) - distance, F.lit(0))
-        return F.zip_with(F.slice(array, 1, count), F.slice(array, 1 + distance, count), combine)
+        return F.transform(starts(array, distance + 1), lambda at: combine(array[at], array[at + distance]))
 
     return let(values, combined)
 

@@ -14,11 +14,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.llm.columns import pairwise
+from faultlake.llm.columns import pairwise, starts
 
 _LANES = range(8)
 _EACH_BYTE = 0x0101010101010101
-_TILES = 6
+_TILES = 3
 BLOCKS = 4
 _BLOCK_BITS = 64 // BLOCKS
 
@@ -41,11 +41,11 @@ class WindowShape:
         return self.words + self.stride - 1
 
 
-# By rising `min_passage`. The longest window has 96 votes, which a byte can hold with its sign bit to spare.
+# By rising `min_passage`. The longest window has 72 votes, which a byte can hold with its sign bit to spare.
 SHAPES = (
     WindowShape(1, 1, 1),
     *(WindowShape(2, 1, tiles) for tiles in range(1, _TILES)),
-    *(WindowShape(2, stride, _TILES) for stride in (1, 2, 4, 8, 16)),
+    *(WindowShape(2, stride, _TILES) for stride in (1, 2, 3, 6, 12, 24)),
 )
 
 
@@ -56,19 +56,21 @@ def shape_for(n_words: Column) -> Column:
 
 def window_fingerprints(rows: DataFrame, words: str, shapes: Sequence[int]) -> DataFrame:
     """The rows once for each window of each of the `shapes`, with its `shape`, first word's `place` and `fingerprint`."""
-    tiled, per_shape = rows, []
-    for width in sorted({SHAPES[index].width for index in shapes}):
-        widest = max(SHAPES[index].stride for index in shapes if SHAPES[index].width == width)
-        tiled = _with_tiles(tiled, words, width, widest)
+    hashes = {
+        "hashes_1": F.transform(words, lambda word: F.xxhash64(word)),
+        "hashes_2": pairwise(F.col(words), 1, lambda one, two: F.xxhash64(one, two)),
+    }
+    tiled, per_shape = rows.withColumns(hashes), []
     for index in shapes:
         shape = SHAPES[index]
+        tiled = _with_votes(tiled, shape.width, shape.stride)
         numbers = {"shape": index, "stride": shape.stride, "tiles": shape.tiles}
         votes = F.col(f"votes_{shape.width}_{shape.stride}").alias("votes")
         per_shape.append(F.struct(*(F.lit(value).alias(name) for name, value in numbers.items()), votes))
 
     tiles, votes, first = F.col("tiles"), F.col("votes"), F.col("first_tile")
-    firsts = F.when(F.size(votes) >= tiles, F.sequence(F.lit(0), F.size(votes) - tiles))
-    windows = tiled.select(*rows.columns, F.inline(F.array(*per_shape))).withColumn("first_tile", F.explode(firsts))
+    by_shape = tiled.select(*rows.columns, F.inline(F.array(*per_shape)))
+    windows = by_shape.withColumn("first_tile", F.explode(starts(votes, tiles)))
 
     lengths = [SHAPES[index].tiles for index in shapes]
     nothing = _votes(lambda lane: F.lit(0).cast("bigint"))
@@ -90,26 +92,28 @@ def window_fingerprints(rows: DataFrame, words: str, shapes: Sequence[int]) -> D
     return fingerprints.select(F.inline(F.array(F.struct(*fingerprints.columns))))
 
 
-def _with_tiles(rows: DataFrame, words: str, width: int, widest: int) -> DataFrame:
-    """Add `votes_<width>_<stride>` for the strides 1, 2, 4 and so on up to `widest`, each made from the one before."""
-    if width == 1:
-        hashes = F.transform(words, lambda word: F.xxhash64(word))
-    else:
-        hashes = pairwise(F.col(words), 1, lambda one, two: F.xxhash64(one, two))
-    finer, lane_of = f"hashes_{width}", _hash_lane
-    singles = F.transform(finer, lambda value: _votes(lambda lane: _hash_lane(value, lane)))
-    rows = rows.withColumn(finer, hashes).withColumn(f"votes_{width}_1", singles)
-    for level in range(1, widest.bit_length()):
-        coarser = f"votes_{width}_{2**level}"
-        rows = rows.withColumn(coarser, _summed_in_pairs(F.col(finer), lane_of))
-        finer, lane_of = coarser, _tile_lane
-    return rows
-
-
-def _summed_in_pairs(values: Column, lane_of: Callable[[Column, int], Column]) -> Column:
-    evens = F.slice(F.filter(values, lambda _, index: index.bitwiseAND(1) == 0), 1, F.shiftright(F.size(values), 1))
-    odds = F.filter(values, lambda _, index: index.bitwiseAND(1) == 1)
-    return F.zip_with(evens, odds, lambda one, two: _votes(lambda lane: lane_of(one, lane) + lane_of(two, lane)))
+def _with_votes(rows: DataFrame, width: int, stride: int) -> DataFrame:
+    """Add the array `votes_<width>_<stride>`. Short tiles are summed from the hashes, and long ones from their halves."""
+    name = f"votes_{width}_{stride}"
+    if name in rows.columns:
+        return rows
+    if stride <= 3:
+        return rows.withColumn(name, _summed(F.col(f"hashes_{width}"), stride, _hash_lane))
+    halves = F.col(f"votes_{width}_{stride // 2}")
+    return _with_votes(rows, width, stride // 2).withColumn(name, _summed(halves, 2, _tile_lane))
+
+
+def _summed(values: Column, count: int, lane_of: Callable[[Column, int], Column]) -> Column:
+    """The votes of each `count` elements in turn."""
+
+    def members(offset: int) -> Column:
+        return F.transform(starts(values, count, count), lambda at: values[at + offset]).alias(f"member_{offset}")
+
+    def total(group: Column) -> Column:
+        parts = [group[f"member_{offset}"] for offset in range(count)]
+        return _votes(lambda lane: reduce(operator.add, (lane_of(part, lane) for part in parts)))
+
+    return F.transform(F.arrays_zip(*map(members, range(count))), total)
 
 
 def _votes(in_lane: Callable[[int], Column]) -> Column:
