@@ -15,7 +15,6 @@ from faultlake.schemas import RECORD_FIELDS, ddl
 from faultlake.session import build_session
 from faultlake.sources import json_lines
 from faultlake.sources.records import read_records, read_upload
-from faultlake.sources.synthetic import starter_feeds, synthetic_records
 from faultlake.streaming.ingest import load_incrementally
 from faultlake.streaming.runner import drain, landing_stream
 from faultlake.tables.lakehouse import Lakehouse
@@ -23,9 +22,6 @@ from faultlake.tables.lakehouse import Lakehouse
 
 def _init(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Create the tables that are missing."""
-    if options.starter:
-        for dimension, feed in zip((lake.applications, lake.scenarios), starter_feeds(lake.spark)):
-            add_new_members(dimension, feed, options.now)
 
 
 def _seed(lake: Lakehouse, options: argparse.Namespace) -> None:
@@ -37,13 +33,6 @@ def _seed(lake: Lakehouse, options: argparse.Namespace) -> None:
         add_new_members(dimension, feed, options.now)
 
 
-def _generate(lake: Lakehouse, options: argparse.Namespace) -> None:
-    """Write made-up records for the lakehouse's applications and scenarios to a Parquet landing folder."""
-    today = options.now.date()
-    records = synthetic_records(*lake.dimensions(), today, options.days, options.runs_per_day, options.seed)
-    records.write.mode("append").parquet(options.folder)
-
-
 def _load(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Run the daily load on Parquet records; without arrival fields, their order in the files counts."""
     if "arrival_seq" in lake.spark.read.parquet(options.records).columns:
@@ -112,7 +101,6 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     init = command(_init)
-    init.add_argument("--starter", action="store_true", help="add a starter catalogue of applications and scenarios")
     init.add_argument("--expected-runs", type=int, default=0, help="how large bronze will grow, to choose its layout")
 
     seed = command(_seed)
@@ -120,11 +108,6 @@ def _parser() -> argparse.ArgumentParser:
     seed.add_argument("feed")
     seed.add_argument("--update", nargs="+", metavar="COLUMN", help="upsert these columns and ignore the others")
 
-    generate = command(_generate, "folder")
-    generate.add_argument("--days", type=int, default=1)
-    generate.add_argument("--runs-per-day", type=int, default=50)
-    generate.add_argument("--seed", type=int, default=0)
-
     load, load_json = command(_load, "records"), command(_load_json, "folder")
     load_json.add_argument("--day", type=date.fromisoformat, action="append", help="landing day (default: all)")
     for sub in (load, load_json):

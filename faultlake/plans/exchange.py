@@ -1,4 +1,4 @@
-"""Ways in and out: JSON-lines folders, a relational database, ad-hoc SQL and generated load."""
+"""Ways in and out: JSON-lines folders, a relational database and ad-hoc SQL."""
 
 import uuid
 from datetime import date
@@ -7,21 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultlake.jobs.daily import run_daily_load
 from faultlake.plans import sql_parts as sql
-from faultlake.plans.common import (
-    AFTER_LAST_DELIVERY,
-    TODAY,
-    gold_metrics,
-    midnight,
-    new_lakehouse,
-    read_dimensions,
-    stored_runs,
-)
+from faultlake.plans.common import AFTER_LAST_DELIVERY, gold_metrics, midnight, new_lakehouse, stored_runs
 from faultlake.schemas import INTEGER_FIELDS, SOURCE_FIELDS
 from faultlake.scratch import new_folder
 from faultlake.sources import jdbc, json_lines
 from faultlake.sources.dataset import read_table
 from faultlake.sources.sql import run_query
-from faultlake.sources.synthetic import synthetic_records
 
 DATABASE_URL_SETTING = "spark.faultlake.database.url"
 
@@ -123,9 +114,3 @@ FROM bronze_runs LEFT JOIN scenarios USING (scenario_id)
 WHERE status = 'failed' AND start_time::DATE BETWEEN '2025-02-03' AND '2025-03-16'
 GROUP BY scenario_id, scenario_name
 """
-
-
-def synthetic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A week of made-up records for a load test, ten a day for every application of the dataset on average."""
-    applications, scenarios = read_dimensions(spark, data_dir)
-    return synthetic_records(applications, scenarios, last_day=TODAY, days=7, runs_per_day=10 * applications.count())

@@ -1,4 +1,5 @@
 import json
+import re
 
 import pytest
 
@@ -17,9 +18,12 @@ def call(folder, *arguments):
 
 
 @pytest.fixture(scope="module")
-def loaded(spark, folder):
-    call(folder, "init", "--starter")
-    call(folder, "generate", folder / "landing", "--days", 3)
+def loaded(spark, folder, small_dir):
+    """The quick start, on the records of a dataset's first nine days."""
+    call(folder, "seed", "applications", f"{small_dir}/application_feed.parquet")
+    call(folder, "seed", "scenarios", f"{small_dir}/scenario_feed.parquet")
+    delivered = spark.read.parquet(f"{small_dir}/run_records.parquet").where("received_at < '2025-03-26'")
+    delivered.write.parquet(str(folder / "landing"))
     call(folder, "load-new", folder / "landing", folder / "checkpoint")
     return folder
 
@@ -31,13 +35,17 @@ def test_every_report_has_rows_after_the_quick_start(spark, loaded, tmp_path, na
 
 
 def test_repeated_jobs_add_no_runs(loaded, capsys):
-    call(loaded, "init", "--starter")
+    def runs_in_gold():
+        question = "SELECT sum(total_tests) FROM gold_metrics WHERE metric_date < :day"
+        call(loaded, "sql", question, "--bind", "day", "2025-03-20")
+        return int(re.search(r" (\d+)\|", capsys.readouterr().out)[1])
+
+    before = runs_in_gold()
+    call(loaded, "init")
     call(loaded, "load", loaded / "landing")
     call(loaded, "backfill", "2025-03-16", "2025-03-17")
     call(loaded, "catch-up")
-    question = "SELECT sum(total_tests) FROM gold_metrics WHERE metric_date < :day"
-    call(loaded, "sql", question, "--bind", "day", "2025-03-17")
-    assert " 100|" in capsys.readouterr().out
+    assert runs_in_gold() == before > 0
 
 
 def test_files_with_only_the_source_fields_can_be_loaded(spark, tmp_path, capsys):

@@ -5,17 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultlake.jobs.daily import import_history
-from faultlake.operators.cleaning import clean_runs
-from faultlake.operators.enrichment import with_failure_details
-from faultlake.operators.validation import unloadable_reason
-from faultlake.plans.exchange import synthetic_runs
 from faultlake.schemas import SOURCE_FIELDS
 from faultlake.sources import jdbc, json_lines
 from faultlake.sources.records import read_records, read_upload
 from faultlake.sources.sql import run_query
-from faultlake.sources.synthetic import STARTER_SCENARIOS, synthetic_records
 from faultlake.tables.writes import insert
-from tests.builders import NOON, applications, failure, record, records, run, runs, scenarios, table, uuid, values
+from tests.builders import NOON, failure, record, records, run, runs, table, uuid, values
 
 DAY = date(2025, 3, 17)
 
@@ -139,44 +134,3 @@ def test_a_query_may_have_its_own_clauses_braces_and_times(spark):
     text = "WITH r AS (SELECT * FROM runs WHERE start_time = :at) SELECT '{}', test_id FROM r ORDER BY 2 DESC -- note"
     result = run_query(spark, text, {"at": NOON}, {"runs": runs(spark, run(1), run(2), run(3, datetime(2025, 1, 1)))})
     assert result.collect() == [("{}", uuid(2)), ("{}", uuid(1))]
-
-
-@pytest.fixture(scope="module")
-def generated(spark):
-    return synthetic_records(applications(spark), scenarios(spark), DAY, days=3, runs_per_day=1000)
-
-
-def test_generated_records_are_all_loadable_and_distinct(generated):
-    assert generated.where(unloadable_reason().isNotNull()).isEmpty()
-    cleaned = clean_runs(generated)
-    per_day = dict(cleaned.groupBy(F.to_date("start_time")).count().collect())
-    assert per_day == {DAY - timedelta(n): 1000 for n in range(3)}
-    assert values(cleaned.select("app_id", "scenario_id").distinct(), "app_id") == [1, 1, 1, 2, 2, 2]
-
-
-def test_generated_outcomes_follow_their_distributions(generated):
-    rows = with_failure_details(clean_runs(generated)).collect()
-    failures = [row for row in rows if row.status == "failed"]
-    assert 0.12 < len(failures) / len(rows) < 0.18
-    for row in rows:
-        assert row.end_time - row.start_time == timedelta(milliseconds=row.duration_ms)
-        if row.status == "failed":
-            _, _, shortest, longest = STARTER_SCENARIOS[row.scenario_id - 1]
-            assert shortest * 60_000 <= row.duration_ms <= longest * 60_000
-            assert row.failure_reason == row.error_message and row.retry_count in (1, 2, 3)
-        else:
-            assert 100 <= row.duration_ms <= 5000 and row.error_message is None and row.metadata_json is None
-
-
-def test_a_seed_and_a_day_fix_the_runs(spark, generated, as_if_large):
-    def one_day(seed):
-        return set(synthetic_records(applications(spark), scenarios(spark), DAY, 1, 1000, seed).collect())
-
-    assert one_day(0) < set(generated.collect())
-    assert not {row.test_id for row in one_day(0)} & {row.test_id for row in one_day(1)}
-
-
-def test_the_load_test_grows_with_the_applications(spark, awkward_dir):
-    generated = synthetic_runs(spark, awkward_dir)
-    assert generated.count() == 5 * 10 * 7
-    assert set(values(generated, "app_id")) == {1, 2, 3, 4, 8}
