@@ -30,7 +30,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate(), slic
     one conversation. Other columns are ignored. `slice_turns` never changes the result.
     """
     role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
-    turn_slice = F.try_subtract("turn", F.pmod("turn", F.lit(slice_turns))).alias("slice")
+    turn_slice = F.expr(f"turn DIV {slice_turns:d}").alias("slice")
     # As a struct the key is never null, so a plain equi-join can reuse the window's partitioning.
     rows = turns.select(F.struct("conv_id", turn_slice).alias("key"), "turn", role, text)
 

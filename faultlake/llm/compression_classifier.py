@@ -67,7 +67,9 @@ class CompressionClassifier:
 
         def scores(texts: pa.Array) -> list[np.ndarray]:
             evidence = self.dictionaries.evidence(texts)
-            return [_sigmoid(np.array(self.weights) @ evidence + self.intercept), evidence[0]]
+            # A matrix product would round differently according to a text's place in its batch.
+            log_odds = self.intercept + sum(weight * values for weight, values in zip(self.weights, evidence))
+            return [_sigmoid(log_odds), evidence[0]]
 
         return map_texts(docs, "text", scores, "score double, difference double", keep=["doc_id"])
 

@@ -39,6 +39,7 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _STYLED_AWAY = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,6 +71,11 @@ def _read_attributes(source: str) -> tuple[str, bool]:
     return names, "hidden" in values or bool(_STYLED_AWAY.search(values.get("style", "")))
 
 
+def _decoded(text: str) -> str:
+    """A reference beyond Unicode becomes the replacement character, also if it has more digits than Python converts."""
+    return html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def parse(source: str) -> Page:
     """Inline markup is dissolved into its block. Scripts, styles, comments, controls and hidden elements are dropped."""
     return _Parser(source).run()
@@ -104,7 +110,7 @@ class _Parser:
 
     def _add_text(self, text: str) -> None:
         if not self._hidden_depth:
-            self._words.append(text := html.unescape(text))
+            self._words.append(text := _decoded(text))
             if self._link_depth:
                 self._link_chars += len(text.strip())
 
@@ -150,7 +156,7 @@ class _Parser:
         end_tag = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.IGNORECASE)
         if tag not in self._never_closed and (end := end_tag.search(self._source, self._at)):
             if tag == "title" and not self._page.title:
-                self._page.title = " ".join(html.unescape(self._source[self._at : end.start()]).split())
+                self._page.title = " ".join(_decoded(self._source[self._at : end.start()]).split())
             self._at = end.start()
         elif tag in _CODE:
             self._at = len(self._source)

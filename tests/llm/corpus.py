@@ -49,3 +49,10 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
 
 def by_id(rows: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in rows.collect()}
+
+
+def tricky_texts(count: int) -> list[str]:
+    """Jumbles of all that a pre-tokeniser must tell apart: contractions, kinds of white space, scripts and digits."""
+    rng = random.Random(count)
+    pieces = [*"'''   \n\t\r\xa0　strevmldS1٣.,!é漢😀́", "'ll", "'re", "the", "<|endoftext|>"]
+    return ["".join(rng.choices(pieces, k=rng.randrange(14))) for _ in range(count)]
