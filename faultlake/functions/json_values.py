@@ -7,6 +7,7 @@ close if every string literal gets a leading mark before it is parsed:
 * the text can be parsed as the first of two array elements, the second being an unmarked terminator that no input can
   imitate. The terminator is found in second place only if the text is exactly one value.
 
+Numbers become strings under a mark of their own, so that they keep their digits instead of passing through a double.
 `object_fields` and `object_entries` return such marked values; the other functions read them.
 """
 
@@ -21,15 +22,32 @@ _REST_OF_STRING = r'([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _END = "end"
 _TERMINATOR = f'{{"{_END}":1}}'
 _ERROR = "error"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
-_INTEGER = r"\A-?[0-9]+\z"
+_NO_LIMIT = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _ERROR,
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), _NO_LIMIT),
+}
+_NUMBER_MARK = "#"
+_INTEGER = rf"\A{_NUMBER_MARK}-?[0-9]+\z"
+# All up to the next number outside a string, and that number if it stands where a value may end. Any other makes the
+# text invalid, so the search can stop there.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+(?:[,\]}]|\z))"
+)
+
+
+def _with_marked_strings(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
 
 
 def _parse_one(
     text: Column, data_type: DataType, is_terminator: Callable[[Column], Column], result: Callable[[Column], Column]
 ) -> Column:
     """`result` of the parsed value, or null unless `text` is exactly one JSON value of `data_type`."""
-    marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
+    marked = F.regexp_replace(_with_marked_strings(text), _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     wrapped = F.concat(F.lit('{"pair":['), marked, F.lit(f",{_TERMINATOR}]}}"))
     schema = StructType([StructField("pair", ArrayType(data_type)), StructField(_ERROR, StringType())])
 
@@ -46,9 +64,15 @@ def _unmarked(marked: Column) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one strict JSON value; null for null."""
-    parsed = _parse_one(text, StringType(), lambda second: second == _TERMINATOR, lambda _: F.lit(True))
-    return F.when(text.isNotNull(), parsed.isNotNull())
+    """Whether the text is exactly one strict JSON value; null for null.
+
+    Only such a text can stand both inside an array and as a field's value. The parser skips it in both places, which
+    works at any depth.
+    """
+    marked = _with_marked_strings(text)
+    wrapped = F.concat(F.lit('{"listed":['), marked, F.lit('],"named":'), marked, F.lit(f',"{_END}":1}}'))
+    parsed = F.from_json(wrapped, f"{_END} int, {_ERROR} string", _STRICT)
+    return F.when(text.isNotNull(), parsed.eqNullSafe(F.struct(F.lit(1), F.lit(None).cast("string"))))
 
 
 def object_fields(text: Column, names: Sequence[str]) -> Column:
@@ -102,9 +126,10 @@ def string_value(value: Column) -> Column:
 
 def integer_value(value: Column, data_type: str = "bigint") -> Column:
     """A JSON integer that fits `data_type`; null for anything else, such as `"7"`, `7.0` and `true`."""
-    return F.when(value.rlike(_INTEGER), value.try_cast(data_type))
+    return F.when(value.rlike(_INTEGER), _unmarked(value).try_cast(data_type))
 
 
 def text_value(value: Column) -> Column:
     """The content of a JSON string, or the JSON text of any other non-null value."""
-    return F.coalesce(string_value(value), F.regexp_replace(value, f'"{_MARK}{_REST_OF_STRING}', '"$1'))
+    restored = F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*+)"|("){_MARK}{_REST_OF_STRING}', "$1$2$3")
+    return F.when(value.startswith(_MARK) | value.startswith(_NUMBER_MARK), _unmarked(value)).otherwise(restored)

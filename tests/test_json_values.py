@@ -130,3 +130,25 @@ def test_very_long_strings_are_read_whole(spark):
     trace = 'line "7"\n\\' * 100_000
     document = json.dumps({"a": trace})
     assert evaluate(spark, read, [document, document[:-5]]) == [trace, None]
+
+
+def test_numbers_keep_their_digits(spark):
+    numbers = ["1.10", "12345678901234567890.123", "1e400", "-0", "-0.0E+1", "9" * 1200]
+    sent = [*numbers, '{"x":[1.10,"#2","1.50"],"y":1e400}']
+    texts = evaluate(
+        spark, lambda text: json_values.text_value(json_values.object_fields(text, ["a"])["a"]), [f'{{"a": {v}}}' for v in sent]
+    )
+    assert texts == sent
+
+
+def test_misplaced_and_malformed_numbers_stay_invalid(spark):
+    # The documents are corrupted on purpose.
+    broken = ["{1: 2}", '{"a": 01}', '{"a": 1.}', '{"a": +1}', '{"a": .5}', '{"a": 1 2}', '{"a": true1}', '{"a": -}']
+    assert evaluate(spark, lambda text: json_values.object_fields(text, ["a"]), broken) == [None] * len(broken)
+    forged = ["1,2", '1,"end":1', '1],"end":1}', '1],"x":[2', '1},{"x":2', "1,"]
+    assert not any(evaluate(spark, json_values.is_json, broken + forged))
+
+
+def test_no_number_is_too_long_and_no_nesting_too_deep(spark):
+    deep = "[" * 5000 + "]" * 5000
+    assert evaluate(spark, json_values.is_json, ["9" * 5000, deep, deep[:-1]]) == [True, True, False]
