@@ -1,6 +1,6 @@
 """Audits of what the loads let through, throw away or see too late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.json_values import json_type, object_entries
@@ -60,10 +60,18 @@ def end_time_audit(runs: DataFrame) -> DataFrame:
 
 def json_field_drift(lines: DataFrame) -> DataFrame:
     """Which fields and value types the landing files carry, and since when. A line delivered again counts once."""
-    once = lines.select("line_id", "landing_date", "line_text").distinct()
+
+    def typed(entry: Column) -> Column:
+        return F.struct(entry["name"].alias("field_name"), json_type(entry["value"]).alias("json_type"))
+
+    fields = F.transform(object_entries(F.col("line_text")), typed).alias("fields")
+    # The outer form of the generator keeps Spark from parsing each line once more to filter out the empty ones.
     return (
-        once.select("landing_date", F.inline(object_entries(F.col("line_text"))))
-        .groupBy(F.col("name").alias("field_name"), json_type(F.col("value")).alias("json_type"))
+        lines.select("line_id", "landing_date", fields)
+        .distinct()
+        .select("landing_date", F.inline_outer("fields"))
+        .where(F.col("field_name").isNotNull())
+        .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("line_count"),
             F.min("landing_date").alias("first_date"),

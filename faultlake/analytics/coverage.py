@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultlake.functions.runs import PAIR, is_critical_failure, is_failed, is_passed, start_date
 from faultlake.functions.times import MILLIS_PER_MINUTE, Days, on_days, recent_days
-from faultlake.operators.joins import lookup
+from faultlake.operators.joins import fits_broadcast, lookup
 from faultlake.tables.spec import TableSpec, plain_fields
 
 HOURS_PER_WEEK = 7 * 24
@@ -82,13 +82,11 @@ def coverage_gaps(runs: DataFrame, applications: DataFrame, scenarios: DataFrame
 def _test_plan(applications: DataFrame, scenarios: DataFrame) -> DataFrame:
     """The checklist of scenarios that every application is expected to pass.
 
-    Each application lists the checklist's line numbers, and each scenario hashes to one line, so the two meet in an
-    equi-join whose work is proportional to its output and which needs neither side to be small.
+    The pairs are the result itself. The checklist is broadcast if it measures small enough, as it normally does.
     """
-    lines = max(scenarios.count(), 1)
-    line_numbers = F.explode(F.sequence(F.lit(0), F.lit(lines - 1))).alias("line")
-    checklist = scenarios.select("scenario_id", F.pmod(F.hash("scenario_id"), F.lit(lines)).alias("line"))
-    return applications.select("app_id", "is_critical", line_numbers).join(checklist, "line")
+    checklist = scenarios.select("scenario_id")
+    sized = F.broadcast(checklist) if fits_broadcast(checklist) else checklist
+    return applications.select("app_id", "is_critical").crossJoin(sized)
 
 
 def hourly_profile(runs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultlake.functions.numbers import percent_half_up
 from faultlake.functions.runs import COMPLIANT_UPTIME
 from faultlake.functions.times import week_start
+from faultlake.operators.joins import lookup
 from faultlake.scratch import materialize
 
 
@@ -83,10 +84,12 @@ def weekly_regressions(gold: DataFrame) -> DataFrame:
     # A week has any number of applications but at most 10,000 different drops, so ranks come from counting those.
     count = F.col("count")
     worse_or_equal = F.sum(count).over(Window.partitionBy("week_start").orderBy("uptime_change"))
+    is_drop = F.col("uptime_change") < 0
     ranks = (
-        changes.where(F.col("uptime_change") < 0)
+        changes.where(is_drop)
         .groupBy("week_start", "uptime_change")
         .count()
         .select("week_start", "uptime_change", (worse_or_equal - count + 1).alias("drop_rank"))
     )
-    return changes.join(ranks, ["week_start", "uptime_change"], "left").select(*changes.columns, "drop_rank")
+    ranked_drops = lookup(changes.where(is_drop), ranks, ["week_start", "uptime_change"], spread_by="app_id")
+    return changes.where(~is_drop.eqNullSafe(True)).unionByName(ranked_drops, allowMissingColumns=True)

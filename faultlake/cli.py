@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from faultlake.functions.times import ALL_DAYS, DateRange
-from faultlake.jobs import daily, maintenance
+from faultlake.jobs import compaction, daily, maintenance, silver
 from faultlake.jobs.dimensions import add_new_members, update_members
 from faultlake.named_reports import REPORTS
 from faultlake.schemas import RECORD_FIELDS, ddl
@@ -20,7 +20,7 @@ from faultlake.streaming.runner import drain, landing_stream
 from faultlake.tables.lakehouse import Lakehouse
 
 
-def _init(lake: Lakehouse, options: argparse.Namespace) -> None:
+def _init(lake: Lakehouse, _: argparse.Namespace) -> None:
     """Create the tables that are missing."""
 
 
@@ -64,6 +64,16 @@ def _catch_up(lake: Lakehouse, options: argparse.Namespace) -> None:
     daily.catch_up(lake, options.now)
 
 
+def _repair_names(lake: Lakehouse, _: argparse.Namespace) -> None:
+    """Name the silver runs whose application or scenario has become known since they were staged."""
+    silver.repair_names(lake.silver, *lake.dimensions())
+
+
+def _compact(lake: Lakehouse, _: argparse.Namespace) -> None:
+    """Merge the small files that loads leave in bronze."""
+    compaction.compact_bronze(lake)
+
+
 def _report(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
     """Show a report."""
     return REPORTS[options.name](lake, options.now.date())
@@ -74,6 +84,11 @@ def _sql(lake: Lakehouse, options: argparse.Namespace) -> DataFrame:
     return lake.sql(options.text, dict(options.bind))
 
 
+def _execute(lake: Lakehouse, options: argparse.Namespace) -> None:
+    """Run a statement that creates or fills a table of your own, with :name markers for its values."""
+    lake.execute(options.text, dict(options.bind))
+
+
 def _export(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Write the stored runs as JSON lines, one folder per start date."""
     json_lines.export_runs(lake.bronze.read(), options.folder)
@@ -90,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--namespace", help="catalog database of the tables (default: derived from the location)")
     parser.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(), help="load and reporting time")
     parser.add_argument("--output", help="write a result to this new Parquet folder instead of showing its start")
-    parser.set_defaults(expected_runs=0)
+    parser.set_defaults(id_buckets=None)
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(handler: Callable, *paths: str) -> argparse.ArgumentParser:
@@ -101,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     init = command(_init)
-    init.add_argument("--expected-runs", type=int, default=0, help="how large bronze will grow, to choose its layout")
+    init.add_argument("--id-buckets", type=int, help="buckets of bronze, for good (default: one per shuffle partition)")
 
     seed = command(_seed)
     seed.add_argument("dimension", choices=["applications", "scenarios"])
@@ -118,10 +133,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command(_backfill)
     for end in ("first", "last"):
         backfill.add_argument(end, type=date.fromisoformat)
-    command(_catch_up)
+    for handler in (_catch_up, _repair_names, _compact):
+        command(handler)
 
     command(_report).add_argument("name", choices=REPORTS)
-    command(_sql, "text").add_argument("--bind", nargs=2, metavar=("NAME", "VALUE"), action="append", default=[])
+    for sub in (command(_sql, "text"), command(_execute, "text")):
+        sub.add_argument("--bind", nargs=2, metavar=("NAME", "VALUE"), action="append", default=[])
     command(_export, "folder")
     command(_reset).add_argument("--yes", action="store_true", required=True, help="confirm the loss of all runs")
     return parser
@@ -133,7 +150,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("faultlake").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    result = options.handler(Lakehouse(spark, options.location, options.namespace, options.expected_runs), options)
+    result = options.handler(Lakehouse(spark, options.location, options.namespace, options.id_buckets), options)
     if result is None:
         return
     if options.output:

@@ -8,26 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.functions.logic import any_of
-from faultlake.functions.runs import PAIR, start_date
+from faultlake.functions.runs import load_date, start_date
 from faultlake.functions.times import wall_clock
+from faultlake.jobs.quarantine import quarantine
 from faultlake.operators.cleaning import first_arrivals, typed_runs
 from faultlake.operators.dedup import keep_first
 from faultlake.operators.enrichment import with_names
 from faultlake.operators.joins import lookup
-from faultlake.operators.quality import Quality, quality_of
-from faultlake.operators.validation import (
-    loadable_records,
-    unloadable_records,
-    unstorable_reason,
-    valid_records,
-    with_source_fields,
-)
+from faultlake.operators.quality import Quality, quality_counters
+from faultlake.operators.validation import unstorable_reason, valid_records, with_reject_reason
 from faultlake.schemas import RECORD_FIELDS, SOURCE_FIELDS
 from faultlake.scratch import cached, materialize
+from faultlake.tables import writes
 from faultlake.tables.catalog import Table
-from faultlake.tables.constraints import orphans
+from faultlake.tables.definitions import QUARANTINE
 from faultlake.tables.lakehouse import Lakehouse
-from faultlake.tables.writes import insert_absent, refuse_if_any
 
 log = logging.getLogger(__name__)
 
@@ -53,20 +48,25 @@ def load_records(
     """Quarantine the records that cannot be loaded, and append the first arrival of every run that bronze lacks.
 
     Runs of unknown applications or scenarios are kept, unless `refuse_unknown_ids` makes them fail the whole load
-    before bronze is written.
+    before bronze is written. The input is read and validated once.
     """
-    records = with_source_fields(records).select(*RECORD_FIELDS)
-    quality = quality_of(records)
-    invalid = quarantine(lake.quarantine, unloadable_records(records))
-
-    with cached(_stored_already(lake.bronze, records)) as known:
-        known_days = known.agg(*(days.alias(name) for name, days in _days_of_runs().items())).first()
-        offered = first_arrivals(typed_runs(loadable_records(records)))
-        new = offered.join(known, "test_id", "left_anti").withColumn("created_at", wall_clock(loaded_at))
-        if refuse_unknown_ids:
-            _refuse_unknown_ids(lake, new)
-        written = lake.bronze.append_and_measure(new, runs=F.count("*"), **_days_of_runs())
-
+    judged = with_reject_reason(records)
+    is_rejected = F.col("reject_reason").isNotNull()
+    with cached(judged.select(*(name for name in QUARANTINE.columns if name in judged.columns))) as judged:
+        *counters, invalid = judged.agg(*quality_counters(), F.count_if(is_rejected)).first()
+        if invalid:
+            quarantine(lake.quarantine, judged.where(is_rejected))
+        loadable = judged.where(~is_rejected).select(*RECORD_FIELDS)
+
+        with cached(_stored_already(lake.bronze, loadable)) as known:
+            known_days = known.agg(*(days.alias(name) for name, days in _days_of_runs().items())).first()
+            offered = first_arrivals(typed_runs(loadable))
+            new = offered.join(known, "test_id", "left_anti").withColumn("created_at", wall_clock(loaded_at))
+            if refuse_unknown_ids:
+                writes.refuse_unknown_ids(lake.bronze, new)
+            written = lake.bronze.append_and_measure(new, runs=F.count("*"), **_days_of_runs())
+
+    quality = Quality(*counters)
     report = BronzeReport(
         quality=quality,
         invalid_rows=invalid,
@@ -79,32 +79,17 @@ def load_records(
     return report
 
 
-def quarantine(table: Table, rejected: DataFrame) -> int:
-    """Keep rejected records, each once however often it is offered, and return how many were offered."""
-    with cached(rejected):
-        insert_absent(table, rejected.distinct())
-        return rejected.count()
-
-
 def _stored_already(bronze: Table, records: DataFrame) -> DataFrame:
     """The records' ids that bronze has. An id can come again with any other time, so all days are searched."""
     ids = records.select(F.lower("test_id").alias("test_id"))
-    return bronze.matching(ids).select("test_id", "load_date", "start_time")
+    return bronze.matching(ids).select("test_id", "created_at", "start_time")
 
 
 def _days_of_runs() -> dict[str, Column]:
-    days = {"loaded": F.col("load_date"), "started": start_date()}
+    days = {"loaded": load_date(), "started": start_date()}
     return {name: F.collect_set(day.cast("string")) for name, day in days.items()}
 
 
-def _refuse_unknown_ids(lake: Lakehouse, runs: DataFrame) -> None:
-    unknown = {
-        f"unknown {key}": orphans(runs, dimension, key, "test_id").count()
-        for key, dimension in zip(PAIR, lake.dimensions())
-    }
-    refuse_if_any(lake.bronze, unknown)
-
-
 def append_whole_batches(bronze: Table, records: DataFrame, applications: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Append each upload all or nothing, and return one row per upload with its outcome.
 

@@ -4,6 +4,7 @@ No transaction spans the three layers, and no step trusts what the one before sa
 counts to find the days on which it is behind. A load that stopped anywhere is therefore finished by running it again.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Literal
@@ -11,12 +12,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.functions.runs import start_date
+from faultlake.functions.runs import load_date, start_date
 from faultlake.functions.times import ALL_DAYS, Days, on_days
 from faultlake.jobs.bronze import BronzeReport, load_records
 from faultlake.jobs.gold import GoldReport, refresh_dates
-from faultlake.jobs.silver import SilverReport, stage_runs
-from faultlake.tables.lakehouse import Lakehouse
+from faultlake.jobs.silver import SilverReport, loaded_on, stage_runs
+from faultlake.tables.lakehouse import Lakehouse, opened
+from faultlake.tables.writes import insert_absent
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,7 @@ def run_daily_load(
     Loading at once, in pieces in order of arrival, or twice gives the same runs and metrics. Late runs correct the gold
     rows of the day they started on.
     """
-    if isinstance(lake, str):
-        lake = Lakehouse(records.sparkSession, lake)
+    lake = opened(lake, records.sparkSession)
     bronze = load_records(lake, records, loaded_at, refuse_unknown_ids=refuse_unknown_ids)
     if stop_after == "bronze":
         return LoadReport(bronze)
@@ -52,27 +53,38 @@ def run_daily_load(
     return LoadReport(bronze, silver, catch_up_gold(lake, loaded_at, bronze.start_dates))
 
 
-def catch_up(lake: Lakehouse, loaded_at: datetime) -> LoadReport:
-    """Finish every load that stopped half-way, without its input."""
+def catch_up(lake: Lakehouse | str, loaded_at: datetime) -> LoadReport:
+    """Finish every load that stopped half-way, from the stored tables alone."""
+    lake = opened(lake)
     return LoadReport(silver=catch_up_silver(lake, loaded_at), gold=catch_up_gold(lake, loaded_at))
 
 
 def catch_up_silver(
-    lake: Lakehouse, loaded_at: datetime, load_days: Days = ALL_DAYS, start_dates: Days = ALL_DAYS
+    lake: Lakehouse, loaded_at: datetime, load_days: Days | None = None, start_dates: Days = ALL_DAYS
 ) -> SilverReport:
-    """Stage the load days of which silver has fewer runs than bronze, looking only at the given days."""
-    load_day = F.col("load_date")
-    bronze = lake.bronze.scan().where(on_days(load_day, load_days) & on_days(start_date(), start_dates))
-    silver = lake.silver.scan().where(on_days(load_day, load_days) & on_days(F.col("test_date"), start_dates))
+    """Stage the load days of which silver has fewer runs than bronze, looking only at the given days.
+
+    Without `load_days`, the runs that have no load time count as one more day.
+    """
+    bronze = lake.bronze.scan().where(on_days(start_date(), start_dates))
+    silver = lake.silver.scan().where(on_days(F.col("test_date"), start_dates))
+    if load_days is not None:
+        bronze, silver = loaded_on(bronze, load_days), silver.where(on_days(F.col("load_date"), load_days))
+    bronze = bronze.withColumn("load_date", load_date())
     behind = _days_behind(_tally(bronze, "load_date"), _tally(silver, "load_date"))
     if not behind:
         return SilverReport()
+    runs = bronze.where(_is_loaded_on(behind)) if None in behind else loaded_on(bronze, behind)
     # After an ordinary daily load silver has nothing of the day yet, and then its ids need not be searched at all.
-    begun = [day for day, staged_runs in behind.items() if staged_runs]
-    runs, staged = bronze.where(on_days(load_day, behind)), silver.where(on_days(load_day, begun))
+    staged = silver.where(_is_loaded_on([day for day, staged_runs in behind.items() if staged_runs]))
     return stage_runs(lake.silver, runs, *lake.dimensions(), loaded_at, staged)
 
 
+def _is_loaded_on(days: Collection[date | None]) -> Column:
+    is_dated = on_days(F.col("load_date"), [day for day in days if day])
+    return is_dated | F.col("load_date").isNull() if None in days else is_dated
+
+
 def catch_up_gold(lake: Lakehouse, loaded_at: datetime, start_dates: Days = ALL_DAYS) -> GoldReport:
     """Refresh the dates on which gold accounts for fewer runs than silver has, looking only at the given dates."""
     silver = lake.silver.scan().where(on_days(F.col("test_date"), start_dates))
@@ -92,9 +104,14 @@ def _days_behind(source: DataFrame, target: DataFrame) -> dict[date, int]:
     return {day: arrived for day, expected, arrived in days if arrived != expected}
 
 
-def import_history(lake: Lakehouse, runs: DataFrame, loaded_at: datetime) -> LoadReport:
-    """Take over runs that another system has checked and stored, with their own load times, into all three layers."""
-    lake.bronze.append(runs.join(lake.bronze.scan().select("test_id"), "test_id", "left_anti"))
+def import_history(
+    lake: Lakehouse, runs: DataFrame, loaded_at: datetime, *, refuse_unknown_ids: bool = False
+) -> LoadReport:
+    """Take over another system's runs, with their own load times, into all three layers.
+
+    Runs that are stored already are passed over. One that breaks a constraint of bronze refuses the whole import.
+    """
+    insert_absent(lake.bronze, runs, loaded_at=loaded_at, allow_unknown_ids=not refuse_unknown_ids)
     return backfill(lake, ALL_DAYS, loaded_at)
 
 

@@ -45,7 +45,7 @@ def refresh_dates(
     """
     day = F.col("test_date") if "test_date" in runs.columns else start_date()
     with cached(gold_rows(runs.where(on_days(day, start_dates)), target_uptime)) as metrics:
-        counts = upsert(gold, metrics, loaded_at=loaded_at, id_order=["metric_date", "app_id"])
+        counts = upsert(gold, metrics, loaded_at=loaded_at, id_order=["metric_date", "app_id"], allow_unknown_ids=True)
         days = tuple(DaySummary(*summary) for summary in sorted(fleet_summary(metrics).collect()))
     report = GoldReport(counts.inserted, counts.updated, days)
     for line in (report, *days):

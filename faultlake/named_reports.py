@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from faultlake.analytics import audits, coverage, durations, failures, incidents, overlaps, reports, sequences, trends
-from faultlake.jobs import maintenance
+from faultlake.jobs import maintenance, quarantine
 from faultlake.operators.metrics import fleet_summary
 from faultlake.tables.lakehouse import Lakehouse
 
@@ -49,6 +49,7 @@ HEALTH_CHECKS: dict[str, Report] = {
     "tables": lambda lake, _: maintenance.describe_tables(lake),
     "layer-balance": lambda lake, _: maintenance.layer_balance(lake),
     "unmapped": lambda lake, _: audits.unmapped_audit(lake.bronze.read(), *lake.dimensions()),
+    "quarantine": lambda lake, _: quarantine.quarantine_report(lake),
     "late-arrivals": lambda lake, _: audits.late_arrivals(lake.bronze.read()),
 }
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from faultlake.functions.runs import is_failed, status_of
@@ -10,6 +10,7 @@ from faultlake.functions.times import parse_time
 from faultlake.operators.dedup import keep_first
 from faultlake.operators.validation import invalid_reason, valid_records, with_source_fields
 from faultlake.schemas import TIME_FIELDS
+from faultlake.scratch import rewritten
 
 
 def typed_runs(records: DataFrame) -> DataFrame:
@@ -18,10 +19,10 @@ def typed_runs(records: DataFrame) -> DataFrame:
     return records.withColumns({"test_id": F.lower("test_id"), **times})
 
 
-def first_arrivals(runs: DataFrame) -> DataFrame:
+def first_arrivals(runs: DataFrame, **aggregates: Column) -> DataFrame:
     """Of the valid versions of each run, the one that arrived first, whatever their start times."""
     # Carrying text makes Spark sort the rows. With the status as a flag, readers that need no messages are spared that.
-    first = keep_first(runs.withColumn("status", is_failed()), ["test_id"], "arrival_seq")
+    first = keep_first(runs.withColumn("status", is_failed()), ["test_id"], "arrival_seq", **aggregates)
     return first.withColumn("status", status_of(F.col("status")))
 
 
@@ -39,23 +40,42 @@ class CleaningCounts:
     duplicate_rows: int
 
 
-def cleaning_counts(records: DataFrame) -> CleaningCounts:
-    """What `clean_runs` keeps and removes."""
-    ids = with_source_fields(records).select(F.when(invalid_reason().isNull(), F.lower("test_id")).alias("valid_id"))
-    total, valid, kept = ids.agg(F.count("*"), F.count("valid_id"), F.count_distinct("valid_id")).first()
-    return CleaningCounts(kept_rows=kept, invalid_rows=total - valid, duplicate_rows=valid - kept)
+def _valid_id() -> Column:
+    return F.when(invalid_reason().isNull(), F.lower("test_id"))
+
+
+def clean_and_count(records: DataFrame) -> tuple[DataFrame, CleaningCounts]:
+    """Store the `clean_runs` in the shared folder, and count in the same pass what was kept and removed."""
+    # Without their ids, all invalid records reduce to one row, which is counted and then left out.
+    identified = with_source_fields(records).withColumn("test_id", _valid_id())
+    firsts = first_arrivals(typed_runs(identified), _copies=F.count("*"))
+    is_run, copies, counts = F.col("test_id").isNotNull(), F.col("_copies"), Observation()
+    counted = firsts.observe(
+        counts,
+        F.count_if(is_run).alias("kept_rows"),
+        F.sum(F.when(~is_run, copies)).alias("invalid_rows"),
+        F.sum(F.when(is_run, copies - 1)).alias("duplicate_rows"),
+    )
+    runs = rewritten(counted.where(is_run).drop("_copies"))
+    return runs, CleaningCounts(**{name: count or 0 for name, count in counts.get.items()})
 
 
 def cleaning_counts_by_day(records: DataFrame) -> DataFrame:
     """Account for every record on the day it was received. Which version is kept is decided over all days."""
-    dated = with_source_fields(records).withColumn("received_date", F.col("received_at").cast("date"))
-    received = dated.groupBy("received_date").agg(
-        F.count("*").alias("input_rows"), F.count(invalid_reason()).alias("invalid_rows")
+    day = F.col("received_at").cast("date")
+    ids = with_source_fields(records).select(_valid_id().alias("valid_id"), day.alias("day"), "arrival_seq")
+    # One scan serves two groupings: by day for the records, and by id for the day on which each run is kept.
+    both = ids.groupingSets([["day"], ["valid_id"]], "day", "valid_id").agg(
+        (F.grouping("valid_id") == 1).alias("is_day"),
+        F.min_by("day", "arrival_seq").alias("received_date"),
+        F.count("*").alias("records"),
+        F.count("valid_id").alias("valid"),
     )
-    kept = clean_runs(dated).groupBy("received_date").count()
-    kept_rows = F.coalesce("count", F.lit(0))
-    return received.join(kept, "received_date", "left").select(
-        *received.columns,
-        (F.col("input_rows") - F.col("invalid_rows") - kept_rows).alias("duplicate_rows"),
-        kept_rows.alias("kept_rows"),
+    received, valid = (F.sum(F.when(F.col("is_day"), F.col(name))) for name in ("records", "valid"))
+    kept = F.count("valid_id")
+    return both.groupBy("received_date").agg(
+        received.alias("input_rows"),
+        (received - valid).alias("invalid_rows"),
+        (valid - kept).alias("duplicate_rows"),
+        kept.alias("kept_rows"),
     )

@@ -4,24 +4,27 @@ Both choices are aggregates, so every task reduces its own copies of a key befor
 millions of times costs no more than any other. Rows that tie on the order column must be copies of each other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    """For each key, the row with the lowest `order_by`."""
-    return _keep(rows, keys, order_by, F.min_by)
+def keep_first(rows: DataFrame, keys: Sequence[str], order_by: str, **aggregates: Column) -> DataFrame:
+    """For each key, the row with the lowest `order_by`, and any `aggregates` over all its rows."""
+    return _keep(rows, keys, order_by, F.min_by, aggregates)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """For each key, the row with the highest `order_by`."""
-    return _keep(rows, keys, order_by, F.max_by)
+    return _keep(rows, keys, order_by, F.max_by, {})
 
 
-def _keep(rows: DataFrame, keys: Sequence[str], order_by: str, pick: Callable[[str, str], Column]) -> DataFrame:
+def _keep(
+    rows: DataFrame, keys: Sequence[str], order_by: str, pick: Callable[[str, str], Column], more: Mapping[str, Column]
+) -> DataFrame:
     ordered = rows.withColumn(order_by, F.coalesce(order_by, F.raise_error(f"A row has no {order_by}")))
     # One aggregate per column, rather than one over a struct, lets Spark prune the columns nobody reads.
     picked = [pick(name, order_by).alias(name) for name in rows.columns if name not in keys]
-    return ordered.groupBy(*keys).agg(*picked).select(*rows.columns)
+    further = [value.alias(name) for name, value in more.items()]
+    return ordered.groupBy(*keys).agg(*picked, *further).select(*rows.columns, *more)

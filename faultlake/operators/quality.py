@@ -21,26 +21,38 @@ class Quality:
     verdict: str
 
 
-def _counters() -> list[Column]:
-    """Aggregates for the fields of `Quality`. A null status counts twice, and a null duration not at all."""
+def _anomalies() -> dict[str, Column]:
+    """A null status counts twice, and a null duration not at all."""
     status = F.col("status")
-    counters = {
+    return {
         "null_app_ids": F.count_if(F.col("app_id").isNull()),
         "null_status": F.count_if(status.isNull()),
         "invalid_status_values": F.count_if(status.isNull() | ~status.isin(*STATUSES)),
         "invalid_duration": F.count_if(F.col("duration_ms") <= 0),
     }
-    rows, anomalies = F.count("*"), sum(counters.values())
-    verdict = F.when(rows == 0, "failed").when(anomalies > 0, "warning").otherwise("passed")
-    columns = {"row_count": rows, **counters, "total_anomalies": anomalies, "verdict": verdict}
+
+
+def _judged(rows: Column, anomalies: dict[str, Column]) -> list[Column]:
+    total = sum(anomalies.values())
+    verdict = F.when(rows == 0, "failed").when(total > 0, "warning").otherwise("passed")
+    columns = {"row_count": rows, **anomalies, "total_anomalies": total, "verdict": verdict}
     return [column.alias(name) for name, column in columns.items()]
 
 
+def quality_counters() -> list[Column]:
+    """Aggregates for the fields of `Quality`, in their order."""
+    return _judged(F.count("*"), _anomalies())
+
+
 def quality_of(records: DataFrame) -> Quality:
-    return Quality(**records.agg(*_counters()).first().asDict())
+    return Quality(*records.agg(*quality_counters()).first())
 
 
 def quality_by_batch(records: DataFrame) -> DataFrame:
-    """The counters of every upload, and always one row with a null `batch_id` for the whole input."""
-    counters = _counters()
-    return records.groupBy("batch_id").agg(*counters).unionByName(records.agg(*counters), allowMissingColumns=True)
+    """The counters of every upload, and always one row with a null `batch_id` for the whole input.
+
+    That row sums the others, so both come from one scan and one shuffle.
+    """
+    batches = records.groupBy("batch_id").agg(*quality_counters())
+    sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("row_count", *_anomalies())}
+    return batches.unionByName(batches.agg(*_judged(sums.pop("row_count"), sums)), allowMissingColumns=True)

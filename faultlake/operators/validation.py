@@ -11,6 +11,8 @@ from faultlake.functions.text import is_uuid
 from faultlake.functions.times import is_time
 from faultlake.schemas import REQUIRED_FIELDS, SOURCE_FIELDS, TIME_FIELDS
 
+UNSTORABLE_REASONS = ("bad_test_id", "duration_overflow", "bad_metadata")
+
 
 def with_source_fields(records: DataFrame) -> DataFrame:
     """Add the source fields that the input lacks altogether, as nulls."""
@@ -36,13 +38,8 @@ def invalid_reason() -> Column:
 
 def unstorable_reason() -> Column:
     """The first reason why the run tables cannot hold a valid record, or null if they can."""
-    return first_true(
-        {
-            "bad_test_id": ~is_uuid(F.col("test_id")),
-            "duration_overflow": ~fits_int32(F.col("duration_ms")),
-            "bad_metadata": ~is_json(F.col("metadata_json")),
-        }
-    )
+    fits = is_uuid(F.col("test_id")), fits_int32(F.col("duration_ms")), is_json(F.col("metadata_json"))
+    return first_true({reason: ~holds for reason, holds in zip(UNSTORABLE_REASONS, fits)})
 
 
 def unloadable_reason() -> Column:
@@ -56,17 +53,11 @@ def valid_records(records: DataFrame) -> DataFrame:
 
 def invalid_records(records: DataFrame) -> DataFrame:
     """The records that are not valid, unchanged and with their `reject_reason`."""
-    return _rejected(records, invalid_reason())
-
-
-def loadable_records(records: DataFrame) -> DataFrame:
-    return with_source_fields(records).where(unloadable_reason().isNull())
-
-
-def unloadable_records(records: DataFrame) -> DataFrame:
-    """The records that are not valid or cannot be stored, unchanged and with their `reject_reason`."""
-    return _rejected(records, unloadable_reason())
+    judged = with_source_fields(records).withColumn("reject_reason", invalid_reason())
+    return judged.where(F.col("reject_reason").isNotNull())
 
 
-def _rejected(records: DataFrame, reason: Column) -> DataFrame:
-    return with_source_fields(records).withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+def with_reject_reason(records: DataFrame) -> DataFrame:
+    """Add `reject_reason`, null for a record that can be loaded. A reason that its reader has given comes first."""
+    given = ["reject_reason"] if "reject_reason" in records.columns else []
+    return with_source_fields(records).withColumn("reject_reason", F.coalesce(*given, unloadable_reason()))

@@ -1,17 +1,29 @@
-"""Setting up a lakehouse, maintaining its dimensions, counting its layers and starting afresh."""
+"""Setting up a lakehouse, maintaining its dimensions, keeping it sound and compact, and starting afresh."""
+
+import logging
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlake.functions.runs import load_date
+from faultlake.jobs import compaction
 from faultlake.jobs.daily import catch_up
 from faultlake.jobs.dimensions import add_new_members, latest_submissions, update_members
 from faultlake.jobs.maintenance import count_rows, describe_tables, empty_fact_tables
 from faultlake.operators.metrics import gold_rows
-from faultlake.plans.common import TODAY, midnight, new_lakehouse, new_namespace, stored_runs
+from faultlake.plans import sql_parts as sql
+from faultlake.plans.common import TODAY, midnight, new_lakehouse, new_namespace, new_records, stored_runs
+from faultlake.schemas import SOURCE_FIELDS
+from faultlake.scratch import new_folder, rewritten
 from faultlake.sources.dataset import read_table
+from faultlake.tables.catalog import Table
 from faultlake.tables.definitions import APPLICATIONS
 from faultlake.tables.lakehouse import Lakehouse
+from faultlake.tables.writes import ConstraintViolation, insert, insert_absent, upsert
+
+log = logging.getLogger(__name__)
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,3 +158,71 @@ SELECT layer AS table_role, record_count AS rows_before, 0::BIGINT AS rows_after
 UNION ALL SELECT 'applications', count(*), count(*) FROM applications
 UNION ALL SELECT 'scenarios', count(*), count(*) FROM scenarios
 """
+
+
+def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after four appends, one for each quarter of the day, have been merged into fewer files."""
+    lake = Lakehouse(spark, new_folder(spark, "lakehouse"))
+    for first_hour in range(0, 24, 6):
+        lake.bronze.append(stored_runs(spark, data_dir).where(F.hour("start_time").between(first_hour, first_hour + 5)))
+    compaction.compact_bronze(lake.location)
+    return lake.bronze.read()
+
+
+UNCHANGED_RUNS_SQL = "SELECT * FROM bronze_runs"
+
+
+def checked_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of an import, an insert and an upsert of unclean rows. Each is retried without its offenders."""
+    lake = new_lakehouse(spark, data_dir)
+    names = read_table(spark, data_dir, "applications").select("app_id", F.rtrim(F.lower("app_name")).alias("app_name"))
+    outcomes = [
+        _write_outcome("import", insert, lake.bronze, new_records(spark, data_dir).select(*SOURCE_FIELDS)),
+        _write_outcome("insert_absent", insert_absent, lake.silver, stored_runs(spark, data_dir)),
+        _write_outcome("upsert", partial(upsert, keys=["app_id"]), lake.applications, names),
+    ]
+    return reduce(DataFrame.unionByName, outcomes)
+
+
+def _write_outcome(kind: str, write: Callable[[Table, DataFrame], object], table: Table, rows: DataFrame) -> DataFrame:
+    before = rewritten(table.read()) if table.has_partitions() else None
+    offending = 0
+    try:
+        write(table, rows)
+    except ConstraintViolation as refusal:
+        log.warning("%s", refusal)
+        offending = refusal.offenders.count()
+        write(table, refusal.acceptable)
+    stored = table.read()
+    return rows.agg(
+        F.lit(kind).alias("write_kind"),
+        F.count("*").alias("offered_rows"),
+        F.lit(offending).cast("bigint").alias("offending_rows"),
+        F.lit("refused" if offending else "written").alias("outcome"),
+        F.lit(stored.count()).cast("bigint").alias("stored_rows"),
+        F.lit((stored if before is None else stored.exceptAll(before)).count()).cast("bigint").alias("changed_rows"),
+    )
+
+
+_HAS_KNOWN_IDS = "app_id IN (SELECT app_id FROM applications) AND scenario_id IN (SELECT scenario_id FROM scenarios)"
+
+WRITE_OUTCOMES_SQL = f"""
+WITH offered AS (
+    SELECT 'import' AS write_kind, true AS alters, coalesce(
+        {sql.STORABLE} AND duration_ms >= -2147483648 AND status IN ('passed', 'failed') AND {_HAS_KNOWN_IDS}
+        AND {sql.parsed_time("start_time")} IS NOT NULL AND {sql.parsed_time("end_time")} IS NOT NULL
+        AND count(*) OVER (PARTITION BY lower(test_id)) = 1, false) AS sound
+    FROM run_records
+    UNION ALL
+    SELECT 'insert_absent', true, {_HAS_KNOWN_IDS} FROM bronze_runs
+    UNION ALL
+    SELECT 'upsert', app_name != rtrim(lower(app_name), ' '), count(*) OVER (PARTITION BY rtrim(lower(app_name), ' ')) = 1
+    FROM applications
+)
+SELECT write_kind, count(sound) AS offered_rows, count(*) FILTER (NOT sound) AS offending_rows,
+    if(offending_rows > 0, 'refused', 'written') AS outcome,
+    if(write_kind = 'upsert', offered_rows, offered_rows - offending_rows) AS stored_rows,
+    count(*) FILTER (sound AND alters) AS changed_rows
+FROM (VALUES ('import'), ('insert_absent'), ('upsert')) kinds(write_kind) LEFT JOIN offered USING (write_kind)
+GROUP BY write_kind
+"""

@@ -4,9 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlake.jobs.bronze import quarantine
+from faultlake.jobs.quarantine import quarantine
 from faultlake.operators import metrics
-from faultlake.operators.cleaning import clean_runs, cleaning_counts, cleaning_counts_by_day
+from faultlake.operators.cleaning import clean_and_count, clean_runs, cleaning_counts_by_day
 from faultlake.operators.enrichment import with_derived_columns
 from faultlake.operators.ordering import numbered
 from faultlake.operators.quality import quality_by_batch
@@ -21,9 +21,9 @@ log = logging.getLogger(__name__)
 
 def transform_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, typed runs with their hour, date, minutes and critical-failure flag. What was removed is logged."""
-    records = new_records(spark, data_dir)
-    log.info("%s", cleaning_counts(records))
-    return with_derived_columns(clean_runs(records).select(*SOURCE_FIELDS, "arrival_seq"))
+    runs, counts = clean_and_count(new_records(spark, data_dir).select(*SOURCE_FIELDS, "arrival_seq"))
+    log.info("%s", counts)
+    return with_derived_columns(runs)
 
 
 TRANSFORM_RUNS_SQL = f"""

@@ -1,23 +1,59 @@
 """Ways in and out: JSON-lines folders, a relational database and ad-hoc SQL."""
 
+import logging
 import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from faultlake.functions.times import wall_clock
 from faultlake.jobs.daily import run_daily_load
 from faultlake.plans import sql_parts as sql
-from faultlake.plans.common import AFTER_LAST_DELIVERY, gold_metrics, midnight, new_lakehouse, stored_runs
+from faultlake.plans.common import (
+    AFTER_LAST_DELIVERY,
+    TOMORROW,
+    WEEK_AGO,
+    gold_metrics,
+    midnight,
+    new_lakehouse,
+    stored_runs,
+)
 from faultlake.schemas import INTEGER_FIELDS, SOURCE_FIELDS
 from faultlake.scratch import new_folder
 from faultlake.sources import jdbc, json_lines
 from faultlake.sources.dataset import read_table
 from faultlake.sources.sql import run_query
 
+log = logging.getLogger(__name__)
+
 DATABASE_URL_SETTING = "spark.faultlake.database.url"
 
 _RUN_COLUMN_TYPES = "test_id VARCHAR(36), start_time VARCHAR(26), end_time VARCHAR(26), status VARCHAR(50)"
 
+_TYPED_RUNS = """
+CREATE TABLE {name} (
+    test_id VARCHAR(36) NOT NULL PRIMARY KEY, app_id BIGINT NOT NULL, scenario_id BIGINT NOT NULL,
+    start_time TIMESTAMP NOT NULL, end_time TIMESTAMP NOT NULL, duration_ms INTEGER NOT NULL,
+    status VARCHAR(50) NOT NULL, error_message {long_text}, metadata_json {long_text},
+    created_at TIMESTAMP DEFAULT '{load_time}'
+)
+"""
+
+_REVIEW_LIST = """
+CREATE TABLE review_list (
+    test_id STRING, app_id BIGINT, app_name STRING, scenario_id BIGINT, start_time TIMESTAMP_NTZ, duration_ms INT,
+    error_message STRING, note STRING
+) USING parquet
+"""
+
+_ADD_TO_REVIEW = """
+INSERT INTO review_list
+SELECT test_id, app_id, app_name, scenario_id, start_time, duration_ms, error_message, :note
+FROM bronze_runs ANTI JOIN review_list USING (test_id) LEFT JOIN applications USING (app_id)
+WHERE status = :status AND date(start_time) >= :first_date AND date(start_time) <= :last_date
+"""
+
 _MESSAGE_SEARCH = """
 SELECT scenario_id, scenario_name, run_count, matching_runs, latest_match
 FROM (
@@ -77,16 +113,18 @@ FROM bronze_runs
 """
 
 
+def _database(spark: SparkSession) -> jdbc.Database:
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    return jdbc.Database(url) if url else jdbc.Database.embedded(spark)
+
+
 def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored runs after being written to a new table of a relational database and read back in parallel.
 
     The database is the one whose JDBC address is in `spark.faultlake.database.url`. Without that setting it is an
     embedded one, which only this process sees and which therefore serves only a session on a single JVM.
     """
-    name = f"runs_{uuid.uuid4().hex}"
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    database = jdbc.Database(url) if url else jdbc.Database.embedded(spark)
-    runs = stored_runs(spark, data_dir)
+    database, name, runs = _database(spark), f"runs_{uuid.uuid4().hex}", stored_runs(spark, data_dir)
     jdbc.write_table(runs, database, name, _RUN_COLUMN_TYPES)
     return jdbc.read_table(spark, database, name, runs.schema)
 
@@ -94,6 +132,32 @@ def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 STORED_RUNS_SQL = "SELECT * FROM bronze_runs"
 
 
+def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A database's own typed and keyed table of older runs, after the last week's runs are appended to it.
+
+    The database is chosen as in `database_roundtrip`. The batch is offered twice; the key refuses it the second time.
+    """
+    database, name, runs = _database(spark), f"runs_{uuid.uuid4().hex}", stored_runs(spark, data_dir)
+    long_text = "CLOB" if database.is_derby else "TEXT"
+    database.execute(spark, _TYPED_RUNS.format(name=name, long_text=long_text, load_time=midnight(TOMORROW)))
+    is_older = F.coalesce(F.col("created_at") < wall_clock(midnight(WEEK_AGO)), F.lit(False))
+    jdbc.append_rows(runs.where(is_older), database, name)
+
+    batch = runs.where(~is_older).select(*SOURCE_FIELDS)
+    log.info("Appended %d runs to %s", jdbc.append_rows(batch, database, name), name)
+    try:
+        jdbc.append_rows(batch, database, name)
+    except jdbc.DatabaseRefusal as refusal:
+        log.info("The batch was refused the second time: %s", refusal)
+    quarters = ["test_id < '4'", "test_id >= '4' AND test_id < '8'", "test_id >= '8' AND test_id < 'c'", "test_id >= 'c'"]
+    return jdbc.read_typed_table(spark, database, name, runs.schema, quarters)
+
+
+APPENDED_RUNS_SQL = f"""
+SELECT * REPLACE (if(created_at < '{WEEK_AGO}', created_at, TIMESTAMP '{TOMORROW}') AS created_at) FROM bronze_runs
+"""
+
+
 def parameter_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scenario, the failures of six weeks and how many of their messages contain a search text."""
     values = {
@@ -114,3 +178,25 @@ FROM bronze_runs LEFT JOIN scenarios USING (scenario_id)
 WHERE status = 'failed' AND start_time::DATE BETWEEN '2025-02-03' AND '2025-03-16'
 GROUP BY scenario_id, scenario_name
 """
+
+
+def parameter_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A team's own list of failures to review, filled by one statement that is run for two overlapping ranges."""
+    lake = new_lakehouse(spark, data_dir)
+    lake.bronze.append(stored_runs(spark, data_dir))
+    lake.execute(_REVIEW_LIST)
+    for first_date, last_date, note in (
+        (date(2025, 2, 3), date(2025, 3, 2), "owner's review; 100% due"),
+        (date(2025, 2, 24), date(2025, 3, 16), None),
+    ):
+        values = {"status": "failed", "first_date": first_date, "last_date": last_date, "note": note}
+        lake.execute(_ADD_TO_REVIEW, values)
+    return lake.sql("SELECT * FROM review_list")
+
+
+REVIEW_LIST_SQL = """
+SELECT test_id, app_id, app_name, scenario_id, start_time, duration_ms, error_message,
+    if(start_time::DATE <= '2025-03-02', 'owner''s review; 100% due', NULL) AS note
+FROM bronze_runs LEFT JOIN applications USING (app_id)
+WHERE status = 'failed' AND start_time::DATE BETWEEN '2025-02-03' AND '2025-03-16'
+"""

@@ -155,7 +155,7 @@ GROUP BY app_id, burst
 def stream_open_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of application and scenario pairs that are failing once all runs have arrived."""
     deliveries = _run_deliveries(spark, data_dir, "test_id", "error_message")
-    return _replayed(spark, deliveries, open_failures.track_open_failures).table(open_failures.OPEN_FAILURES).read()
+    return open_failures.open_failures(_replayed(spark, deliveries, open_failures.track_open_failures))
 
 
 OPEN_FAILURES_SQL = """

@@ -1,6 +1,6 @@
 """Runs as JSON lines, in one folder per day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultlake.functions.json_values import integer_value, object_fields, string_value, text_value
@@ -11,7 +11,7 @@ from faultlake.functions.times import ALL_DAYS, Days, format_time, on_days
 from faultlake.operators.joins import lookup
 from faultlake.operators.ordering import numbered
 from faultlake.operators.validation import invalid_reason
-from faultlake.schemas import INTEGER_FIELDS, RECORD_FIELDS, REQUIRED_FIELDS, SOURCE_FIELDS, TIME_FIELDS, ddl
+from faultlake.schemas import INTEGER_FIELDS, REQUIRED_FIELDS, SOURCE_FIELDS, TIME_FIELDS, ddl
 
 VALID = "valid"
 EXPORT_FIELDS = {"test_id": "string", "test_date": "date", **SOURCE_FIELDS, "duration_ms": "int"}
@@ -42,23 +42,26 @@ def read_landing_folders(spark: SparkSession, folder: str, days: Days = ALL_DAYS
 def read_landed_records(spark: SparkSession, folder: str, days: Days = ALL_DAYS) -> DataFrame:
     """The landing folders as input for a load. Each day is one upload, and lines arrive by file name and position.
 
-    A line gets the same `arrival_seq` whichever other days are read with it. A corrupt line becomes a record with
-    nothing but its text, in `error_message`, so the quarantine keeps it.
+    A line gets the same `arrival_seq` whichever other days are read with it. Its `origin` is its file and line number,
+    which other files do not change. The `reject_reason` of an invalid line and its `line_text` serve the quarantine.
     """
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    records = parse_lines(_landing_lines(spark, folder, days).withColumn("place", place)).withColumns(
-        {
-            "batch_id": F.unix_date("landing_date").cast("bigint"),
-            "received_at": F.col("landing_date").cast("timestamp_ntz"),
-            "error_message": F.coalesce("error_message", "corrupt_line"),
-        }
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = _landing_lines(spark, folder, days).select("*", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    ordered = numbered(lines, ["landing_date", "file", "place"], "number")
+    firsts = (
+        ordered.groupBy("landing_date", "file")
+        .agg(F.min("number").alias("first_of_file"))
+        .select("file", "first_of_file", F.min("first_of_file").over(Window.partitionBy("landing_date")).alias("first"))
     )
-    ordered = numbered(records.drop("line_text", "corrupt_line"), ["batch_id", "place"], "number")
-    first_numbers = ordered.groupBy("batch_id").agg(F.min("number").alias("first"))
-    return (
-        lookup(ordered, first_numbers, ["batch_id"], spread_by="number")
-        .withColumn("arrival_seq", F.col("batch_id") * _NUMBERS_PER_DAY + F.col("number") - F.col("first"))
-        .select(*RECORD_FIELDS)
+    batch_id = F.unix_date("landing_date").cast("bigint")
+    return classify_lines(lookup(ordered, firsts, ["file"], spread_by="number")).select(
+        (batch_id * _NUMBERS_PER_DAY + F.col("number") - F.col("first")).alias("arrival_seq"),
+        batch_id.alias("batch_id"),
+        F.col("landing_date").cast("timestamp_ntz").alias("received_at"),
+        *SOURCE_FIELDS,
+        F.nullif("outcome", F.lit(VALID)).alias("reject_reason"),
+        F.concat_ws(":", "file", F.col("number") - F.col("first_of_file") + 1).alias("origin"),
+        "line_text",
     )
 
 

@@ -16,11 +16,15 @@ def read_records(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def read_upload(spark: SparkSession, *paths: str, received_at: datetime, batch_id: int = 1) -> DataFrame:
-    """Files with only the source fields, as one upload whose records arrive by file name and position."""
+    """Files with only the source fields, as one upload whose records arrive by file name and position.
+
+    A record's `origin` is its file and row, which stay the same whenever and with whatever else the file is read.
+    """
     rows = spark.read.schema(ddl(SOURCE_FIELDS)).parquet(*paths)
     placed = rows.withColumn("place", F.struct("_metadata.file_path", "_metadata.row_index"))
-    return (
-        numbered(placed, ["place"], "arrival_seq")
-        .withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "received_at": wall_clock(received_at)})
-        .select(*RECORD_FIELDS)
-    )
+    arrival = {
+        "batch_id": F.lit(batch_id).cast("bigint"),
+        "received_at": wall_clock(received_at),
+        "origin": F.concat_ws(":", "place.file_path", F.col("place.row_index") + 1),
+    }
+    return numbered(placed, ["place"], "arrival_seq").withColumns(arrival).select(*RECORD_FIELDS, "origin")

@@ -1,26 +1,42 @@
-"""Ad-hoc SQL over named tables."""
+"""Ad-hoc SQL over named tables. Values are bound, never pasted into the text, so quotes and wildcards are plain data."""
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Parameters = Mapping[str, object] | None
 
-def run_query(
-    spark: SparkSession, text: str, parameters: Mapping[str, object] | None, tables: Mapping[str, DataFrame]
-) -> DataFrame:
+_INSERT = re.compile(r"(?:\s|--[^\n]*\n|/\*.*?\*/)*INSERT\b", re.IGNORECASE | re.DOTALL)
+
+
+def run_query(spark: SparkSession, text: str, parameters: Parameters, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run a query in which `tables` are known by name and each `:name` marker stands for one of `parameters`.
 
-    Values are bound, never pasted into the text, so quotes and wildcards in them are plain data. The table names hold
-    for this query alone and leave the session's views as they are.
+    The table names hold for this query alone and leave the session's views as they are.
     """
+    return _with_tables(spark, f"(\n{text.strip().removesuffix(';')}\n)", parameters, tables)
+
+
+def run_statement(spark: SparkSession, text: str, parameters: Parameters, tables: Mapping[str, DataFrame]) -> None:
+    """Run one statement that defines or writes a table of the catalog. An `INSERT` can read `tables` by name."""
+    if tables and _INSERT.match(text):
+        _with_tables(spark, text, parameters, tables)
+    else:
+        spark.sql(text, _bound(parameters))
+
+
+def _with_tables(spark: SparkSession, text: str, parameters: Parameters, tables: Mapping[str, DataFrame]) -> DataFrame:
     named = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in tables)
-    body = text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    values = {name: _bound(value) for name, value in (parameters or {}).items()}
-    return spark.sql(f"WITH {named} (\n{body}\n)", values, **tables)
+    body = text.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {named} {body}", _bound(parameters), **tables)
 
 
-def _bound(value: object) -> object:
+def _bound(parameters: Parameters) -> dict[str, object]:
     """Times are bound as wall-clock values, like the columns they are compared with."""
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'") if isinstance(value, datetime) else value
+    return {
+        name: F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'") if isinstance(value, datetime) else value
+        for name, value in (parameters or {}).items()
+    }

@@ -1,19 +1,18 @@
 """Each application's failures grouped into bursts as they arrive, so that one outage makes one notice.
 
 The stream's state is a handful of totals per time slot, which stays small however many failures an application has in
-it. Bursts are chained from the slots. A late failure can lengthen or merge bursts, so each micro-batch chains an
-application's slots again from the earliest burst that it can reach.
+it. Bursts are chained from the slots. A late failure can lengthen or merge bursts, so each micro-batch chains its
+slots again together with the stored bursts that they reach. Only the dates on which those end are written again.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultlake.functions.runs import PAIR, is_failed, start_date
-from faultlake.functions.times import DateRange, calendar_day, on_days, shifted
-from faultlake.operators.joins import lookup
+from faultlake.functions.times import DateRange, on_days, shifted
 from faultlake.operators.sessions import time_slots, with_chain_start
 from faultlake.scratch import cached
 from faultlake.streaming.runner import each_batch
@@ -22,6 +21,7 @@ from faultlake.tables.spec import TableSpec, by_day, plain_fields
 from faultlake.tables.writes import upsert
 
 _SPAN = {"first_start": "timestamp_ntz", "last_start": "timestamp_ntz", "failed_runs": "bigint"}
+_STRETCH = ("app_id", "first_start", "last_start")
 
 FAILURE_SLOTS = TableSpec(
     name="failure_slots",
@@ -66,38 +66,32 @@ def _chain_again(changed: DataFrame, slots: Table, bursts: Table, gap: timedelta
     earliest = changed.agg(F.min("test_date")).first()[0]
     if earliest is None:
         return
-    horizon = shifted(earliest, -gap.days - 1)
-    recent = bursts.scan().where(on_days(F.col("last_date"), DateRange(first=horizon)))
-    is_redone = F.coalesce(F.col("first_start") >= F.col("since"), F.lit(False))
-    with cached(_redo_since(changed, recent, gap)) as redo:
-        fresh = _bursts(_slots_of(redo, slots, horizon).where(is_redone), gap)
-        untouched = recent.join(redo, "app_id", "left").where(~is_redone)
-        bursts.replace(fresh.unionByName(untouched.select(*fresh.columns)), bursts.partitions_of(recent))
-
-
-def _redo_since(changed: DataFrame, bursts: DataFrame, gap: timedelta) -> DataFrame:
-    """For each changed application, the start of its first changed slot or of the burst that this slot can join."""
-    first_start, since = F.col("first_start"), F.col("since")
-    reachable = F.col("last_start") >= since - F.lit(gap)
-    return (
-        changed.groupBy("app_id")
-        .agg(F.min(first_start).alias("since"))
-        .join(bursts, "app_id", "left")
-        .groupBy("app_id")
-        .agg(F.min(F.least(since, F.when(reachable, first_start))).alias("since"))
-    )
+    not_over = bursts.scan().where(on_days(F.col("last_date"), DateRange(first=shifted(earliest, -gap.days - 1))))
+    reached = _within_reach(not_over.select(*_STRETCH), _daily_spans(changed), gap).distinct()
+    with cached(reached), cached(_daily_spans(reached.unionByName(changed.select(*_STRETCH)))) as redone:
+        around = slots.scan(slots.partitions_of(redone)).drop("test_date")
+        with cached(_bursts(_within_reach(around, redone, timedelta(0)), gap)) as fresh:
+            outdated = reached.unionByName(fresh.select(*_STRETCH))
+            dates = bursts.partitions_of(outdated)
+            others = bursts.scan(dates).join(outdated, list(FAILURE_BURSTS.key), "left_anti")
+            bursts.replace(fresh.unionByName(others.select(*fresh.columns)), dates)
+
+
+def _days(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("test_date")
+
+
+def _daily_spans(stretches: DataFrame) -> DataFrame:
+    """Per application and day, from when and until when its stretches of that day last."""
+    days = stretches.select(*_STRETCH, _days(F.col("first_start"), F.col("last_start")))
+    return days.groupBy("app_id", "test_date").agg(F.min("first_start").alias("since"), F.max("last_start").alias("until"))
 
 
-def _slots_of(redo: DataFrame, slots: Table, horizon: date) -> DataFrame:
-    """The changed applications' slots. Days before the horizon are searched only for the few bursts that began then."""
-    day = F.col("test_date")
-    recent = slots.scan().where(on_days(day, DateRange(first=horizon))).join(redo, "app_id")
-    long_running = redo.where(F.to_date("since") < calendar_day(horizon))
-    oldest = long_running.agg(F.min("since")).first()[0]
-    if oldest is None:
-        return recent
-    older = slots.scan().where(on_days(day, DateRange(oldest.date(), shifted(horizon, -1))))
-    return recent.unionByName(lookup(older, long_running, ["app_id"], "inner", spread_by="slot"))
+def _within_reach(stretches: DataFrame, spans: DataFrame, reach: timedelta) -> DataFrame:
+    """Each stretch once for every day on which it comes within `reach` of its application's span."""
+    first, last = F.col("first_start") - F.lit(reach), F.col("last_start") + F.lit(reach)
+    met = stretches.select("*", _days(first, last)).join(spans, ["app_id", "test_date"])
+    return met.where((first <= F.col("until")) & (last >= F.col("since"))).select(*stretches.columns)
 
 
 def _bursts(slots: DataFrame, gap: timedelta) -> DataFrame:

@@ -15,7 +15,7 @@ from faultlake.sources.json_lines import VALID, classify_lines
 from faultlake.streaming.runner import each_batch
 from faultlake.tables.catalog import Namespace
 from faultlake.tables.lakehouse import Lakehouse
-from faultlake.tables.spec import TableSpec, by_day, plain_fields
+from faultlake.tables.spec import TableSpec, by_day, by_month, plain_fields
 from faultlake.tables.writes import insert_absent
 
 VALID_LINES = TableSpec(
@@ -51,7 +51,9 @@ FIRST_ARRIVALS = TableSpec(
         }
     ),
     key=("test_id",),
-    partitioning=by_day("received_at", "received_date"),
+    partitioning=by_month("received_at", "received_month"),
+    sort_by=("received_at",),
+    bucketed=True,
     comment="Every valid run once, as it first arrived",
 )
 

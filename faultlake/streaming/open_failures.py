@@ -3,6 +3,9 @@
 Runs count in the order in which they started, not in which they arrive. All that a later arrival can still change about
 a pair is decided by its last pass and the failures after it, so those are the runs that the job remembers. They are
 rows of a table and not one state value per pair, because a pair can fail any number of times in a row.
+
+A micro-batch only appends: its own deciding runs, and a new revision of the board rows of its pairs. What these supersede
+is cleared out now and then.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from faultlake.functions.runs import PAIR, PASSED, RUN_ORDER, is_failed, is_passed
+from faultlake.operators.dedup import keep_last
 from faultlake.operators.joins import lookup
 from faultlake.scratch import cached
 from faultlake.streaming.runner import each_batch
-from faultlake.tables.catalog import Namespace
-from faultlake.tables.spec import TableSpec, by_hash, plain_fields
-
-_SHARDS = by_hash(PAIR, 16)
+from faultlake.tables.catalog import Namespace, Table
+from faultlake.tables.spec import TableSpec, plain_fields
 
 DECIDING_RUNS = TableSpec(
     name="deciding_runs",
@@ -31,11 +33,11 @@ DECIDING_RUNS = TableSpec(
         }
     ),
     key=("test_id",),
-    partitioning=_SHARDS,
+    sort_by=PAIR,
 )
 
-OPEN_FAILURES = TableSpec(
-    name="open_failures",
+BOARD_REVISIONS = TableSpec(
+    name="board_revisions",
     fields=plain_fields(
         {
             "app_id": "bigint",
@@ -44,29 +46,48 @@ OPEN_FAILURES = TableSpec(
             "failing_since": "timestamp_ntz",
             "last_test_id": "string",
             "last_error": "string",
+            "revision": "bigint",
         }
     ),
-    key=PAIR,
-    partitioning=_SHARDS,
-    comment="Application and scenario pairs whose latest run failed",
+    key=(*PAIR, "revision"),
+    sort_by=PAIR,
+    comment="The open failures of application and scenario pairs; the highest revision of a pair counts",
 )
 
 
-def track_open_failures(runs: DataFrame, store: Namespace) -> DataStreamWriter:
-    """Update the board with every micro-batch; a pair that recovers leaves it."""
-    memory, board = store.table(DECIDING_RUNS), store.table(OPEN_FAILURES)
+def track_open_failures(runs: DataFrame, store: Namespace, compact_every: int = 100) -> DataStreamWriter:
+    """Keep the `open_failures` board current, and clear out superseded rows after every `compact_every` micro-batches."""
+    memory, revisions = store.table(DECIDING_RUNS), store.table(BOARD_REVISIONS)
 
     def update(batch: DataFrame) -> None:
-        shards = memory.partitions_of(batch)
-        known = batch.unionByName(memory.scan(shards).select(*batch.columns))
-        with cached(_last_passes(known)) as passes:
-            failures = _failures_after(known, passes)
-            memory.replace(failures.unionByName(passes, allowMissingColumns=True), shards)
-        board.replace(_board(memory.scan(shards)), shards)
+        revision = (revisions.read().agg(F.max("revision")).first()[0] or 0) + 1
+        with cached(batch):
+            memory.append(_deciding_runs(batch))
+            pairs = batch.select(*PAIR).distinct()
+            with cached(lookup(memory.read(), pairs, PAIR, "left_semi", spread_by="test_id")) as known:
+                changes = pairs.join(_board(_failures_after(known, _last_passes(known))), list(PAIR), "left")
+                revisions.append(changes.fillna(0, ["open_failures"]).withColumn("revision", F.lit(revision)))
+        if revision % compact_every == 0:
+            memory.replace(_deciding_runs(memory.read()))
+            revisions.replace(_latest(revisions))
 
     return each_batch(runs.select(*DECIDING_RUNS.columns), update)
 
 
+def open_failures(store: Namespace) -> DataFrame:
+    """The board: one row for each pair whose latest run failed."""
+    return _latest(store.table(BOARD_REVISIONS)).where(F.col("open_failures") > 0).drop("revision")
+
+
+def _latest(revisions: Table) -> DataFrame:
+    return keep_last(revisions.read(), PAIR, "revision")
+
+
+def _deciding_runs(runs: DataFrame) -> DataFrame:
+    passes = _last_passes(runs)
+    return _failures_after(runs, passes).unionByName(passes, allowMissingColumns=True)
+
+
 def _last_passes(runs: DataFrame) -> DataFrame:
     last = runs.where(is_passed()).groupBy(*PAIR).agg(F.max(F.struct(*RUN_ORDER)).alias("last"))
     return last.select(*PAIR, "last.*", F.lit(PASSED).alias("status"))
@@ -83,15 +104,11 @@ def _failures_after(runs: DataFrame, passes: DataFrame) -> DataFrame:
     )
 
 
-def _board(deciding_runs: DataFrame) -> DataFrame:
+def _board(failures: DataFrame) -> DataFrame:
     last = F.max(F.struct(*RUN_ORDER, "error_message"))
-    return (
-        deciding_runs.where(is_failed())
-        .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("open_failures"),
-            F.min("start_time").alias("failing_since"),
-            last["test_id"].alias("last_test_id"),
-            last["error_message"].alias("last_error"),
-        )
+    return failures.groupBy(*PAIR).agg(
+        F.count("*").alias("open_failures"),
+        F.min("start_time").alias("failing_since"),
+        last["test_id"].alias("last_test_id"),
+        last["error_message"].alias("last_error"),
     )

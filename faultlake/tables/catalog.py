@@ -3,17 +3,22 @@
 import hashlib
 import re
 import secrets
-from collections.abc import Collection
-from dataclasses import replace
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from faultlake.operators.joins import fits_broadcast
 from faultlake.schemas import ddl
-from faultlake.session import session_settings
+from faultlake.scratch import rewritten
+from faultlake.session import session_settings, shuffle_partitions
+from faultlake.sources.sql import Parameters, run_query, run_statement
 from faultlake.tables import folders
-from faultlake.tables.spec import WHOLE_TABLE, TableSpec
+from faultlake.tables.spec import WHOLE_TABLE, TableSpec, plain_fields
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_DATA_FILE = re.compile(r"part-.*?(?:_(\d+))?[.-]c\d+\..*parquet")
 
 
 def _write_settings() -> dict[str, str]:
@@ -25,13 +30,21 @@ def _write_settings() -> dict[str, str]:
     }
 
 
+@dataclass(frozen=True)
+class DataFile:
+    partition: str | None
+    bucket: int
+    size: int
+
+
 class Table:
     """Reads and unchecked writes of one table; `faultlake.tables.writes` adds keys, constraints and defaults."""
 
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec):
-        self.spark = spark
-        self.name = name
-        self.spec = spec
+    def __init__(self, namespace: "Namespace", spec: TableSpec, buckets: int):
+        self.namespace, self.spark, self.spec, self.buckets = namespace, namespace.spark, spec, buckets
+        self.name = f"{namespace.name}.{spec.name}"
+        self._folder = f"{namespace.location}/{spec.name}"
+        self._has_pending_table = bool(folders.entries(self.spark, f"{self._folder}_pending"))
 
     def read(self) -> DataFrame:
         """The table without its layout columns."""
@@ -40,31 +53,41 @@ class Table:
     def scan(self, partitions: Collection | None = None) -> DataFrame:
         """All stored columns, of the given partitions or of all. Scan again to see a later write."""
         rows = self.spark.table(self.name)
-        if not self.has_partitions():
+        if self._is_interrupted():
+            new_rows, replaced = self._pending_replacement()
+            rows = rows.where(~self._is_in(replaced).eqNullSafe(True)).unionByName(new_rows)
+        elif not self.has_partitions():
             # Spark would take the table for a huge one and shuffle whatever is joined to it.
             return rows.limit(0)
-        if partitions is None:
-            return rows
-        column, data_type = self.spec.partitioning.column, self.spec.partitioning.data_type
-        values = ", ".join(f"CAST('{value}' AS {data_type})" for value in partitions if value is not None)
-        or_null = f"OR {column} IS NULL" if None in partitions else ""
-        return rows.where(f"{column} IN ({values or 'NULL'}) {or_null}")
+        return rows if partitions is None else rows.where(self._is_in(partitions))
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows whose key is among `keys`, which may repeat.
-
-        The table is not shuffled if it is bucketed, or if the keys are few enough to broadcast.
-        """
+        """The stored rows whose key is among `keys`, which may repeat. A bucketed table is never shuffled for this."""
         wanted = keys.distinct()
-        if fits_broadcast(keys):
-            wanted = F.broadcast(wanted)
-        elif self.spec.buckets:
-            wanted = wanted.repartition(self.spec.buckets, *self.spec.bucket_columns)
+        if self.buckets:
+            wanted = wanted.repartition(self.buckets, *self.spec.bucket_columns)
         return self.scan().join(wanted, keys.columns, "left_semi")
 
     def has_partitions(self) -> bool:
-        """False for a table that was never written to. The catalog knows this without running a job."""
-        return bool(self._partition_names())
+        """False for a table that was never written to."""
+        return bool(self.stored_partitions())
+
+    def stored_partitions(self, among: Collection | None = None) -> set[str | None]:
+        """The partitions that exist, as text. The catalog knows them without running a job."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        names = {_partition_value(row.partition) for row in listed}
+        if self._is_interrupted():
+            names.update(self._pending_replacement()[1])
+        return names if among is None else names & _as_text(among)
+
+    def data_files(self) -> list[DataFile]:
+        partitions = [name for name in folders.entries(self.spark, self._folder) if "=" in name]
+        return [
+            DataFile(_partition_value(partition), int(file[1] or 0), size)
+            for partition in partitions
+            for name, size in folders.sizes(self.spark, f"{self._folder}/{partition}").items()
+            if (file := _DATA_FILE.fullmatch(name))
+        ]
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions in which `rows` belong."""
@@ -79,18 +102,67 @@ class Table:
 
         Measure dates as text: observed dates pass through Java's old calendar, which moves some early ones.
         """
-        return self._write(self._placed(rows), aggregates, overwrite=False)
+        return self._write(self._placed(self._after_recovery(rows)), aggregates, overwrite=False)
 
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
-        """Make `rows` the whole content of `partitions`. They may be computed from the table itself."""
-        self._swap(self._placed(rows), partitions)
+        """Make `rows` the whole content of `partitions`. They may be computed from the table itself.
+
+        Spark swaps a partition by deleting it and then moving the new one in. So that a kill in between loses nothing,
+        the new rows are first stored in a pending table. Readers use that while it exists, and the next write finishes
+        the swap.
+        """
+        rows = self._placed(self._after_recovery(rows))
+        if self.spec.rebuildable or not self.stored_partitions(partitions):
+            self._swap(rows, partitions)
+            return
+        column, data_type = self.spec.partitioning.column, self.spec.partitioning.data_type
+        names = F.explode(F.lit(list(_as_text(partitions))).cast(f"array<{data_type}>")).alias(column)
+        # One marker for each partition says that it is replaced, even by nothing.
+        markers = rows.sparkSession.range(1).select(names, F.lit(True).alias("is_marker"))
+        self._pending().replace(self._typed(rows).unionByName(markers, allowMissingColumns=True))
+        self._swap_in_pending(partitions)
+
+    def finish_replacement(self) -> None:
+        """Complete a `replace` that was interrupted, if there is one."""
+        if self._is_interrupted():
+            self._swap_in_pending(self._pending_replacement()[1])
 
     def truncate(self) -> None:
         """Remove all rows. The table keeps its definition and stays readable."""
+        self.finish_replacement()
         self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
-    def _partition_names(self) -> list[str]:
-        return [row.partition.split("=")[1] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+    def _is_interrupted(self) -> bool:
+        return self._has_pending_table and self._pending().has_partitions()
+
+    def _pending(self) -> "VersionedTable":
+        self._has_pending_table = True
+        fields = plain_fields({**self.spec.stored_types, "is_marker": "boolean"})
+        return self.namespace.table(TableSpec(f"{self.spec.name}_pending", fields, self.spec.key))
+
+    def _pending_rows(self) -> DataFrame:
+        return self._pending().read().where("is_marker IS NULL").drop("is_marker")
+
+    def _pending_replacement(self) -> tuple[DataFrame, list]:
+        markers = self._pending().read().where("is_marker").select(F.col(self.spec.partitioning.column).cast("string"))
+        return self._pending_rows(), [name for (name,) in markers.collect()]
+
+    def _swap_in_pending(self, partitions: Collection) -> None:
+        self._swap(self._pending_rows(), partitions)
+        self._pending().clear()
+
+    def _after_recovery(self, rows: DataFrame) -> DataFrame:
+        if self._is_interrupted():
+            # The rows may be computed from the pending table, which is about to go.
+            rows = rewritten(rows)
+            self.finish_replacement()
+        return rows
+
+    def _is_in(self, partitions: Collection) -> Column:
+        column, data_type = self.spec.partitioning.column, self.spec.partitioning.data_type
+        values = ", ".join(f"CAST('{value}' AS {data_type})" for value in partitions if value is not None)
+        or_null = f"OR {column} IS NULL" if None in partitions else ""
+        return F.expr(f"{column} IN ({values or 'NULL'}) {or_null}")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.spec.partitioning.column, self.spec.partitioning.value())
@@ -99,7 +171,10 @@ class Table:
         column = self.spec.partitioning.column
         written = self._write(rows, {"names": F.collect_set(F.col(column).cast("string"))}, overwrite=True)["names"]
         for emptied in {str(value) for value in partitions if value is not None} - set(written):
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({column} = '{emptied}')")
+            self._drop(emptied)
+
+    def _drop(self, name: str | int) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({self.spec.partitioning.column} = '{name}')")
 
     def _write(self, rows: DataFrame, aggregates: dict[str, Column], overwrite: bool) -> dict:
         # Observed after the last shuffle, each row counts once even if tasks are retried.
@@ -113,13 +188,15 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
         return observation.get
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind})" for name, kind in self.spec.stored_types.items()))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """The stored columns, shuffled so that small partitions get few files and large ones get many writers."""
         spec, partitioning = self.spec, self.spec.partitioning
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {data_type})" for name, data_type in spec.stored_types.items()))
-        if spec.buckets:
-            return typed.repartition(spec.buckets, *spec.bucket_columns)
-        return typed.hint("rebalance", *([partitioning.column] if partitioning.sources else spec.key))
+        if self.buckets:
+            return self._typed(rows).repartition(self.buckets, *spec.bucket_columns)
+        return self._typed(rows).hint("rebalance", *([partitioning.column] if partitioning.sources else spec.key))
 
 
 class VersionedTable(Table):
@@ -134,20 +211,35 @@ class VersionedTable(Table):
         return super().scan().where(F.col(WHOLE_TABLE.column) >= self._version())
 
     def replace(self, rows: DataFrame, partitions: Collection = ()) -> None:
-        self._swap(rows.withColumn(WHOLE_TABLE.column, F.lit(self._version() + 1)), self._partition_names())
+        self._swap(rows.withColumn(WHOLE_TABLE.column, F.lit(self._version() + 1)), self.stored_partitions())
+
+    def clear(self) -> None:
+        """Remove all versions. An empty one hides the others while their files go, one by one."""
+        empty = self._version() + 1
+        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION ({WHOLE_TABLE.column} = {empty})")
+        for version in sorted(map(int, self.stored_partitions())):
+            self._drop(version)
+
+    def stored_partitions(self, among: Collection | None = None) -> set[str | None]:
+        return super().stored_partitions() if among is None or among else set()
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(WHOLE_TABLE.column, F.lit(self._version()))
 
     def _version(self) -> int:
-        return max(map(int, self._partition_names()), default=0)
+        return max(map(int, self.stored_partitions()), default=0)
 
 
 class Namespace:
-    """A catalog database whose tables live in folders under `location`. It is created if it is missing."""
+    """A catalog database whose tables live in folders under `location`. It is created if it is missing.
+
+    `id_buckets` is the number of buckets that bucketed tables are created with, by default one per shuffle partition. It
+    is the number of tasks in a search by id and of files per append, and cannot change later. One bucket for every 20
+    million rows that the largest table will ever hold is a good choice, and no fewer than the cluster has cores.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, name: str | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, location: str, name: str | None = None, id_buckets: int | None = None):
+        self.spark, self._id_buckets = spark, id_buckets
         self.location = folders.create(spark, location)
         self.name = name or f"faultlake_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", self.name):
@@ -166,34 +258,77 @@ class Namespace:
             self._tables[spec.name] = self._open(spec)
         return self._tables[spec.name]
 
+    def named_tables(self) -> dict[str, DataFrame]:
+        """The open tables as SQL sees them, with the calendar columns by which it can skip partitions."""
+        named = {}
+        for name, table in list(self._tables.items()):
+            partitioning = table.spec.partitioning
+            calendar = [partitioning.column] if partitioning.data_type == "date" else []
+            named[name] = table.scan().select(*dict.fromkeys([*table.spec.columns, *calendar]))
+        return named
+
+    def sql(self, text: str, parameters: Parameters = None) -> DataFrame:
+        """Answer a query that names the tables without their namespace, with `:name` markers for its values."""
+        with self._as_current_database():
+            return run_query(self.spark, text, parameters, self.named_tables())
+
+    def execute(self, text: str, parameters: Parameters = None) -> None:
+        """Like `sql`, for a statement that creates or fills a table of your own. One that fails changes nothing.
+
+        SQL checks no constraints, so write the library's tables with `faultlake.tables.writes` instead.
+        """
+        with self._as_current_database(), session_settings(self.spark, _write_settings()):
+            run_statement(self.spark, text, parameters, self.named_tables())
+
+    @contextmanager
+    def _as_current_database(self) -> Iterator[None]:
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.name)
+        try:
+            yield
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
+
     def _open(self, spec: TableSpec) -> Table:
         name, folder = f"{self.name}.{spec.name}", f"{self.location}/{spec.name}"
-        spec = replace(spec, buckets=self._settled_buckets(folder, spec.buckets))
-        self.spark.sql(_create_statement(name, spec), {"comment": spec.comment})
+        folders.create(self.spark, folder)
+        buckets = self._settled_buckets(folder) if spec.bucketed else 0
+        self.spark.sql(_create_statement(name, spec, buckets), {"comment": spec.comment})
         # Spark truncates only managed tables, and creates none over existing files. Setting the location afterwards
         # lets a new catalog take over the files of an earlier one.
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": folder})
         self.spark.catalog.recoverPartitions(name)
-        return (VersionedTable if spec.partitioning is WHOLE_TABLE else Table)(self.spark, name, spec)
+        return (VersionedTable if spec.partitioning is WHOLE_TABLE else Table)(self, spec, buckets)
 
-    def _settled_buckets(self, folder: str, wanted: int) -> int:
+    def _settled_buckets(self, folder: str) -> int:
         """The bucket count that the table was first made with. It is kept with the files, which outlive catalogs."""
-        if recorded := folders.entries(self.spark, f"{folder}/_buckets"):
-            return int(recorded[0])
-        folders.create(self.spark, f"{folder}/_buckets/{wanted}")
-        return wanted
+        if not folders.entries(self.spark, f"{folder}/_buckets"):
+            folders.create(self.spark, f"{folder}/_buckets/{self._id_buckets or shuffle_partitions(self.spark)}")
+        recorded = int(folders.entries(self.spark, f"{folder}/_buckets")[0])
+        if recorded < 1 or self._id_buckets not in (None, recorded):
+            raise ValueError(f"{folder} has {recorded} buckets; to change that, import its rows into a new location")
+        return recorded
+
+
+def _partition_value(folder_name: str) -> str | None:
+    value = folder_name.partition("=")[2]
+    return None if value == _NULL_PARTITION else value
+
+
+def _as_text(partitions: Collection) -> set[str | None]:
+    return {None if value is None else str(value) for value in partitions}
 
 
-def _create_statement(name: str, spec: TableSpec) -> str:
+def _create_statement(name: str, spec: TableSpec, buckets: int) -> str:
     # The option limits every overwrite to the partitions that it writes, whatever the session's settings are.
     clauses = [
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl(spec.stored_types)})",
         "USING parquet OPTIONS (partitionOverwriteMode 'dynamic')",
         f"PARTITIONED BY ({spec.partitioning.column})",
     ]
-    if spec.buckets:
+    if buckets:
         sorted_by = f"SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
-        clauses.append(f"CLUSTERED BY ({', '.join(spec.bucket_columns)}) {sorted_by} INTO {spec.buckets} BUCKETS")
+        clauses.append(f"CLUSTERED BY ({', '.join(spec.bucket_columns)}) {sorted_by} INTO {buckets} BUCKETS")
     if spec.comment:
         clauses.append("COMMENT :comment")
     return "\n".join(clauses)

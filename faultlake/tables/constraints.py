@@ -39,9 +39,15 @@ def disallowed(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
     return {field.name: _present_and_not(field.name, F.col(field.name).isin(*field.allowed)) for field in listed}
 
 
+def column_violations(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """Every column constraint under a name such as `null status`, with whether a row breaks it."""
+    checks = {"null": nulls, "mistyped": misfits, "disallowed": disallowed}
+    return {f"{kind} {name}": broken for kind, check in checks.items() for name, broken in check(rows, spec).items()}
+
+
 def breaks_column_constraint(rows: DataFrame, spec: TableSpec) -> Column:
     """Whether any of the three column checks objects to a row; never null."""
-    return any_of(broken for check in (nulls, misfits, disallowed) for broken in check(rows, spec).values())
+    return any_of(column_violations(rows, spec).values())
 
 
 def not_null_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:

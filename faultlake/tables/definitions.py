@@ -1,6 +1,6 @@
 """The tables of the lakehouse: two dimensions, three fact layers and a quarantine."""
 
-from dataclasses import replace
+from pyspark.sql import functions as F
 
 from faultlake.functions.json_values import is_json
 from faultlake.functions.numbers import fits_int32
@@ -8,7 +8,7 @@ from faultlake.functions.runs import STATUSES
 from faultlake.functions.text import at_most_characters, is_uuid
 from faultlake.functions.times import is_time
 from faultlake.schemas import RECORD_FIELDS
-from faultlake.tables.spec import Field, Generated, TableSpec, by_day, plain_fields
+from faultlake.tables.spec import Field, Generated, TableSpec, by_day, by_month, plain_fields
 
 _NAME = at_most_characters(255)
 _CREATED_AT = Field("created_at", "timestamp_ntz", default=Generated.LOAD_TIME)
@@ -41,9 +41,9 @@ SCENARIOS = TableSpec(
     key=("scenario_name",),
 )
 
-_TEST_ID = Field("test_id", "string", required=True, fits=is_uuid)
-_APP_ID = Field("app_id", "bigint", required=True, refers_to=APPLICATIONS.name)
-_SCENARIO_ID = Field("scenario_id", "bigint", required=True, refers_to=SCENARIOS.name)
+_TEST_ID = Field("test_id", "string", required=True, fits=is_uuid, canonical=F.lower)
+_APP_ID = Field("app_id", "bigint", required=True, refers_to=APPLICATIONS)
+_SCENARIO_ID = Field("scenario_id", "bigint", required=True, refers_to=SCENARIOS)
 _OUTCOME = (
     Field("start_time", "timestamp_ntz", required=True, fits=is_time),
     Field("end_time", "timestamp_ntz", required=True, fits=is_time),
@@ -57,8 +57,10 @@ BRONZE = TableSpec(
     name="bronze_runs",
     fields=(_TEST_ID, _APP_ID, _SCENARIO_ID, *_OUTCOME, _CREATED_AT),
     key=("test_id",),
-    partitioning=by_day("created_at", "load_date"),
-    sort_by=("start_time",),
+    # Buckets make a day's files small. In a monthly partition they can be merged, and their order still skips by day.
+    partitioning=by_month("created_at", "load_month"),
+    sort_by=("created_at", "start_time"),
+    bucketed=True,
     comment="Every accepted run as the source reported it; rows are added and never changed",
 )
 
@@ -72,7 +74,7 @@ SILVER = TableSpec(
         Field("scenario_name", "string", fits=_NAME),
         *_OUTCOME,
         _CREATED_AT,
-        # The run's partition in bronze. Counting by it shows which load days are not fully staged.
+        # The day on which the run reached bronze. Counting by it shows which load days are not fully staged.
         Field("load_date", "date", internal=True),
     ),
     key=("test_id",),
@@ -99,25 +101,18 @@ GOLD = TableSpec(
     key=("app_id", "metric_date"),
     partitioning=by_day("metric_date"),
     sort_by=("app_id",),
+    rebuildable=True,
     comment="Uptime, recovery time and compliance of each application on each tested day",
 )
 
 QUARANTINE = TableSpec(
     name="quarantined_records",
-    fields=plain_fields({**RECORD_FIELDS, "reject_reason": "string"}),
-    # No field of a rejected record can be trusted to identify it, so only an exact copy counts as the same record.
-    key=tuple(RECORD_FIELDS),
-    partitioning=by_day("received_at", "received_date"),
-    null_keys_match=True,
+    fields=(
+        *plain_fields({**RECORD_FIELDS, "reject_reason": "string", "origin": "string", "line_text": "string"}),
+        Field("record_key", "string", required=True, internal=True),
+    ),
+    key=("record_key",),
+    partitioning=by_month("received_at", "received_month"),
+    bucketed=True,
     comment="Records that were turned away, whole and with the first rule they broke",
 )
-
-_RUNS_PER_BUCKET = 20_000_000
-# With fewer buckets, a join on them would use too few tasks. Spark allows no more than the upper limit.
-_MIN_BUCKETS, _MAX_BUCKETS = 64, 100_000
-
-
-def bronze_for(expected_runs: int) -> TableSpec:
-    """The bronze table, bucketed by id if it is going to be large enough for that to pay."""
-    buckets = min(expected_runs // _RUNS_PER_BUCKET, _MAX_BUCKETS)
-    return replace(BRONZE, buckets=buckets if buckets >= _MIN_BUCKETS else 0)

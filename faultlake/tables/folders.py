@@ -1,4 +1,4 @@
-"""The two folder operations that tables need, on any file system that Spark can reach."""
+"""The few folder operations that tables need, on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +16,12 @@ def entries(spark: SparkSession, location: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
+def sizes(spark: SparkSession, location: str) -> dict[str, int]:
+    """The names in a folder, with their sizes in bytes."""
+    file_system, path = _resolve(spark, location)
+    return {status.getPath().getName(): status.getLen() for status in file_system.listStatus(path)}
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -19,9 +19,10 @@ class Generated(Enum):
 class Field:
     """One column.
 
-    `fits` says which values its type can hold, `allowed` lists the only values it may take, `refers_to` names the table
+    `fits` says which values its type can hold, `allowed` lists the only values it may take, `refers_to` is the table
     that must have its value in a column of the same name, and `default` fills it if a write leaves the column out.
-    An `internal` column serves the jobs and is hidden from readers.
+    `canonical` gives the one spelling in which a value is compared and stored. An `internal` column serves the jobs
+    and is hidden from readers.
     """
 
     name: str
@@ -29,7 +30,8 @@ class Field:
     required: bool = False
     fits: Callable[[Column], Column] | None = None
     allowed: tuple[str, ...] = ()
-    refers_to: str | None = None
+    refers_to: "TableSpec | None" = None
+    canonical: Callable[[Column], Column] | None = None
     default: object = None
     internal: bool = False
 
@@ -54,9 +56,9 @@ def by_day(source: str, column: str | None = None) -> Partitioning:
     return Partitioning(column or source, "date", (source,), lambda: F.col(source).cast("date"))
 
 
-def by_hash(sources: tuple[str, ...], shards: int) -> Partitioning:
-    """A fixed number of partitions, for tables whose rows belong to no day."""
-    return Partitioning("shard", "int", sources, lambda: F.pmod(F.xxhash64(*sources), F.lit(shards)).cast("int"))
+def by_month(source: str, column: str) -> Partitioning:
+    """One partition per calendar month of `source`, named after its first day."""
+    return Partitioning(column, "date", (source,), lambda: F.trunc(F.col(source).cast("date"), "month"))
 
 
 # All rows in one partition of any number of files. The table itself numbers its versions.
@@ -68,8 +70,9 @@ class TableSpec:
     """A table.
 
     As in SQL, a key with a null in it matches no stored key, unless `null_keys_match`. `sort_by` orders the rows within
-    each file, so that filters on those columns skip row groups. With `buckets`, every partition is split that many ways
-    by the hash of the key, so that joins on the key need not shuffle the table.
+    each file, so that filters on those columns skip row groups. If `bucketed`, every partition is split by the hash of
+    the key, so that a search by key never shuffles the table. The partitions of a `rebuildable` table, which a job can
+    restore from other tables, are replaced without a safety copy.
     """
 
     name: str
@@ -78,7 +81,8 @@ class TableSpec:
     partitioning: Partitioning = WHOLE_TABLE
     null_keys_match: bool = False
     sort_by: tuple[str, ...] = ()
-    buckets: int = 0
+    bucketed: bool = False
+    rebuildable: bool = False
     comment: str | None = None
 
     @property
@@ -86,6 +90,11 @@ class TableSpec:
         """The columns that readers see."""
         return [field.name for field in self.fields if not field.internal]
 
+    @property
+    def unique_keys(self) -> list[tuple[str, ...]]:
+        """The table's key and its generated id, if it has one."""
+        return [self.key, *((field.name,) for field in self.fields if field.default is Generated.NEXT_ID)]
+
     @property
     def stored_types(self) -> dict[str, str]:
         """All stored columns in the catalog's order, which has the partition column last."""

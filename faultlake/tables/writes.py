@@ -1,39 +1,42 @@
-"""Keyed writes: strict insert, insert-if-absent and upsert.
+"""Checked writes: strict insert, insert-if-absent and upsert.
 
-Columns that the incoming rows leave out get their default in new rows; a null that is supplied stays null. Every check
-runs before anything is written.
+Each enforces its table's mandatory columns, types, allowed values, unique keys and foreign keys before anything is
+written. Columns that the incoming rows leave out get their default in new rows; a null that is supplied stays null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlake.functions.times import wall_clock
-from faultlake.operators.joins import join_null_safe
+from faultlake.functions.logic import names_of_true
+from faultlake.functions.times import parse_time, wall_clock
+from faultlake.operators.joins import join_null_safe, lookup
 from faultlake.operators.ordering import numbered
-from faultlake.scratch import cached
+from faultlake.scratch import cached, rewritten
 from faultlake.tables import constraints
 from faultlake.tables.catalog import Table
 from faultlake.tables.spec import Generated
 
 
 class ConstraintViolation(ValueError):
-    """A write was refused as a whole, and the table is unchanged."""
-
-    def __init__(self, table: Table, problems: Mapping[str, int]):
-        self.problems = dict(problems)
-        listed = ", ".join(f"{problem}: {count}" for problem, count in problems.items())
-        super().__init__(f"Refused to write {table.spec.name} ({listed})")
+    """A write was refused as a whole, and the table is unchanged.
 
+    `offenders` are the rows at fault, each with the constraints that it breaks in `violations`, and `problems` counts
+    them by constraint. `acceptable` are the other rows, ready to be offered again.
+    """
 
-def refuse_if_any(table: Table, counts: Mapping[str, int]) -> None:
-    """Raise `ConstraintViolation` if any of the named problems occurs."""
-    problems = {problem: count for problem, count in counts.items() if count}
-    if problems:
-        raise ConstraintViolation(table, problems)
+    def __init__(self, table: Table, reviewed: DataFrame):
+        reviewed = rewritten(reviewed)
+        self.offenders = reviewed.where(F.size("violations") > 0)
+        self.acceptable = reviewed.where(F.size("violations") == 0).drop("violations")
+        self.problems = dict(sorted(self.offenders.select(F.explode("violations")).groupBy("col").count().collect()))
+        listed = ", ".join(f"{problem}: {count}" for problem, count in self.problems.items())
+        super().__init__(f"Refused to write {table.spec.name} ({listed})")
 
 
 @dataclass(frozen=True)
@@ -46,36 +49,32 @@ def insert(
     table: Table,
     rows: DataFrame,
     *,
-    dimensions: Mapping[str, DataFrame] | None = None,
     loaded_at: datetime | None = None,
     id_order: Sequence[str] = (),
+    allow_unknown_ids: bool = False,
 ) -> int:
     """Append all rows or, if any breaks a constraint or has a stored key, none. Returns the number inserted.
 
-    `dimensions` holds, by table name, the tables against which foreign keys are to be checked.
+    Foreign keys are checked against the tables of the same namespace, unless `allow_unknown_ids`. Generated ids continue
+    from the highest stored one, in `id_order` or else in the order of the key.
     """
-    key = table.spec.key
-    with cached(rows):
-        batch = _checked_batch(table, rows, key)
-        problems = {"stored keys": batch.size - batch.new.count()}
-        for field in table.spec.fields:
-            if field.refers_to in (dimensions or {}):
-                unknown = constraints.orphans(rows, dimensions[field.refers_to], field.name, row_id=key[-1])
-                problems[f"unknown {field.name}"] = unknown.count()
-        refuse_if_any(table, problems)
-        return table.append(_with_defaults(table, rows, loaded_at, id_order))
+    with _offered(table, rows, table.spec.key) as batch:
+        batch.check(batch.new, allow_unknown_ids, {"stored keys": batch.matched_keys})
+        return batch.append_new(loaded_at, id_order)
 
 
 def insert_absent(
-    table: Table, rows: DataFrame, *, loaded_at: datetime | None = None, id_order: Sequence[str] = ()
+    table: Table,
+    rows: DataFrame,
+    *,
+    loaded_at: datetime | None = None,
+    id_order: Sequence[str] = (),
+    allow_unknown_ids: bool = False,
 ) -> int:
-    """Append the rows whose key is new, leave stored rows alone, and return the number inserted.
-
-    Generated ids continue from the highest stored one, in `id_order` or else in the order of the key.
-    """
-    with cached(rows):
-        batch = _checked_batch(table, rows, table.spec.key)
-        return table.append(_with_defaults(table, batch.new, loaded_at, id_order)) if batch.size else 0
+    """Like `insert`, but a row whose key is stored already is passed over."""
+    with _offered(table, rows, table.spec.key) as batch:
+        batch.check(batch.new, allow_unknown_ids)
+        return batch.append_new(loaded_at, id_order)
 
 
 def upsert(
@@ -86,11 +85,13 @@ def upsert(
     update_columns: Sequence[str] | None = None,
     loaded_at: datetime | None = None,
     id_order: Sequence[str] = (),
+    allow_unknown_ids: bool = False,
 ) -> UpsertCounts:
     """Insert the rows whose `keys` are new, and overwrite `update_columns` of the stored rows that the others match.
 
     By default the keys are the table's own and every other supplied column is updated; an incoming null overwrites
-    like any value. Only the partitions that the rows belong in are read and written again.
+    like any value. Mandatory columns may be left out if no row is new. Only the partitions that the rows belong in are
+    written again.
     """
     spec = table.spec
     keys = list(keys or spec.key)
@@ -100,73 +101,154 @@ def upsert(
     if not set(spec.partitioning.sources) <= set(keys):
         raise ValueError(f"The keys must include {spec.partitioning.sources}, so that no row changes its partition")
 
-    with cached(rows):
-        batch = _checked_batch(table, rows, keys)
-        if not batch.size:
-            return UpsertCounts(inserted=0, updated=0)
-        if not table.has_partitions():
-            return UpsertCounts(inserted=table.append(_with_defaults(table, rows, loaded_at, id_order)), updated=0)
-        changes = rows.select(*keys, F.struct(*update_columns).alias("_change"))
+    with _offered(table, rows, keys) as batch:
+        if not batch.stored_partitions:
+            batch.check(batch.new, allow_unknown_ids)
+            return UpsertCounts(inserted=batch.append_new(loaded_at, id_order), updated=0)
+        changes = _with_times(table, batch.rows).select(*keys, F.struct(*update_columns).alias("_change"))
         change = F.col("_change")
-        updated = _join(table, batch.stored, changes, keys, "left").withColumns(
+        merged = batch.join(batch.stored, changes, "left").withColumns(
             {name: F.when(change.isNotNull(), change[name]).otherwise(F.col(name)) for name in update_columns}
         )
-        new = _with_defaults(table, batch.new, loaded_at, id_order)
-        inserted = new.count()
-        table.replace(updated.select(*names).unionByName(new.select(*names)), batch.partitions)
+        updated = merged.where(change.isNotNull()).select(*names)
+        batch.check(updated.unionByName(_with_times(table, batch.new), allowMissingColumns=True), allow_unknown_ids)
+
+        result, inserted = merged.select(*names), batch.new.count()
+        if inserted:
+            result = result.unionByName(_completed(table, batch.new, loaded_at, id_order).select(*names))
+        table.replace(result, batch.partitions)
     return UpsertCounts(inserted=inserted, updated=batch.size - inserted)
 
 
-@dataclass(frozen=True)
+def refuse_unknown_ids(table: Table, rows: DataFrame) -> None:
+    """Raise `ConstraintViolation` if a row refers to something that its dimension lacks."""
+    if _any_rows(unknown := _unknown_ids(table, rows)):
+        raise ConstraintViolation(table, _reviewed(table, rows, unknown))
+
+
 class _Batch:
-    """`stored` is the part of the table in which the batch's keys can occur, and `new` has the rows not found there."""
-
-    size: int
-    partitions: list
-    stored: DataFrame
-    new: DataFrame
-
-
-def _checked_batch(table: Table, rows: DataFrame, keys: Sequence[str]) -> _Batch:
-    """Refuse repeated keys and broken column constraints, and find the partitions concerned, all in one pass."""
-    partitioning = table.spec.partitioning
-    key_fixes_partition = set(partitioning.sources) <= set(keys)
-    per_key = rows.groupBy(*keys).agg(
-        F.count("*").alias("_rows"), F.count_if(constraints.breaks_column_constraint(rows, table.spec)).alias("_broken")
-    )
-    found = (
-        per_key.withColumn("_partition", partitioning.value().cast("string") if key_fixes_partition else F.lit(None))
-        .groupBy("_partition")
-        .agg(F.sum("_rows").alias("size"), F.count("*").alias("keys"), F.sum("_broken").alias("broken"))
-        .collect()
-    )
-    refuse_if_any(
-        table,
-        {
-            "repeated keys": sum(part.size - part.keys for part in found),
-            "rows breaking a column constraint": sum(part.broken for part in found),
-        },
-    )
-    partitions = [part["_partition"] for part in found]
-    if key_fixes_partition:
-        stored = table.scan(partitions)
-    else:
-        stored = table.scan() if table.spec.null_keys_match else table.matching(rows.select(*keys))
-    new = _join(table, rows, stored.select(*keys), keys, "left_anti")
-    return _Batch(sum(part.size for part in found), partitions, stored, new)
-
-
-def _join(table: Table, left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return join_null_safe(left, right, keys, how) if table.spec.null_keys_match else left.join(right, list(keys), how)
-
-
-def _with_defaults(table: Table, rows: DataFrame, loaded_at: datetime | None, id_order: Sequence[str]) -> DataFrame:
-    defaults = {}
+    """The rows offered to a table. One pass finds their size and partitions, and whether they are sound in themselves."""
+
+    def __init__(self, table: Table, rows: DataFrame, keys: Sequence[str]):
+        self.table, self.rows, self.keys = table, rows, list(keys)
+        partitioning = table.spec.partitioning
+        self._key_fixes_partition = set(partitioning.sources) <= set(keys)
+        is_broken = constraints.breaks_column_constraint(rows, table.spec)
+        self._per_key = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), F.bool_or(is_broken).alias("_broken"))
+        partition = partitioning.value().cast("string") if self._key_fixes_partition else F.lit(None)
+        found = (
+            self._per_key.groupBy(partition.alias("name"))
+            .agg(F.sum("_rows").alias("size"), F.bool_or(F.col("_broken") | (F.col("_rows") > 1)).alias("is_unsound"))
+            .collect()
+        )
+        self.size, self.partitions = sum(part.size for part in found), [part.name for part in found]
+        self._is_unsound = any(part.is_unsound for part in found)
+        self.stored_partitions = table.stored_partitions(self.partitions if self._key_fixes_partition else None)
+
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        if self.table.spec.null_keys_match:
+            return join_null_safe(left, right, self.keys, how)
+        return left.join(right, self.keys, how)
+
+    @cached_property
+    def stored(self) -> DataFrame:
+        """The part of the table in which the batch's keys can occur."""
+        if self._key_fixes_partition:
+            return self.table.scan(self.partitions)
+        return self.table.scan() if self.table.spec.null_keys_match else self.table.matching(self.rows.select(self.keys))
+
+    @cached_property
+    def new(self) -> DataFrame:
+        return self.join(self.rows, self.stored.select(self.keys), "left_anti") if self.stored_partitions else self.rows
+
+    @property
+    def matched_keys(self) -> DataFrame:
+        return self.join(self.rows.select(self.keys), self.stored.select(self.keys), "left_semi")
+
+    def check(self, landing: DataFrame, allow_unknown_ids: bool, more: Mapping[str, DataFrame] | None = None) -> None:
+        """Refuse the batch if any row offends. `landing` are the rows that the write would add or change.
+
+        A constraint that involves other rows is a table of offending values, which is normally empty.
+        """
+        offending = {**self._taken_values(landing), **(more or {})}
+        if not allow_unknown_ids:
+            offending |= _unknown_ids(self.table, self.rows)
+        if self._is_unsound or (self.size and _any_rows(offending)):
+            offending["repeated keys"] = self._per_key.where(F.col("_rows") > 1).select(self.keys)
+            raise ConstraintViolation(self.table, _reviewed(self.table, self.rows, offending))
+
+    def _taken_values(self, landing: DataFrame) -> dict[str, DataFrame]:
+        """For each unique key that the batch supplies without matching on it, the rows that would share a value."""
+        taken = {}
+        for unique in self.table.spec.unique_keys:
+            is_supplied = set(unique) <= set(landing.columns) and not set(unique).isdisjoint(self.rows.columns)
+            if is_supplied and set(unique) != set(self.keys):
+                values = rewritten(landing.select(*dict.fromkeys([*self.keys, *unique])))
+                others = self.join(self.table.scan(), values.select(self.keys), "left_anti")
+                shared = rewritten(constraints.unique_violations(values, others, unique).select(*unique))
+                sharing = lookup(values, shared, unique, "left_semi", spread_by=self.keys[0])
+                taken[f"taken {', '.join(unique)}"] = sharing.select(self.keys)
+        return taken
+
+    def append_new(self, loaded_at: datetime | None, id_order: Sequence[str]) -> int:
+        is_incomplete = any(field.required and field.name not in self.rows.columns for field in self.table.spec.fields)
+        if not self.size or (is_incomplete and self.stored_partitions and self.new.isEmpty()):
+            return 0
+        return self.table.append(_completed(self.table, self.new, loaded_at, id_order))
+
+
+@contextmanager
+def _offered(table: Table, rows: DataFrame, keys: Sequence[str]) -> Iterator[_Batch]:
+    spelled = {f.name: f.canonical(F.col(f.name)) for f in table.spec.fields if f.canonical and f.name in rows.columns}
+    with cached(rows.withColumns(spelled) if spelled else rows) as kept:
+        yield _Batch(table, kept, keys)
+
+
+def _unknown_ids(table: Table, rows: DataFrame) -> dict[str, DataFrame]:
+    return {
+        f"unknown {field.name}": rows.select(field.name)
+        .dropna()
+        .distinct()
+        .join(table.namespace.table(field.refers_to).read(), field.name, "left_anti")
+        for field in table.spec.fields
+        if field.refers_to and field.name in rows.columns
+    }
+
+
+def _any_rows(tables: Mapping[str, DataFrame]) -> bool:
+    marks = [rows.select(F.lit(True)) for rows in tables.values()]
+    return bool(marks) and reduce(DataFrame.union, marks).count() > 0
+
+
+def _reviewed(table: Table, rows: DataFrame, offending: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows with the names of the constraints that each breaks, in `violations`."""
+    broken = constraints.column_violations(rows, table.spec)
+    marked = rows.withColumn("_row_hash", F.xxhash64(*rows.columns))
+    for number, (name, values) in enumerate(offending.items()):
+        # As a struct, a value with a null in it is found again too.
+        value = F.struct(*values.columns).alias("_value")
+        flags = values.select(value, F.lit(True).alias(f"_offends_{number}")).distinct()
+        marked = lookup(marked.select("*", value), flags, ["_value"], spread_by="_row_hash").drop("_value")
+        broken[name] = F.col(f"_offends_{number}")
+    return marked.select(*rows.columns, names_of_true(broken).alias("violations"))
+
+
+def _with_times(table: Table, rows: DataFrame) -> DataFrame:
+    """Parse the times that were offered as text."""
+    as_text = {name for name, data_type in rows.dtypes if data_type == "string"}
+    times = [field.name for field in table.spec.fields if field.data_type == "timestamp_ntz" and field.name in as_text]
+    return rows.withColumns({name: parse_time(F.col(name)) for name in times}) if times else rows
+
+
+def _completed(table: Table, rows: DataFrame, loaded_at: datetime | None, id_order: Sequence[str]) -> DataFrame:
+    """New rows with every column of the table."""
+    rows, defaults = _with_times(table, rows), {}
     for field in table.spec.fields:
-        if field.default is Generated.NEXT_ID:
-            rows = _with_ids(table, rows, field.name, id_order or table.spec.key)
-        elif field.name in rows.columns:
+        if field.name in rows.columns:
             continue
+        if field.default is Generated.NEXT_ID:
+            highest = table.scan().agg(F.max(field.name)).first()[0] if table.has_partitions() else None
+            rows = numbered(rows, id_order or table.spec.key, field.name, start=(highest or 0) + 1)
         elif field.default is Generated.LOAD_TIME:
             defaults[field.name] = wall_clock(loaded_at or datetime.now())
         elif field.required:
@@ -174,12 +256,3 @@ def _with_defaults(table: Table, rows: DataFrame, loaded_at: datetime | None, id
         else:
             defaults[field.name] = F.lit(field.default).cast(field.data_type)
     return rows.withColumns(defaults)
-
-
-def _with_ids(table: Table, rows: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
-    """Number new rows on from the highest stored id. Ids that they bring themselves must be free."""
-    if column in rows.columns:
-        refuse_if_any(table, {f"taken {column}": constraints.unique_violations(rows, table.scan(), [column]).count()})
-        return rows
-    highest = table.scan().agg(F.max(column)).first()[0] or 0
-    return numbered(rows, order, column, start=highest + 1)

@@ -48,7 +48,9 @@ def test_the_first_arrival_wins_even_if_a_copy_started_earlier(spark):
 def test_an_invalid_first_arrival_does_not_block_its_correction(spark):
     given = records(spark, record(1, status="?"), record(2, test_id=uuid(1)), record(3, test_id=uuid(1)))
     assert values(cleaning.clean_runs(given), "arrival_seq") == [2]
-    assert cleaning.cleaning_counts(given) == cleaning.CleaningCounts(kept_rows=1, invalid_rows=1, duplicate_rows=1)
+    cleaned, counts = cleaning.clean_and_count(given)
+    assert cleaned.collect() == cleaning.clean_runs(given).collect()
+    assert counts == cleaning.CleaningCounts(kept_rows=1, invalid_rows=1, duplicate_rows=1)
 
 
 def test_a_record_without_an_order_of_arrival_is_an_error(spark):

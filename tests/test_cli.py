@@ -44,7 +44,8 @@ def test_repeated_jobs_add_no_runs(loaded, capsys):
     call(loaded, "init")
     call(loaded, "load", loaded / "landing")
     call(loaded, "backfill", "2025-03-16", "2025-03-17")
-    call(loaded, "catch-up")
+    for command in ("catch-up", "repair-names", "compact"):
+        call(loaded, command)
     assert runs_in_gold() == before > 0
 
 
@@ -55,6 +56,14 @@ def test_files_with_only_the_source_fields_can_be_loaded(spark, tmp_path, capsys
     assert " 2|" in capsys.readouterr().out
 
 
+def test_loading_a_plain_upload_again_adds_nothing_to_the_quarantine(spark, tmp_path, capsys):
+    records(spark, *[record(1, status="?")] * 2).select(*SOURCE_FIELDS).write.parquet(str(tmp_path / "upload"))
+    for now in ("2025-03-17T06:00:00", "2025-04-01T06:00:00"):
+        call(tmp_path, "--now", now, "load", tmp_path / "upload")
+    call(tmp_path, "sql", "SELECT count(*) FROM quarantined_records")
+    assert " 2|" in capsys.readouterr().out
+
+
 def test_json_files_are_loaded_exported_and_reset(spark, tmp_path, capsys):
     table(spark, "application_feed", [(1, "checkout", 5)]).write.parquet(str(tmp_path / "feed"))
     day = tmp_path / "json/landing_date=2025-03-02"
@@ -62,10 +71,13 @@ def test_json_files_are_loaded_exported_and_reset(spark, tmp_path, capsys):
     (day / "runs.json").write_text(json.dumps(record(1), default=str))
 
     call(tmp_path, "seed", "applications", tmp_path / "feed")
-    table(spark, "application_feed", [(2, "checkout", 77)]).write.parquet(str(tmp_path / "changes"))
+    table(spark, "application_feed", [(2, "checkout", 77, None, "payments")]).write.parquet(str(tmp_path / "changes"))
     call(tmp_path, "seed", "applications", tmp_path / "changes", "--update", "rto_requirement_minutes")
     call(tmp_path, "sql", "SELECT rto_requirement_minutes FROM applications")
     assert " 77|" in capsys.readouterr().out
+    call(tmp_path, "seed", "applications", tmp_path / "changes", "--update", "owner_team")
+    call(tmp_path, "sql", "SELECT owner_team FROM applications")
+    assert "payments" in capsys.readouterr().out
 
     call(tmp_path, "load-json", tmp_path / "json", "--day", "2025-03-02")
     call(tmp_path, "sql", "SELECT app_name FROM silver_runs")

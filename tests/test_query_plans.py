@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from faultlake.analytics.reports import weekly_trend
+from faultlake.operators import cleaning as cleaning_operators
 from faultlake.plans import audits, cleaning, constraints, coverage, exchange, failures, reports, timelines
 from faultlake.plans.common import gold_of_stored_runs
 from faultlake.tables.writes import insert
@@ -47,7 +48,7 @@ def test_the_wide_text_columns_are_not_read_unless_needed(spark, small_dir, expl
         (constraints.orphan_records, 0),
         (failures.failure_metadata, 0),
         (audits.stale_gold_audit, 1),
-        (cleaning.transform_runs, 1),
+        (cleaning.cleaning_stats, 2),
         (cleaning.daily_metrics, 2),
         (timelines.rolling_uptime, 2),
         (timelines.noncompliance_streaks, 2),
@@ -73,8 +74,37 @@ def test_json_is_parsed_in_the_jvm_and_once_even_under_a_filter(spark, small_dir
     assert "Python" not in plan
 
 
-@pytest.mark.parametrize("query", [coverage.coverage_gaps, coverage.team_rollup, constraints.orphan_records])
+@pytest.mark.parametrize("query", [coverage.team_rollup, constraints.orphan_records])
 def test_no_dimension_has_to_be_broadcast(spark, small_dir, explained, as_if_large, query):
     plan = explained(query(spark, small_dir))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan)
     assert all("_key_hash" in line for line in re.findall(r"BroadcastExchange\n(Input.*)", plan))
+
+
+def test_coverage_gaps_broadcast_the_scenarios_only_if_they_are_small(spark, small_dir, explained, request):
+    assert "BroadcastNestedLoopJoin" in explained(coverage.coverage_gaps(spark, small_dir))
+    request.getfixturevalue("as_if_large")
+    assert "Broadcast" not in explained(coverage.coverage_gaps(spark, small_dir))
+
+
+def test_runs_are_cleaned_and_counted_with_one_scan_and_one_shuffle(spark, small_dir, explained, monkeypatch):
+    plans, store = [], cleaning_operators.rewritten
+    monkeypatch.setattr(cleaning_operators, "rewritten", lambda rows: plans.append(explained(rows)) or store(rows))
+    plans.append(explained(cleaning.transform_runs(spark, small_dir)))
+    assert [(plan.count("run_records"), shuffles(plan)) for plan in plans] == [(1, 1), (0, 0)]
+
+
+@pytest.mark.parametrize("query", [cleaning.cleaning_stats, cleaning.quality_report])
+def test_counters_come_from_one_scan(spark, small_dir, query):
+    result = query(spark, small_dir)
+    result.collect()
+    final_plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == 1
+
+
+def test_field_drift_shuffles_no_line_text(spark, small_dir, explained):
+    assert not re.search(r"Exchange\nInput.*line_text", explained(audits.json_field_drift(spark, small_dir)))
+
+
+def test_only_drops_are_joined_to_their_ranks(spark, small_dir, explained, as_if_large):
+    assert re.search(r"Union.*Join", explained(timelines.weekly_regressions(spark, small_dir)), re.DOTALL)

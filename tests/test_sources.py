@@ -4,7 +4,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from faultlake.jobs.daily import import_history
+from faultlake.jobs.daily import import_history, run_daily_load
 from faultlake.schemas import SOURCE_FIELDS
 from faultlake.sources import jdbc, json_lines
 from faultlake.sources.records import read_records, read_upload
@@ -44,10 +44,37 @@ def test_landed_lines_arrive_by_day_file_and_position(spark, tmp_path):
     land(tmp_path, DAY, "b.json", '{"test_id": "2"}', "runner restarted", '{"test_id": "3"}')
     land(tmp_path, DAY, "a.json", '{"test_id": "1"}')
     landed = json_lines.read_landed_records(spark, str(tmp_path))
-    arrivals = values(landed, "arrival_seq", "test_id", "error_message")
+    arrivals = values(landed, "arrival_seq", "test_id", "line_text")
     assert [test_id or text for _, test_id, text in arrivals] == ["1", "2", "runner restarted", "3", "4"]
     second_day = json_lines.read_landed_records(spark, str(tmp_path), [DAY + timedelta(days=1)])
-    assert values(second_day, "arrival_seq", "test_id", "error_message") == arrivals[-1:]
+    assert values(second_day, "arrival_seq", "test_id", "line_text") == arrivals[-1:]
+
+
+def line(number, **changes):
+    return json.dumps({name: value for name, value in record(number, **changes).items() if name in SOURCE_FIELDS})
+
+
+def test_huge_numbers_and_deep_extra_fields_are_not_corrupt(spark):
+    deep = line(2)[:-1] + ', "extra": ' + "[" * 3000 + "]" * 3000 + "}"
+    lines = table(spark, "run_lines", [(1, DAY, line(1, app_id=10**1200)), (2, DAY, deep)])
+    assert values(json_lines.classify_lines(lines), "line_id", "outcome") == [(1, "wrong_type"), (2, "valid")]
+
+
+def test_each_bad_line_is_quarantined_whole_and_once_although_more_files_land(spark, lake, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # The lines are corrupted on purpose.
+    files = {"rig-b.json": [line(1), "restarting", "", line(2, app_id="7"), "restarting"], "rig-a.json": [line(3)]}
+    for name, lines in files.items():
+        land(landing, DAY, name, *lines)
+        run_daily_load(json_lines.read_landed_records(spark, str(landing)), lake, NOON, stop_after="bronze")
+    stored = lake.sql("SELECT substring_index(origin, '/', -1), reject_reason, line_text FROM quarantined_records")
+    assert sorted(stored.collect()) == [
+        ("rig-b.json:2", "corrupt", "restarting"),
+        ("rig-b.json:4", "wrong_type", line(2, app_id="7")),
+        ("rig-b.json:5", "corrupt", "restarting"),
+    ]
+    assert values(lake.bronze.read(), "test_id") == [uuid(1), uuid(3)]
 
 
 def test_deliveries_are_concatenated_with_their_repeats(spark, tmp_path):
@@ -94,6 +121,24 @@ def test_a_database_table_is_replaced_and_read_in_parallel(spark):
     assert read.select(F.spark_partition_id()).distinct().count() == database.connections
 
 
+def test_an_append_keeps_the_tables_types_and_defaults_and_is_all_or_nothing(spark):
+    database = jdbc.Database.embedded(spark)
+    columns = "test_id VARCHAR(36) PRIMARY KEY, start_time TIMESTAMP, status VARCHAR(6) DEFAULT 'passed'"
+    database.execute(spark, f"CREATE TABLE typed ({columns})")
+    # The hour is one that the test session's zone skips.
+    given = runs(spark, *(run(n, "2025-03-09 02:30:00.000001") for n in range(20))).select("start_time", "test_id")
+    assert jdbc.append_rows(given.limit(0), database, "typed") == 0
+    assert jdbc.append_rows(given.where(F.col("test_id") == uuid(7)), database, "typed") == 1
+    for refused in (given, given.limit(1).withColumn("status", F.lit("too long"))):
+        with pytest.raises(jdbc.DatabaseRefusal):
+            jdbc.append_rows(refused, database, "typed")
+
+    schema = given.withColumn("status", F.lit("")).schema
+    stored = jdbc.read_typed_table(spark, database, "typed", schema, ["1 = 1"])
+    assert stored.collect() == [(datetime(2025, 3, 9, 2, 30, 0, 1), uuid(7), "passed")]
+    assert jdbc.read_query(spark, database, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == 1
+
+
 def test_history_can_be_moved_in_from_a_database(spark, lake):
     database = jdbc.Database.embedded(spark)
     history = runs(spark, run(1), run(2, "2020-01-01 00:00:00"), failure(3, "2025-03-02 23:59:59.999999", app_id=7))

@@ -1,7 +1,9 @@
 """The streaming jobs under any split and order of their input, restarts, and replayed micro-batches."""
 
+from contextlib import suppress
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from faultlake.plans.common import gold_metrics, new_lakehouse, new_records, rea
 from faultlake.sources.dataset import read_table
 from faultlake.streaming import bursts, ingest, monitors, open_failures, retests
 from faultlake.streaming.runner import drain, each_batch, landing_stream, split_in_order
-from faultlake.tables.catalog import Table
-from tests.builders import LATER_LOAD_TIME, NOON, failure, record, records, run, runs, uuid, values
+from faultlake.tables.catalog import Namespace, Table
+from tests.builders import LATER_LOAD_TIME, NOON, data_files, failure, record, records, run, runs, uuid, values
 from tests.comparison import assert_matches_sql
+from tests.instruments import kill_inside_swaps
 
 
 @pytest.fixture
@@ -62,16 +65,18 @@ def shuffled_deliveries(spark, data_dir):
     return [stored_runs(spark, data_dir).where(F.pmod(F.hash("test_id"), F.lit(3)) == part) for part in range(3)]
 
 
-@pytest.mark.parametrize(
+replacing_jobs = pytest.mark.parametrize(
     "job, output, statement",
     [
         (monitors.publish_daily_uptime, monitors.LIVE_UPTIME, streams.LIVE_UPTIME_SQL),
         (bursts.track_failure_bursts, bursts.FAILURE_BURSTS, streams.FAILURE_BURSTS_SQL),
-        (open_failures.track_open_failures, open_failures.OPEN_FAILURES, streams.OPEN_FAILURES_SQL),
         (retests.track_missed_retests, retests.MISSED_RETESTS, streams.MISSED_RETESTS_SQL),
     ],
-    ids=["uptime", "bursts", "open failures", "missed retests"],
+    ids=["uptime", "bursts", "missed retests"],
 )
+
+
+@replacing_jobs
 def test_runs_in_any_order_and_crashes_change_nothing(
     spark, awkward_dir, store, deliver_with_crashes, job, output, statement
 ):
@@ -79,6 +84,34 @@ def test_runs_in_any_order_and_crashes_change_nothing(
     assert_matches_sql(store.table(output).read(), statement, awkward_dir)
 
 
+def test_the_board_survives_any_order_crashes_and_compaction(spark, awkward_dir, store, deliver_with_crashes):
+    deliveries = shuffled_deliveries(spark, awkward_dir)
+    deliver_with_crashes(lambda stream: open_failures.track_open_failures(stream, store, compact_every=2), deliveries)
+    assert_matches_sql(open_failures.open_failures(store), streams.OPEN_FAILURES_SQL, awkward_dir)
+
+
+@replacing_jobs
+def test_a_kill_inside_a_swap_loses_no_state(spark, awkward_dir, store, deliver, monkeypatch, job, output, statement):
+    first, second, third = shuffled_deliveries(spark, awkward_dir)
+    deliver(lambda stream: job(stream, store), first.union(second))
+    killed = kill_inside_swaps(monkeypatch)
+    for attempt in range(5):
+        with suppress(StreamingQueryException):
+            deliver(lambda stream: job(stream, Namespace(spark, store.location)), third.limit(0) if attempt else third)
+            break
+    assert attempt == len(killed) > 0
+    assert_matches_sql(store.table(output).read(), statement, awkward_dir)
+
+
+@pytest.mark.parametrize("job, most", [(open_failures.track_open_failures, 2), (bursts.track_failure_bursts, 42)])
+def test_one_late_failure_does_not_rewrite_the_history(spark, store, deliver, tmp_path, job, most):
+    history = [failure(100 * day + app, NOON + timedelta(days=day), app_id=app) for day in range(25) for app in range(20)]
+    deliver(lambda stream: job(stream, store), runs(spark, *history))
+    before = data_files(tmp_path / "store")
+    deliver(lambda stream: job(stream, store), runs(spark, failure(9999, NOON + timedelta(days=2, hours=3))))
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path / "store") - before) <= most
+
+
 def test_failure_rates_survive_any_order_and_crashes(spark, awkward_dir, store, deliver_with_crashes):
     scenarios = read_table(spark, awkward_dir, "scenarios")
     deliveries = shuffled_deliveries(spark, awkward_dir)
@@ -116,7 +149,7 @@ def test_a_monitor_can_follow_the_bronze_table(spark, lake, tmp_path):
         lake.bronze.append(runs(spark, *rows))
         stream = spark.readStream.table(lake.bronze.name)
         drain(open_failures.track_open_failures(stream, lake), str(tmp_path / "checkpoint"))
-        assert values(lake.table(open_failures.OPEN_FAILURES).read(), "open_failures") == expected
+        assert values(open_failures.open_failures(lake), "open_failures") == expected
 
 
 def test_a_backlog_can_be_worked_off_in_pieces(spark, tmp_path):
@@ -164,7 +197,7 @@ def test_a_burst_that_has_lasted_for_days_goes_on(spark, store, deliver):
 def test_a_late_pass_clears_only_the_failures_before_it(spark, store, deliver):
     def board_after(*rows):
         deliver(lambda stream: open_failures.track_open_failures(stream, store), runs(spark, *rows))
-        return values(store.table(open_failures.OPEN_FAILURES).read(), "open_failures", "last_test_id", "last_error")
+        return values(open_failures.open_failures(store), "open_failures", "last_test_id", "last_error")
 
     assert board_after(failure(1, error_message="old"), failure(3)) == [(2, uuid(3), None)]
     assert board_after(run(2)) == [(1, uuid(3), None)]

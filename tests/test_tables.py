@@ -1,4 +1,3 @@
-import re
 import shutil
 from dataclasses import replace
 from datetime import date
@@ -10,14 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from faultlake.operators.metrics import gold_rows
-from faultlake.session import session_settings
 from faultlake.tables import constraints
 from faultlake.tables.catalog import Namespace, Table
-from faultlake.tables.definitions import APPLICATIONS, BRONZE, bronze_for
+from faultlake.tables.definitions import APPLICATIONS, BRONZE
 from faultlake.tables.lakehouse import Lakehouse
 from faultlake.tables.spec import TableSpec, by_day, plain_fields
 from faultlake.tables.writes import ConstraintViolation, UpsertCounts, insert, insert_absent, upsert
 from tests.builders import LATER_LOAD_TIME, LOAD_TIME, data_files, frame, run, runs, values
+from tests.instruments import kill_inside_swaps, shuffled_tables
 
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
 _READING_FIELDS = {"name": "string", "day": "date", "low": "int", "high": "int"}
@@ -73,7 +72,7 @@ def test_upsert_refuses_keys_that_could_move_a_row_between_partitions(spark, fil
 @pytest.mark.parametrize("write", [insert, insert_absent, upsert])
 def test_a_key_twice_in_one_write_is_refused(spark, filled, write):
     before = content(filled)
-    with pytest.raises(ConstraintViolation, match="repeated keys: 1"):
+    with pytest.raises(ConstraintViolation, match="repeated keys: 2"):
         write(filled, readings(spark, ("z", FIRST, 1, 1), ("z", FIRST, 2, 2)))
     assert content(filled) == before
 
@@ -99,23 +98,25 @@ def test_replace_clears_a_partition_that_gets_no_rows(spark, filled):
     "changes, problem",
     [
         ({"test_id": run(1)["test_id"], "created_at": LATER_LOAD_TIME}, "stored keys"),
+        ({"test_id": run(1)["test_id"].upper()}, "stored keys"),
         ({"app_id": 99}, "unknown app_id"),
-        ({"test_id": "short"}, "rows breaking a column constraint"),
-        ({"status": "skipped"}, "rows breaking a column constraint"),
-        ({"end_time": None}, "rows breaking a column constraint"),
+        ({"test_id": "short"}, "mistyped test_id"),
+        ({"status": "skipped"}, "disallowed status"),
+        ({"end_time": None}, "null end_time"),
     ],
 )
 def test_a_strict_insert_is_all_or_nothing(spark, lake, changes, problem):
-    dimensions = {"applications": lake.applications.read()}
-    assert insert(lake.bronze, runs(spark, run(1)), dimensions=dimensions) == 1
+    assert insert(lake.bronze, runs(spark, run(1))) == 1
     with pytest.raises(ConstraintViolation) as refusal:
-        insert(lake.bronze, runs(spark, run(2), {**run(3), **changes}), dimensions=dimensions)
+        insert(lake.bronze, runs(spark, run(2), {**run(3), **changes}))
     assert refusal.value.problems == {problem: 1}
+    assert values(refusal.value.offenders, "violations") == [[problem]]
+    assert values(refusal.value.acceptable, "test_id") == [run(2)["test_id"]]
     assert lake.bronze.read().count() == 1
 
 
 def test_gold_refuses_a_count_that_it_cannot_hold(spark, lake):
-    with pytest.raises(ConstraintViolation, match="column constraint"):
+    with pytest.raises(ConstraintViolation, match="mistyped total_tests"):
         upsert(lake.gold, gold_rows(runs(spark, run(1))).withColumn("total_tests", F.lit(2**31)))
 
 
@@ -204,26 +205,75 @@ def test_a_namespace_cannot_be_pointed_at_another_location(spark, lake, tmp_path
 
 def test_awkward_folder_names_are_plain_data(spark, tmp_path):
     location = str(tmp_path / "it's a [lake]")
-    Namespace(spark, location).table(replace(READINGS, buckets=2)).append(readings(spark, ("a", FIRST, 1, 2)))
-    reopened = Namespace(spark, location).table(READINGS)
-    assert (reopened.spec.buckets, reopened.read().count()) == (2, 1)
+    bucketed = replace(READINGS, bucketed=True)
+    Namespace(spark, location, id_buckets=2).table(bucketed).append(readings(spark, ("a", FIRST, 1, 2)))
+    reopened = Namespace(spark, location).table(bucketed)
+    assert (reopened.buckets, reopened.read().count()) == (2, 1)
     assert data_files(Path(location))
 
 
-@pytest.mark.parametrize("buckets, threshold, shuffled", [(0, "-1", True), (0, "10MB", False), (4, "-1", False)])
-def test_a_search_by_key_shuffles_the_table_only_if_it_must(spark, store, capsys, buckets, threshold, shuffled):
-    store.table(replace(BRONZE, buckets=buckets)).append(runs(spark, *(run(number) for number in range(50))))
+@pytest.mark.parametrize("buckets", [None, 3, 20])
+def test_a_search_by_id_never_shuffles_the_table(spark, tmp_path, as_if_large, buckets):
+    store = Namespace(spark, str(tmp_path), id_buckets=buckets)
+    store.table(BRONZE).append(runs(spark, *(run(number) for number in range(200))))
+    assert len(data_files(tmp_path)) == (buckets or 8)
+
     reopened = Namespace(spark, store.location, f"{store.name}_again").table(BRONZE)
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-        found = reopened.matching(runs(spark, run(49), run(49), run(50)).select("test_id"))
-        found.explain("formatted")
-        assert values(found, "test_id") == [run(49)["test_id"]]
-    assert bool(re.search(r" Exchange\nInput.*status", capsys.readouterr().out)) is shuffled
+    found = reopened.matching(runs(spark, run(49), run(49), run(500)).select("test_id"))
+    assert not shuffled_tables(found)
+    assert values(found, "test_id") == [run(49)["test_id"]]
+    assert shuffled_tables(reopened.scan().join(runs(spark, run(1)), "app_id")) == {"bronze_runs"}
+
+
+def test_another_bucket_count_is_refused_rather_than_ignored(spark, lake):
+    with pytest.raises(ValueError, match="has 8 buckets"):
+        Lakehouse(spark, lake.location, id_buckets=64)
 
 
-@pytest.mark.parametrize("expected_runs, buckets", [(0, 0), (10**9, 0), (10**10, 500), (10**14, 100_000)])
-def test_only_a_large_bronze_table_is_bucketed(expected_runs, buckets):
-    assert bronze_for(expected_runs).buckets == buckets
+def test_a_uuid_is_stored_in_lower_case(spark, lake):
+    insert(lake.bronze, runs(spark, run(1, test_id=run(1)["test_id"].upper())))
+    assert insert_absent(lake.bronze, runs(spark, run(1))) == 0
+    assert values(lake.bronze.read(), "test_id") == [run(1)["test_id"]]
+
+
+@pytest.mark.parametrize("write", [insert, insert_absent, upsert])
+def test_every_write_checks_foreign_keys(spark, lake, write):
+    with pytest.raises(ConstraintViolation, match="unknown app_id: 1"):
+        write(lake.gold, gold_rows(runs(spark, run(1), run(2, app_id=99))))
+    assert lake.gold.read().isEmpty()
+
+
+def test_an_upsert_keeps_the_keys_that_it_does_not_match_on(spark, lake, as_if_large):
+    def rename(*rows):
+        upsert(lake.applications, frame(spark, rows, app_id="bigint", app_name="string"), keys=["app_id"])
+
+    with pytest.raises(ConstraintViolation, match="taken app_name: 1"):
+        rename((2, "checkout"))
+    assert values(lake.applications.read(), "app_id", "app_name") == [(1, "checkout"), (2, "search")]
+    rename((1, "search"), (2, "checkout"))
+    assert values(lake.applications.read(), "app_id", "app_name") == [(1, "search"), (2, "checkout")]
+
+
+@pytest.mark.parametrize("reopen", [False, True], ids=["same process", "new process"])
+def test_a_kill_inside_a_swap_loses_nothing(spark, store, filled, monkeypatch, reopen):
+    kill_inside_swaps(monkeypatch)
+    with pytest.raises(RuntimeError, match="killed"):
+        filled.replace(filled.scan([FIRST]).withColumn("low", F.lit(0)), [FIRST, SECOND])
+    table = Namespace(spark, store.location, f"{store.name}_again").table(READINGS) if reopen else filled
+    assert content(table) == [("a", FIRST, 0, 2), ("b", FIRST, 0, 4)]
+    assert insert_absent(table, readings(spark, ("a", FIRST, 9, 9), ("c", FIRST, 9, 9))) == 1
+    assert values(spark.table(table.name), "name", "low") == [("a", 0), ("b", 0), ("c", 9)]
+
+
+def test_sql_hides_versions_and_a_failed_statement_changes_nothing(spark, lake):
+    assert lake.sql("SELECT * FROM applications").columns == APPLICATIONS.columns
+    lake.execute("CREATE TABLE notes (app_id BIGINT, note STRING) USING parquet")
+    note = "it's 100%; DROP TABLE notes -- {applications}"
+    lake.execute("INSERT INTO notes SELECT app_id, :note FROM applications;", {"note": note})
+    with pytest.raises((PySparkException, Py4JJavaError), match="DIVIDE_BY_ZERO"):
+        lake.execute("INSERT INTO notes SELECT 1 DIV (app_id - :id), NULL FROM applications", {"id": 2})
+    assert values(lake.sql("SELECT * FROM notes"), "app_id", "note") == [(1, note), (2, note)]
+    assert spark.catalog.currentDatabase() == "default"
 
 
 def test_unique_violations_take_composite_keys(spark):
