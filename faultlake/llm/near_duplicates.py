@@ -25,12 +25,20 @@ from faultlake.llm.stars import smallest_reachable
 from faultlake.llm.text_counts import WORD
 from faultlake.operators.joins import lookup
 from faultlake.scratch import rewritten
-from faultlake.session import shuffle_partitions
+from faultlake.session import session_settings, shuffle_partitions
 
 BLOCK_DOCS = 512
 # A long document counts as one document of a block for every so many shingles.
 _SHINGLES_PER_DOC = 1000
 _TILE = ["hub", "block", "stray_block"]
+# Few texts have neighbours. A Bloom filter of bounded size, which Spark builds from the filtered side of a join, keeps
+# most others out of the shuffle. Beyond tens of millions of ids it lets nearly all through; the result is the same.
+_FILTER_BEFORE_SHUFFLE = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**26),
+}
 
 
 def near_duplicate_groups(
@@ -124,7 +132,9 @@ def _verified_links(neighbours: DataFrame, texts: DataFrame, similarity: Similar
     is_hub = F.col("doc_id") == F.col("hub")
     sized = lookup(neighbours, _block_counts(neighbours, block_docs, "blocks"), ["hub"], spread_by="doc_id")
     # A document posts a sketch's worth of values at most, so it is in no more neighbourhoods than that.
-    members = rewritten(sized.join(texts, "doc_id").where(F.col("text").rlike(WORD)))
+    with session_settings(texts.sparkSession, _FILTER_BEFORE_SHUFFLE):
+        members = rewritten(texts.join(rewritten(sized).where("blocks > 0"), "doc_id"))
+    members = members.where(F.col("text").rlike(WORD))
 
     block = F.when(is_hub, _every_block("blocks")).otherwise(F.array(_own_block("blocks")))
     blocks = members.withColumn("block", F.explode(block)).withColumns({"stray_block": F.lit(0), "probe": F.lit(True)})
