@@ -37,12 +37,18 @@ class Similarity:
 def sketch_texts(texts: pa.Array, similarity: Similarity) -> tuple[list[int], list[bytes], pa.Array]:
     """Per text: the size of its shingle set, a 128-bit digest of that set, and its sketch."""
     sets = Shingles(texts, similarity.shingle_words).hashed_sets()
-    sketches = [values[: similarity.sketch_size] for values in sets]
-    return (
-        [len(values) for values in sets],
-        [xxhash.xxh3_128_digest(values) for values in sets],
-        number_lists(np.concatenate(sketches), offsets_of([len(values) for values in sketches])),
-    )
+    sketches = _as_lists([values[: similarity.sketch_size] for values in sets])
+    return [len(values) for values in sets], [xxhash.xxh3_128_digest(values) for values in sets], sketches
+
+
+def hash_texts(texts: pa.Array, similarity: Similarity) -> tuple[list[int], pa.Array]:
+    """Per text: the size of its shingle set, and all its hashes."""
+    sets = Shingles(texts, similarity.shingle_words).hashed_sets()
+    return [len(values) for values in sets], _as_lists(sets)
+
+
+def _as_lists(sets: list[np.ndarray]) -> pa.Array:
+    return number_lists(np.concatenate(sets), offsets_of([len(values) for values in sets]))
 
 
 def link_texts(texts: pa.Array, probes: Iterable[int], similarity: Similarity) -> np.ndarray:

@@ -7,7 +7,8 @@
    candidate pair of those lists without spelling any out.
 4. A neighbourhood is cut into blocks of bounded size, each compared with the hub in one task: the union sketch filters
    and exact Jaccard similarity verifies. Members that reach the hub are connected and need no comparing with each other,
-   so a group of near copies costs linear work however large it is. The remaining members meet every block.
+   so a group of near copies costs linear work however large it is. Of the other members, those with too many shingles
+   of their own can match nothing, which disposes of documents that merely share a passage. The rest meet every block.
 5. Tasks return spanning stars rather than pairs, and these are merged into components.
 """
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.llm.batches import map_texts
-from faultlake.llm.bottom_k import Similarity, link_texts, sketch_texts
+from faultlake.llm.bottom_k import Similarity, hash_texts, link_texts, sketch_texts
 from faultlake.llm.columns import boxed
 from faultlake.llm.stars import smallest_reachable
 from faultlake.llm.text_counts import WORD
@@ -143,7 +144,8 @@ def _verified_links(neighbours: DataFrame, texts: DataFrame, similarity: Similar
     if stray_ids.isEmpty():
         return within.select("node", "parent")
 
-    split = members.where((F.col("blocks") > 1) & ~is_hub)
+    unfinished = lookup(members, stray_ids.select("hub").distinct(), ["hub"], "left_semi", spread_by="doc_id")
+    split = rewritten(_able_to_link(unfinished.where(~is_hub), similarity))
     strays = split.join(stray_ids, ["hub", "doc_id"], "left_semi")
     stray_counts = rewritten(_block_counts(strays, block_docs, "stray_blocks"))
     probes = lookup(strays, stray_counts, ["hub"], "inner", spread_by="doc_id").select(
@@ -161,6 +163,28 @@ def _verified_links(neighbours: DataFrame, texts: DataFrame, similarity: Similar
     return within.union(_compared(probes.unionByName(targets), similarity)).select("node", "parent")
 
 
+def _able_to_link(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that an exact bound leaves a chance of a link within their neighbourhood.
+
+    A shingle that only one member has is in no intersection, and in every union that this member takes part in.
+    """
+    member = ["hub", "doc_id", "text_hash"]
+    members = members.withColumn("text_hash", F.xxhash64("text"))
+    hash_sets = partial(hash_texts, similarity=similarity)
+    shingles = map_texts(members, "text", hash_sets, "size bigint, shingles array<bigint>", keep=member).select(
+        *member, "size", F.explode("shingles").alias("shingle")
+    )
+    holders = shingles.groupBy("hub", "shingle").agg(
+        F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc_id", "text_hash", "size"))
+    )
+    owners = holders.where("holders = 1").groupBy(*member, "size").agg(F.count("*").alias("own"))
+    counted = rewritten(members.join(owners, member, "left").fillna(0, ["own"]))
+    fewest = counted.groupBy("hub").agg(F.min("own").alias("fewest_own"))
+    most_shared, least_union = F.col("size") - F.col("own"), F.col("size") + F.col("fewest_own")
+    has_chance = (F.col("own") == 0) | (100 * most_shared >= similarity.min_percent * least_union)
+    return lookup(counted, fewest, ["hub"], spread_by="doc_id").where(has_chance).select(*members.columns)
+
+
 def _block_counts(members: DataFrame, block_docs: int, name: str) -> DataFrame:
     load = F.sum(F.greatest("n_shingles", F.lit(_SHINGLES_PER_DOC)))
     return members.groupBy("hub").agg(F.ceil(load / (block_docs * _SHINGLES_PER_DOC)).alias(name))
