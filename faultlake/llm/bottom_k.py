@@ -1,4 +1,4 @@
-"""Bottom-k sketches (Broder, 1997): a set's k smallest values under one hash function, and what a task does with them."""
+"""Bottom-k sketches (Broder, 1997): a set's k smallest values under one hash function."""
 
 import math
 from collections.abc import Iterable
@@ -15,7 +15,7 @@ from faultlake.llm.shingles import Shingles
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity of `min_percent` or more.
+    """Texts are linked if their shingles of `shingle_words` have a Jaccard similarity of `min_percent` or more.
 
     Sketches keep `sketch_size` values. `miss_chance` bounds the chance that they hide a link lying just on the
     threshold; it falls steeply for closer pairs.

@@ -103,7 +103,8 @@ class ByteBpe:
             if tokens.null_count:
                 raise IndexError("A token id is not in the vocabulary")
             data, token_offsets = utf8_buffer(tokens)
-            decoded.append(byte_slices(data, token_offsets[offsets[first : end + 1] - offsets[first]]).cast(pa.binary()))
+            text_offsets = token_offsets[offsets[first : end + 1] - offsets[first]]
+            decoded.append(byte_slices(data, text_offsets).cast(pa.binary()))
         return pa.concat_arrays(decoded)
 
 
@@ -117,7 +118,8 @@ def encode_documents(docs: DataFrame, rank_file: bytes, with_offsets: bool = Tru
     """Per row of `docs`: `doc_id`, the `token_ids` of its whole text, and `token_ends`, their byte offsets in it.
 
     The offsets tie any stretch of tokens to its stretch of text. There are no special tokens; their names are ordinary
-    text. A null or empty text has no tokens. Repeated rows are each encoded, ids may be null, other columns are ignored.
+    text. A null or empty text has no tokens. Repeated rows are each encoded, ids may be null, other columns are
+    ignored.
     """
 
     def encode(texts: pa.Array) -> list[pa.Array]:

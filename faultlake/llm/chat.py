@@ -22,7 +22,9 @@ from faultlake.llm.columns import or_empty
 SLICE_TURNS = 64
 
 
-def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate(), slice_turns: int = SLICE_TURNS) -> DataFrame:
+def format_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), slice_turns: int = SLICE_TURNS
+) -> DataFrame:
     """Per row of `turns`: `conv_id`, `position` from 0, `role`, `in_order`, and the `segments` with their loss flags.
 
     Turns follow `turn` with nulls last, and ties follow role and text. A turn out of order is flagged and formatted all
@@ -67,7 +69,9 @@ def order_verdicts(formatted: DataFrame, template: ChatTemplate = ChatTemplate()
     """
     first_violation = F.min(F.when(~F.col("in_order"), F.col("position")))
     is_well_formed = first_violation.isNull() & template.order.accepts(F.max_by("role", "position"))
-    return formatted.groupBy("conv_id").agg(first_violation.alias("first_violation"), is_well_formed.alias("well_formed"))
+    return formatted.groupBy("conv_id").agg(
+        first_violation.alias("first_violation"), is_well_formed.alias("well_formed")
+    )
 
 
 def training_samples(formatted: DataFrame, max_turns: int = 256) -> DataFrame:

@@ -51,9 +51,9 @@ _FIELD = re.compile(r"(\{role}|\{text})")
 class ChatTemplate:
     """Every turn becomes the same `segments`. To teach a model to stop, give the closing one loss roles as well.
 
-    No text can forge a turn. Where one has a control string, a backslash is put after its first character, and so is one
-    more where it has such a string with backslashes there already. That is reversible and leaves all other text alone.
-    Roles are URL-encoded.
+    No text can forge a turn. Where one has a control string, a backslash is put after its first character, and so is
+    one more where it has such a string with backslashes there already. That is reversible and leaves all other text
+    alone. Roles are URL-encoded.
     """
 
     segments: tuple[Segment, ...] = (
@@ -86,7 +86,8 @@ class ChatTemplate:
 
     def render(self, role: Column, text: Column) -> Column:
         """A turn's segments as an array of `text` and `loss`."""
-        fields = {"{role}": F.url_encode(role), "{text}": F.regexp_replace(text, self._after_first_character(""), r"\\")}
+        escaped = F.regexp_replace(text, self._after_first_character(""), r"\\")
+        fields = {"{role}": F.url_encode(role), "{text}": escaped}
         return F.array(
             *(
                 F.struct(

@@ -42,7 +42,7 @@ class Dictionaries:
     good: bytes
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text and byte of it: how much smaller the good dictionary makes it, and its smaller size. Both 0 if empty."""
+        """Per byte of each text: what the good dictionary saves, and the smaller size. Both are 0 if it is empty."""
         compressors = [_compressor(dictionary).compress for dictionary in (self.bad, self.good)]
         data, offsets = utf8_buffer(texts)
         sizes = []
@@ -86,8 +86,9 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
         .groupBy("doc_id")
         .agg(F.min("quality").alias("label"), F.max("quality").alias("highest"))
         .where("label = highest")
+        .drop("highest")
     )
-    drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.sample_size).select("doc_id", "label").toArrow()
+    drawn = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.sample_size).toArrow()
     is_good = drawn["label"].to_numpy() == 1
     rank_in_class = np.where(is_good, np.cumsum(is_good), np.cumsum(~is_good))
     chosen = docs.sparkSession.createDataFrame(drawn.append_column("calibrates", pa.array(rank_in_class % 2 == 0)))

@@ -7,8 +7,8 @@
 3. Each hit says where the item would begin. The passage of the item's full length at that place is compared with the
    item by exact weighted Jaccard similarity of shingles.
 
-A verbatim copy is always found, whatever its case, spacing or punctuation. An edited copy is found if one of its windows
-stays within the radius. Only built-in functions are used, and only candidate passages are shuffled.
+A verbatim copy is always found, whatever its case, spacing or punctuation. An edited copy is found if one of its
+windows stays within the radius. Only built-in functions are used, and only candidate passages are shuffled.
 """
 
 import math

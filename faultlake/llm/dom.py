@@ -13,13 +13,15 @@ _MAX_DEPTH = 128
 # HTML's elements, by how they are laid out.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
-    header hgroup legend li main menu nav ol p pre search section summary table td th tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form header hgroup legend li main menu nav ol p pre search section summary table td th tr ul""".split()
 )
 _BREAKS = frozenset("body br hr".split())
 _CONTROLS = frozenset("button input select textarea".split())
 _CODE = frozenset("script style".split())
-_UNSHOWN = _CODE | frozenset("audio button canvas iframe noscript object select svg template textarea title video".split())
+_UNSHOWN = _CODE | frozenset(
+    "audio button canvas iframe noscript object select svg template textarea title video".split()
+)
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
@@ -77,7 +79,7 @@ def _decoded(text: str) -> str:
 
 
 def parse(source: str) -> Page:
-    """Inline markup is dissolved into its block. Scripts, styles, comments, controls and hidden elements are dropped."""
+    """Inline markup dissolves into its block. Scripts, styles, comments, controls and hidden elements are dropped."""
     return _Parser(source).run()
 
 

@@ -88,7 +88,8 @@ class _Layout:
             for n in page.nodes
         ]
         columns = np.array(rows, np.int64).reshape(-1, 11).T
-        parent, self.depth, end, self.part, self.name, links, controls, chars, self.ends_sentence, cues, in_title = columns
+        parent, self.depth, end, self.part, self.name, links, controls, *of_text = columns
+        chars, self.ends_sentence, cues, in_title = of_text
         sizes = [len(page.nodes) for page in pages]
         self.roots, self.index = offsets_of(sizes)[:-1], np.arange(len(rows))
         self.page = np.repeat(np.arange(len(pages)), sizes)
@@ -171,7 +172,8 @@ def describe(pages: Sequence[Page]) -> Forest:
     zone = np.where(holds_core, 0, np.where(to_core == _INSIDE, 1, 2) + 2 * at.is_text)
 
     is_group = ~at.is_text & (at.blocks > 1) & ~holds_core
-    _, look, alike = np.unique((at.parent * len(_PARTS) + at.part) * 2 + is_group, return_inverse=True, return_counts=True)
+    sibling_kind = (at.parent * len(_PARTS) + at.part) * 2 + is_group
+    _, look, alike = np.unique(sibling_kind, return_inverse=True, return_counts=True)
     first_text = np.minimum.accumulate(np.where(at.is_text, at.index, len(at.index) - 1)[::-1])[::-1]
     opens_with_heading = np.isin(at.part[at.parent[first_text]], [_PART["headline"], _PART["heading"]])
     opens_with_label = (at.chars[first_text] < _PROSE_CHARS) & (at.ends_sentence[first_text] == 0)

@@ -97,7 +97,7 @@ class LicenseScanner:
         self._clues = [sorted(matcher.key_words, key=len, reverse=True) for matcher in self._matchers]
 
     def scan(self, text: str) -> list[LicenseMatch]:
-        """Matches in the order of the text. Of overlapping ones the best aligned stays, and of equals the first listed."""
+        """Matches in text order. Of overlapping ones the best aligned stays, and of equals the first listed."""
         folded = _folded(text)
         occurs = lru_cache(maxsize=None)(folded.__contains__)
         possible = [matcher for matcher, clues in zip(self._matchers, self._clues) if all(map(occurs, clues))]
@@ -135,7 +135,8 @@ def scan_licenses(
         return [list(map(_scanner(templates, min_coverage).scan, texts.to_pylist()))]
 
     result = "matches array<struct<license: string, category: string, start: int, end: int, coverage: double>>"
+    licenses = F.sort_array(F.array_distinct("matches.license"))
     strictest = F.get(F.array_intersect(F.lit(list(reversed(CATEGORIES))), "matches.category"), 0)
     return map_texts(docs, "text", scan, result, keep=["doc_id"]).select(
-        "doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), strictest.alias("category"), "matches"
+        "doc_id", licenses.alias("licenses"), strictest.alias("category"), "matches"
     )

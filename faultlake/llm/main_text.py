@@ -2,7 +2,8 @@
 
 Every node is content or not. Its own features vote on that, and potentials between parent and child tie the votes
 together, so that a one-word paragraph is carried by its article and a well-written comment sinks with its thread.
-Sum-product passes the evidence up and down the tree, and text blocks with a high marginal are kept. Nothing is shuffled.
+Sum-product passes the evidence up and down the tree, and text blocks with a high marginal are kept. Nothing is
+shuffled.
 """
 
 from collections.abc import Sequence
@@ -21,8 +22,8 @@ from faultlake.llm.tree_crf import TreeCrf, fit_tree_crf
 def label_by_markup(pages: DataFrame) -> DataFrame:
     """`html` and `main_text` of the pages that label themselves with exactly one `article` element.
 
-    Its text counts, without that of the navigation, asides, footers and forms inside it. Such labels are free but rough;
-    pages labelled by hand teach a model more.
+    Its text counts, without that of the navigation, asides, footers and forms inside it. Such labels are free but
+    rough; pages labelled by hand teach a model more.
     """
 
     def label(sources: pa.Array) -> list:
@@ -92,8 +93,8 @@ def extract_main_text(
     """Per row of `pages`: the `keep` columns and the main `text` of its whole `html`.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page order
-    by a line feed; a `br` ends a block. A null or empty page, or one without content, gives an empty text. Repeated rows
-    are each extracted, the `keep` columns may be null, and other columns are ignored.
+    by a line feed; a `br` ends a block. A null or empty page, or one without content, gives an empty text. Repeated
+    rows are each extracted, the `keep` columns may be null, and other columns are ignored.
     """
 
     def extract(sources: pa.Array) -> list:

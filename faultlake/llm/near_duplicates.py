@@ -6,9 +6,10 @@
 3. Each list elects its most typical document as hub. The lists of one hub make a neighbourhood, which holds every
    candidate pair of those lists without spelling any out.
 4. A neighbourhood is cut into blocks of bounded size, each compared with the hub in one task: the union sketch filters
-   and exact Jaccard similarity verifies. Members that reach the hub are connected and need no comparing with each other,
-   so a group of near copies costs linear work however large it is. Of the other members, those with too many shingles
-   of their own can match nothing, which disposes of documents that merely share a passage. The rest meet every block.
+   and exact Jaccard similarity verifies. Members that reach the hub are connected and need no comparing with each
+   other, so a group of near copies costs linear work however large it is. Of the other members, those with too many
+   shingles of their own can match nothing, which disposes of documents that merely share a passage. The rest meet every
+   block.
 5. Tasks return spanning stars rather than pairs, and these are merged into components.
 """
 
@@ -66,7 +67,8 @@ def near_duplicate_groups(
         )
     )
     originals = distinct_sets.where("copies > 1").select("digest", F.col("doc_id").alias("parent"))
-    copies = lookup(named.select("digest", F.col("doc_id").alias("node")), originals, ["digest"], "inner", spread_by="node")
+    nodes = named.select("digest", F.col("doc_id").alias("node"))
+    copies = lookup(nodes, originals, ["digest"], "inner", spread_by="node")
 
     neighbours = _neighbourhoods(_postings(distinct_sets, similarity))
     links = copies.select("node", "parent").union(_verified_links(neighbours, texts, similarity, block_docs))

@@ -1,4 +1,4 @@
-"""Tokenising each distinct piece of text once. Real text repeats its words, so most pieces never reach the tokenizer."""
+"""Tokenising each distinct piece of text once. Words repeat, so most pieces never reach the tokenizer."""
 
 from collections.abc import Callable, Sequence
 from itertools import chain
@@ -20,8 +20,8 @@ class CachingEncoder:
     """Texts to token ids, from a rule that cuts texts into pieces and a function that encodes a list of pieces.
 
     `cut` takes UTF-8 bytes and the offsets of the texts in them, and returns the offsets of the pieces. The cache is an
-    open-addressing table in flat arrays, which takes about 70 bytes a piece and answers a whole batch at once. It starts
-    afresh when `capacity` pieces have filled it.
+    open-addressing table in flat arrays, which takes about 70 bytes a piece and answers a whole batch at once. It
+    starts afresh when `capacity` pieces have filled it.
     """
 
     def __init__(

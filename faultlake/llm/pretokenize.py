@@ -20,7 +20,9 @@ import pyarrow.compute as pc
 from faultlake.llm.batches import byte_slices
 
 # The code points with Unicode's White_Space property.
-_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_WHITE_SPACE = [
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+]
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 
@@ -71,7 +73,7 @@ def _step(state: _State, kind: _Class) -> tuple[_State, bool]:
 
 
 class _Automaton:
-    """The transition functions and all their compositions, numbered. A symbol is a class, doubled for a text's start."""
+    """The transition functions and all their compositions, numbered. Each class has a twin that begins a text."""
 
     def __init__(self):
         steps = [

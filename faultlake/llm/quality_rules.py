@@ -130,7 +130,8 @@ def _judged(docs: DataFrame, rules: QualityRules, fences: DataFrame | None) -> D
     if fences is None:
         fences = fit_fences(sketch_signals(docs, rules), rules)
     fence = _fence_or_fallback(fences)
-    fenced = lookup(boxed(docs, "doc_id", _scope("lang", "source").alias("group")), fences, ["group"], spread_by="doc_id")
+    grouped = boxed(docs, "doc_id", _scope("lang", "source").alias("group"))
+    fenced = lookup(grouped, fences, ["group"], spread_by="doc_id")
 
     counts = F.col("counts")
     is_repetitive = 100 * counts["n_repeat_words"] > rules.max_repeat_percent * counts["n_words"]

@@ -106,7 +106,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
 
     def listed(findings: str | Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        return F.array_join(spans, ",")
 
     return scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -57,7 +57,10 @@ RULES = (
     ),
     SecretRule("npm", r"\bnpm_[A-Za-z0-9]{36}\b", ("npm_",), check=checksums.has_crc32_suffix),
     SecretRule(
-        "age", rf"AGE-SECRET-KEY-1[{checksums.BECH32.upper()}]{{58}}\b", ("AGE-SECRET-KEY-1",), check=checksums.is_bech32
+        "age",
+        rf"AGE-SECRET-KEY-1[{checksums.BECH32.upper()}]{{58}}\b",
+        ("AGE-SECRET-KEY-1",),
+        check=checksums.is_bech32,
     ),
     SecretRule(
         "wallet", rf"\b[xyz]prv[{checksums.BASE58}]{{107}}\b", ("xprv", "yprv", "zprv"), check=checksums.is_base58check

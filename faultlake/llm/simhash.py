@@ -1,8 +1,8 @@
 """64-bit SimHash (Charikar, STOC 2002) of sliding word windows, and keys for searching them by Hamming distance.
 
-Built-in functions only. A fingerprint's bit is set if most of the window's shingle hashes have it set. The 64 vote counts
-are packed a byte each into eight longs, so eight additions merge two sets of votes. Votes are first summed over tiles
-of one stride, and a window is a few consecutive tiles, so its cost does not depend on its length.
+Built-in functions only. A fingerprint's bit is set if most of the window's shingle hashes have it set. The 64 vote
+counts are packed a byte each into eight longs, so eight additions merge two sets of votes. Votes are first summed over
+tiles of one stride, and a window is a few consecutive tiles, so its cost does not depend on its length.
 """
 
 import operator
@@ -55,7 +55,7 @@ def shape_for(n_words: Column) -> Column:
 
 
 def window_fingerprints(rows: DataFrame, words: str, shapes: Sequence[int]) -> DataFrame:
-    """The rows once for each window of each of the `shapes`, with its `shape`, first word's `place` and `fingerprint`."""
+    """The rows once per window of each of the `shapes`, with its `shape`, first word's `place` and `fingerprint`."""
     hashes = {
         "hashes_1": F.transform(words, lambda word: F.xxhash64(word)),
         "hashes_2": pairwise(F.col(words), 1, lambda one, two: F.xxhash64(one, two)),
@@ -93,7 +93,7 @@ def window_fingerprints(rows: DataFrame, words: str, shapes: Sequence[int]) -> D
 
 
 def _with_votes(rows: DataFrame, width: int, stride: int) -> DataFrame:
-    """Add the array `votes_<width>_<stride>`. Short tiles are summed from the hashes, and long ones from their halves."""
+    """Add `votes_<width>_<stride>`. Short tiles are summed from the hashes, and long ones from their halves."""
     name = f"votes_{width}_{stride}"
     if name in rows.columns:
         return rows
@@ -131,8 +131,8 @@ def _tile_lane(tile: Column, lane: int) -> Column:
 def _majority(totals: Sequence[Column], voters: Column) -> Column:
     """Each count is raised so that it reaches 64 just when it is a majority; bit 6 of its byte is then the answer."""
     bias = (63 - F.shiftright(voters, 1)).cast("bigint") * _EACH_BYTE
-    bits = [F.shiftleft(F.shiftright(total + bias, 6).bitwiseAND(_EACH_BYTE), lane) for lane, total in enumerate(totals)]
-    return reduce(lambda one, two: one.bitwiseOR(two), bits)
+    answers = [F.shiftright(total + bias, 6).bitwiseAND(_EACH_BYTE) for total in totals]
+    return reduce(lambda one, two: one.bitwiseOR(two), map(F.shiftleft, answers, _LANES))
 
 
 def block_keys(shape: Column, fingerprint: Column) -> Column:

@@ -12,7 +12,7 @@ from faultlake.scratch import rewritten
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """From links of a `node` to a smaller `parent`, one row per such node whose `parent` is its component's smallest."""
+    """From links of a `node` to a smaller `parent`, each such node once, under its component's smallest."""
     links = rewritten(links.distinct())
     while not _are_stars(links):
         links = _small_star(_large_star(links))
@@ -22,9 +22,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent is in no other link."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    return ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("degree")).where(
-        "is_child = 1 AND degree > 1"
-    ).count() == 0
+    nodes = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("degree"))
+    return nodes.where("is_child = 1 AND degree > 1").count() == 0
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """A conditional random field over trees whose nodes are on or off, with exact inference by sum-product.
 
 A labelling scores the feature weights of every node that is on, and for every child of a node that is on, a weight that
-depends on the kind of edge and on the child's own state. Messages pass level by level, for all trees of a batch at once.
+depends on the kind of edge and on the child's own state. Messages pass level by level, for all trees of a batch at
+once.
 """
 
 from collections.abc import Callable, Sequence

@@ -48,7 +48,8 @@ def test_the_order_of_roles_is_checked_across_slices(spark):
     }
     rows = [(conv_id, turn, role, "text") for conv_id, order in roles.items() for turn, role in enumerate(order)]
     verdicts = order_verdicts(format_turns(frame(spark, rows, TURNS), slice_turns=2))
-    assert sorted(verdicts.collect()) == [(1, None, True), (2, 0, False), (3, 2, False), (4, None, False), (5, 1, False)]
+    expected = [(1, None, True), (2, 0, False), (3, 2, False), (4, None, False), (5, 1, False)]
+    assert sorted(verdicts.collect()) == expected
 
 
 def test_any_turns_are_read_back_exactly(spark, as_if_large):

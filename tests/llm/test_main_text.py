@@ -96,7 +96,8 @@ def test_every_row_gets_its_whole_text(spark, model):
 
 def test_no_markup_is_too_broken(model):
     rng = random.Random(1)
-    pieces = [*"<>/=\"'&! é", "<p>", "</p>", "<a href=", "<td>", "<h1>", "</div>", "<div hidden>", "<!--", "</body>", "<li"]
+    pieces = [*"<>/=\"'&! é", "<p>", "</p>", "<a href=", "<td>", "<h1>", "</div>", "<div hidden>", "<!--"]
+    pieces += ["</body>", "<li"]
     sources = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(3000)]
     assert main_texts(sources, model)[:50] == [main_texts([source], model)[0] for source in sources[:50]]
 

@@ -42,7 +42,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, data_dir):
     assert removed == [[100, 101], [7, 102, 103], [104], []]
     assert docs.where("n_chars != length(text)").count() == 0
 
-    texts = encode(spark, docs, data_dir).select("doc_id", decoded("token_ids", read_vocabulary(RANK_FILE)).cast("string"))
+    text = decoded("token_ids", read_vocabulary(RANK_FILE)).cast("string")
+    texts = encode(spark, docs, data_dir).select("doc_id", text)
     assert dict(texts.collect()) == {**clean, 105: f"{prose(50, 105)} password=[REDACTED]"}
 
 

@@ -37,7 +37,8 @@ def test_counts_and_base_rules_equal_brute_force(spark):
         f"{prose(40_000, 4)} {prose(9, 4)}",
     ]
     found = by_id(assess_quality(with_clashes(numbered(spark, texts), "counts", "kept", "group")))
-    assert [tuple(found[doc_id][name] for name in COUNTS) for doc_id in range(len(texts))] == list(map(brute_force, texts))
+    counts = [tuple(found[doc_id][name] for name in COUNTS) for doc_id in range(len(texts))]
+    assert counts == list(map(brute_force, texts))
     assert not any(row.kept and row.base_failed for row in found.values())
 
 

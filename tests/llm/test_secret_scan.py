@@ -48,7 +48,8 @@ def crc_token(prefix):
 
 def wallet_key():
     data = bytes.fromhex("0488ade4") + bytes(74)
-    return in_base(int.from_bytes(data + hashlib.sha256(hashlib.sha256(data).digest()).digest()[:4]), checksums.BASE58, 111)
+    checksum = hashlib.sha256(hashlib.sha256(data).digest()).digest()[:4]
+    return in_base(int.from_bytes(data + checksum), checksums.BASE58, 111)
 
 
 @pytest.mark.parametrize(

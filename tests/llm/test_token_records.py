@@ -24,7 +24,8 @@ def library_ids(tokenizer_file, texts):
 
 
 @pytest.mark.parametrize(
-    "name, changes", [(TOKENIZER_FILE, {}), (TOKENIZER_FILE, {"normalizer": {"type": "NFKC"}}), ("word_bpe_49k.json", {})]
+    "name, changes",
+    [(TOKENIZER_FILE, {}), (TOKENIZER_FILE, {"normalizer": {"type": "NFKC"}}), ("word_bpe_49k.json", {})],
 )
 def test_the_cache_never_changes_the_librarys_ids(name, changes):
     tokenizer_file = json.dumps({**json.loads(read_vocabulary(name)), **changes}).encode()
