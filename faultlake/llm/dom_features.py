@@ -41,13 +41,15 @@ _NAMES = {
     "comments": "comment comments commentlist reply replies respond responses discussion disqus reviews feedback",
     "boilerplate": """ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner
         nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager toolbar topbar masthead skip
-        footer foot contentinfo copyright legal disclaimer sidebar side aside rail widget complementary
+        footer foot bottom contentinfo copyright legal disclaimer sidebar side aside rail widget complementary
         related recommended popular trending teaser share sharing social tags
         cookie cookies consent gdpr notice alert popup modal overlay newsletter subscribe signup login search""",
     "heading": "header head top meta byline author date",
     "content": "article articlebody body content entry main post story text prose",
 }
 _NAMED = {name: number for number, name in enumerate(_NAMES, 1)}
+# Names such as has-sidebar and comments-open describe the page, and not the element that bears them.
+_STATE_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)-\S+|\b\w+-(?:open|closed|free|enabled|disabled)\b")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Phrases that mark short notices and the trimmings of comments.
 _CUES = re.compile(
@@ -58,7 +60,7 @@ _CUE_CHARS = 300
 _PROSE_CHARS = 60
 
 _VALUES_PER_FEATURE = 128
-N_FEATURES = 16 * _VALUES_PER_FEATURE
+N_FEATURES = 22 * _VALUES_PER_FEATURE
 N_EDGE_KINDS = len(_PARTS)
 
 _BEFORE, _AROUND, _AT, _INSIDE, _AFTER, _NOWHERE = range(6)
@@ -66,15 +68,15 @@ _BEFORE, _AROUND, _AT, _INSIDE, _AFTER, _NOWHERE = range(6)
 
 @lru_cache(maxsize=4096)
 def _name_group(names: str) -> int:
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_STATE_NAME.sub("", names))}
     return next((_NAMED[group] for group, known in _NAMES.items() if not words.isdisjoint(known.split())), 0)
 
 
-def _text_traits(text: str, title: str) -> tuple[int, bool, bool, bool]:
+def _text_traits(text: str, title: str) -> tuple[int, bool, bool, bool, bool]:
     if not text:
-        return 0, False, False, False
+        return 0, False, False, False, False
     has_cue = len(text) <= _CUE_CHARS and _CUES.search(text.lower()) is not None
-    return len(text), text[-1] in '.!?"”…。', has_cue, 3 * len(text) >= len(title) and text in title
+    return len(text), text[-1] in '.!?"”…。', has_cue, "©" in text[:20], 3 * len(text) >= len(title) and text in title
 
 
 class _Layout:
@@ -87,9 +89,9 @@ class _Layout:
             for page in pages
             for n in page.nodes
         ]
-        columns = np.array(rows, np.int64).reshape(-1, 11).T
+        columns = np.array(rows, np.int64).reshape(-1, 12).T
         parent, self.depth, end, self.part, self.name, links, controls, *of_text = columns
-        chars, self.ends_sentence, cues, in_title = of_text
+        chars, self.ends_sentence, cues, self.is_credit, in_title = of_text
         sizes = [len(page.nodes) for page in pages]
         self.roots, self.index = offsets_of(sizes)[:-1], np.arange(len(rows))
         self.page = np.repeat(np.arange(len(pages)), sizes)
@@ -152,8 +154,11 @@ class _Layout:
         doubt = self.above(self.is_marginal & (self.relation(self.headline) != _AROUND))
         is_early = self.index < self.headline
         credit = self.is_text * self.prose * 0.02**doubt * 0.3**is_early * (1 + (self.above(self.is_central) > 0))
+        # Text alone in a division is less often an article's than text in a paragraph.
+        credit[(self.part[self.parent] == _PART["division"]) & (self.parent != self.container)] /= 3
         totals = np.bincount(self.container, credit, len(credit)) * (1 + 2 * (self.relation(self.headline) == _AROUND))
         totals[self.roots] /= 6
+        totals[self.part == _PART["table"]] = 0
         is_prose = self.is_text & (self.prose >= _PROSE_CHARS) & (doubt == 0) & (self.index > self.headline)
         first = self.best(is_prose.astype(float))
         return self.best(totals), np.where(first >= 0, self.container[first], -1)
@@ -179,6 +184,13 @@ def describe(pages: Sequence[Page]) -> Forest:
     opens_with_label = (at.chars[first_text] < _PROSE_CHARS) & (at.ends_sentence[first_text] == 0)
     opening = np.where(opens_with_heading, 2, opens_with_label)
     is_record = is_group & (opening == 1) & ~np.isin(at.part, [_PART["list"], _PART["table"], _PART["paragraph"]])
+    is_in_central = at.above(at.is_central & holds_core) > 0
+    is_in_article = at.above((at.part == _PART["article"]) & holds_core) > 0
+    # The story is the smallest element around both the headline and the core.
+    story_depth = at.above(holds_core & (to_headline == _AROUND))
+    is_outside_story = story_depth < story_depth[at.core]
+    text_before = offsets_of(at.is_text)[:-1]
+    text_before -= text_before[at.root]
 
     graded_by_zone = [
         np.where(at.is_text, at.part[at.parent], at.part),
@@ -191,13 +203,24 @@ def describe(pages: Sequence[Page]) -> Forest:
         is_group * (1 + opening + 3 * (alike[look] > 1)),
         (at.above(is_record) > 0) + 2 * np.minimum(at.below(is_record), 2),
         np.minimum(at.above(at.is_marginal & ~holds_core), 1),
-        (at.above(at.is_central & holds_core) > 0) + 2 * (at.above((at.part == _PART["article"]) & holds_core) > 0),
+        is_in_central + 2 * is_in_article,
+        (is_in_central[at.core] & ~is_in_central) + 2 * (is_in_article[at.core] & ~is_in_article),
+        (text_before == 0) + 2 * (text_before + at.blocks == at.blocks[at.root]) + 4 * at.is_credit[first_text],
+        is_outside_story + 2 * (at.titles > 0),
         to_headline,
         to_lead,
         (at.container == at.core) + 2 * (at.container == at.container[at.headline]) + 4 * (at.core == at.root),
     ]
     is_beside_core = (at.parent == at.parent[at.core]) & (at.part == at.part[at.core]) & (at.name == at.name[at.core])
-    others = [to_core * 6 + to_headline, (to_core * 2 + is_beside_core) * 3 + opening]
+    # Where the tree branches off from the core's ancestors, a whole region is taken or left.
+    is_branch = (to_core[at.parent] == _AROUND) & ~holds_core
+    others = [
+        to_core * 6 + to_headline,
+        (to_core * 2 + is_beside_core) * 3 + opening,
+        (to_core * 3 + np.minimum(at.blocks, 2)) * 2 + at.is_text,
+        is_branch * (1 + (to_core == _AFTER) + 2 * (at.blocks > 1) + 4 * opening + 12 * (to_headline == _AROUND)),
+        is_branch * (1 + at.part + len(_PARTS) * (at.depth == 1)),
+    ]
     values = np.array([*(grade * 5 + zone for grade in graded_by_zone), *others])
     features = (values + _VALUES_PER_FEATURE * np.arange(len(values))[:, None]).T
     return Forest(np.where(at.depth > 0, at.parent, -1), at.depth, features, at.part)

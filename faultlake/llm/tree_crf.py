@@ -21,6 +21,14 @@ class Forest:
     features: np.ndarray
     edge_kind: np.ndarray
 
+    @cached_property
+    def distinct_features(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different rows of `features`, which are few, and the one that each node has."""
+        rows = np.ascontiguousarray(self.features)
+        whole = rows.view(f"V{rows.itemsize * rows.shape[1]}").ravel()
+        _, firsts, of_node = np.unique(whole, return_index=True, return_inverse=True)
+        return rows[firsts], of_node
+
     @cached_property
     def levels(self) -> list[np.ndarray]:
         return levels_below_roots(self.depth)
@@ -49,7 +57,8 @@ class TreeCrf:
 
     def infer(self, forest: Forest) -> Beliefs:
         """With two states a message is one number, the log-odds that it adds to its receiver."""
-        odds = self.feature_weights.take(forest.features).sum(axis=1)
+        rows, of_node = forest.distinct_features
+        odds = self.feature_weights.take(rows).sum(axis=1)[of_node]
         if_off, if_on = self.edge_weights[forest.edge_kind].T
         for nodes in reversed(forest.levels):
             upward = np.logaddexp(if_off[nodes], if_on[nodes] + odds[nodes]) - np.logaddexp(0, odds[nodes])
@@ -79,19 +88,24 @@ def fit_tree_crf(
         return TreeCrf(weights[:n_features], weights[n_features:].reshape(2, n_edge_kinds).T)
 
     def counts(on: np.ndarray, on_with_parent: np.ndarray) -> np.ndarray:
-        of_features = sum(np.bincount(column, on, n_features) for column in forest.features.T)
+        rows, of_node = forest.distinct_features
+        of_features = np.bincount(rows.ravel(), np.repeat(np.bincount(of_node, on), rows.shape[1]), n_features)
         both_on = on_with_parent[children]
         of_edges = [np.bincount(edge_kinds, share, n_edge_kinds) for share in (on[parents] - both_on, both_on)]
         return np.concatenate([of_features, *of_edges])
 
     observed = counts(labels.astype(float), (labels & labels[forest.parent]).astype(float))
 
-    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+    # Common features have a far steeper loss than rare ones. In these units all converge at about the same pace.
+    unit = (ridge + counts(np.full(len(labels), 0.01), np.full(len(labels), 0.005))) ** -0.5
+
+    def loss(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+        weights = scaled * unit
         beliefs = model(weights).infer(forest)
         value = beliefs.log_partition - weights @ observed + ridge * weights @ weights / 2
-        return value, counts(beliefs.on, beliefs.on_with_parent) - observed + ridge * weights
+        return value, unit * (counts(beliefs.on, beliefs.on_with_parent) - observed + ridge * weights)
 
-    return model(_minimize(loss, np.zeros(len(observed)), steps))
+    return model(unit * _minimize(loss, np.zeros(len(observed)), steps))
 
 
 def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int) -> np.ndarray:
