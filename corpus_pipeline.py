@@ -24,7 +24,7 @@ from faultlake.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base rules, as null and empty texts do, or lies outside its language's and source's fences."""
+    """Drop what fails the base rules, as null and empty texts do, or lies outside the fences of its group."""
     return drop_low_quality(docs)
 
 
