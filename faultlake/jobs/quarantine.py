@@ -11,7 +11,7 @@ from faultlake.tables.writes import insert_absent
 
 
 def quarantine(table: Table, rejected: DataFrame) -> int:
-    """Keep rejected records with their `reject_reason`, each once however often it is offered. Returns how many are new.
+    """Keep records with their `reject_reason`, each once however often it is offered. Returns how many are new.
 
     No field of a rejected record can be trusted to identify it. It is known by all that was sent, together with its
     `origin` in a file or, if it has none, with the arrival fields that it came with.
@@ -25,7 +25,8 @@ def quarantine(table: Table, rejected: DataFrame) -> int:
 def quarantine_report(lake: Lakehouse) -> DataFrame:
     """Per day received and reason: the quarantined records, and how many were never made good by a loadable copy.
 
-    A record is resolved once bronze has its id. The reasons for which a valid record cannot be stored show as `bad_type`.
+    A record is resolved once bronze has its id. The reasons for which a valid record cannot be stored show as
+    `bad_type`.
     """
     reason = F.col("reject_reason")
     per_id = (

@@ -216,7 +216,8 @@ WITH offered AS (
     UNION ALL
     SELECT 'insert_absent', true, {_HAS_KNOWN_IDS} FROM bronze_runs
     UNION ALL
-    SELECT 'upsert', app_name != rtrim(lower(app_name), ' '), count(*) OVER (PARTITION BY rtrim(lower(app_name), ' ')) = 1
+    SELECT 'upsert', app_name != rtrim(lower(app_name), ' '),
+        count(*) OVER (PARTITION BY rtrim(lower(app_name), ' ')) = 1
     FROM applications
 )
 SELECT write_kind, count(sound) AS offered_rows, count(*) FILTER (NOT sound) AS offending_rows,

@@ -40,6 +40,13 @@ CREATE TABLE {name} (
 )
 """
 
+_QUARTERS_BY_ID = (
+    "test_id < '4'",
+    "test_id >= '4' AND test_id < '8'",
+    "test_id >= '8' AND test_id < 'c'",
+    "test_id >= 'c'",
+)
+
 _REVIEW_LIST = """
 CREATE TABLE review_list (
     test_id STRING, app_id BIGINT, app_name STRING, scenario_id BIGINT, start_time TIMESTAMP_NTZ, duration_ms INT,
@@ -149,8 +156,7 @@ def database_append(spark: SparkSession, data_dir: str) -> DataFrame:
         jdbc.append_rows(batch, database, name)
     except jdbc.DatabaseRefusal as refusal:
         log.info("The batch was refused the second time: %s", refusal)
-    quarters = ["test_id < '4'", "test_id >= '4' AND test_id < '8'", "test_id >= '8' AND test_id < 'c'", "test_id >= 'c'"]
-    return jdbc.read_typed_table(spark, database, name, runs.schema, quarters)
+    return jdbc.read_typed_table(spark, database, name, runs.schema, _QUARTERS_BY_ID)
 
 
 APPENDED_RUNS_SQL = f"""

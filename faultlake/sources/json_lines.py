@@ -46,7 +46,7 @@ def read_landed_records(spark: SparkSession, folder: str, days: Days = ALL_DAYS)
     which other files do not change. The `reject_reason` of an invalid line and its `line_text` serve the quarantine.
     """
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = _landing_lines(spark, folder, days).select("*", F.col("_metadata.file_path").alias("file"), place.alias("place"))
+    lines = _landing_lines(spark, folder, days).withColumns({"file": F.col("_metadata.file_path"), "place": place})
     ordered = numbered(lines, ["landing_date", "file", "place"], "number")
     firsts = (
         ordered.groupBy("landing_date", "file")

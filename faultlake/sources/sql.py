@@ -1,4 +1,4 @@
-"""Ad-hoc SQL over named tables. Values are bound, never pasted into the text, so quotes and wildcards are plain data."""
+"""Ad-hoc SQL over named tables. Values are bound, never pasted in, so quotes and wildcards are plain data."""
 
 import re
 from collections.abc import Mapping

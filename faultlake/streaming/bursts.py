@@ -84,7 +84,8 @@ def _days(first: Column, last: Column) -> Column:
 def _daily_spans(stretches: DataFrame) -> DataFrame:
     """Per application and day, from when and until when its stretches of that day last."""
     days = stretches.select(*_STRETCH, _days(F.col("first_start"), F.col("last_start")))
-    return days.groupBy("app_id", "test_date").agg(F.min("first_start").alias("since"), F.max("last_start").alias("until"))
+    ends = F.min("first_start").alias("since"), F.max("last_start").alias("until")
+    return days.groupBy("app_id", "test_date").agg(*ends)
 
 
 def _within_reach(stretches: DataFrame, spans: DataFrame, reach: timedelta) -> DataFrame:

@@ -4,8 +4,8 @@ Runs count in the order in which they started, not in which they arrive. All tha
 a pair is decided by its last pass and the failures after it, so those are the runs that the job remembers. They are
 rows of a table and not one state value per pair, because a pair can fail any number of times in a row.
 
-A micro-batch only appends: its own deciding runs, and a new revision of the board rows of its pairs. What these supersede
-is cleared out now and then.
+A micro-batch only appends: its own deciding runs, and a new revision of the board rows of its pairs. What these
+supersede is cleared out now and then.
 """
 
 from pyspark.sql import DataFrame
@@ -56,7 +56,7 @@ BOARD_REVISIONS = TableSpec(
 
 
 def track_open_failures(runs: DataFrame, store: Namespace, compact_every: int = 100) -> DataStreamWriter:
-    """Keep the `open_failures` board current, and clear out superseded rows after every `compact_every` micro-batches."""
+    """Keep the `open_failures` board current, and clear out superseded rows every `compact_every` micro-batches."""
     memory, revisions = store.table(DECIDING_RUNS), store.table(BOARD_REVISIONS)
 
     def update(batch: DataFrame) -> None:

@@ -233,9 +233,9 @@ class VersionedTable(Table):
 class Namespace:
     """A catalog database whose tables live in folders under `location`. It is created if it is missing.
 
-    `id_buckets` is the number of buckets that bucketed tables are created with, by default one per shuffle partition. It
-    is the number of tasks in a search by id and of files per append, and cannot change later. One bucket for every 20
-    million rows that the largest table will ever hold is a good choice, and no fewer than the cluster has cores.
+    `id_buckets` is the number of buckets that bucketed tables are created with, by default one per shuffle partition.
+    It is the number of tasks in a search by id and of files per append, and cannot change later. One bucket for every
+    20 million rows that the largest table will ever hold is a good choice, and no fewer than the cluster has cores.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None, id_buckets: int | None = None):

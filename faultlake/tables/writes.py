@@ -55,8 +55,8 @@ def insert(
 ) -> int:
     """Append all rows or, if any breaks a constraint or has a stored key, none. Returns the number inserted.
 
-    Foreign keys are checked against the tables of the same namespace, unless `allow_unknown_ids`. Generated ids continue
-    from the highest stored one, in `id_order` or else in the order of the key.
+    Foreign keys are checked against the tables of the same namespace, unless `allow_unknown_ids`. Generated ids
+    continue from the highest stored one, in `id_order` or else in the order of the key.
     """
     with _offered(table, rows, table.spec.key) as batch:
         batch.check(batch.new, allow_unknown_ids, {"stored keys": batch.matched_keys})
@@ -127,7 +127,7 @@ def refuse_unknown_ids(table: Table, rows: DataFrame) -> None:
 
 
 class _Batch:
-    """The rows offered to a table. One pass finds their size and partitions, and whether they are sound in themselves."""
+    """The rows offered to a table. One pass finds their size and partitions, and their own defects."""
 
     def __init__(self, table: Table, rows: DataFrame, keys: Sequence[str]):
         self.table, self.rows, self.keys = table, rows, list(keys)
@@ -155,7 +155,9 @@ class _Batch:
         """The part of the table in which the batch's keys can occur."""
         if self._key_fixes_partition:
             return self.table.scan(self.partitions)
-        return self.table.scan() if self.table.spec.null_keys_match else self.table.matching(self.rows.select(self.keys))
+        if self.table.spec.null_keys_match:
+            return self.table.scan()
+        return self.table.matching(self.rows.select(self.keys))
 
     @cached_property
     def new(self) -> DataFrame:

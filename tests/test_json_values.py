@@ -135,9 +135,8 @@ def test_very_long_strings_are_read_whole(spark):
 def test_numbers_keep_their_digits(spark):
     numbers = ["1.10", "12345678901234567890.123", "1e400", "-0", "-0.0E+1", "9" * 1200]
     sent = [*numbers, '{"x":[1.10,"#2","1.50"],"y":1e400}']
-    texts = evaluate(
-        spark, lambda text: json_values.text_value(json_values.object_fields(text, ["a"])["a"]), [f'{{"a": {v}}}' for v in sent]
-    )
+    given = [f'{{"a": {value}}}' for value in sent]
+    texts = evaluate(spark, lambda text: json_values.text_value(json_values.object_fields(text, ["a"])["a"]), given)
     assert texts == sent
 
 

@@ -105,7 +105,7 @@ def test_a_kill_inside_a_swap_loses_no_state(spark, awkward_dir, store, deliver,
 
 @pytest.mark.parametrize("job, most", [(open_failures.track_open_failures, 2), (bursts.track_failure_bursts, 42)])
 def test_one_late_failure_does_not_rewrite_the_history(spark, store, deliver, tmp_path, job, most):
-    history = [failure(100 * day + app, NOON + timedelta(days=day), app_id=app) for day in range(25) for app in range(20)]
+    history = [failure(100 * day + app, NOON + timedelta(day), app_id=app) for day in range(25) for app in range(20)]
     deliver(lambda stream: job(stream, store), runs(spark, *history))
     before = data_files(tmp_path / "store")
     deliver(lambda stream: job(stream, store), runs(spark, failure(9999, NOON + timedelta(days=2, hours=3))))

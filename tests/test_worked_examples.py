@@ -85,7 +85,8 @@ def test_type_violations(result):
 
 
 def test_unmapped_audit(result):
-    given = [run(1, app_id=9, scenario_id=9), run(2, app_id=9), run(3, created_at=LATER_LOAD_TIME), run(4, created_at=None)]
+    given = [run(1, app_id=9, scenario_id=9), run(2, app_id=9), run(3, created_at=LATER_LOAD_TIME)]
+    given.append(run(4, created_at=None))
     assert result(audits.unmapped_audit, bronze_runs=given) == [(SUNDAY, 2, 2, 1, True), (LATER_DAY, 1, 0, 0, False)]
 
 
@@ -197,7 +198,8 @@ def test_recovery_percentiles(result):
 def test_neither_five_deviations_nor_a_deviation_of_zero_make_an_outlier(result):
     passes = [run(n, duration_ms=ms) for n, ms in enumerate([1, 98, 99, 100, 100, 101, 102, 110, 111])]
     alike = [failure(20 + n, duration_ms=ms) for n, ms in enumerate([5, 5, 5, 9000])]
-    assert result(failures.duration_outliers, bronze_runs=passes + alike) == [(uuid(8), 1, 1, "passed", 111, 100, 2, 5.5)]
+    expected = [(uuid(8), 1, 1, "passed", 111, 100, 2, 5.5)]
+    assert result(failures.duration_outliers, bronze_runs=passes + alike) == expected
 
 
 def test_a_null_team_is_not_a_subtotal(result):
@@ -216,8 +218,8 @@ def test_a_null_team_is_not_a_subtotal(result):
 def test_coverage_gaps(result):
     recent = datetime(2025, 3, 10)
     just_before = recent - timedelta(microseconds=1)
-    given = [run(1, recent), run(2, just_before, scenario_id=2), failure(3, recent, scenario_id=2), failure(4, app_id=2)]
-    assert result(coverage.coverage_gaps, bronze_runs=[*given, run(5, app_id=9)]) == [
+    given = [run(1, recent), run(2, just_before, scenario_id=2), failure(3, recent, scenario_id=2)]
+    assert result(coverage.coverage_gaps, bronze_runs=[*given, failure(4, app_id=2), run(5, app_id=9)]) == [
         (1, 2, True, 2, recent, just_before, "lapsed"),
         (2, 1, None, 1, NOON, None, "never_passed"),
         (2, 2, None, 0, None, None, "never_run"),
