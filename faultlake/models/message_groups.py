@@ -1,140 +1,145 @@
 """Grouping error messages by the fault they describe, without labels.
 
-Two wordings of one fault may share no word, least of all across languages. What they do share is the scenarios that
-provoke them. Each wording is therefore described both by its words and by how its failures spread over the
-scenarios. K-means reduces any number of wordings to a fixed number of tight clusters, and clusters are then merged for
-as long as the evidence says that they have one source, which also settles how many groups there are.
+Wordings that differ only in a variable part, such as a host name, are first reduced to one template. Two templates of
+one fault may share no word, least of all across languages. What they do share is the scenarios that provoke them, so
+templates are linked by how their failures spread over the scenarios, and the groups are the connected components. Both
+steps are joins over the real words and scenario ids, so there can be any number of words, scenarios and groups.
+
+Scenarios say too little about a template that is rare or new. Such a template stays a group of its own, and stands out.
 """
 
 import math
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultlake.functions.runs import is_failed
+from faultlake.functions.runs import is_failed, start_date
 from faultlake.functions.text import is_blank, wording
-from faultlake.scratch import materialize
-
-_SCENARIO_BINS = 64
-_WORD_BINS = 192
-# The scenarios of a rare wording are mostly chance. They count half as much as its words at this many failures.
-_HALF_TRUST = 20
-# With enough failures any two real messages differ measurably, so a cluster counts as at most this many.
-_EVIDENCE_CAP = 200
-# Dirichlet prior per scenario bin; a value below 1 expects each fault to come from a few scenarios.
-_CONCENTRATION = 0.5
-# Clusters whose words are at least this alike (cosine) are variants of one message.
-_SAME_WORDING = 0.8
-
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
-
-
-def error_message_groups(runs: DataFrame, max_groups: int = 100) -> DataFrame:
+from faultlake.operators.components import connected_components
+from faultlake.operators.joins import lookup
+from faultlake.operators.ordering import numbered
+from faultlake.scratch import rewritten
+
+# A place in a message is variable if so many different words fill it.
+_MIN_VARIANTS = 4
+# The fixed words of a template must together be at least as telling as a word in a quarter of the failures.
+_MIN_RARITY = math.log(4)
+# A template is compared with others if it has so many failures, and such a share of some scenario's. A scenario has at
+# most fifty of those, which bounds the pairs.
+_MIN_FAILURES, _MIN_SHARE = 12, 0.02
+# A template is new if there is no more than this chance that it was always there and merely came late.
+_LATE_BY_CHANCE = 1e-4
+# The squared Hellinger distance within which two spreads over scenarios are the same, sampling noise apart.
+_SAME_SPREAD = 0.05
+
+
+def error_message_groups(runs: DataFrame) -> DataFrame:
     """One row per `wording` of the failures' messages, with its group. Groups are numbered from 1, largest first.
 
     A group is labelled with its most frequent wording. A late `group_first_seen` marks a new kind of failure.
     """
-    wordings = materialize(_with_features(_wordings(runs)))
-    if wordings.isEmpty():
-        grouped = wordings.withColumn("group_id", F.lit(1))
-    else:
-        k_means = KMeans(k=max_groups, weightCol="failure_count", initSteps=3, solver="row", seed=0)
-        clustered = materialize(k_means.fit(wordings).transform(wordings))
-        group_of = _merge_clusters(*(_bin_totals(clustered, name, max_groups) for name in ("scenarios", "words")))
-        grouped = clustered.withColumn("group_id", F.get(F.lit(group_of), F.col("prediction")))
-
-    groups = grouped.groupBy("group_id").agg(
+    message = F.col("error_message")
+    cells = rewritten(
+        runs.where(is_failed() & ~is_blank(message))
+        .groupBy(wording(message).alias("wording"), "scenario_id", start_date().alias("day"))
+        .agg(F.count("*").alias("failures"), F.min("start_time").alias("first_seen"), F.min(message).alias("example"))
+    )
+    wordings = cells.groupBy("wording").agg(
+        F.min("example").alias("example_message"),
+        F.sum("failures").alias("failure_count"),
+        F.min("first_seen").alias("first_seen"),
+    )
+    templates = rewritten(_templates(wordings))
+    links = _links(rewritten(lookup(cells.drop("example"), templates, ["wording"], spread_by="first_seen")))
+    faults = connected_components(links).withColumnRenamed("node", "template")
+    grouped = rewritten(
+        lookup(wordings.join(templates, "wording"), faults, ["template"], spread_by="wording").select(
+            *wordings.columns, F.coalesce("component", "template").alias("fault")
+        )
+    )
+
+    summaries = grouped.groupBy("fault").agg(
         F.min(F.struct(-F.col("failure_count"), "wording"))["wording"].alias("group_label"),
         F.sum("failure_count").alias("group_failures"),
         F.min("first_seen").alias("group_first_seen"),
     )
-    # There are at most `max_groups` groups.
-    return grouped.join(F.broadcast(groups), "group_id").select(
-        "wording", "example_message", "failure_count", "first_seen", *groups.columns
-    )
+    groups = numbered(summaries, [F.desc("group_failures"), "group_label"], "group_id")
+    return lookup(grouped, groups, ["fault"], spread_by="wording").drop("fault")
 
 
-def _wordings(runs: DataFrame) -> DataFrame:
-    message = F.col("error_message")
-    return (
-        runs.where(is_failed() & ~is_blank(message))
-        .groupBy(wording(message).alias("wording"), F.pmod("scenario_id", _SCENARIO_BINS).alias("bin"))
-        .agg(F.count("*").alias("failures"), F.min("start_time").alias("first_seen"), F.min(message).alias("example"))
-        .groupBy("wording")
-        .agg(
-            F.min("example").alias("example_message"),
-            F.sum("failures").alias("failure_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.map_from_entries(F.collect_list(F.struct("bin", "failures"))).alias("failures_by_bin"),
+def _templates(wordings: DataFrame) -> DataFrame:
+    """Each `wording` with its `template`: a hash of its words from the commonest down to the first variable one.
+
+    Messages of a single word that never recurs are nothing but a variable, and share one template.
+    """
+    words = wordings.select("wording", "failure_count", F.explode(F.split("wording", " ")).alias("word"))
+    frequencies = words.groupBy("word").agg(F.sum("failure_count").alias("frequency"))
+    rarity = F.log(wordings.agg(F.sum("failure_count")).scalar() / F.col("frequency"))
+    own = Window.partitionBy("wording")
+    so_far = own.orderBy(F.desc("frequency"), "word")
+    is_bare_variable = (F.col("word") == F.col("wording")) & (F.col("frequency") == 1)
+    prefixes = rewritten(
+        lookup(words, frequencies, ["word"], spread_by="wording").select(
+            "wording",
+            F.when(is_bare_variable, 0).otherwise(F.bit_xor(F.xxhash64("word")).over(so_far)).alias("prefix"),
+            F.row_number().over(so_far).alias("length"),
+            F.lead("word").over(so_far).alias("next_word"),
+            F.count("*").over(own).alias("words"),
+            F.sum(rarity).over(so_far).alias("rarity"),
         )
     )
+    telling = prefixes.where((2 * F.col("length") >= F.col("words")) & (F.col("rarity") >= _MIN_RARITY))
+    variants = telling.groupBy("prefix").agg(F.count_distinct("next_word").alias("variants"))
+    forks = variants.where(F.col("variants") >= _MIN_VARIANTS).select("prefix")
+    ends = lookup(telling, forks, ["prefix"], "left_semi", spread_by="wording").unionByName(
+        prefixes.where(F.col("next_word").isNull())
+    )
+    return ends.groupBy("wording").agg(F.min_by("prefix", "length").alias("template"))
 
 
-def _with_features(wordings: DataFrame) -> DataFrame:
-    """Add counts per scenario bin and per word bin, and one vector of their square-rooted shares."""
-    word_bins = F.array_distinct(F.transform(F.split("wording", " "), lambda word: F.pmod(F.hash(word), _WORD_BINS)))
-    failures = F.col("failures_by_bin")
-    counts = {
-        "scenarios": F.transform(_bins(_SCENARIO_BINS), lambda at: F.coalesce(failures[at], F.lit(0))),
-        "words": F.transform(_bins(_WORD_BINS), lambda at: F.array_contains("word_bins", at).cast("bigint")),
-    }
-    total = F.col("failure_count")
-    features = F.concat(
-        F.transform("scenarios", lambda count: F.sqrt(count / total) * total / (total + _HALF_TRUST)),
-        F.transform("words", lambda count: F.sqrt(count / F.size("word_bins"))),
+def _spreads(cells: DataFrame) -> DataFrame:
+    """Per template and scenario: `failures`, whether it `is_major` there, and the template's `total` and `is_new`."""
+    # One row per day.
+    days = cells.groupBy("day").agg(F.sum("failures").alias("failures"))
+    from_then_on = F.sum("failures").over(Window.orderBy(F.desc("day"))) / F.sum("failures").over(Window.partitionBy())
+    totals = cells.groupBy("template").agg(F.sum("failures").alias("total"), F.min("day").alias("day"))
+    templates = totals.join(F.broadcast(days.select("day", from_then_on.alias("later_share"))), "day").select(
+        "template", "total", (F.pow("later_share", "total") <= _LATE_BY_CHANCE).alias("is_new")
+    )
+    scenarios = cells.groupBy("scenario_id").agg(F.sum("failures").alias("scenario_total"))
+    counts = cells.groupBy("template", "scenario_id").agg(F.sum("failures").alias("failures"))
+    comparable = counts.join(templates.where(F.col("total") >= _MIN_FAILURES), "template")
+    sized = lookup(comparable, scenarios, ["scenario_id"], spread_by="template")
+    return sized.withColumn("is_major", F.col("failures") >= _MIN_SHARE * F.col("scenario_total"))
+
+
+def _links(cells: DataFrame) -> DataFrame:
+    """Each template is linked to all with the same spread, and to its nearest one if noise can explain the distance."""
+    spreads = rewritten(_spreads(cells))
+    majors = spreads.where("is_major").select("scenario_id", "is_new", "template")
+    pairs = (
+        majors.withColumnRenamed("template", "source")
+        .join(majors.withColumnRenamed("template", "target"), ["scenario_id", "is_new"])
+        .where("source != target")
+        .select("source", "target")
+        .distinct()
+    )
+    share = F.col("failures") / F.col("total")
+    ends = pairs.select("*", F.explode(F.array("source", "target")).alias("template")).join(spreads, "template")
+    by_scenario = ends.groupBy("source", "target", "scenario_id").agg(
+        F.sum(F.when(F.col("template") == F.col("source"), share).otherwise(0)).alias("of_source"),
+        F.sum(F.when(F.col("template") == F.col("target"), share).otherwise(0)).alias("of_target"),
+        F.sum(share / F.col("total")).alias("variance"),
+    )
+    one, two = F.col("of_source"), F.col("of_target")
+    compared = by_scenario.groupBy("source", "target").agg(
+        (1 - F.sum(F.sqrt(one * two))).alias("distance"),
+        # Three times the distance that two samples of one spread are expected to have.
+        (3 * (F.count("*") - 1) * F.sum("variance") / 8).alias("noise"),
+        # The cosine ranks neighbours better than the distance does, as it gives less weight to stray failures.
+        (F.sum(one * two) / F.sqrt(F.sum(one * one) * F.sum(two * two))).alias("cosine"),
     )
-    binned = wordings.withColumn("word_bins", word_bins).withColumns(counts)
-    return binned.withColumn("features", array_to_vector(features))
-
-
-def _bins(count: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(count - 1))
-
-
-def _bin_totals(clustered: DataFrame, column: str, clusters: int) -> np.ndarray:
-    """A matrix of fixed size: for each cluster, the sum of `column` in every bin that is in use."""
-    cells = clustered.select("prediction", F.posexplode(column)).where(F.col("col") > 0)
-    totals = np.zeros((clusters, max(_SCENARIO_BINS, _WORD_BINS)))
-    for cluster, position, total in cells.groupBy("prediction", "pos").agg(F.sum("col")).collect():
-        totals[cluster, position] = total
-    return totals[:, totals.any(axis=0)]
-
-
-def _merge_clusters(scenarios: np.ndarray, words: np.ndarray) -> list[int]:
-    """The group number of each cluster, merging the best-supported pair first."""
-    owner = np.arange(len(scenarios))
-    support = np.array([_support(cluster, scenarios, words) for cluster in owner])
-    while support.max() > 0:
-        kept, absorbed = np.unravel_index(support.argmax(), support.shape)
-        for totals in (scenarios, words):
-            totals[kept] += totals[absorbed]
-            totals[absorbed] = 0
-        owner[owner == absorbed] = kept
-        for changed in (kept, absorbed):
-            support[changed, :] = support[:, changed] = _support(changed, scenarios, words)
-    rank = np.argsort(np.argsort(-scenarios.sum(axis=1), kind="stable"))
-    return (rank[owner] + 1).tolist()
-
-
-def _support(cluster: int, scenarios: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The log Bayes factor for one source against two, between `cluster` and each other one."""
-    sizes = scenarios.sum(axis=1)
-    support = np.full(len(sizes), -np.inf)
-    others = np.flatnonzero((sizes > 0) & (np.arange(len(sizes)) != cluster))
-    if sizes[cluster] and len(others):
-        capped = scenarios * (_EVIDENCE_CAP / np.maximum(sizes, _EVIDENCE_CAP))[:, None]
-        own, theirs = capped[[cluster]], capped[others]
-        evidence = _log_evidence(own + theirs) - _log_evidence(own) - _log_evidence(theirs)
-        direction = words / np.maximum(np.linalg.norm(words, axis=1, keepdims=True), 1)
-        support[others] = np.where(direction[others] @ direction[cluster] >= _SAME_WORDING, np.inf, evidence)
-    return support
-
-
-def _log_evidence(counts: np.ndarray) -> np.ndarray:
-    """The Dirichlet-multinomial marginal likelihood of each row."""
-    prior_total = _CONCENTRATION * counts.shape[1]
-    per_bin = _log_gamma(counts + _CONCENTRATION) - math.lgamma(_CONCENTRATION)
-    return per_bin.sum(axis=1) - _log_gamma(counts.sum(axis=1) + prior_total) + math.lgamma(prior_total)
+    plausible = compared.where(F.col("distance") <= _SAME_SPREAD + F.col("noise"))
+    rank = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("cosine"), "target"))
+    linked = plausible.withColumn("rank", rank).where((F.col("rank") == 1) | (F.col("distance") <= _SAME_SPREAD))
+    return linked.select("source", "target")

@@ -159,7 +159,7 @@ def test_message_groups_agree_with_the_recorded_reasons_they_never_saw(spark, me
 
 
 def test_wordings_without_a_common_word_are_grouped_by_their_scenarios(spark):
-    # The messages are made up for the test. The variants make more wordings than there may be groups.
+    # The messages are made up for the test. Each comes in six variants.
     wordings = {1: ["disk is full", "Platte voll", "容量不足"], 2: ["no route to host", "hôte injoignable"]}
     messages = [
         (scenario, f"{text} {letter} {number}")
@@ -169,7 +169,7 @@ def test_wordings_without_a_common_word_are_grouped_by_their_scenarios(spark):
         for number in range(5)
     ]
     given = runs(spark, *(failure(n, scenario_id=s, error_message=text) for n, (s, text) in enumerate(messages)))
-    groups = message_groups.error_message_groups(given, max_groups=8)
+    groups = message_groups.error_message_groups(given)
     assert {(row.wording.split()[0], row.group_id) for row in groups.collect()} == {
         ("disk", 1),
         ("platte", 1),
@@ -177,3 +177,29 @@ def test_wordings_without_a_common_word_are_grouped_by_their_scenarios(spark):
         ("no", 2),
         ("hôte", 2),
     }
+
+
+def invented_words(count, seed):
+    letters = np.random.default_rng(seed).choice(list("abcdefghijklmnopqrstuvwxyz"), (count, 9))
+    return " ".join(map("".join, letters))
+
+
+def test_any_number_of_faults_with_any_scenario_ids_and_long_traces_stay_apart(spark):
+    messages = {scenario: invented_words(500 if scenario <= 2 else 3, scenario) for scenario in range(1, 131)}
+    given = [failure(100 * s + n, scenario_id=s, error_message=text) for s, text in messages.items() for n in range(15)]
+    groups = message_groups.error_message_groups(runs(spark, *given))
+    assert values(groups, "group_id") == list(range(1, 131))
+
+
+@pytest.mark.parametrize("count, first_day", [(10, 1), (300, 25)], ids=["rare", "late"])
+def test_a_new_wording_in_a_busy_scenario_is_a_group_of_its_own(spark, count, first_day):
+    # The messages are made up for the test.
+    usual = [(1 + n % 28, text) for n in range(700) for text in ("no leader elected", "split vote")]
+    new = [(first_day + n % (29 - first_day), "dongle unplugged") for n in range(count)]
+    given = [failure(n, datetime(2025, 2, day), error_message=text) for n, (day, text) in enumerate(usual + new)]
+    groups = message_groups.error_message_groups(runs(spark, *given))
+    assert values(groups, "wording", "group_id", "group_first_seen") == [
+        ("dongle unplugged", 2, datetime(2025, 2, first_day)),
+        ("no leader elected", 1, datetime(2025, 2, 1)),
+        ("split vote", 1, datetime(2025, 2, 1)),
+    ]
