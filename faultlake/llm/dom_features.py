@@ -172,6 +172,8 @@ def describe(pages: Sequence[Page]) -> Forest:
     """The pages as one forest, with their nodes in the same order."""
     at = _Layout(pages)
     to_core, to_lead, to_headline = at.relation(at.core), at.relation(at.lead), at.relation(at.headline)
+    # A page that lacks a landmark must not borrow one from another page of the batch.
+    core, headline = (np.where(landmark >= 0, landmark, at.root) for landmark in (at.core, at.headline))
     holds_core = (to_core == _AROUND) | (to_core == _AT)
     # The same markup means different things around the core, inside it and elsewhere, and on text or an element.
     zone = np.where(holds_core, 0, np.where(to_core == _INSIDE, 1, 2) + 2 * at.is_text)
@@ -180,6 +182,7 @@ def describe(pages: Sequence[Page]) -> Forest:
     sibling_kind = (at.parent * len(_PARTS) + at.part) * 2 + is_group
     _, look, alike = np.unique(sibling_kind, return_inverse=True, return_counts=True)
     first_text = np.minimum.accumulate(np.where(at.is_text, at.index, len(at.index) - 1)[::-1])[::-1]
+    first_text = np.where(at.blocks > 0, first_text, at.index)
     opens_with_heading = np.isin(at.part[at.parent[first_text]], [_PART["headline"], _PART["heading"]])
     opens_with_label = (at.chars[first_text] < _PROSE_CHARS) & (at.ends_sentence[first_text] == 0)
     opening = np.where(opens_with_heading, 2, opens_with_label)
@@ -188,7 +191,7 @@ def describe(pages: Sequence[Page]) -> Forest:
     is_in_article = at.above((at.part == _PART["article"]) & holds_core) > 0
     # The story is the smallest element around both the headline and the core.
     story_depth = at.above(holds_core & (to_headline == _AROUND))
-    is_outside_story = story_depth < story_depth[at.core]
+    is_outside_story = story_depth < story_depth[core]
     text_before = offsets_of(at.is_text)[:-1]
     text_before -= text_before[at.root]
 
@@ -204,14 +207,14 @@ def describe(pages: Sequence[Page]) -> Forest:
         (at.above(is_record) > 0) + 2 * np.minimum(at.below(is_record), 2),
         np.minimum(at.above(at.is_marginal & ~holds_core), 1),
         is_in_central + 2 * is_in_article,
-        (is_in_central[at.core] & ~is_in_central) + 2 * (is_in_article[at.core] & ~is_in_article),
+        (is_in_central[core] & ~is_in_central) + 2 * (is_in_article[core] & ~is_in_article),
         (text_before == 0) + 2 * (text_before + at.blocks == at.blocks[at.root]) + 4 * at.is_credit[first_text],
         is_outside_story + 2 * (at.titles > 0),
         to_headline,
         to_lead,
-        (at.container == at.core) + 2 * (at.container == at.container[at.headline]) + 4 * (at.core == at.root),
+        (at.container == core) + 2 * (at.container == at.container[headline]) + 4 * (core == at.root),
     ]
-    is_beside_core = (at.parent == at.parent[at.core]) & (at.part == at.part[at.core]) & (at.name == at.name[at.core])
+    is_beside_core = (at.parent == at.parent[core]) & (at.part == at.part[core]) & (at.name == at.name[core])
     # Where the tree branches off from the core's ancestors, a whole region is taken or left.
     is_branch = (to_core[at.parent] == _AROUND) & ~holds_core
     others = [

@@ -43,7 +43,7 @@ def test_counts_and_base_rules_equal_brute_force(spark):
 
 
 def with_symbols(seed):
-    return " ".join(f"<{word}>" for word in words(80, seed))
+    return " ".join(f"#{word[1:]}" for word in words(80, seed))
 
 
 def long_words(seed):
