@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlake.functions.runs import load_date
+from faultlake.functions.times import ALL_DAYS
 from faultlake.jobs import compaction
-from faultlake.jobs.daily import catch_up
+from faultlake.jobs.daily import catch_up_gold, catch_up_silver
 from faultlake.jobs.dimensions import add_new_members, latest_submissions, update_members
 from faultlake.jobs.maintenance import count_rows, describe_tables, empty_fact_tables
 from faultlake.operators.metrics import gold_rows
@@ -149,7 +150,9 @@ def reset_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the five tables of a filled lakehouse, before and after its fact tables are emptied."""
     lake = new_lakehouse(spark, data_dir)
     lake.bronze.append(stored_runs(spark, data_dir))
-    catch_up(lake, midnight(TODAY))
+    # As after nightly loads, silver has only the runs that belong to a load day.
+    catch_up_silver(lake, midnight(TODAY), load_days=ALL_DAYS)
+    catch_up_gold(lake, midnight(TODAY))
     return empty_fact_tables(lake)
 
 

@@ -31,7 +31,7 @@ def test_date_filters_reach_the_parquet_scan(spark, small_dir, explained, query)
 
 
 def test_reports_on_stored_gold_prune_its_partitions(spark, awkward_dir, lake, explained):
-    insert(lake.gold, gold_of_stored_runs(spark, awkward_dir))
+    insert(lake.gold, gold_of_stored_runs(spark, awkward_dir), allow_unknown_ids=True)
     plan = explained(weekly_trend(lake.gold.read(), date(2025, 3, 17)))
     assert re.search(r"PartitionFilters: .*metric_date#\d+ >= 2025-03-10", plan)
 
