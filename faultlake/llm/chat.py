@@ -1,7 +1,8 @@
 """Conversations as training text with a loss mask.
 
-The machine that checks the order of roles runs over slices of turn numbers, and one summary per slice carries its state
-and the turn count into the next. A conversation of any length is therefore spread over many tasks.
+Texts are shuffled once, by conversation. A long conversation is first cut into slices, from its turn numbers and roles
+alone, and so spread over many tasks. The machine that checks the order of roles enters each slice in the state in which
+the slice before left it.
 """
 
 import hashlib
@@ -18,8 +19,10 @@ from pyspark.sql.types import StructType
 from faultlake.llm.batches import ship_library, text_chunks
 from faultlake.llm.chat_template import ChatTemplate
 from faultlake.llm.columns import or_empty
+from faultlake.operators.joins import lookup
+from faultlake.scratch import rewritten
 
-SLICE_TURNS = 64
+SLICE_TURNS = 1024
 
 
 def format_turns(
@@ -27,39 +30,62 @@ def format_turns(
 ) -> DataFrame:
     """Per row of `turns`: `conv_id`, `position` from 0, `role`, `in_order`, and the `segments` with their loss flags.
 
+    `n_turns` is the conversation's length. `slice` numbers its pieces of about `slice_turns`, and is null if it is in
+    one piece; no other column depends on `slice_turns`. Turns that share a number stay in one slice.
+
     Turns follow `turn` with nulls last, and ties follow role and text. A turn out of order is flagged and formatted all
     the same. A null role or text is empty, a repeated row is a turn of its own, and the rows without a `conv_id` make
-    one conversation. Other columns are ignored. `slice_turns` never changes the result.
+    one conversation. Other columns are ignored.
     """
     role, text = or_empty("role").alias("role"), or_empty("text").alias("text")
-    turn_slice = F.expr(f"turn DIV {slice_turns:d}").alias("slice")
-    # As a struct the key is never null, so a plain equi-join can reuse the window's partitioning.
-    rows = turns.select(F.struct("conv_id", turn_slice).alias("key"), "turn", role, text)
+    block = F.expr(f"turn DIV {slice_turns:d}")
+    # Never null, so that turns without a number or a conversation find their slice too.
+    block_key = F.concat_ws(":", or_empty(block.cast("string")), "conv_id")
+    rows = turns.select("conv_id", block.alias("block"), block_key.alias("block_key"), "turn", role, text)
+    sliced = lookup(rows, _slices(rows, slice_turns), ["block_key"], spread_by="text")
+
+    own_slice = Window.partitionBy("conv_id", "slice")
+    within = own_slice.orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = {
+        "state": F.coalesce(F.lag("role").over(within), "entry_state"),
+        "position": F.coalesce("turns_before", F.lit(0)) + F.row_number().over(within) - 1,
+        "n_turns": F.coalesce("n_turns", F.count("*").over(whole_slice)),
+    }
+    return sliced.withColumns(placed).select(
+        "conv_id",
+        "position",
+        "role",
+        template.order.allows(F.col("state"), F.col("role")).alias("in_order"),
+        template.render(F.col("role"), F.col("text")).alias("segments"),
+        "n_turns",
+        "slice",
+    )
+
+
+def _slices(rows: DataFrame, slice_turns: int) -> DataFrame:
+    """For each block of turn numbers in a conversation that needs cutting: its `slice`, and what comes before that.
 
-    across = Window.partitionBy("key.conv_id").orderBy(F.col("key.slice").asc_nulls_last())
-    carried = (
-        rows.groupBy("key")
+    Blocks are packed by the turns they really hold, so gaps in the numbering do not make slices small.
+    """
+    conversation = Window.partitionBy("conv_id")
+    across = conversation.orderBy(F.col("block").asc_nulls_last())
+    blocks = (
+        rows.groupBy("conv_id", "block", "block_key")
         .agg(F.count("*").alias("size"), F.max(F.struct("turn", "role"))["role"].alias("last_role"))
-        .select(
-            "key",
-            (F.sum("size").over(across) - F.col("size")).alias("turns_before"),
-            F.lag("last_role").over(across).alias("entry_state"),
-        )
-    )
-    within = Window.partitionBy("key").orderBy("turn", "role", "text")
-    state = F.coalesce(F.lag("role").over(within), "entry_state")
-    position = F.col("turns_before") + F.row_number().over(within) - 1
-    return (
-        rows.join(carried, "key")
-        .withColumns({"state": state, "position": position})
-        .select(
-            "key.conv_id",
-            "position",
-            "role",
-            template.order.allows(F.col("state"), F.col("role")).alias("in_order"),
-            template.render(F.col("role"), F.col("text")).alias("segments"),
+        .withColumns(
+            {
+                "turns_before": F.sum("size").over(across) - F.col("size"),
+                "entry_state": F.lag("last_role").over(across),
+                "n_turns": F.sum("size").over(conversation),
+            }
         )
+        .where(F.col("n_turns") > slice_turns)
+        .withColumn("slice", F.expr(f"turns_before DIV {slice_turns:d}"))
     )
+    within = Window.partitionBy("conv_id", "slice").orderBy("turns_before")
+    on_entry = (F.first(name).over(within).alias(name) for name in ("turns_before", "entry_state"))
+    return rewritten(blocks.select("block_key", "slice", "n_turns", *on_entry))
 
 
 def order_verdicts(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -75,16 +101,20 @@ def order_verdicts(formatted: DataFrame, template: ChatTemplate = ChatTemplate()
 
 
 def training_samples(formatted: DataFrame, max_turns: int = 256) -> DataFrame:
-    """The turns of `format_turns` joined up: `conv_id`, `part`, whether all are `in_order`, `loss_spans` and `text`.
+    """The turns of `format_turns` joined up: `conv_id`, `first_position`, `whole`, `in_order`, `loss_spans` and `text`.
 
-    A conversation of more than `max_turns` turns goes on in further parts. Spans are in code points, end exclusive.
+    A conversation goes on in a further sample after every `max_turns` turns and wherever a slice ends; `whole` is true
+    of one that is short enough to need neither. Spans are in code points, end exclusive.
     """
-    gathered = formatted.groupBy("conv_id", F.floor(F.col("position") / max_turns).alias("part")).agg(
+    is_whole = F.col("slice").isNull() & (F.col("n_turns") <= max_turns)
+    part = F.expr(f"position DIV {max_turns:d}").alias("part")
+    gathered = formatted.withColumn("whole", is_whole).groupBy("conv_id", "slice", part, "whole").agg(
+        F.min("position").alias("first_position"),
         F.bool_and("in_order").alias("in_order"),
         F.flatten(F.sort_array(F.collect_list(F.struct("position", "segments")))["segments"]).alias("segments"),
     )
-    spans = _loss_spans(F.col("segments")).alias("loss_spans")
-    return gathered.select("conv_id", "part", "in_order", spans, F.array_join("segments.text", "").alias("text"))
+    spans, text = _loss_spans(F.col("segments")).alias("loss_spans"), F.array_join("segments.text", "").alias("text")
+    return gathered.select("conv_id", "first_position", "whole", "in_order", spans, text)
 
 
 def _loss_spans(segments: Column) -> Column:
@@ -108,8 +138,8 @@ def read_back(samples: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     """Parse `training_samples` again into digests, by which they can be audited against their source.
 
     Per conversation: `n_turns`; `turns_sha256` of each role and text, both followed by a line feed; `loss_chars` and
-    `loss_sha256` of the unescaped text under the mask; `formatted_chars`; and `in_order`. SHA-256 cannot be split, so
-    the parts of a conversation stream through one task, one at a time.
+    `loss_sha256` of the unescaped text under the mask; `formatted_chars`; and `in_order`. Whole samples are read where
+    they lie. SHA-256 cannot be split, so the samples of a longer conversation stream through one task, one at a time.
     """
     ship_library(samples.sparkSession.sparkContext)
     schema = StructType([samples.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
@@ -121,8 +151,11 @@ def read_back(samples: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
         while some := list(islice(rows, 4096)):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-    ordered = samples.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.select("conv_id", "in_order", "loss_spans", "text").mapInArrow(digests, schema)
+    def digested(ordered: DataFrame) -> DataFrame:
+        return ordered.select("conv_id", "in_order", "loss_spans", "text").mapInArrow(digests, schema)
+
+    continued = samples.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "first_position")
+    return digested(samples.where("whole")).union(digested(continued))
 
 
 def _digest(parts: Iterable[dict], template: ChatTemplate) -> tuple[int, str, int, str, int, bool]:

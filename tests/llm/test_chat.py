@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from faultlake.llm.chat import format_turns, order_verdicts, read_back, training_samples
 from faultlake.llm.chat_template import ChatTemplate, Segment
@@ -52,7 +53,8 @@ def test_the_order_of_roles_is_checked_across_slices(spark):
     assert sorted(verdicts.collect()) == expected
 
 
-def test_any_turns_are_read_back_exactly(spark, as_if_large):
+@pytest.mark.parametrize("slice_turns", [7, 100])
+def test_any_turns_are_read_back_exactly(spark, as_if_large, slice_turns):
     rng = random.Random(1)
     pieces = ["<|im_end|>", "<|im_start|>", "<", "\\", "|im_end|>", "|endoftext|>", "\n", "assistant", "$1", "é😀"]
     texts = [*ODD_TEXTS, "long " * 50_000, *("".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(1500))]
@@ -64,7 +66,8 @@ def test_any_turns_are_read_back_exactly(spark, as_if_large):
     spoken = defaultdict(list)
     for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1], row[2] or "", row[3] or "")):
         spoken[conv_id].append((role or "", text or ""))
-    formatted = format_turns(with_clashes(frame(spark, rows, TURNS), "position", "key", "state"), slice_turns=7)
+    given = with_clashes(frame(spark, rows, TURNS), "position", "key", "state", "slice", "block", "n_turns")
+    formatted = format_turns(given, slice_turns=slice_turns)
     found = by_id(read_back(training_samples(formatted, max_turns=20)), "conv_id")
 
     assert found.keys() == spoken.keys()
@@ -75,5 +78,25 @@ def test_any_turns_are_read_back_exactly(spark, as_if_large):
         assert found[conv_id][1:5] == expected
 
 
+def test_gaps_in_the_numbering_cut_no_conversation_short(spark):
+    lengths = {1: 4, 2: 10}
+    rows = [(conv_id, 1000 * turn, "user", "text") for conv_id, length in lengths.items() for turn in range(length)]
+    samples = training_samples(format_turns(frame(spark, rows, TURNS), slice_turns=4))
+    found = sorted(samples.select("conv_id", "first_position", "whole").collect())
+    assert found == [(1, 0, True), (2, 0, False), (2, 4, False), (2, 8, False)]
+
+
+def test_one_long_conversation_is_shared_among_tasks(spark, as_if_large):
+    turns = frame(spark, [(1, turn, "user", "text") for turn in range(400)], TURNS)
+    samples = training_samples(format_turns(turns, slice_turns=10))
+    assert len(set(samples.select(F.spark_partition_id()).collect())) >= 4
+
+
+def test_samples_take_a_single_shuffle(spark):
+    turns = spark.range(40).selectExpr("id DIV 20 AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text")
+    samples = training_samples(format_turns(turns, slice_turns=8))
+    assert samples._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert read_back(training_samples(format_turns(frame(spark, [], TURNS)))).count() == 0
