@@ -106,7 +106,8 @@ def training_samples(formatted: DataFrame, max_turns: int = 256) -> DataFrame:
     A conversation goes on in a further sample after every `max_turns` turns and wherever a slice ends; `whole` is true
     of one that is short enough to need neither. Spans are in code points, end exclusive.
     """
-    is_whole = F.col("slice").isNull() & (F.col("n_turns") <= max_turns)
+    # As one comparison, a filter on it stays above the shuffle, which whole and continued samples can then share.
+    is_whole = F.col("n_turns") <= F.when(F.col("slice").isNull(), max_turns).otherwise(0)
     part = F.expr(f"position DIV {max_turns:d}").alias("part")
     gathered = formatted.withColumn("whole", is_whole).groupBy("conv_id", "slice", part, "whole").agg(
         F.min("position").alias("first_position"),

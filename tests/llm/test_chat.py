@@ -1,6 +1,7 @@
 """All conversations here are made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 from hashlib import sha256
 
@@ -98,5 +99,14 @@ def test_samples_take_a_single_shuffle(spark):
     assert samples._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
 
 
+def test_whole_and_continued_samples_are_read_back_from_one_shuffle(spark):
+    columns = "least(id DIV 4, 3) AS conv_id", "id AS turn", "string(id % 2) AS role", "string(id) AS text"
+    turns = spark.range(40).selectExpr(*columns)
+    digests = read_back(training_samples(format_turns(turns, slice_turns=8)))
+    assert sorted(row.n_turns for row in digests.collect()) == [4, 4, 4, 28]
+    final_plan = digests._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert re.search(r"ReusedExchange .*hashpartitioning\(conv_id#\w+, slice", final_plan)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert read_back(training_samples(format_turns(frame(spark, [], TURNS)))).count() == 0
