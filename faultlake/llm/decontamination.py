@@ -1,45 +1,51 @@
 """Find benchmark items inside training documents, so that a model is not tested on what it has read.
 
-1. Items are sorted into size classes. For each class in use, every document is covered from end to end with windows of
-   that size, and each window gets a SimHash. An item's own windows begin at every one of its words, so a copy of it
-   shares a window with the document wherever it lies.
-2. A multi-index over blocks of the fingerprints finds every item window within the Hamming radius of a document window.
-3. Each hit says where the item would begin. The passage of the item's full length at that place is compared with the
-   item by exact weighted Jaccard similarity of shingles.
-
-A verbatim copy is always found, whatever its case, spacing or punctuation. An edited copy is found if one of its
-windows stays within the radius. Only built-in functions are used, and only candidate passages are shuffled.
+A passage's similarity to an item is the Jaccard similarity of their two-word shingles, each weighted by its characters:
+short words are the common ones, so sharing them says less. An item of one word has that word as its only shingle.
+
+1. Each item's rarest shingles are its anchors, so many that the others together fall short of `min_similarity`. Every
+   passage that is similar enough therefore holds an anchor (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006).
+2. Every shingle of every document is looked up among the anchors. The stretch of text around a hit is a candidate if it
+   holds enough of the item's weight.
+3. The passages of a candidate, whatever their start and end, are compared with the item exactly.
+
+The first two steps lose no match, wherever the edits lie. Only built-in functions are used, and of the text only
+candidates are shuffled.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultlake.llm import simhash
-from faultlake.llm.columns import boxed, let, once, or_empty
+from faultlake.llm.columns import boxed, once, or_empty, pairwise, starts
 from faultlake.operators.joins import join_null_safe, lookup
 from faultlake.scratch import rewritten
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """`radius` is in bits out of 64, and `word_pattern` is matched in lower-cased text.
+    """`min_similarity` is above 0 and at most 1, and `word_pattern` is matched in lower-cased text.
 
-    The index is broadcast in shards of about `index_shard_rows` rows of five numbers. A benchmark whose index needs
-    several shards costs one pass over the corpus for each, and gives the same result.
+    The index is broadcast in shards of about `index_shard_rows` shingles. A benchmark whose index needs several shards
+    costs one pass over the corpus for each, and gives the same result.
     """
 
     min_similarity: float = 0.7
-    radius: int = 7
     word_pattern: str = r"[\p{L}\p{N}]+"
     index_shard_rows: int = 4_000_000
 
+    def __post_init__(self):
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
+
 
 # Rows are told apart by id and text, so that a null or repeated id does not condemn another row.
 _ROW = ["doc_id", "text_hash"]
+# Two letters and a space.
+_LIGHTEST_SHINGLE = 3
 
 
 def _text_hash() -> Column:
@@ -58,12 +64,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     """
     worded = benchmark.select("item_id", F.array_join(_words(search), " ").alias("item_text")).where("item_text != ''")
     items = rewritten(worded.distinct().withColumn("item_key", F.xxhash64("item_text")))
-    candidates = _candidates(docs, _item_windows(items), search)
-    paired = lookup(candidates, items, ["item_key"], "inner", spread_by="doc_id")
-    scored = paired.select("*", once(weighted_similarity(F.col("passage"), F.col("item_text"))).alias("similarity"))
+    scored = _scored_passages(_candidates(docs, _shingled(items, search), search))
+    similar = rewritten(scored.where(F.col("similarity") >= search.min_similarity))
     best_first = F.struct(-F.col("similarity"), "start_word")
     return (
-        scored.where(F.col("similarity") >= search.min_similarity)
+        lookup(similar, items.drop("item_text"), ["item_key"], "inner", spread_by="doc_id")
         .groupBy(*_ROW, "item_id")
         .agg(F.max("similarity").alias("similarity"), F.min_by("start_word", best_first).alias("start_word"))
     )
@@ -94,70 +99,107 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return join_null_safe(boxed(docs, "doc_id", _text_hash()), leaking, _ROW, "left_anti").select("doc.*")
 
 
-def weighted_similarity(one: Column, two: Column) -> Column:
-    """Jaccard similarity of the two-word shingles of two space-separated texts, each weighted by its characters.
-
-    Short words are the common ones, so sharing them says less than sharing long ones.
-    """
-
-    def weight(shingles: Column) -> Column:
-        return F.length(F.concat_ws("", shingles))
+def _shingles(words: str) -> Column:
+    return F.when(F.col("width") == 1, F.col(words)).otherwise(
+        pairwise(F.col(words), 1, lambda one, two: F.concat(one, F.lit(" "), two))
+    )
 
-    def jaccard(left: Column, right: Column) -> Column:
-        return F.try_divide(weight(F.array_intersect(left, right)), weight(F.array_union(left, right)))
 
-    return let(_shingles(one), lambda left: let(_shingles(two), lambda right: jaccard(left, right)))
+def _weight(shingles: str | Column) -> Column:
+    return F.length(F.concat_ws("", shingles))
 
 
-def _shingles(text: Column) -> Column:
-    def pairs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(1))
-        return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+def _shingled(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Per item text: its distinct `item_shingles` of `width` words, and the `reach` of its passages in words.
 
-    return let(F.split(text, " "), pairs)
+    The reach leaves room for as many foreign shingles as `min_similarity` allows, so a longer passage could be similar
+    only by repeating itself.
+    """
+    foreign = F.ceil(_weight("item_shingles") * (1 / search.min_similarity - 1) / _LIGHTEST_SHINGLE)
+    return rewritten(
+        items.select("item_key", F.split("item_text", " ").alias("words"))
+        .distinct()
+        .withColumn("width", F.least(F.size("words"), F.lit(2)))
+        .withColumn("item_shingles", F.array_distinct(_shingles("words")))
+        .select("item_key", "width", "item_shingles", (F.size("words") + foreign).cast("int").alias("reach"))
+    )
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """Windows at every word of each item: strided windows of the item less its first 0, 1, 2 and more words."""
-    words = F.split("item_text", " ")
-    sized = items.select("item_key", words.alias("words"), F.size(words).alias("item_words")).withColumn(
-        "item_shape", simhash.shape_for(F.col("item_words"))
+def _anchors(items: DataFrame, search: LeakSearch) -> DataFrame:
+    """The hash `key` of each anchor. Shingles that few items share are taken first, and of those the longest."""
+    shingles = items.select("item_key", "reach", F.explode("item_shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"))
+    weight, words = F.length("shingle"), F.split("shingle", " ")
+    own = Window.partitionBy("item_key")
+    commonest_first = own.orderBy(F.desc("holders"), weight, "shingle")
+    return rewritten(
+        lookup(shingles, holders, ["shingle"], spread_by="item_key")
+        .withColumn("share_so_far", F.sum(weight).over(commonest_first) / F.sum(weight).over(own))
+        .where(F.col("share_so_far") >= search.min_similarity)
+        .select(F.xxhash64(words[0], F.get(words, 1)).alias("key"), "item_key", "reach")
     )
-    shapes = sorted(sized.agg(F.collect_set("item_shape")).first()[0]) or [0]
-    stride = F.lit([shape.stride for shape in simhash.SHAPES])[F.col("item_shape")]
-    shifted = sized.withColumn("skipped", F.explode(F.sequence(F.lit(0), stride - 1))).withColumn(
-        "words", F.slice("words", F.col("skipped") + 1, F.col("item_words"))
-    )
-    windows = simhash.window_fingerprints(shifted, "words", shapes).where(F.col("shape") == F.col("item_shape"))
-    place = (F.col("place") + F.col("skipped")).alias("item_place")
-    return rewritten(windows.select("item_key", "item_words", "shape", place, F.col("fingerprint").alias("item_print")))
 
 
-def _candidates(docs: DataFrame, item_windows: DataFrame, search: LeakSearch) -> DataFrame:
-    """The item-sized `passage` around each document window that is within the radius of an item's window."""
-    n_windows, shapes = item_windows.agg(F.count("*"), F.collect_set("shape")).first()
-    flips = simhash.block_flips(search.radius)
-    n_shards = max(1, math.ceil(n_windows * simhash.BLOCKS * len(flips) / search.index_shard_rows))
+def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each `stretch` of words around an anchor that holds enough of the item, with its `first_word` and the item."""
+    n_shingles, widths = items.agg(F.sum(F.size("item_shingles")), F.collect_set("width")).first()
+    n_shards = max(1, math.ceil((n_shingles or 0) / search.index_shard_rows))
+    anchors = _anchors(items, search)
 
-    worded = docs.select("doc_id", _text_hash(), _words(search).alias("words"))
-    probes = simhash.window_fingerprints(worded, "words", sorted(shapes) or [0]).withColumn(
-        "key", F.explode(simhash.block_keys(F.col("shape"), F.col("fingerprint")))
+    place, reach = F.col("place"), F.col("reach")
+    keys = {1: F.xxhash64("word"), 2: F.xxhash64("word", F.get("words", place + 1))}
+    probes = (
+        docs.select("doc_id", _text_hash(), once(_words(search)).alias("words"))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .withColumn("key", F.explode(F.array(*keys.values())) if 1 in widths else keys[2])
     )
-    is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= search.radius
-    start = F.col("place") - F.col("item_place")
-    start_word = F.greatest(start, F.lit(0))
-    passage = F.array_join(F.slice("words", start_word + 1, start + F.col("item_words") - start_word), " ")
+    # Stretches begin at multiples of the reach, so that the anchors of one copy yield the same one or two.
+    block = place - place % reach
+    first_word = F.greatest(block - reach, F.lit(0))
+    stretch = F.slice("words", first_word + 1, block + 2 * reach - first_word)
+    held = _weight(F.array_intersect(_shingles("stretch"), "item_shingles")) / _weight("item_shingles")
 
     def against(shard: int) -> DataFrame:
-        index = (
-            item_windows.where(F.pmod(F.xxhash64("item_key", "item_place"), F.lit(n_shards)) == shard)
-            .withColumn("block", F.explode(simhash.block_keys(F.col("shape"), F.col("item_print"))))
-            .withColumn("flip", F.explode(F.lit(flips)))
-            .withColumn("key", F.col("block").bitwiseXOR(F.col("flip")))
-            .select("key", "item_print", "item_key", "item_place", "item_words")
+        in_shard = F.pmod("item_key", F.lit(n_shards)) == shard
+        hits = probes.join(F.broadcast(anchors.where(in_shard)), "key").select(
+            *_ROW, "item_key", first_word.alias("first_word"), stretch.alias("stretch")
         )
-        hits = probes.join(F.broadcast(index), "key").where(is_near)
-        found = hits.select(*_ROW, "item_key", start_word.alias("start_word"), passage.alias("passage"))
+        found = hits.join(F.broadcast(items.where(in_shard)), "item_key").where(held >= search.min_similarity)
         return rewritten(found.distinct())
 
     return reduce(lambda one, two: one.union(two), map(against, range(n_shards)))
+
+
+def _scored_passages(candidates: DataFrame) -> DataFrame:
+    """For each `start_word` of a run of the item's shingles, the `similarity` of the best passage that begins there.
+
+    No other start does better: taking in a shingle of the item, or leaving out a foreign one, never lowers it.
+    """
+    shingles, start, item_weight = F.col("shingles"), F.col("start"), F.col("item_weight")
+
+    def marked(shingle: Column) -> Column:
+        return F.concat(F.when(F.array_contains("item_shingles", shingle), "+").otherwise("-"), shingle)
+
+    def is_shared(shingle: Column) -> Column:
+        return shingle.startswith("+")
+
+    def begins_run(at: Column) -> Column:
+        return is_shared(shingles[at]) & ((at == 0) | ~is_shared(F.get(shingles, at - 1)))
+
+    def tally(shared: Column, either: Column, best: Column) -> Column:
+        return F.struct(shared.alias("shared"), either.alias("either"), best.alias("best"))
+
+    def extended(so_far: Column, shingle: Column) -> Column:
+        weight = F.length(shingle) - 1
+        shared = so_far["shared"] + F.when(is_shared(shingle), weight).otherwise(0)
+        either = so_far["either"] + F.when(is_shared(shingle), 0).otherwise(weight)
+        return tally(shared, either, F.greatest(so_far["best"], shared / either))
+
+    from_start = F.array_distinct(F.slice(shingles, start + 1, F.col("reach")))
+    best = F.aggregate(from_start, tally(F.lit(0), item_weight, F.lit(0.0)), extended)["best"]
+    return (
+        candidates.withColumn("item_weight", _weight("item_shingles"))
+        .withColumn("shingles", once(F.transform(_shingles("stretch"), marked)))
+        .withColumn("start", F.explode(F.filter(starts(shingles, 1), begins_run)))
+        .select(*_ROW, "item_key", (F.col("first_word") + start).alias("start_word"), once(best).alias("similarity"))
+    )

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations, product
 
 import pyarrow as pa
 import pytest
@@ -81,6 +82,38 @@ def test_altered_copies_are_caught_and_mere_quotations_are_not(spark):
     assert report[2][1:] == (False, 0, None, 0.0)
 
 
+def best_similarity(text, item):
+    """By trying every passage of a list of words."""
+    shingles, wanted = list(map(" ".join, zip(text, text[1:]))), set(map(" ".join, zip(item, item[1:])))
+    passages = (set(shingles[first:end]) for first, end in combinations(range(len(shingles) + 1), 2))
+    return max(sum(map(len, passage & wanted)) / sum(map(len, passage | wanted)) for passage in passages)
+
+
+@pytest.mark.parametrize("min_similarity", [0.5, 0.7])
+def test_edited_copies_are_found_just_as_by_trying_every_passage(spark, min_similarity):
+    # The items and their corrupted copies are made up for the test. The last item repeats its few words.
+    rng = random.Random(1)
+    items = {length: words(length, seed=length) for length in (8, 15, 24, 31, 40, 59)}
+    items[30] = rng.choices(words(6, seed=30), k=30)
+    texts, expected = [], {}
+    for item_id, item in items.items():
+        for place, changes in product(range(len(item)), (1, 2, 3)):
+            copy = list(item)
+            for at in (place, *rng.sample(range(len(item)), changes - 1)):
+                removed, added = rng.choice([(1, 1), (1, 0), (0, 1), (0, 3)])
+                copy[at : at + removed] = words(added, seed=rng.randrange(100, 10**9))
+            text = [*words(rng.randrange(25), 97), *copy, *words(rng.randrange(6), 98), *rng.choices(item, k=3)]
+            if (similarity := best_similarity(text, item)) >= min_similarity:
+                expected[len(texts), item_id] = similarity
+            texts.append(" ".join([*words(rng.randrange(400), 99), *text]))
+
+    table = benchmark(spark, [(item_id, " ".join(item)) for item_id, item in items.items()])
+    for search in (LeakSearch(min_similarity), LeakSearch(min_similarity, index_shard_rows=100)):
+        leaks = find_leaks(numbered(spark, texts), table, search).collect()
+        assert len(leaks) == len(expected)
+        assert {(row.doc_id, row.item_id): row.similarity for row in leaks} == expected
+
+
 def test_rows_are_dropped_one_by_one_whatever_their_ids(spark):
     item, clean = prose(20, seed=1), prose(50, seed=2)
     rows = [(1, item), (1, item), (1, clean), (None, item), (None, clean), (2, None), (2, None)]
