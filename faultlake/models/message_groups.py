@@ -19,14 +19,14 @@ from faultlake.operators.components import connected_components
 from faultlake.operators.joins import lookup
 from faultlake.operators.ordering import numbered
 from faultlake.scratch import rewritten
+from faultlake.session import shuffle_partitions
 
 # A place in a message is variable if so many different words fill it.
 _MIN_VARIANTS = 4
 # The fixed words of a template must together be at least as telling as a word in a quarter of the failures.
 _MIN_RARITY = math.log(4)
-# A template is compared with others if it has so many failures, and such a share of some scenario's. A scenario has at
-# most fifty of those, which bounds the pairs.
-_MIN_FAILURES, _MIN_SHARE = 12, 0.02
+# A template is compared with others if it has so many failures.
+_MIN_FAILURES = 12
 # A template is new if there is no more than this chance that it was always there and merely came late.
 _LATE_BY_CHANCE = 1e-4
 # The squared Hellinger distance within which two spreads over scenarios are the same, sampling noise apart.
@@ -98,7 +98,7 @@ def _templates(wordings: DataFrame) -> DataFrame:
 
 
 def _spreads(cells: DataFrame) -> DataFrame:
-    """Per template and scenario: `failures`, whether it `is_major` there, and the template's `total` and `is_new`."""
+    """Per template and scenario: the `share` of the template's failures that fall there, its `total` and `is_new`."""
     # One row per day.
     days = cells.groupBy("day").agg(F.sum("failures").alias("failures"))
     from_then_on = F.sum("failures").over(Window.orderBy(F.desc("day"))) / F.sum("failures").over(Window.partitionBy())
@@ -106,40 +106,54 @@ def _spreads(cells: DataFrame) -> DataFrame:
     templates = totals.join(F.broadcast(days.select("day", from_then_on.alias("later_share"))), "day").select(
         "template", "total", (F.pow("later_share", "total") <= _LATE_BY_CHANCE).alias("is_new")
     )
-    scenarios = cells.groupBy("scenario_id").agg(F.sum("failures").alias("scenario_total"))
     counts = cells.groupBy("template", "scenario_id").agg(F.sum("failures").alias("failures"))
     comparable = counts.join(templates.where(F.col("total") >= _MIN_FAILURES), "template")
-    sized = lookup(comparable, scenarios, ["scenario_id"], spread_by="template")
-    return sized.withColumn("is_major", F.col("failures") >= _MIN_SHARE * F.col("scenario_total"))
+    return comparable.withColumn("share", F.col("failures") / F.col("total")).drop("failures")
 
 
 def _links(cells: DataFrame) -> DataFrame:
-    """Each template is linked to all with the same spread, and to its nearest one if noise can explain the distance."""
-    spreads = rewritten(_spreads(cells))
-    majors = spreads.where("is_major").select("scenario_id", "is_new", "template")
-    pairs = (
-        majors.withColumnRenamed("template", "source")
-        .join(majors.withColumnRenamed("template", "target"), ["scenario_id", "is_new"])
-        .where("source != target")
-        .select("source", "target")
-        .distinct()
-    )
-    share = F.col("failures") / F.col("total")
-    ends = pairs.select("*", F.explode(F.array("source", "target")).alias("template")).join(spreads, "template")
-    by_scenario = ends.groupBy("source", "target", "scenario_id").agg(
-        F.sum(F.when(F.col("template") == F.col("source"), share).otherwise(0)).alias("of_source"),
-        F.sum(F.when(F.col("template") == F.col("target"), share).otherwise(0)).alias("of_target"),
-        F.sum(share / F.col("total")).alias("variance"),
-    )
-    one, two = F.col("of_source"), F.col("of_target")
-    compared = by_scenario.groupBy("source", "target").agg(
-        (1 - F.sum(F.sqrt(one * two))).alias("distance"),
+    """Each template is linked to all with the same spread, and to its nearest one if noise can explain the distance.
+
+    Templates with identical shares are each other's nearest, so one stands for them all: the one with the fewest
+    failures, whose noise reaches furthest.
+    """
+    spread = F.sort_array(F.collect_list(F.struct("scenario_id", "share"))).alias("spread")
+    profiles = _spreads(cells).groupBy("template", "total", "is_new").agg(spread)
+    members = rewritten(profiles.withColumn("kind", F.sha2(F.to_json(F.struct("is_new", "spread")), 256)))
+    smallest = F.min(F.struct("total", "template", "is_new", "spread")).alias("smallest")
+    kinds = members.groupBy("kind").agg(smallest, (F.count("*") == 1).alias("is_alone"))
+    representatives = rewritten(kinds.select("kind", "is_alone", "smallest.*"))
+    targets = representatives.select("kind", F.col("template").alias("target"))
+    identical = lookup(members.select("kind", F.col("template").alias("source")), targets, ["kind"], spread_by="source")
+
+    plausible = _compared(representatives).where(F.col("distance") <= _SAME_SPREAD + F.col("noise"))
+    rank = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("cosine"), "target"))
+    is_nearest = F.col("is_alone") & (F.col("rank") == 1)
+    linked = plausible.withColumn("rank", rank).where(is_nearest | (F.col("distance") <= _SAME_SPREAD))
+    return linked.select("source", "target").union(identical.select("source", "target"))
+
+
+def _compared(templates: DataFrame) -> DataFrame:
+    """Every `source` and `target` that share a scenario and are both new or both old, with how alike they are."""
+    norm = F.sqrt(F.aggregate("spread", F.lit(0.0), lambda squares, cell: squares + cell["share"] * cell["share"]))
+    sized = templates.withColumns({"scenarios": F.size("spread"), "norm": norm})
+    own = ["total", "scenarios", "norm"]
+    shares = sized.select("template", "is_new", "is_alone", *own, F.inline("spread"))
+
+    def side(end: str) -> DataFrame:
+        return shares.withColumnsRenamed({"template": end, **{name: f"{end}_{name}" for name in (*own, "share")}})
+
+    # Few rows make many pairs, so they are dealt out by number and not by size.
+    sources = side("source").repartition(shuffle_partitions(templates.sparkSession), "source")
+    pairs = lookup(sources, side("target").drop("is_alone"), ["scenario_id", "is_new"], "inner", spread_by="source")
+    both = [f"{end}_{name}" for end in ("source", "target") for name in own]
+    product = F.col("source_share") * F.col("target_share")
+    scenarios = F.col("source_scenarios") + F.col("target_scenarios") - F.count("*")
+    variance = 1 / F.col("source_total") + 1 / F.col("target_total")
+    return pairs.where("source != target").groupBy("source", "target", "is_alone", *both).agg(
+        (1 - F.sum(F.sqrt(product))).alias("distance"),
         # Three times the distance that two samples of one spread are expected to have.
-        (3 * (F.count("*") - 1) * F.sum("variance") / 8).alias("noise"),
+        (3 * (scenarios - 1) * variance / 8).alias("noise"),
         # The cosine ranks neighbours better than the distance does, as it gives less weight to stray failures.
-        (F.sum(one * two) / F.sqrt(F.sum(one * one) * F.sum(two * two))).alias("cosine"),
+        (F.sum(product) / (F.col("source_norm") * F.col("target_norm"))).alias("cosine"),
     )
-    plausible = compared.where(F.col("distance") <= _SAME_SPREAD + F.col("noise"))
-    rank = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("cosine"), "target"))
-    linked = plausible.withColumn("rank", rank).where((F.col("rank") == 1) | (F.col("distance") <= _SAME_SPREAD))
-    return linked.select("source", "target")

@@ -191,6 +191,20 @@ def test_any_number_of_faults_with_any_scenario_ids_and_long_traces_stay_apart(s
     assert values(groups, "group_id") == list(range(1, 131))
 
 
+def test_a_hot_message_does_not_split_the_other_faults_of_its_scenarios(spark):
+    # The messages are made up for the test, with their failures in scenarios 1, 2 and 3.
+    counts = {"disk is full": (15, 15, 0), "Platte voll": (16, 14, 0), "timeout": (1000, 1000, 4000)}
+    messages = [(s, text) for text, spread in counts.items() for s, count in enumerate(spread, 1) for _ in range(count)]
+    given = runs(spark, *(failure(n, scenario_id=s, error_message=text) for n, (s, text) in enumerate(messages)))
+    groups = message_groups.error_message_groups(given)
+    assert values(groups, "wording", "group_id") == [("disk is full", 2), ("platte voll", 2), ("timeout", 1)]
+
+
+def test_any_number_of_equally_common_wordings_of_a_scenario_are_linked(spark, as_if_large):
+    given = [failure(100 * w + n, error_message=invented_words(3, w)) for w in range(60) for n in range(12)]
+    assert values(message_groups.error_message_groups(runs(spark, *given)), "group_id") == [1] * 60
+
+
 @pytest.mark.parametrize("count, first_day", [(10, 1), (300, 25)], ids=["rare", "late"])
 def test_a_new_wording_in_a_busy_scenario_is_a_group_of_its_own(spark, count, first_day):
     # The messages are made up for the test.
