@@ -114,6 +114,16 @@ def test_edited_copies_are_found_just_as_by_trying_every_passage(spark, min_simi
         assert {(row.doc_id, row.item_id): row.similarity for row in leaks} == expected
 
 
+def test_a_quotation_scores_its_share_of_the_item_whatever_surrounds_it(spark):
+    # The words are made up for the test, and of one length so that all 58 shingles weigh the same.
+    item = [f"w{number:04}" for number in range(59)]
+    spans = list(product((0, 7, 14), (41, 42, 45)))
+    docs = numbered(spark, [" ".join([*words(30, 8), *item[at : at + count], *words(30, 9)]) for at, count in spans])
+    leaks = find_leaks(docs, benchmark(spark, [(1, " ".join(item))])).collect()
+    expected = {(doc_id, 30, (count - 1) / 58) for doc_id, (_, count) in enumerate(spans) if count > 41}
+    assert {(row.doc_id, row.start_word, row.similarity) for row in leaks} == expected
+
+
 def test_rows_are_dropped_one_by_one_whatever_their_ids(spark):
     item, clean = prose(20, seed=1), prose(50, seed=2)
     rows = [(1, item), (1, item), (1, clean), (None, item), (None, clean), (2, None), (2, None)]
