@@ -94,9 +94,16 @@ class ByteBpe:
         ends = offsets_of(self._lengths.take(ids))
         return number_lists((ends[1:] - np.repeat(ends[offsets[:-1]], np.diff(offsets))).astype(np.int32), offsets)
 
-    def decode(self, token_ids: pa.Array) -> pa.Array:
-        """The bytes that each list of ids stands for. A null list is empty; an unknown id is an error."""
+    def decode(self, token_ids: pa.Array, token_ends: pa.Array | None = None) -> pa.Array:
+        """The bytes that each list of ids stands for. A null list is empty; an unknown id is an error.
+
+        With `token_ends`, so is a token that does not end at its offset in the decoded bytes.
+        """
         ids, offsets = list_buffer(token_ids)
+        if token_ends is not None:
+            ends, end_offsets = list_buffer(token_ends)
+            if not np.array_equal(offsets, end_offsets):
+                raise ValueError("Each token needs exactly one offset")
         decoded = [pa.array([], pa.binary())]
         for first, end in bounded_ranges(offsets, CHUNK_BYTES):
             tokens = self._tokens.take(ids[offsets[first] : offsets[end]])
@@ -104,6 +111,10 @@ class ByteBpe:
                 raise IndexError("A token id is not in the vocabulary")
             data, token_offsets = utf8_buffer(tokens)
             text_offsets = token_offsets[offsets[first : end + 1] - offsets[first]]
+            if token_ends is not None:
+                found = token_offsets[1:] - np.repeat(text_offsets[:-1], np.diff(offsets[first : end + 1]))
+                if not np.array_equal(found, ends[offsets[first] : offsets[end]]):
+                    raise ValueError("A token does not end at its offset")
             decoded.append(byte_slices(data, text_offsets).cast(pa.binary()))
         return pa.concat_arrays(decoded)
 
@@ -130,12 +141,15 @@ def encode_documents(docs: DataFrame, rank_file: bytes, with_offsets: bool = Tru
     return map_texts(docs, "text", encode, result, keep=["doc_id"])
 
 
-def decoded(token_ids: str | Column, rank_file: bytes) -> Column:
-    """The bytes of an array of ids. They are UTF-8 for a whole text; a stretch of tokens may end inside a character."""
+def decoded(token_ids: str | Column, rank_file: bytes, token_ends: str | Column | None = None) -> Column:
+    """The bytes of an array of ids. They are UTF-8 for a whole text; a stretch of tokens may end inside a character.
+
+    With `token_ends`, it is an error if a token does not end at its offset in those bytes.
+    """
     ship_library(SparkSession.active().sparkContext)
 
     @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        return _codec(rank_file).decode(ids)
+    def decode(*tokens: pa.Array) -> pa.Array:
+        return _codec(rank_file).decode(*tokens)
 
-    return decode(token_ids)
+    return decode(token_ids) if token_ends is None else decode(token_ids, token_ends)

@@ -61,13 +61,13 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode each document and decode it again; `decoded_sha256` must be that of its text."""
+    """Encode each document and decode it again, checking every offset; `decoded_sha256` must be that of its text."""
     ranks = read_vocabulary(RANK_FILE, tokenizer_dir)
-    return bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks, with_offsets=False).select(
+    return bpe.encode_documents(read_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _ids_sha256("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2(bpe.decoded("token_ids", ranks, "token_ends"), 256).alias("decoded_sha256"),
     )
 
 

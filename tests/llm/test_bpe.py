@@ -1,18 +1,21 @@
 import base64
 import random
 import sys
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import regex
 import tiktoken
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from faultlake.llm import bpe
 from faultlake.llm.batches import utf8_buffer
 from faultlake.llm.piece_cache import CachingEncoder
 from faultlake.llm.pretokenize import piece_offsets
-from faultlake.llm.queries import RANK_FILE
+from faultlake.llm.queries import RANK_FILE, bpe_round_trip
 from faultlake.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tricky_texts, with_clashes
 
@@ -95,3 +98,21 @@ def test_documents_round_trip_with_their_offsets(spark, ranks, expected_ids):
         if half := len(row.token_ids) // 2:
             assert codec.decode(pa.array([row.token_ids[half:]]))[0].as_py() == row.bytes[row.token_ends[half - 1] :]
     assert bpe.encode_documents(documents(spark, []), ranks).count() == 0
+
+
+def test_decoding_needs_one_offset_for_each_token(ranks):
+    codec = bpe.ByteBpe(ranks)
+    with pytest.raises(ValueError, match="exactly one offset"):
+        codec.decode(codec.encode(pa.array(["a", "b"])), pa.array([[1, 1], []]))
+
+
+def test_the_round_trip_checks_the_offsets(spark, tmp_path, monkeypatch):
+    texts = [*ODD_TEXTS, prose(50, 1)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    digests = [row.decoded_sha256 for row in sorted(bpe_round_trip(spark, str(tmp_path)).collect())]
+    assert digests == [sha256((text or "").encode()).hexdigest() for text in texts]
+
+    encode, shifted = bpe.encode_documents, F.transform("token_ends", lambda end: end + 1)
+    monkeypatch.setattr(bpe, "encode_documents", lambda *a, **kw: encode(*a, **kw).withColumn("token_ends", shifted))
+    with pytest.raises(PythonException, match="does not end at its offset"):
+        bpe_round_trip(spark, str(tmp_path)).collect()
