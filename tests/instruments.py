@@ -20,6 +20,22 @@ def shuffled_tables(rows: DataFrame) -> set[str]:
     return found
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Compute `rows`, and count how often a row that has `column` is written to a shuffle."""
+    rows.collect()
+    total, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return total
+
+
 def kill_inside_swaps(monkeypatch) -> list[str]:
     """Make each table's next swap die after its old partitions are gone and before the new ones are there.
 

@@ -50,3 +50,18 @@ def test_null_safe_join_matches_null_with_null(spark):
     left = frame(spark, [(None, "a"), (1, "b")], key="int", left="string")
     right = frame(spark, [(None, "c"), (2, "d")], key="int", right="string")
     assert joins.join_null_safe(left, right, ["key"]).collect() == [(None, "a", "c")]
+
+
+@pytest.mark.parametrize("threshold, filter_words", [("10MB", 1024), ("1k", 1024), ("-1", 1024), ("-1", 1)])
+def test_matches_are_exact_however_full_the_filter_is(spark, monkeypatch, threshold, filter_words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    given = [(number, number % 400 or None, [None, "a", "b"][number % 3]) for number in range(1200)]
+    keys, pairs = [(key,) for key in range(1, 400, 2)], [(None, None), (None, "a"), (3, None), (4, "b")]
+    tables = {
+        "has_key": frame(spark, keys * 2, key="bigint"),
+        "has_pair": frame(spark, pairs, key="int", text="string"),
+        "has_text": frame(spark, [], text="string"),
+    }
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        marked = joins.with_matches(frame(spark, given * 2, id="int", key="int", text="string"), tables).collect()
+    assert sorted(marked) == sorted((*row, row[1:2] in keys, row[1:] in pairs, False) for row in given * 2)

@@ -9,14 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from faultlake.operators.metrics import gold_rows
-from faultlake.tables import constraints
+from faultlake.session import session_settings
+from faultlake.tables import constraints, writes
 from faultlake.tables.catalog import Namespace, Table
 from faultlake.tables.definitions import APPLICATIONS, BRONZE
 from faultlake.tables.lakehouse import Lakehouse
 from faultlake.tables.spec import TableSpec, by_day, plain_fields
 from faultlake.tables.writes import ConstraintViolation, UpsertCounts, insert, insert_absent, upsert
 from tests.builders import LATER_LOAD_TIME, LOAD_TIME, data_files, frame, run, runs, values
-from tests.instruments import kill_inside_swaps, shuffled_tables
+from tests.instruments import kill_inside_swaps, shuffled_rows, shuffled_tables
 
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
 _READING_FIELDS = {"name": "string", "day": "date", "low": "int", "high": "int"}
@@ -115,6 +116,31 @@ def test_a_strict_insert_is_all_or_nothing(spark, lake, changes, problem):
     assert lake.bronze.read().count() == 1
 
 
+@pytest.mark.parametrize("threshold, most_shuffled", [("10MB", 0), ("-1", 4 * 3)])
+def test_a_refusal_shuffles_none_of_the_sound_rows(spark, lake, monkeypatch, threshold, most_shuffled):
+    shuffled, store = [], writes.rewritten
+
+    def measured(rows):
+        shuffled.append(shuffled_rows(rows, "error_message"))
+        return store(rows)
+
+    monkeypatch.setattr(writes, "rewritten", measured)
+    offered = runs(spark, *map(run, range(300)), run(7), run(300, app_id=99), run(301, scenario_id=99))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        with pytest.raises(ConstraintViolation) as refusal:
+            insert(lake.bronze, offered)
+    assert refusal.value.problems == {"repeated keys": 2, "unknown app_id": 1, "unknown scenario_id": 1}
+    assert refusal.value.acceptable.count() == 299
+    assert shuffled and sum(shuffled) <= most_shuffled
+
+
+def test_different_keys_with_the_same_hash_are_not_repeats(spark, store):
+    fields = {"first": "string", "second": "string"}
+    rows = frame(spark, [("a", None), (None, "a")], **fields)
+    assert rows.select(F.xxhash64(*fields)).distinct().count() == 1
+    assert insert(store.table(TableSpec("pairs", plain_fields(fields), key=tuple(fields))), rows) == 2
+
+
 def test_gold_refuses_a_count_that_it_cannot_hold(spark, lake):
     with pytest.raises(ConstraintViolation, match="mistyped total_tests"):
         upsert(lake.gold, gold_rows(runs(spark, run(1))).withColumn("total_tests", F.lit(2**31)))
