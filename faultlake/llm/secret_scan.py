@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlake.llm import checksums
-from faultlake.llm.batches import map_texts, ship_library
+from faultlake.llm.batches import limit_batches, map_texts, ship_library
 
 
 @dataclass(frozen=True)
@@ -166,6 +166,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES) -> Data
 def redact_secrets(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, placeholder: str = PLACEHOLDER) -> DataFrame:
     """All rows and columns of `docs`, with each secret in `text` replaced. A null text stays null."""
     ship_library(docs.sparkSession.sparkContext)
+    limit_batches(docs.sparkSession)
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
